@@ -1,0 +1,85 @@
+"""Joins from a large, possibly skewed table to a table with few rows per key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storepulse.session import checkpointed
+
+ROWS_PER_SALT = "spark.storepulse.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 10_000
+
+# Only the busiest keys are salted. Any other key holds less than 1/10,000 of the rows.
+MAX_SALTED_KEYS = 10_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= _broadcast_limit(rows)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    measure: bool = False,
+) -> DataFrame:
+    """Equi-join ``rows`` to ``lookup`` without sending a hot key of ``rows`` to one task.
+
+    A small ``lookup`` is broadcast. Beyond that size both sides are shuffled, with each busy key
+    of ``rows`` spread over several salts and its lookup rows copied to every one of them.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Spark overestimates summaries of large tables. With ``measure``, a lookup that seems too large
+    is computed at once and its true size decides.
+
+    The salt is a hash of the whole row, so that a retried task salts alike. Exact copies therefore
+    stay together; count or drop them first.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup keeps the rows of one side only, so it cannot be {how!r}")
+    is_small = fits_broadcast(lookup)
+    if measure and not is_small:
+        lookup = checkpointed(lookup)
+        is_small = _measured_bytes(lookup) <= _broadcast_limit(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    busy = F.broadcast(_salts_of_busy_keys(rows, keys))
+    is_busy = F.struct(*keys) == F.col("_busy_key")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(busy, is_busy, "left").select(
+        *rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt")
+    )
+    copied = lookup.join(busy, is_busy, "left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as JSON, which is close to their size in memory."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def _salts_of_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most ``MAX_SALTED_KEYS`` rows: a key, null included, and how many salts it needs."""
+    settings = rows.sparkSession.conf
+    rows_per_salt = int(settings.get(ROWS_PER_SALT, str(DEFAULT_ROWS_PER_SALT)))
+    most_salts = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts)).cast("int")
+    return (
+        rows.groupBy(*keys)
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_SALTED_KEYS)
+        .select(F.struct(*keys).alias("_busy_key"), salts.alias("_salts"))
+    )
