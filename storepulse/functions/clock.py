@@ -66,6 +66,11 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", micros_between(start, end), F.lit(MICROS))
 
 
-def hour_of_week(hour_number: Column) -> Column:
-    """An hour counted from the epoch as an hour of its week: 0 is Monday 00:00, 167 the last."""
-    return F.pmod(hour_number + EPOCH_WEEKDAY * 24, F.lit(7 * 24)).cast("int")
+def weekday_of(hour_number: Column) -> Column:
+    """The weekday, Monday 0 to Sunday 6, of an hour that is counted from the epoch."""
+    return F.pmod(F.floor(hour_number / 24) + EPOCH_WEEKDAY, 7).cast("int")
+
+
+def hour_of_day(hour_number: Column) -> Column:
+    """The hour on the clock, 0 to 23, of an hour that is counted from the epoch."""
+    return F.pmod(hour_number, 24).cast("int")

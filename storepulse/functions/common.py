@@ -1,9 +1,18 @@
-"""Small helpers for numeric columns."""
+"""Small helpers that belong to no one subject."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a top-level column that is evaluated once per row.
+
+    Spark copies a plain expression into every filter that it pushes past it. It pushes no filter
+    past a generator, so wrapping a costly expression in one keeps it from being repeated.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and both infinities, null for null. Spark sorts NaN above infinity."""
     return F.abs(value) < float("inf")

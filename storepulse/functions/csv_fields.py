@@ -16,14 +16,15 @@ TIMESTAMP = r"\A(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?
 CSV_DIALECT = {"escape": '"'}
 
 
-def is_record(line: Column, fields: int) -> Column:
-    """Whether ``line`` is one RFC 4180 record of exactly ``fields`` fields."""
-    return line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{fields - 1}}}\z")
+def split_record(line: Column, schema: T.StructType) -> Column:
+    """A struct of the field texts of ``line``, bound to the columns of ``schema`` by position.
 
-
-def as_texts(schema: T.StructType) -> str:
-    """The columns of ``schema`` in DDL form, all as strings, for splitting before typing."""
-    return ", ".join(f"`{name}` STRING" for name in schema.names)
+    It is null unless the line is one RFC 4180 record with exactly that many fields. Spark's parser
+    alone would make the best of stray quotes.
+    """
+    is_record = line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(schema) - 1}}}\z")
+    texts = ", ".join(f"`{name}` STRING" for name in schema.names)
+    return F.when(is_record, F.from_csv(line, texts, CSV_DIALECT))
 
 
 def typed_field(text: Column, kind: T.DataType) -> Column:
@@ -37,11 +38,21 @@ def typed_field(text: Column, kind: T.DataType) -> Column:
     raise TypeError(f"CSV fields of type {kind.simpleString()} are not supported")
 
 
-def first_bad_field(schema: T.StructType) -> Column:
-    """``bad_<column>`` for the first text column that holds something but no value, else null."""
-    faults = []
+def typed_record(texts: Column, schema: T.StructType) -> Column:
+    """A struct of field texts as a struct of values."""
+    return F.struct(*(typed_field(texts[f.name], f.dataType).alias(f.name) for f in schema))
+
+
+def record_fault(texts: Column, schema: T.StructType) -> Column:
+    """Why a struct of field texts is no row of ``schema``; null if it is one.
+
+    That is ``field_count`` for a null struct, or ``bad_<column>`` for the first field that holds
+    something but no value.
+    """
+    fault = F.when(texts.isNull(), "field_count")
     for field in schema:
-        text = F.col(field.name)
-        is_bad = ~text.isin(*NULL_TOKENS) & typed_field(text, field.dataType).isNull()
-        faults.append(F.when(is_bad, f"bad_{field.name.removesuffix('_utc')}"))
-    return F.coalesce(*faults)
+        if not isinstance(field.dataType, T.StringType):
+            text = texts[field.name]
+            is_bad = ~text.isin(*NULL_TOKENS) & typed_field(text, field.dataType).isNull()
+            fault = fault.when(is_bad, f"bad_{field.name.removesuffix('_utc')}")
+    return fault

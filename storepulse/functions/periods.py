@@ -97,7 +97,7 @@ def report_id(as_of: str | datetime) -> str:
 
 def report_id_column(as_of: Column | str) -> Column:
     """:func:`report_id` for a column of trigger times."""
-    hour = F.pmod(clock.time_slot(as_of, clock.HOUR), F.lit(24))
+    hour = clock.hour_of_day(clock.time_slot(as_of, clock.HOUR))
     day = F.replace(clock.utc_date(as_of).cast("string"), F.lit("-"))
     return F.concat(day, F.lit("-"), F.lpad(hour.cast("string"), 2, "0"), F.lit("0000"))
 

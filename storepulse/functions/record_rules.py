@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import is_finite
+from storepulse.functions.common import is_finite
 
 MAX_GPA = 4.0
 ID_DIGITS = 24

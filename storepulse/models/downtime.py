@@ -1,10 +1,10 @@
 """Predicting downtime from each store's own history, and grouping stores by when they are down."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import clock
@@ -13,9 +13,9 @@ from storepulse.functions.localtime import local_hour_number
 from storepulse.functions.periods import report_hour
 from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.calendars import with_home_zone
-from storepulse.operators.lookups import lookup_join
-from storepulse.operators.polls import STORE_TIMELINE, store_timeline, with_time_slices
-from storepulse.session import checkpointed
+from storepulse.operators.polls import along_timelines, store_timeline, with_previous_poll
+from storepulse.operators.skew import lookup_join
+from storepulse.session import written
 
 # A poll older than this says little about the next one.
 STALE_AFTER = 6 * HOUR
@@ -29,18 +29,17 @@ def predict_poll_inactive(polls: DataFrame, train_until: str | datetime) -> Data
     exact, so a rerun predicts the same.
     """
     at = F.col("timestamp_utc")
-    timeline = STORE_TIMELINE.with_previous(
-        with_time_slices(store_timeline(polls)), was_active="is_active", previous_at="timestamp_utc"
-    )
+    timeline = along_timelines(polls, with_previous_poll)
     is_recent = clock.micros_between("previous_at", at) <= STALE_AFTER * MICROS
-    examples = checkpointed(
+    examples = written(
         timeline.select(
             "store_id",
             at,
             (~F.col("is_active")).alias("is_inactive"),
             F.when(is_recent, F.col("was_active").cast("int")).otherwise(-1).alias("previous"),
-            _hour_of_day(clock.time_slot(at, HOUR)).alias("hour"),
-        )
+            clock.hour_of_day(clock.time_slot(at, HOUR)).alias("hour"),
+        ),
+        "examples",
     )
 
     cell, trains = ["store_id", "previous", "hour"], at < clock.instant(train_until)
@@ -65,52 +64,38 @@ def forecast_hourly_downtime(
 
     The forecast is the store's mean share, refined by hour of the day and then of the week.
     """
-    first = int(report_hour(train_until).timestamp()) // HOUR
-    hour = F.col("hour")
-    store_hours = (
-        store_timeline(polls)
-        .groupBy("store_id", clock.time_slot("timestamp_utc", HOUR).alias("hour"))
-        .agg(F.avg((~F.col("is_active")).cast("int")).alias("share"))
-        .where(hour < first + hours_ahead)
-    )
+    start, at = report_hour(train_until), F.col("timestamp_utc")
+    in_horizon = (at >= start) & (at < start + timedelta(hours=hours_ahead))
+    hour, first = F.col("hour"), int(start.timestamp()) // HOUR
+    season = {"hour_of_day": clock.hour_of_day(hour), "weekday": clock.weekday_of(hour)}
+    cell = ["store_id", *season]
+
     # Decimal sums do not depend on the order of their terms.
-    learnt = F.when(hour < first, F.col("share").cast("decimal(8, 7)"))
-    cells = store_hours.select(
-        "*", learnt.alias("total"), learnt.isNotNull().cast("int").alias("cases")
-    )
-    targets = (
-        cells.groupBy("store_id")
-        .agg(F.count("total").alias("known_hours"))
-        .where(F.col("known_hours") > 0)
-        .select(
-            "store_id",
-            F.explode(F.sequence(F.lit(first), F.lit(first + hours_ahead - 1))).alias("hour"),
-            F.lit(True).alias("is_target"),
-        )
-    )
-    levels = [
-        (["store_id"], 1e-9),
-        (["store_id", "hour_of_day"], 1),
-        (["store_id", "hour_of_day", "hour_of_week"], 4),
-    ]
+    total = F.sum(F.col("share").cast("decimal(8, 7)")).alias("total")
+    history = _hourly_shares(polls.where(at < start)).withColumns(season)
+    cells = written(history.groupBy(*cell).agg(total, F.count("*").alias("cases")), "weekly-shares")
+
+    horizon = F.explode(F.sequence(F.lit(first), F.lit(first + hours_ahead - 1)))
+    targets = cells.select("store_id").distinct().withColumn("hour", horizon).withColumns(season)
+    forecast = smoothed_mean(F.lit(0.5), [(cell[:1], 0.1), (cell[:2], 1), (cell, 4)])
     return (
         cells.unionByName(targets, allowMissingColumns=True)
         .repartition("store_id")
-        .withColumns({"hour_of_day": _hour_of_day(hour), "hour_of_week": clock.hour_of_week(hour)})
-        .withColumn("forecast", smoothed_mean(F.lit(0.0), levels))
-        .where(hour >= first)
-        .groupBy("store_id", F.timestamp_seconds(hour * HOUR).alias("hour_start"))
-        .agg(
-            F.max("share").alias("actual_share"),
-            F.max(F.when(F.col("is_target"), F.col("forecast"))).alias("forecast_share"),
+        .withColumn("forecast_share", forecast)
+        .where(hour.isNotNull())
+        .join(_hourly_shares(polls.where(in_horizon)), ["store_id", "hour"], "left")
+        .select(
+            "store_id",
+            F.timestamp_seconds(hour.cast("long") * HOUR).alias("hour_start"),
+            F.col("share").alias("actual_share"),
+            "forecast_share",
         )
-        .where(F.col("forecast_share").isNotNull())
     )
 
 
 def downtime_profiles(polls: DataFrame, zones: DataFrame) -> DataFrame:
     """Per store, its ``polls`` and ``profile``: the inactive share in each of 24 local hours."""
-    hour = _hour_of_day(local_hour_number("timestamp_utc", F.col("timezone_str")))
+    hour = clock.hour_of_day(local_hour_number("timestamp_utc", F.col("timezone_str")))
     shares = F.map_from_entries(F.collect_list(F.struct("hour", "share")))
     day = F.sequence(F.lit(0), F.lit(23))
     return (
@@ -128,7 +113,7 @@ def cluster_downtime_profiles(
     polls: DataFrame, zones: DataFrame, clusters: int = 6, seed: int = 1
 ) -> DataFrame:
     """Cluster the :func:`downtime_profiles` by k-means; ``distance`` is to the cluster's mean."""
-    profiles = checkpointed(downtime_profiles(polls, zones))
+    profiles = written(downtime_profiles(polls, zones), "profiles")
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
@@ -146,5 +131,10 @@ def cluster_downtime_profiles(
     )
 
 
-def _hour_of_day(hour_number: Column) -> Column:
-    return F.pmod(hour_number, F.lit(24)).cast("int")
+def _hourly_shares(polls: DataFrame) -> DataFrame:
+    """The inactive ``share`` of each store's polls in each UTC ``hour`` that has any."""
+    return (
+        store_timeline(polls)
+        .groupBy("store_id", clock.time_slot("timestamp_utc", HOUR).alias("hour"))
+        .agg(F.avg((~F.col("is_active")).cast("int")).alias("share"))
+    )

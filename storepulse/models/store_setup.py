@@ -1,4 +1,4 @@
-"""Inferring missing zones and business hours from the fact that closed stores are often inactive."""
+"""Inferring missing zones and business hours, given that closed stores are often inactive."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,11 +7,11 @@ from storepulse.functions import clock
 from storepulse.functions.localtime import is_iana_zone, local_hour_number
 from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.business_hours import normalize_business_hours
-from storepulse.operators.calendars import HOURS_PER_WEEK, with_home_zone
-from storepulse.operators.lookups import lookup_join
+from storepulse.operators.calendars import with_home_zone
 from storepulse.operators.ordered import merge_intervals
 from storepulse.operators.polls import store_timeline
-from storepulse.session import checkpointed
+from storepulse.operators.skew import lookup_join
+from storepulse.session import written
 
 QUARTER = 15 * clock.MINUTE
 EVIDENCE = ("open_up", "open_down", "closed_up", "closed_down")
@@ -37,7 +37,7 @@ def infer_store_timezone(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
     so a store's own part is subtracted exactly before it is predicted.
     """
     stores = polls.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    stores = checkpointed(stores.join(listed_zones(zones), "store_id", "left"))
+    stores = written(stores.join(listed_zones(zones), "store_id", "left"), "stores")
     listed, zone = F.col("listed_zone"), F.col("zone")
     # At most one row per IANA zone.
     label_counts = sorted(stores.where(listed.isNotNull()).groupBy(listed).count().collect())
@@ -49,10 +49,11 @@ def infer_store_timezone(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
         for at, (name, n) in enumerate(label_counts)
     )
     evidence = _evidence(polls, hours, [name for name, _ in label_counts])
-    trials = checkpointed(
+    trials = written(
         stores.select("*", F.inline(F.array(*labels)))
         .join(evidence, ["store_id", "label"], "left")
-        .fillna(0, EVIDENCE)
+        .fillna(0, EVIDENCE),
+        "zone-trials",
     )
 
     closed_down, closed_up = F.col("closed_down"), F.col("closed_up")
@@ -81,7 +82,7 @@ def infer_business_hours(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
     The hours that are more likely open than not are joined into shifts that can be loaded as they
     are; ``confidence`` is their mean chance of being open.
     """
-    activity = checkpointed(_weekly_activity(polls, zones))
+    activity = written(_weekly_activity(polls, zones), "activity")
     middle_of_hour = (F.col("day") * 24 + F.col("hour")) * 4 + 2
     kind = ["has_quiet_hours", "activity", "hour"]
     is_open = _is_open(middle_of_hour).cast("int")
@@ -113,8 +114,9 @@ def infer_business_hours(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
 
 def _open_quarters(hours: DataFrame) -> DataFrame:
     """Per store, ``open_quarters``: a byte per quarter hour of its week, ``1`` if it is open."""
+    midnight = F.col("day") * clock.DAY
     bounds = (
-        F.round((F.col("day") * clock.DAY + F.col(f"{end}_second")) / QUARTER).cast("int").alias(end)
+        F.round((midnight + F.col(f"{end}_second")) / QUARTER).cast("int").alias(end)
         for end in ("start", "end")
     )
 
@@ -132,7 +134,10 @@ def _is_open(quarter_of_week: Column) -> Column:
 
 
 def _evidence(polls: DataFrame, hours: DataFrame, zones: list[str]) -> DataFrame:
-    """Per store and ``label``, an index into ``zones``: its quarter hours by state, if it is there."""
+    """Per store and ``label``, an index into ``zones``: how its polls would look in that zone.
+
+    Each polled quarter hour counts once, as open or closed and as up or down.
+    """
     quarter = F.timestamp_seconds(clock.time_slot("timestamp_utc", QUARTER) * QUARTER)
     quarters = (
         store_timeline(polls)
@@ -172,8 +177,9 @@ def _log_likelihood(learnt: dict[str, Column]) -> Column:
 
 
 def _weekly_activity(polls: DataFrame, zones: DataFrame) -> DataFrame:
-    """168 rows per polled store: its ``activity`` from 0 to 10 in each local ``day`` and ``hour``."""
-    at = clock.hour_of_week(local_hour_number("timestamp_utc", F.col("timezone_str")))
+    """Per polled store, its ``activity`` from 0 to 10 in each local ``day`` and ``hour``."""
+    local = local_hour_number("timestamp_utc", F.col("timezone_str"))
+    at = clock.weekday_of(local) * 24 + clock.hour_of_day(local)
     shares = F.map_from_entries(F.collect_list(F.struct("at", "share")))
     share = F.col("shares")[F.col("at")]
     cells = (
@@ -182,7 +188,7 @@ def _weekly_activity(polls: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.avg(F.col("is_active").cast("int")).cast("decimal(8, 7)").alias("share"))
         .groupBy("store_id")
         .agg(shares.alias("shares"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))))
         .select(
             "store_id",
             (F.col("at") / 24).cast("int").alias("day"),

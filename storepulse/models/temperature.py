@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import clock, geo
-from storepulse.functions.numbers import is_finite
-from storepulse.operators.lookups import lookup_join
+from storepulse.functions.common import is_finite
+from storepulse.operators.skew import lookup_join
 
 REGION_KM = 100
 

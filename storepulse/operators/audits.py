@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.functions import clock
-from storepulse.functions.localtime import (
-    DEFAULT_ZONE,
-    is_iana_zone,
-    local_hour_number,
-)
-from storepulse.functions.numbers import sum_where
+from storepulse.functions.common import sum_where
+from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.functions.periods import Period, in_any
 from storepulse.operators.calendars import count_matches, shifts_at, store_calendars
 from storepulse.operators.keyed import absent_rows, distinct_rows
-from storepulse.operators.lookups import lookup_join
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed
+from storepulse.operators.skew import lookup_join
 from storepulse.operators.uptime import period_totals, status_counts
 
 
@@ -42,16 +38,14 @@ def poll_drop_reasons(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> D
     with_calendar = lookup_join(counted, store_calendars(hours, zones), ["store_id"], "left")
 
     store_zones = F.coalesce("zones", F.array(F.lit(DEFAULT_ZONE)))
-    local_hours = F.transform(store_zones, lambda zone: local_hour_number("timestamp_utc", zone))
-    matches = F.aggregate("local_hours", F.lit(0), lambda total, at: total + shifts_at(at))
-    has_shift = F.exists(
-        "local_hours",
-        lambda at: F.array_contains("shift_days", (clock.hour_of_week(at) / 24).cast("int")),
+    per_zone = F.transform(
+        store_zones, lambda zone: shifts_at(local_hour_number("timestamp_utc", zone))
     )
+    matches = F.aggregate("per_zone", F.lit(0), lambda total, some: total + F.zeroifnull(some))
     fate = (
         F.when(~is_placed(), "incomplete")
-        .when(F.size("local_hours") == 0, "unknown_zone")
-        .when(~has_shift.eqNullSafe(True), "no_shift")
+        .when(F.size("per_zone") == 0, "unknown_zone")
+        .when(F.array_max("per_zone").isNull(), "no_shift")
         .when(F.col("matches") == 0, "outside_hours")
         .when(~F.col("status").isin(ACTIVE, INACTIVE).eqNullSafe(True), "other_status")
         .when(F.col("matches") == 1, "counted_once")
@@ -59,7 +53,7 @@ def poll_drop_reasons(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> D
     )
     rows_by_fate = F.create_map("fate", "polls", F.lit("repeat"), "repeats")
     return (
-        with_calendar.withColumn("local_hours", local_hours)
+        with_calendar.withColumn("per_zone", per_zone)
         .withColumn("matches", matches)
         .groupBy(clock.utc_date("timestamp_utc").alias("poll_date"), fate.alias("fate"))
         .agg(F.count("*").alias("polls"), F.sum(F.col("copies") - 1).alias("repeats"))

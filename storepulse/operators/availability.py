@@ -6,7 +6,7 @@ Every function takes the output of :func:`storepulse.operators.calendars.matched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import hour_of_week, utc_date
+from storepulse.functions.clock import hour_of_day, utc_date, weekday_of
 from storepulse.operators.uptime import status_counts
 
 
@@ -61,9 +61,9 @@ def worst_stores_by_zone(matched: DataFrame, top: int = 10) -> DataFrame:
 
 def downtime_by_local_hour(matched: DataFrame) -> DataFrame:
     """Stores, uptime and downtime by zone, local weekday and hour, with subtotals and a total."""
-    at = hour_of_week(F.col("local_hour_number"))
+    at = F.col("local_hour_number")
     groups = ["timezone_str", "local_weekday", "local_hour"]
-    placed = matched.withColumns({"local_weekday": (at / 24).cast("int"), "local_hour": at % 24})
+    placed = matched.withColumns({"local_weekday": weekday_of(at), "local_hour": hour_of_day(at)})
 
     # Rolling up within each store first turns the count of distinct stores into a plain count.
     levels = [["store_id", *groups[:depth]] for depth in range(len(groups) + 1)]

@@ -11,19 +11,14 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.functions.clock import DAY, EPOCH_WEEKDAY, HOUR, MICROS, MINUTE, WEEK, instant
+from storepulse.functions.common import sum_where
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, utc_offset
-from storepulse.functions.numbers import sum_where
 from storepulse.operators.calendars import with_home_zone
-from storepulse.operators.lookups import lookup_join
 from storepulse.operators.matching import Mode
 from storepulse.operators.ordered import merge_intervals
-from storepulse.operators.polls import (
-    STORE_TIMELINE,
-    filter_time_range,
-    store_timeline,
-    with_time_slices,
-)
-from storepulse.session import checkpointed
+from storepulse.operators.polls import along_timelines, filter_time_range
+from storepulse.operators.skew import lookup_join
+from storepulse.session import written
 
 
 def malformed_shifts(hours: DataFrame) -> DataFrame:
@@ -65,9 +60,9 @@ def open_intervals_utc(
     one never.
     """
     first, last = (int(instant(bound).timestamp()) for bound in (start, end))
-    # No zone is a whole day away from UTC.
-    first_monday = first - DAY - (first - DAY + EPOCH_WEEKDAY * DAY) % WEEK
-    mondays = F.sequence(*(F.lit(n).cast("long") for n in (first_monday, last + DAY, WEEK)))
+    local_from, local_until = (F.col(f"holds_{end}") + F.col("offset") for end in ("from", "until"))
+    first_monday = local_from - F.pmod(local_from + EPOCH_WEEKDAY * DAY, WEEK)
+    mondays = F.sequence(first_monday, local_until, F.lit(WEEK))
     midnight = F.col("monday") + F.col("day") * DAY - F.col("offset")
     pieces = (
         with_home_zone(normalize_business_hours(hours), zones)
@@ -102,14 +97,13 @@ def time_weighted_uptime(
     A poll's status holds until the store's next poll, for ``max_hold`` seconds at most.
     """
     intervals = open_intervals_utc(hours, zones, start, end)
-    open_days = checkpointed(
-        _cut_by_day(intervals, F.unix_micros("opens_at"), F.unix_micros("closes_at")).select(
-            "store_id", "utc_day", F.col("begins").alias("opens"), F.col("ends").alias("closes")
-        )
+    by_day = _cut_by_day(intervals, F.unix_micros("opens_at"), F.unix_micros("closes_at")).select(
+        "store_id", "utc_day", F.col("begins").alias("opens"), F.col("ends").alias("closes")
     )
+    open_days = written(by_day, "open-days")
     nearby = filter_time_range(polls, instant(start) - timedelta(seconds=max_hold), end)
-    timeline = STORE_TIMELINE.with_next(
-        with_time_slices(store_timeline(nearby)), next_poll="timestamp_utc"
+    timeline = along_timelines(
+        nearby, lambda rows, order: order.with_next(rows, next_poll="timestamp_utc")
     )
     polled_at = F.unix_micros("timestamp_utc")
     held = _cut_by_day(
@@ -118,7 +112,7 @@ def time_weighted_uptime(
 
     overlap = F.least("ends", "closes") - F.greatest("begins", "opens")
     held_while_open = (
-        lookup_join(held, open_days, ["store_id", "utc_day"], measure=True)
+        lookup_join(held, open_days, ["store_id", "utc_day"])
         .where(overlap > 0)
         .select("store_id", "is_active", overlap.alias("micros"))
     )

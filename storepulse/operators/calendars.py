@@ -8,54 +8,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.functions.clock import HOUR, hour_of_week
+from storepulse.functions.clock import HOUR, hour_of_day, weekday_of
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.operators.keyed import distinct_rows
-from storepulse.operators.lookups import lookup_join
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import is_placed, status_indicators
-
-HOURS_PER_WEEK = 7 * 24
+from storepulse.operators.skew import busy_key_filter, fits_broadcast, lookup_join
 
 
 def store_calendars(hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
     """One row of bounded size per store that has a zone row or a well-formed shift.
 
-    ``zones``: the IANA zones in which its polls are read, once per distinct zone row.
-    ``shifts_by_hour``: for each of the 168 local hours of the week, the shifts that match it.
-    ``shift_days``: the weekdays with a well-formed shift, whether or not that can match.
+    ``zones`` lists the IANA zones in which its polls are read, once per distinct zone row.
+    ``shifts_by_hour`` maps each weekday with a well-formed shift to 24 numbers: how many shifts
+    match each local hour.
     """
     mode = Mode(mode)
     zone = F.col("timezone_str")
     zone_facts = zones.select(
         "store_id", F.when(is_iana_zone(zone), zone).alias("zone"), zone.isNull().alias("is_blank")
     )
-    per_store = (
-        _hour_spans(hours, mode)
+    # Null for a store without any zone row.
+    has_blank_zone = F.max("is_blank")
+    named = F.sort_array(F.collect_set("zone"))
+    falls_back = F.coalesce(has_blank_zone, F.lit(not mode.needs_zone_row))
+    return (
+        _weekdays(hours, mode)
         .unionByName(zone_facts, allowMissingColumns=True)
         .where(F.col("store_id").isNotNull())
         .groupBy("store_id")
         .agg(
-            F.collect_list("span").alias("spans"),
-            F.sort_array(F.collect_set("zone")).alias("named_zones"),
-            F.max("is_blank").alias("has_blank_zone"),
+            F.when(falls_back, F.array_append(named, mode.fallback_zone))
+            .otherwise(named)
+            .alias("zones"),
+            F.map_from_entries(F.collect_list("weekday")).alias("shifts_by_hour"),
         )
     )
-    # has_blank_zone is null for a store without any zone row.
-    falls_back = F.coalesce("has_blank_zone", F.lit(not mode.needs_zone_row))
-    with_fallback = F.array_append("named_zones", mode.fallback_zone)
-    week = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))
-    return per_store.select(
-        "store_id",
-        F.when(falls_back, with_fallback).otherwise(F.col("named_zones")).alias("zones"),
-        F.transform(week, _shifts_covering).alias("shifts_by_hour"),
-        F.array_distinct("spans.day").alias("shift_days"),
-    )
 
 
 def shifts_at(local_hour: Column) -> Column:
-    """How many shifts of the joined calendar match an hour number on the local clock."""
-    return F.get("shifts_by_hour", hour_of_week(local_hour))
+    """How many shifts of the joined calendar match a local hour number; null on a day without."""
+    return F.get(F.col("shifts_by_hour")[weekday_of(local_hour)], hour_of_day(local_hour))
 
 
 def count_matches(distinct_polls: DataFrame, calendars: DataFrame) -> DataFrame:
@@ -63,21 +56,34 @@ def count_matches(distinct_polls: DataFrame, calendars: DataFrame) -> DataFrame:
 
     Also adds ``timezone_str``, ``local_hour_number`` and the status indicators.
     """
-    lookup = calendars.select("store_id", "zones", "shifts_by_hour")
-    return (
-        status_indicators(lookup_join(distinct_polls.where(is_placed()), lookup, ["store_id"]))
-        .withColumn("timezone_str", F.explode("zones"))
-        .withColumn("local_hour_number", local_hour_number("timestamp_utc", F.col("timezone_str")))
-        .withColumn("matches", shifts_at(F.col("local_hour_number")))
-        .drop("zones", "shifts_by_hour")
-    )
+    return _read_calendars(lookup_join(distinct_polls.where(is_placed()), calendars, ["store_id"]))
 
 
 def matched_polls(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED
 ) -> DataFrame:
     """:func:`count_matches` straight from the three raw tables."""
-    return count_matches(distinct_rows(polls, schemas.POLLS), store_calendars(hours, zones, mode))
+    return match_raw_polls(polls, store_calendars(hours, zones, mode))
+
+
+def match_raw_polls(polls: DataFrame, calendars: DataFrame) -> DataFrame:
+    """:func:`count_matches` for polls that may hold repeats, shuffling each poll only once.
+
+    If the calendars fit a broadcast, that shuffle just drops the repeats. If not, the polls of
+    ordinary stores are shuffled by store, which serves both the dropping and the join, and only
+    the calendars of the few busy stores are broadcast.
+    """
+    placed = polls.where(is_placed()).select(*schemas.POLLS.names)
+    if fits_broadcast(calendars):
+        return _read_calendars(placed.distinct().join(F.broadcast(calendars), "store_id"))
+
+    is_busy = busy_key_filter(placed, ["store_id"])
+    ordinary = placed if is_busy is None else placed.where(~is_busy)
+    joined = ordinary.repartition("store_id").distinct().join(calendars, "store_id")
+    if is_busy is not None:
+        few = F.broadcast(calendars.where(is_busy))
+        joined = joined.unionByName(placed.where(is_busy).distinct().join(few, "store_id"))
+    return _read_calendars(joined)
 
 
 def home_zones(zones: DataFrame) -> DataFrame:
@@ -92,27 +98,25 @@ def with_home_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.fillna({"timezone_str": DEFAULT_ZONE})
 
 
-def _hour_spans(hours: DataFrame, mode: Mode) -> DataFrame:
-    """Distinct shifts counted per run of matched hours: at most 7 * 25 * 24 rows per store."""
-    opens, closes = mode.shift_bounds()
-    day = F.col("day")
+def _read_calendars(joined: DataFrame) -> DataFrame:
     return (
-        distinct_rows(hours, schemas.SHIFTS)
-        .where(day.between(0, 6) & opens.isNotNull() & closes.isNotNull())
-        .groupBy(
-            "store_id",
-            "day",
-            (day * 24 + F.ceil(opens / HOUR)).cast("int").alias("first_hour"),
-            (day * 24 + F.floor(closes / HOUR)).cast("int").alias("last_hour"),
-        )
-        .agg(F.count("*").cast("int").alias("shifts"))
-        .select("store_id", F.struct("day", "first_hour", "last_hour", "shifts").alias("span"))
+        status_indicators(joined)
+        .withColumn("timezone_str", F.explode("zones"))
+        .withColumn("local_hour_number", local_hour_number("timestamp_utc", F.col("timezone_str")))
+        .withColumn("matches", F.zeroifnull(shifts_at(F.col("local_hour_number"))))
+        .drop("zones", "shifts_by_hour")
     )
 
 
-def _shifts_covering(hour: Column) -> Column:
-    def add(total: Column, span: Column) -> Column:
-        covers = hour.between(span["first_hour"], span["last_hour"])
-        return F.when(covers, total + span["shifts"]).otherwise(total)
-
-    return F.aggregate("spans", F.lit(0), add)
+def _weekdays(hours: DataFrame, mode: Mode) -> DataFrame:
+    """At most seven rows per store: a ``weekday`` and the matching shifts in each hour."""
+    opens, closes = mode.shift_bounds()
+    counts = ", ".join(f"count_if({hour * HOUR} BETWEEN opens AND closes)" for hour in range(24))
+    return (
+        distinct_rows(hours, schemas.SHIFTS)
+        .withColumns({"opens": opens, "closes": closes})
+        .where(F.col("day").between(0, 6) & (F.col("opens") + F.col("closes")).isNotNull())
+        .groupBy("store_id", "day")
+        .agg(F.expr(f"array({counts})").cast("array<int>").alias("shifts"))
+        .select("store_id", F.struct("day", "shifts").alias("weekday"))
+    )

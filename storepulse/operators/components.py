@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.lookups import lookup_join
+from storepulse.operators.skew import lookup_join
 from storepulse.session import written
 
 
@@ -59,9 +59,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    best = F.least(ranked("a"), ranked("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
         .groupBy("node")
         .agg(F.min("best")["node"].alias("label"))
     )

@@ -1,48 +1,40 @@
-"""From numbered CSV lines to typed rows, with a reason for every line that cannot be loaded.
-
-The input has the columns of :data:`storepulse.schemas.CSV_LINES`.
-"""
-
-from functools import reduce
+"""From CSV lines to typed rows, with a reason for every line that cannot be loaded."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.functions import csv_fields
+from storepulse.functions.common import computed_once
 
 
 def is_data_line() -> Column:
-    """Whether a line is neither the header nor empty."""
+    """Whether a numbered line is neither the header nor empty."""
     return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The data lines for ``table`` with its columns, bound by position, and a ``reason`` if bad."""
-    schema, line = schemas.TABLES[table], F.col("line")
-    is_record = csv_fields.is_record(line, len(schema))
-    texts = F.from_csv(line, csv_fields.as_texts(schema), csv_fields.CSV_DIALECT)
-    split = F.when(is_record, F.struct(texts.alias("texts")))
-    values = {f.name: csv_fields.typed_field(F.col(f.name), f.dataType) for f in schema}
-    reason = F.when(F.col("texts").isNull(), "field_count").otherwise(
-        csv_fields.first_bad_field(schema)
-    )
-    # A generator splits each line once; a plain column would be split again by every filter on it.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse each ``line`` as a row of its ``target_table``, binding fields by position.
+
+    Adds one struct column per loadable table, null for lines of other tables, and a ``reason``
+    that is null for good lines.
+    """
+    line, target = F.col("line"), F.col("target_table")
+    texts, values, reasons = [], {}, []
+    for name in schemas.LOAD_KEYS:
+        schema, fields = schemas.TABLES[name], F.col("texts")[name]
+        texts.append(F.when(target == name, csv_fields.split_record(line, schema)).alias(name))
+        values[name] = F.when(fields.isNotNull(), csv_fields.typed_record(fields, schema))
+        reasons.append(F.when(target == name, csv_fields.record_fault(fields, schema)))
+    stray = F.when(~target.isin(*schemas.LOAD_KEYS), "unknown_target")
     return (
-        lines.where((F.col("target_table") == table) & is_data_line())
-        .select("*", F.inline(F.array(split)))
-        .select("*", "texts.*")
-        .withColumns({"reason": reason, **values})
+        lines.withColumn("texts", computed_once(F.struct(*texts)))
+        .withColumns({"reason": F.coalesce(stray, *reasons), **values})
         .drop("texts")
     )
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every line that would make a load fail, with the first ``reason`` that applies."""
-    stray = lines.where(~F.col("target_table").isin(*schemas.LOAD_KEYS) & is_data_line())
-    checked = [
-        stray.withColumn("reason", F.lit("unknown_target")),
-        *(parse_lines(lines, table) for table in schemas.LOAD_KEYS),
-    ]
-    narrowed = (part.select(*schemas.CSV_LINES.names, "reason") for part in checked)
-    return reduce(DataFrame.unionByName, narrowed).where(F.col("reason").isNotNull())
+    """Every numbered line that would make a load fail, with the first ``reason`` that applies."""
+    checked = parse_lines(lines.where(is_data_line()))
+    return checked.where(F.col("reason").isNotNull()).select(*schemas.CSV_LINES.names, "reason")

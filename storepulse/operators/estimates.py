@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import clock
 from storepulse.operators.calendars import with_home_zone
-from storepulse.operators.polls import INACTIVE, STORE_TIMELINE, is_placed, with_time_slices
+from storepulse.operators.ordered import in_key_order
+from storepulse.operators.polls import BY_STORE_AND_TIME, INACTIVE, is_placed, with_time_slices
 from storepulse.schemas import POLL_KEY
 
 # 2^14 registers give distinct counts with a standard error below one percent.
@@ -50,9 +51,14 @@ def stores_down_by_grain(sketches: DataFrame) -> DataFrame:
 
 def poll_interval_quantiles(polls: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone, the number of ``intervals`` between a store's polls and their quantiles."""
-    instants = with_time_slices(polls.where(is_placed()).select(*POLL_KEY).distinct())
+    timeline = in_key_order(
+        polls.where(is_placed()).select(*POLL_KEY),
+        BY_STORE_AND_TIME,
+        lambda instants, order: order.with_previous(instants, previous_at="timestamp_utc"),
+        with_time_slices,
+        prepare=lambda instants: instants.distinct(),
+    )
     seconds = clock.micros_between("previous_at", "timestamp_utc") / clock.MICROS
-    timeline = STORE_TIMELINE.with_previous(instants, previous_at="timestamp_utc")
     return (
         with_home_zone(timeline.where(F.col("previous_at").isNotNull()), zones)
         .groupBy("timezone_str")

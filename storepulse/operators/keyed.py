@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.functions.clock import time_slot
+from storepulse.operators.skew import fits_broadcast
 
 
 def distinct_rows(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -14,22 +15,21 @@ def distinct_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names).distinct()
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the smallest by ``prefer``, then by the other columns, nulls first."""
-    return _first_per_packed_key(rows, keys, prefer).select(*rows.columns)
-
-
 def absent_rows(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of ``batch``, chosen as in :func:`first_per_key`, per key that ``target`` lacks.
+    """One row of ``batch`` per key that ``target`` lacks.
 
+    Of several, the smallest wins: by the ``prefer`` columns, then by the others, nulls first.
     Nulls in keys are equal, so adding the result and asking again gives nothing. Both sides are
-    reduced to one row per key before their only shuffle, however often a key is repeated.
+    reduced to one row per key before their only shuffle, however often a key is repeated. If the
+    batch is small, its keys first sift ``target``, which is then hardly shuffled at all.
     """
-    stored = target.select(F.struct(*keys).alias("_key")).distinct()
-    candidates = _first_per_packed_key(batch, keys, prefer)
-    return candidates.join(stored, "_key", "left_anti").select(*batch.columns)
+    stored, asked = (side.select(F.struct(*keys).alias("_key")) for side in (target, batch))
+    if fits_broadcast(asked):
+        stored = stored.join(F.broadcast(asked), "_key", "left_semi")
+    candidates = _first_per_key(batch, keys, prefer)
+    return candidates.join(stored.distinct(), "_key", "left_anti").select(*batch.columns)
 
 
 def insert_if_absent(
@@ -56,7 +56,7 @@ def within_time_span(batch: DataFrame, column: str, slot_seconds: int = 1) -> Co
     return at.isNull() | ((at >= start) & (at < end))
 
 
-def _first_per_packed_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
+def _first_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
     """The winning rows beside ``_key``, a struct of the keys, in which nulls compare as equal."""
     ranked = [*prefer, *(name for name in rows.columns if name not in (*keys, *prefer))]
     key = F.struct(*keys).alias("_key")

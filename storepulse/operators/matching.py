@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.functions import localtime
 from storepulse.functions.clock import HOUR
+from storepulse.functions.common import computed_once
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, parse_time_of_day
 from storepulse.operators.keyed import distinct_rows
-from storepulse.operators.lookups import lookup_join
 from storepulse.operators.polls import is_placed, status_indicators
+from storepulse.operators.skew import lookup_join
 
 
 class Mode(StrEnum):
@@ -72,8 +73,9 @@ def localize_polls(polls: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDE
     """
     zoned = join_timezones(distinct_rows(polls, schemas.POLLS), zones, mode)
     zone = F.when(F.col("known_zone"), F.col("timezone_str"))
+    wall_clock = localtime.to_local_time("timestamp_utc", zone)
     local = (
-        zoned.withColumn("local_time", localtime.to_local_time("timestamp_utc", zone))
+        zoned.withColumn("local_time", computed_once(wall_clock))
         .withColumn("local_weekday", localtime.local_weekday("local_time"))
         .withColumn("local_hour", localtime.local_hour("local_time"))
     )

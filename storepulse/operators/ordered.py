@@ -1,8 +1,8 @@
-"""Window functions over keys that are too large for one task.
+"""Window functions over keys of any size.
 
-``Window.partitionBy(key)`` sends all rows of a key to one task. Here the order is first cut into
-slices, such as ten minutes of time. Rows meet only the rows of their own key and slice, and a
-second window carries values from slice to slice through just the rows at their edges.
+``Window.partitionBy(key)`` sends all rows of a key to one task. That is the cheapest plan for most
+keys and impossible for a few. :func:`in_key_order` runs one analysis both ways: plainly for the
+ordinary keys, and slice by slice for the busy ones.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import magnitude_band
+from storepulse.functions.common import magnitude_band
+from storepulse.operators.skew import busy_key_filter
+
+type Shift = Callable[[str], Column]
+type Step = Callable[[DataFrame], DataFrame]
 
 
 class Fold(NamedTuple):
@@ -31,19 +35,47 @@ TOTAL = Fold(F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(
 
 
 @dataclass(frozen=True)
-class SlicedOrder:
-    """The rows of each key in order.
-
-    ``slice`` names a column that is never null and never falls as ``order`` rises. No task gets
-    more of a key than one slice, or two rows of each slice.
-    """
+class KeyOrder:
+    """The rows of each key in order, in one task."""
 
     keys: Sequence[str]
     order: Sequence[str]
+
+    def within_slice(self) -> WindowSpec:
+        """The rows that a task can see together, in order."""
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def with_previous(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """``lag``: add, under each given name, a column's value in the key's previous row."""
+        return self._with_neighbour(rows, F.lag, columns)
+
+    def with_next(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """``lead``: add, under each given name, a column's value in the key's next row."""
+        return self._with_neighbour(rows, F.lead, columns)
+
+    def with_preceding(self, rows: DataFrame, fold: Fold, **values: Column) -> DataFrame:
+        """Add, under each given name, ``fold`` of a value over all earlier rows of the key."""
+        earlier = self.within_slice().rowsBetween(Window.unboundedPreceding, -1)
+        folded = {name: fold.aggregate(value).over(earlier) for name, value in values.items()}
+        return rows.withColumns({name: fold.merge(F.lit(None), at) for name, at in folded.items()})
+
+    def _with_neighbour(self, rows: DataFrame, shift: Shift, columns: dict[str, str]) -> DataFrame:
+        in_order = self.within_slice()
+        return rows.withColumns({name: shift(of).over(in_order) for name, of in columns.items()})
+
+
+@dataclass(frozen=True)
+class SlicedOrder(KeyOrder):
+    """The rows of each key in order, spread over many tasks.
+
+    ``slice`` names a column that is never null and never falls as ``order`` rises, such as ten
+    minutes of time. Rows meet only the rows of their own key and slice. A second window carries
+    values from slice to slice through just the rows at their edges.
+    """
+
     slice: str = "slice"
 
     def within_slice(self) -> WindowSpec:
-        """The rows of one key and slice, in order."""
         return Window.partitionBy(*self.keys, self.slice).orderBy(*self.order)
 
     def lane(self, at_edge: Column) -> Column:
@@ -54,16 +86,7 @@ class SlicedOrder:
         """The rows of one key and lane, in order."""
         return Window.partitionBy(*self.keys, lane).orderBy(*self.order)
 
-    def with_previous(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """``lag``: add, under each given name, a column's value in the key's previous row."""
-        return self._with_neighbour(rows, F.lag, columns)
-
-    def with_next(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """``lead``: add, under each given name, a column's value in the key's next row."""
-        return self._with_neighbour(rows, F.lead, columns)
-
     def with_preceding(self, rows: DataFrame, fold: Fold, **values: Column) -> DataFrame:
-        """Add, under each given name, ``fold`` of a value over all earlier rows of the key."""
         in_slice = self.within_slice()
         whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
@@ -91,9 +114,7 @@ class SlicedOrder:
             .drop("_leads_slice")
         )
 
-    def _with_neighbour(
-        self, rows: DataFrame, shift: Callable[[Column | str], Column], columns: dict[str, str]
-    ) -> DataFrame:
+    def _with_neighbour(self, rows: DataFrame, shift: Shift, columns: dict[str, str]) -> DataFrame:
         in_slice = self.within_slice()
         is_first = F.lag(self.slice).over(in_slice).isNull()
         is_last = F.lead(self.slice).over(in_slice).isNull()
@@ -111,12 +132,33 @@ class SlicedOrder:
         return rows.withColumns(near).withColumns(found).drop("_at_edge", "_neighbour_is_near")
 
 
+def in_key_order(
+    rows: DataFrame,
+    order: KeyOrder,
+    analyse: Callable[[DataFrame, KeyOrder], DataFrame],
+    add_slices: Step,
+    prepare: Step = lambda rows: rows,
+) -> DataFrame:
+    """``analyse`` the rows of each key in order, after ``prepare`` has, say, dropped repeats.
+
+    The rows of ordinary keys are shuffled once, by key, and that serves every window and grouping
+    in both steps. Only the rows of busy keys pass ``add_slices`` and get a :class:`SlicedOrder`.
+    """
+    is_busy = busy_key_filter(rows, order.keys)
+    ordinary = rows if is_busy is None else rows.where(~is_busy)
+    result = analyse(prepare(ordinary.repartition(*order.keys)), order)
+    if is_busy is None:
+        return result
+    sliced = add_slices(prepare(rows.where(is_busy)))
+    return result.unionByName(analyse(sliced, SlicedOrder(order.keys, order.order)).drop("slice"))
+
+
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
     """At most ``parts - 1`` values that cut a numeric column into parts of about equal size."""
     if parts < 2:
         return []
     shares = [part / parts for part in range(1, parts)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.1 / parts)))
+    return sorted(set(rows.approxQuantile(column, shares, min(0.01, 0.5 / parts))))
 
 
 def with_slices(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

@@ -11,97 +11,58 @@ from storepulse.functions import clock
 from storepulse.functions.clock import HOUR, MICROS, MINUTE
 from storepulse.operators.calendars import with_home_zone
 from storepulse.operators.components import linked_groups
-from storepulse.operators.lookups import lookup_join
-from storepulse.operators.ordered import TOTAL, SlicedOrder, exact_medians, merge_intervals
+from storepulse.operators.ordered import (
+    TOTAL,
+    KeyOrder,
+    SlicedOrder,
+    exact_medians,
+    merge_intervals,
+)
 from storepulse.operators.polls import (
-    STORE_TIMELINE,
+    along_timelines,
     last_poll,
     status_name,
     store_timeline,
     up_or_down,
-    with_time_slices,
+    with_previous_poll,
 )
-from storepulse.session import checkpointed
+from storepulse.operators.skew import lookup_join
+from storepulse.session import written
 
 
-def outage_runs(timeline: DataFrame, leading: int = 1) -> DataFrame:
-    """The maximal runs of inactive polls in a :func:`~storepulse.operators.polls.store_timeline`.
+def outage_runs(polls: DataFrame, leading: int = 1) -> DataFrame:
+    """Each store's maximal runs of inactive polls.
 
     ``leading_polls`` holds the times of a run's first ``leading`` polls, ``inactive_polls`` is its
     length, and ``ended_at`` the next active poll, if any.
-
-    Runs are first found within slices of time. Only the fragments at the edges of a slice can
-    continue in another, so only those meet in the window that joins fragments.
     """
-    is_active, at = F.col("is_active"), F.col("timestamp_utc")
-    in_slice = STORE_TIMELINE.within_slice()
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upcoming = [at, *(F.lead(at, ahead).over(in_slice) for ahead in range(1, leading))]
-    fragment_starts = (
-        with_time_slices(timeline)
-        .withColumns(
-            {
-                "place": F.row_number().over(in_slice),
-                "slice_polls": F.count("*").over(whole_slice),
-                "continues": F.lag(is_active).over(in_slice).eqNullSafe(is_active),
-                "upcoming": F.array(*upcoming),
-            }
-        )
-        .where(~F.col("continues"))
-    )
-
-    place, next_start = F.col("place"), F.lead(at).over(in_slice)
-    next_place = F.coalesce(F.lead(place).over(in_slice), F.col("slice_polls") + 1)
-    fragments = fragment_starts.select(
-        "store_id",
-        at,
-        is_active,
-        "upcoming",
-        (next_place - place).alias("polls"),
-        next_start.alias("next_start"),
-        STORE_TIMELINE.lane((place == 1) | next_start.isNull()).alias("lane"),
-    )
 
-    in_lane = STORE_TIMELINE.within_lane("lane")
-    follows_slice_end = F.lag("next_start").over(in_lane).isNull()
-    continues = follows_slice_end & F.lag(is_active).over(in_lane).eqNullSafe(is_active)
-    polls_before = F.sum("polls").over(in_lane) - F.col("polls")
-    linked = fragments.withColumns(
-        {
-            "next_start": F.coalesce("next_start", F.lead(at).over(in_lane)),
-            "polls_before": polls_before,
-            "run": F.when(~continues, polls_before),
-        }
-    ).withColumn("run", F.max("run").over(in_lane))
-
-    wanted = F.least("polls", leading - (F.col("polls_before") - F.col("run"))).cast("int")
-    own_leading = F.when(wanted > 0, F.slice("upcoming", 1, wanted))
-    has_ended = F.count("next_start") == F.count("*")
-    return (
-        linked.where(~is_active)
-        .groupBy("store_id", "lane", "run")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list(own_leading))).alias("leading_polls"),
-            F.min(at).alias("started_at"),
-            F.when(has_ended, F.max("next_start")).alias("ended_at"),
-            F.sum("polls").alias("inactive_polls"),
+    def runs(timeline: DataFrame, order: KeyOrder) -> DataFrame:
+        found = _runs_within_slices(timeline, order, leading)
+        if isinstance(order, SlicedOrder):
+            found = _join_across_slices(found, order, leading)
+        return found.where(~F.col("is_active")).select(
+            "store_id",
+            "leading_polls",
+            F.col("timestamp_utc").alias("started_at"),
+            "ended_at",
+            F.col("polls").alias("inactive_polls"),
         )
-        .drop("lane", "run")
-    )
+
+    return along_timelines(polls, runs)
 
 
 def outage_episodes(polls: DataFrame) -> DataFrame:
     """One row per outage: from its first inactive poll to the next active one, silence or not."""
     duration = clock.whole_seconds_between("started_at", "ended_at")
-    runs = outage_runs(store_timeline(polls))
-    return runs.drop("leading_polls").withColumn("duration_seconds", duration)
+    return outage_runs(polls).drop("leading_polls").withColumn("duration_seconds", duration)
 
 
 def store_recovery_times(polls: DataFrame) -> DataFrame:
     """Per polled store, how often it fails and how many minutes it takes to recover."""
     minutes = clock.micros_between("started_at", "ended_at") / (MINUTE * MICROS)
-    outages = checkpointed(
-        outage_episodes(polls).select("store_id", "started_at", minutes.alias("minutes"))
+    outages = written(
+        outage_episodes(polls).select("store_id", "started_at", minutes.alias("minutes")), "outages"
     )
     first_to_last = clock.micros_between(F.min("started_at"), F.max("started_at"))
     between = F.try_divide(first_to_last / (MINUTE * MICROS), F.count("started_at") - 1)
@@ -126,16 +87,15 @@ def peak_concurrent_outages(polls: DataFrame) -> DataFrame:
     slices of time, and then each slice is lifted by the net change of all earlier ones.
     """
     at, poll_date = F.col("timestamp_utc"), clock.utc_date("timestamp_utc")
-    timeline = STORE_TIMELINE.with_previous(
-        with_time_slices(store_timeline(polls)), was_active="is_active", previous_at="timestamp_utc"
-    )
+    timeline = along_timelines(polls, with_previous_poll)
     change = F.coalesce("was_active", F.lit(True)).cast("int") - F.col("is_active").cast("int")
     # A peak begins either with a change or with the first poll of its date.
     opens_date = ~clock.utc_date("previous_at").eqNullSafe(poll_date)
     within_slices = (
         timeline.where((change != 0) | opens_date)
-        .groupBy("slice", at)
+        .groupBy(at)
         .agg(F.sum(change).alias("change"))
+        .withColumn("slice", clock.time_slot(at, MINUTE))
         .withColumn("rise", F.sum("change").over(Window.partitionBy("slice").orderBy(at)))
         .groupBy("slice")
         .agg(F.sum("change").alias("change"), _highest(F.col("rise"), at).alias("peak"))
@@ -180,24 +140,27 @@ def zone_wide_incidents(
 
     A store is down in an hour if its last poll in that hour is inactive.
     """
-    hour = clock.time_slot("timestamp_utc", HOUR).alias("hour")
-    store_hours = with_home_zone(
-        up_or_down(polls).groupBy("store_id", hour).agg(*last_poll()).drop("last_poll_at"), zones
-    )
     down, is_down = F.col("down"), ~F.col("is_active")
     bad_hours = (
-        store_hours.groupBy("timezone_str", "hour")
+        _store_hours(polls, zones)
+        .groupBy("timezone_str", "hour")
         .agg(F.count_if(is_down).alias("down"), F.count("*").alias("polled"))
         .where((down >= min_stores) & (down >= min_share * F.col("polled")))
         .withColumns({"begins": F.col("hour"), "ends": F.col("hour") + 1})
     )
-    incident = ["timezone_str", "begins", "ends", "peak_stores_down"]
-    incident_hours = merge_intervals(
+    incidents = merge_intervals(
         bad_hours, ["timezone_str"], "begins", "ends", F.max(down).alias("peak_stores_down")
-    ).select(*incident, F.explode(F.sequence("begins", F.col("ends") - 1)).alias("hour"))
+    )
+    its_hours = F.explode(F.sequence("begins", F.col("ends") - 1))
+    incident_hours = written(incidents.withColumn("hour", its_hours), "incident-hours")
+
+    # The second pass keeps only the hours of an incident; the calendar bounds their number.
+    in_those_hours = clock.time_slot("timestamp_utc", HOUR) == F.col("hour")
+    hours = F.broadcast(incident_hours.select("hour").distinct())
+    stores_down = _store_hours(polls.join(hours, in_those_hours, "left_semi"), zones).where(is_down)
     return (
-        lookup_join(store_hours.where(is_down), incident_hours, ["timezone_str", "hour"])
-        .groupBy(*incident)
+        lookup_join(stores_down, incident_hours, ["timezone_str", "hour"])
+        .groupBy(*incidents.columns)
         .agg(F.count_distinct("store_id").alias("stores_affected"))
         .select(
             "timezone_str",
@@ -216,7 +179,7 @@ def unusual_store_days(
 
     The excess must be ``min_excess`` hours and more than ``spreads`` median absolute deviations.
     """
-    hour = F.pmod(clock.time_slot("timestamp_utc", HOUR), F.lit(24)).cast("int")
+    hour = clock.hour_of_day(clock.time_slot("timestamp_utc", HOUR))
     hour_bit = F.call_function("shiftleft", (~F.col("is_active")).cast("int"), hour)
     store_days = (
         store_timeline(polls)
@@ -246,6 +209,64 @@ def shared_failure_groups(polls: DataFrame) -> DataFrame:
     return linked_groups(holdings.distinct()).withColumnRenamed("node", "store_id")
 
 
+def _runs_within_slices(timeline: DataFrame, order: KeyOrder, leading: int) -> DataFrame:
+    """The first poll of each run of one status, with the run's ``polls`` and end in its slice."""
+    is_active, at, place = F.col("is_active"), F.col("timestamp_utc"), F.col("place")
+    in_slice = order.within_slice()
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upcoming = [at, *(F.lead(at, ahead).over(in_slice) for ahead in range(1, leading))]
+    surroundings = {
+        "place": F.row_number().over(in_slice),
+        "slice_polls": F.count("*").over(whole_slice),
+        "continues": F.lag(is_active).over(in_slice).eqNullSafe(is_active),
+        "upcoming": F.array(*upcoming),
+    }
+    next_place = F.coalesce(F.lead(place).over(in_slice), F.col("slice_polls") + 1)
+    own_leading = F.least("polls", F.lit(leading)).cast("int")
+    return (
+        timeline.withColumns(surroundings)
+        .where(~F.col("continues"))
+        .withColumns({"polls": next_place - place, "ended_at": F.lead(at).over(in_slice)})
+        .withColumn("leading_polls", F.slice("upcoming", 1, own_leading))
+    )
+
+
+def _join_across_slices(fragments: DataFrame, order: SlicedOrder, leading: int) -> DataFrame:
+    """Join runs that slices have cut apart. Only the first and last of a slice can be such."""
+    is_active, at, in_lane = F.col("is_active"), F.col("timestamp_utc"), order.within_lane("lane")
+    at_edge = (F.col("place") == 1) | F.col("ended_at").isNull()
+    follows_cut = F.lag("ended_at").over(in_lane).isNull()
+    continues = follows_cut & F.lag(is_active).over(in_lane).eqNullSafe(is_active)
+    polls_before = F.sum("polls").over(in_lane) - F.col("polls")
+    links = {
+        "ended_at": F.coalesce("ended_at", F.lead(at).over(in_lane)),
+        "polls_before": polls_before,
+        "run": F.when(~continues, polls_before),
+    }
+    near_start = F.when(F.col("polls_before") - F.col("run") < leading, F.col("leading_polls"))
+    first_polls = F.slice(F.sort_array(F.flatten(F.collect_list(near_start))), 1, leading)
+    has_ended = F.count("ended_at") == F.count("*")
+    return (
+        fragments.withColumn("lane", order.lane(at_edge))
+        .withColumns(links)
+        .withColumn("run", F.max("run").over(in_lane))
+        .groupBy("store_id", "lane", "run", is_active)
+        .agg(
+            F.min(at).alias("timestamp_utc"),
+            first_polls.alias("leading_polls"),
+            F.when(has_ended, F.max("ended_at")).alias("ended_at"),
+            F.sum("polls").alias("polls"),
+        )
+    )
+
+
+def _store_hours(polls: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per store and ``hour`` with a poll: its zone, and whether its last poll ``is_active``."""
+    hour = clock.time_slot("timestamp_utc", HOUR).alias("hour")
+    latest = up_or_down(polls).groupBy("store_id", hour).agg(*last_poll())
+    return with_home_zone(latest.drop("last_poll_at"), zones)
+
+
 def _highest(value: Column, at: Column) -> Column:
     """Aggregate: the greatest ``value``, negated as ``depth``, and its earliest time ``at``."""
     return F.min(F.struct((-value).alias("depth"), at.alias("at")))

@@ -1,5 +1,6 @@
 """Selecting status polls and reading their status."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,14 +8,14 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.clock import MINUTE, time_slot
 from storepulse.functions.periods import Period
-from storepulse.operators.ordered import SlicedOrder
+from storepulse.operators.ordered import KeyOrder, in_key_order
 
 ACTIVE = "active"
 INACTIVE = "inactive"
 
 # A store has at most one poll per instant here, so time alone bounds both a slice and their number.
 SLICE_SECONDS = 10 * MINUTE
-STORE_TIMELINE = SlicedOrder(keys=["store_id"], order=["timestamp_utc"])
+BY_STORE_AND_TIME = KeyOrder(keys=["store_id"], order=["timestamp_utc"])
 
 
 def filter_time_range(polls: DataFrame, first: str | datetime, last: str | datetime) -> DataFrame:
@@ -54,13 +55,26 @@ def up_or_down(polls: DataFrame) -> DataFrame:
 
 def store_timeline(polls: DataFrame) -> DataFrame:
     """:func:`up_or_down` with one row per store and instant; active wins a conflict."""
-    by_instant = up_or_down(polls).groupBy("store_id", "timestamp_utc")
-    return by_instant.agg(F.max("is_active").alias("is_active"))
+    return _one_per_instant(up_or_down(polls))
 
 
-def with_time_slices(polls: DataFrame) -> DataFrame:
-    """Add the ``slice`` column that :data:`STORE_TIMELINE` needs."""
-    return polls.withColumn("slice", time_slot("timestamp_utc", SLICE_SECONDS))
+def along_timelines(
+    polls: DataFrame, analyse: Callable[[DataFrame, KeyOrder], DataFrame]
+) -> DataFrame:
+    """``analyse`` each store's :func:`store_timeline` in time order, however busy the store."""
+    return in_key_order(
+        up_or_down(polls), BY_STORE_AND_TIME, analyse, with_time_slices, _one_per_instant
+    )
+
+
+def with_previous_poll(timeline: DataFrame, order: KeyOrder) -> DataFrame:
+    """An analysis that adds ``was_active`` and ``previous_at``, from the store's previous poll."""
+    return order.with_previous(timeline, was_active="is_active", previous_at="timestamp_utc")
+
+
+def with_time_slices(rows: DataFrame, column: str = "timestamp_utc") -> DataFrame:
+    """Add the ``slice`` of time that holds each row."""
+    return rows.withColumn("slice", time_slot(column, SLICE_SECONDS))
 
 
 def last_poll() -> list[Column]:
@@ -79,3 +93,7 @@ def last_poll() -> list[Column]:
 def status_name(is_active: Column) -> Column:
     """``is_active`` as the status text."""
     return F.when(is_active, ACTIVE).otherwise(INACTIVE)
+
+
+def _one_per_instant(polls: DataFrame) -> DataFrame:
+    return polls.groupBy("store_id", "timestamp_utc").agg(F.max("is_active").alias("is_active"))

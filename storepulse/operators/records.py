@@ -5,16 +5,17 @@ log. Requests are reduced per id before they meet the table, so a popular id cos
 any other.
 """
 
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import is_finite
+from storepulse.functions.common import is_finite
 from storepulse.functions.record_rules import MAX_GPA, parse_gpa
 from storepulse.operators.components import linked_groups
-from storepulse.operators.lookups import lookup_join
 from storepulse.operators.ordered import exact_medians
+from storepulse.operators.skew import lookup_join
 from storepulse.operators.validation import (
     FIELDS,
     TEXT_FIELDS,
@@ -24,16 +25,22 @@ from storepulse.operators.validation import (
     validate_records,
 )
 from storepulse.schemas import STUDENTS
-from storepulse.session import checkpointed
+from storepulse.session import written
 
 PAGE_SIZE = 1000
 
 
-class Change(NamedTuple):
-    """The student table after a batch of requests, and what became of the requests."""
+@dataclass(frozen=True)
+class Change:
+    """What became of a batch of requests, and how the new table follows from that."""
 
-    table: DataFrame
     outcomes: DataFrame
+    table_after: Callable[[DataFrame], DataFrame]
+
+    @property
+    def table(self) -> DataFrame:
+        """The student table after the batch."""
+        return self.table_after(self.outcomes)
 
 
 def insert_records(table: DataFrame, creates: DataFrame, batch_id: str = "") -> Change:
@@ -62,7 +69,10 @@ def insert_records(table: DataFrame, creates: DataFrame, batch_id: str = "") ->
         F.when(is_created & ~F.col("id_is_generated"), F.col("student_id")).alias("given_id"),
         *(F.when(is_created, F.col(name)).alias(name) for name in STUDENTS.names),
     )
-    return Change(table.unionByName(answered.where(is_created).select(*STUDENTS.names)), outcomes)
+    return Change(
+        outcomes,
+        lambda done: table.unionByName(done.where("outcome = 'created'").select(*STUDENTS.names)),
+    )
 
 
 def list_records(table: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
@@ -102,25 +112,23 @@ def patch_records(table: DataFrame, patches: DataFrame) -> Change:
         .otherwise("unchanged")
     )
     records = table.select("student_id", F.struct(*FIELDS).alias("stored"))
-    merged = records.join(folded, "student_id", "full").withColumns(
-        {"outcome": outcome, "final": F.when(stored.isNotNull(), final)}
-    )
-    return Change(
-        merged.where(stored.isNotNull()).select("student_id", "final.*"),
-        merged.select("student_id", "outcome", "final.*"),
+    outcomes = (
+        records.join(folded, "student_id", "full")
+        .withColumns({"outcome": outcome, "final": F.when(stored.isNotNull(), final)})
+        .select("student_id", "outcome", "final.*")
     )
+    return Change(outcomes, lambda done: done.where("outcome <> 'not_found'").drop("outcome"))
 
 
 def delete_records(table: DataFrame, deletes: DataFrame) -> Change:
-    """Remove records by exact id. The first request for one is ``deleted``, others ``not_found``."""
-    firsts = _first_requests(deletes)
-    effective = firsts.join(table, "student_id", "left_semi").select("first_seq")
+    """Remove records by exact id. Only the first request for a record is ``deleted``."""
+    effective = _first_requests(deletes).join(table, "student_id", "left_semi").select("first_seq")
     is_effective = F.col("seq") == F.col("first_seq")
     outcome = F.when(is_effective, "deleted").otherwise("not_found")
     answered = deletes.join(effective, is_effective, "left")
     return Change(
-        table.join(firsts, "student_id", "left_anti"),
         answered.select("seq", "student_id", outcome.alias("outcome")),
+        lambda done: table.join(done.where("outcome = 'deleted'"), "student_id", "left_anti"),
     )
 
 
@@ -130,11 +138,8 @@ def paginate(table: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     The table is sorted into ranges. A record's rank is its place in its range plus the size of the
     earlier ranges, so no task has to see more than one range.
     """
-    placed = checkpointed(
-        table.orderBy("student_id").withColumns(
-            {"range": F.spark_partition_id(), "ordinal": F.monotonically_increasing_id()}
-        )
-    )
+    position = {"range": F.spark_partition_id(), "ordinal": F.monotonically_increasing_id()}
+    placed = written(table.orderBy("student_id").withColumns(position), "sorted-students")
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("records").over(earlier)) - F.col("first_ordinal")
     # One row per shuffle partition.

@@ -5,11 +5,19 @@ exists, whether or not the create was a duplicate, and after a delete it does no
 fields are the last values that requests which took effect have given them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.record_rules import parse_gpa
-from storepulse.operators.ordered import LAST_KNOWN, SlicedOrder, quantile_cuts, with_slices
+from storepulse.operators.ordered import (
+    LAST_KNOWN,
+    KeyOrder,
+    in_key_order,
+    quantile_cuts,
+    with_slices,
+)
 from storepulse.operators.validation import (
     CREATE,
     DELETE,
@@ -29,8 +37,8 @@ TRACKED_STUDENTS = schema_of(STUDENTS, created_seq=BIGINT, id_is_generated=BOOLE
 
 # A stored record enters the log as an event of this kind, ahead of every request.
 STORED = "stored"
-RECORD_TIMELINE = SlicedOrder(keys=["student_id"], order=["seq"])
-SLICES_PER_PARTITION = 4
+BY_ID_AND_SEQ = KeyOrder(keys=["student_id"], order=["seq"])
+MAX_SLICES = 4096
 
 
 def tracked(table: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def tracked(table: DataFrame) -> DataFrame:
 def request_outcomes(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
     """The answer that each create, get, patch and delete would have got at its turn."""
     asked = requests.where(is_operation(CREATE, GET, PATCH, DELETE))
-    events = _with_records(_with_existence(table, asked, batch_id))
+    events = _along_log(table, asked, batch_id, _with_records)
     outcome = (
         F.when(~F.col("is_valid"), "invalid")
         .when(is_operation(CREATE), F.when(F.col("existed"), "duplicate_id").otherwise("created"))
@@ -59,19 +67,21 @@ def request_outcomes(table: DataFrame, requests: DataFrame, batch_id: str = "")
 
 def final_states(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
     """Per id that ever had a record, its last :data:`TRACKED_STUDENTS` row and ``is_deleted``."""
-    events = _with_existence(table, requests.where(_is_change()), batch_id)
-    turn = F.struct("slice", "seq")
 
     def last_known(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), turn)).alias(name)
+        # In a struct, the null seq of a stored record counts, as the smallest.
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("seq"))).alias(name)
 
-    return (
-        events.where("takes_effect")
-        .withColumn("is_deleted", is_operation(DELETE))
-        .groupBy("student_id")
-        .agg(*map(last_known, (*FIELDS, "origin", "is_deleted")))
-        .select(*STUDENTS.names, "origin.*", "is_deleted")
-    )
+    def last_states(events: DataFrame, _: KeyOrder) -> DataFrame:
+        return (
+            events.where("takes_effect")
+            .withColumn("is_deleted", is_operation(DELETE))
+            .groupBy("student_id")
+            .agg(*map(last_known, (*FIELDS, "origin", "is_deleted")))
+        )
+
+    states = _along_log(table, requests.where(_is_change()), batch_id, last_states)
+    return states.select(*STUDENTS.names, "origin.*", "is_deleted")
 
 
 def replay_requests(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
@@ -82,11 +92,14 @@ def replay_requests(table: DataFrame, requests: DataFrame, batch_id: str = "") -
 
 def version_history(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
     """Every version of every record, from the request that made it to the one that ended it."""
-    events = _with_records(_with_existence(table, requests.where(_is_change()), batch_id))
-    is_idle_patch = is_operation(PATCH) & ~F.col("changes_fields")
-    turning_points = events.where(F.col("takes_effect") & ~is_idle_patch)
+
+    def turning_points(events: DataFrame, order: KeyOrder) -> DataFrame:
+        is_idle_patch = is_operation(PATCH) & ~F.col("changes_fields")
+        changes = _with_records(events, order).where(F.col("takes_effect") & ~is_idle_patch)
+        return order.with_next(changes, to_seq="seq")
+
     return (
-        RECORD_TIMELINE.with_next(turning_points, to_seq="seq")
+        _along_log(table, requests.where(_is_change()), batch_id, turning_points)
         .where(~is_operation(DELETE))
         .select("student_id", F.col("seq").alias("from_seq"), "to_seq", *FIELDS, "id_is_generated")
     )
@@ -107,14 +120,18 @@ def _is_change() -> Column:
     return is_operation(CREATE, PATCH, DELETE)
 
 
-def _with_existence(table: DataFrame, requests: DataFrame, batch_id: str) -> DataFrame:
-    """Stored records and requests as one log, with ``existed`` and ``takes_effect``."""
+def _along_log(
+    table: DataFrame,
+    requests: DataFrame,
+    batch_id: str,
+    analyse: Callable[[DataFrame, KeyOrder], DataFrame],
+) -> DataFrame:
+    """``analyse`` each id's stored record and requests as events that know if they take effect."""
     stored = tracked(table).select(
         *STUDENTS.names,
         F.lit(STORED).alias("operation"),
         F.lit(True).alias("is_valid"),
         F.struct("created_seq", "id_is_generated").alias("origin"),
-        F.lit(0).alias("slice"),
     )
     checked = assign_ids(validate_requests(requests), batch_id).select(
         F.col("record_id").alias("student_id"),
@@ -125,15 +142,28 @@ def _with_existence(table: DataFrame, requests: DataFrame, batch_id: str) -> Dat
         F.struct(F.col("seq").alias("created_seq"), "id_is_generated").alias("origin"),
         "seq",
     )
-    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = quantile_cuts(requests, "seq", SLICES_PER_PARTITION * partitions)
-    events = stored.unionByName(with_slices(checked, "seq", cuts), allowMissingColumns=True)
+    return in_key_order(
+        stored.unionByName(checked, allowMissingColumns=True),
+        BY_ID_AND_SEQ,
+        lambda events, order: analyse(_with_existence(events, order), order),
+        _with_seq_slices,
+    )
+
+
+def _with_seq_slices(events: DataFrame) -> DataFrame:
+    """Slices of about equal size, whatever gaps ``seq`` has. Stored records are in the first."""
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = quantile_cuts(events, "seq", min(4 * partitions, MAX_SLICES))
+    return with_slices(events, "seq", cuts).fillna({"slice": 0})
+
 
+def _with_existence(events: DataFrame, order: KeyOrder) -> DataFrame:
+    """Add whether an event's record ``existed`` at its turn, and whether it ``takes_effect``."""
     adds = is_operation(STORED, CREATE)
     exists_after = F.when(adds & F.col("is_valid"), True).when(is_operation(DELETE), False)
     existed = F.col("existed").eqNullSafe(True)
     applies = F.when(adds, ~existed).otherwise(existed & is_operation(PATCH, DELETE))
-    return RECORD_TIMELINE.with_preceding(events, LAST_KNOWN, existed=exists_after).withColumns(
+    return order.with_preceding(events, LAST_KNOWN, existed=exists_after).withColumns(
         {
             "existed": existed,
             "takes_effect": F.col("is_valid") & applies,
@@ -142,7 +172,7 @@ def _with_existence(table: DataFrame, requests: DataFrame, batch_id: str) -> Dat
     )
 
 
-def _with_records(events: DataFrame) -> DataFrame:
+def _with_records(events: DataFrame, order: KeyOrder) -> DataFrame:
     """Complete each event's fields from the record before it, and add ``changes_fields``."""
     writes = F.col("takes_effect") & ~is_operation(DELETE)
     events = events.withColumn("id_is_generated", F.col("origin.id_is_generated"))
@@ -150,6 +180,6 @@ def _with_records(events: DataFrame) -> DataFrame:
     before = {f"old_{name}": F.when(writes, F.col(name)) for name in carried}
     after = {name: F.coalesce(name, f"old_{name}") for name in carried}
     differs = [~after[name].eqNullSafe(F.col(f"old_{name}")) for name in FIELDS]
-    return RECORD_TIMELINE.with_preceding(events, LAST_KNOWN, **before).withColumns(
+    return order.with_preceding(events, LAST_KNOWN, **before).withColumns(
         {**after, "changes_fields": F.greatest(*differs)}
     )

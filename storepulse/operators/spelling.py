@@ -12,8 +12,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.lookups import lookup_join
-from storepulse.session import checkpointed
+from storepulse.operators.skew import lookup_join
+from storepulse.session import written
 
 MAX_EDITS = 2
 PIECES = 5
@@ -25,11 +25,12 @@ def suggest_city_names(requests: DataFrame, cities: DataFrame) -> DataFrame:
     Of equally close names, the smallest by code point is suggested.
     """
     known = cities.select(F.lower("city").alias("suggestion")).distinct()
-    unknown = checkpointed(
+    unknown = written(
         requests.where(F.col("city").isNotNull())
         .groupBy(F.lower("city").alias("requested_name"))
         .agg(F.count("*").alias("requests"))
-        .join(known, F.col("requested_name") == F.col("suggestion"), "left_anti")
+        .join(known, F.col("requested_name") == F.col("suggestion"), "left_anti"),
+        "unknown-names",
     )
     probes = _with_signatures(unknown.select("requested_name"), "requested_name", [-1, 0, 1])
     index = _with_signatures(known, "suggestion", [0])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import clock
-from storepulse.functions.numbers import sum_where
+from storepulse.functions.common import sum_where
 from storepulse.functions.periods import (
     Period,
     ReportPeriods,
@@ -154,22 +154,10 @@ def hourly_reports(
     matched = matched_polls(polls.where(span.contains()), hours, zones, mode)
     ticks = status_counts(matched, ["store_id", _tick("timestamp_utc").alias("tick")])
 
-    # A report needs a match in its hour, so only the reports that close a matched hour can exist.
-    tick = F.col("tick")
-    closing_hours = F.sequence(F.ceil(tick / 2), F.floor(tick / 2) + 1)
-    ticks = ticks.repartition("store_id")
-    candidates = (
-        ticks.select("store_id", F.explode(closing_hours).alias("hour"))
-        .distinct()
-        .select("store_id", F.timestamp_seconds(F.col("hour") * clock.HOUR).alias("as_of"))
-        .where(F.col("as_of").between(first, last))
-    )
-    readings = candidates.select("*", F.inline(_period_edges("as_of")))
-
-    so_far = Window.partitionBy("store_id").orderBy("tick")
-    signed = {count: F.col("sign") * F.zeroifnull(F.sum(count).over(so_far)) for count in COUNTS}
+    in_order = Window.partitionBy("store_id").orderBy("tick")
+    signed = {count: F.col("sign") * F.zeroifnull(F.sum(count).over(in_order)) for count in COUNTS}
     totals = (
-        ticks.unionByName(readings, allowMissingColumns=True)
+        _with_edge_rows(ticks, Period("reports", first, last))
         .withColumns(signed)
         .where(F.col("as_of").isNotNull())
         .groupBy("store_id", "as_of")
@@ -200,6 +188,27 @@ def _tick(ts: Column | str) -> Column:
     return clock.time_slot(ts, clock.HOUR) * 2 + (~clock.is_on_the_hour(ts)).cast("long")
 
 
+def _with_edge_rows(ticks: DataFrame, reports: Period) -> DataFrame:
+    """Add, without counts, a row for each period edge of each report that a store can be in.
+
+    A report needs a match in its hour. So each tick asks for the reports whose hour holds it,
+    unless the store's previous tick has already done so.
+    """
+    tick, hour = F.col("tick"), F.col("hour")
+    previous = F.lag(tick).over(Window.partitionBy("store_id").orderBy(tick))
+    asked_until = F.greatest(F.floor(previous / 2) + 1, F.ceil(tick / 2) - 1)
+    itself_and_closing_hours = F.array(F.lit(None), F.floor(tick / 2), F.floor(tick / 2) + 1)
+    own_counts = {count: F.when(hour.isNull(), F.col(count)) for count in COUNTS}
+    return (
+        ticks.withColumn("asked_until", asked_until)
+        .withColumn("hour", F.explode(itself_and_closing_hours))
+        .withColumn("as_of", F.timestamp_seconds(hour * clock.HOUR))
+        .where(hour.isNull() | ((hour > F.col("asked_until")) & reports.contains("as_of")))
+        .select("*", F.inline_outer(F.when(hour.isNotNull(), _period_edges("as_of"))))
+        .withColumns({"tick": F.coalesce("edge", tick), **own_counts})
+    )
+
+
 def _period_edges(as_of: str) -> Column:
     """Per period, the tick before it and its last tick, with the sign of their running totals."""
     bounds = {
@@ -209,7 +218,7 @@ def _period_edges(as_of: str) -> Column:
     }
     return F.array(
         *(
-            F.struct(F.lit(period).alias("period"), F.lit(sign).alias("sign"), tick.alias("tick"))
+            F.struct(F.lit(period).alias("period"), F.lit(sign).alias("sign"), tick.alias("edge"))
             for period, (first, last) in bounds.items()
             for sign, tick in ((-1, _tick(first) - 1), (1, _tick(last)))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import record_rules as rules
+from storepulse.functions.common import computed_once
 
 CREATE, GET, PATCH, DELETE = "create", "get", "patch", "delete"
 TEXT_FIELDS = ("name", "email", "course")
@@ -77,7 +78,7 @@ def bodies_as_requests(bodies: DataFrame) -> DataFrame:
     # The parser stops after one value. Inside an array, it has to read the body to its end.
     in_array = F.concat(F.lit("["), "body", F.lit(",{}]"))
     values = F.from_json(in_array, f"ARRAY<STRUCT<{BODY_SCHEMA}>>", STRICT_JSON)
-    parsed = bodies.withColumn("values", F.explode(F.array(values))).withColumn(
+    parsed = bodies.withColumn("values", computed_once(values)).withColumn(
         "record", F.when(F.size("values") == 2, F.get("values", 0))
     )
 

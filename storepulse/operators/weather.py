@@ -4,23 +4,25 @@ Names match when they are equal in lower case; nothing is trimmed and no accent
 several readings for one place and time, the last to arrive, with the greatest ``obs_id``, holds.
 """
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import clock, geo
-from storepulse.functions.numbers import is_finite
-from storepulse.operators.lookups import lookup_join
-from storepulse.operators.ordered import LAST_KNOWN, SlicedOrder
-from storepulse.session import checkpointed
+from storepulse.functions.common import is_finite
+from storepulse.operators.ordered import LAST_KNOWN, KeyOrder, in_key_order
+from storepulse.operators.polls import with_time_slices
+from storepulse.operators.skew import lookup_join
+from storepulse.session import written
 
 PLACE = ["latitude", "longitude"]
 READING = ["obs_id", "observed_at", "temperature"]
 
-PLACE_TIMELINE = SlicedOrder(keys=PLACE, order=["at", "request_id"])
-SLICE_SECONDS = 10 * clock.MINUTE
+BY_PLACE_AND_TIME = KeyOrder(keys=PLACE, order=["at"])
 
 MILLIMETRE_KM = 1e-6
 
@@ -42,13 +44,7 @@ def geocode_cities(requests: DataFrame, cities: DataFrame) -> DataFrame:
 def corrected_readings(observations: DataFrame) -> DataFrame:
     """One reading per place and time, after corrections. Those without either are left out."""
     moment = [*PLACE, "observed_at"]
-    return (
-        observations.where(F.least(*(F.col(name).isNotNull() for name in moment)))
-        .groupBy(*moment)
-        .agg(
-            F.max("obs_id").alias("obs_id"), F.max_by("temperature", "obs_id").alias("temperature")
-        )
-    )
+    return observations.where(_has_all(moment)).groupBy(*moment).agg(*_last_arrival())
 
 
 def current_weather(
@@ -65,7 +61,7 @@ def current_weather(
         .select(*PLACE, *(F.col("reading")[name].alias(name) for name in READING))
     )
     answers = city_coordinates(cities).join(latest, PLACE, "left")
-    return _by_city_name(requests, answers, measure=True)
+    return _by_city_name(requests, written(answers, "city-weather"))
 
 
 def readings_as_of(
@@ -73,36 +69,32 @@ def readings_as_of(
 ) -> DataFrame:
     """An as-of join: per geocoded request, the last reading at its place up to ``requested_at``.
 
-    Requests and readings are sorted together and each request takes the last reading before it,
-    so nothing is paired with more than one row. Readings older than ``max_age`` seconds, if that
-    is given, do not count.
+    The distinct instants of requests and readings are sorted together, and each takes the last
+    reading up to it, so nothing is paired with more than one row. Readings older than ``max_age``
+    seconds, if that is given, do not count.
     """
-    can_match = F.col("latitude").isNotNull() & F.col("requested_at").isNotNull()
-    asked = located.select("request_id", "requested_at", *PLACE)
-    readings = corrected_readings(observations).select(
-        *PLACE, F.col("observed_at").alias("at"), F.struct(*READING).alias("reading")
-    )
-    # A reading has no request id, so it sorts before the requests of its own instant.
-    events = (
-        asked.where(can_match)
-        .withColumnRenamed("requested_at", "at")
-        .unionByName(readings, allowMissingColumns=True)
-        .withColumn("slice", clock.time_slot("at", SLICE_SECONDS))
-    )
-    found = F.col("found")
+    at, moment = F.col("at"), [*PLACE, "at"]
+    asked = located.select("request_id", *PLACE, F.col("requested_at").alias("at"))
+    readings = observations.select(*PLACE, F.col("observed_at").alias("at"), *READING)
+    events = asked.unionByName(readings, allowMissingColumns=True).where(_has_all(moment))
+
+    def one_per_instant(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*moment).agg(F.count("request_id").alias("requests"), *_last_arrival())
+
+    def carry_forward(instants: DataFrame, order: KeyOrder) -> DataFrame:
+        reading = F.struct("obs_id", at.alias("observed_at"), "temperature")
+        own = F.when(F.isnotnull("obs_id"), reading)
+        carried = order.with_preceding(instants, LAST_KNOWN, earlier=own)
+        found = F.coalesce(own, "earlier").alias("found")
+        return carried.where(F.col("requests") > 0).select(*moment, found)
+
+    add_slices = partial(with_time_slices, column="at")
+    answers = in_key_order(events, BY_PLACE_AND_TIME, carry_forward, add_slices, one_per_instant)
+    answers = answers.select(*moment, "found.*")
     if max_age is not None:
-        age = clock.micros_between("found.observed_at", "at")
-        found = F.when(age <= max_age * clock.MICROS, found)
-    answered = (
-        PLACE_TIMELINE.with_preceding(events, LAST_KNOWN, found=F.col("reading"))
-        .where(F.col("request_id").isNotNull())
-        .select(
-            "request_id",
-            F.col("at").alias("requested_at"),
-            *(found[name].alias(name) for name in READING),
-        )
-    )
-    return answered.unionByName(asked.where(~can_match).drop(*PLACE), allowMissingColumns=True)
+        answers = answers.where(clock.micros_between("observed_at", at) <= max_age * clock.MICROS)
+    answered = lookup_join(asked, answers, moment, "left")
+    return answered.select("request_id", at.alias("requested_at"), *READING)
 
 
 def weather_at_request_time(
@@ -155,7 +147,7 @@ def nearest_weather_reading(
     )
     unanswered, answers = cities.select(*PLACE).distinct(), None
     for radius in radii_km:
-        found = checkpointed(_nearest_within(unanswered, stations, radius, radii_km[-1]))
+        found = written(_nearest_within(unanswered, stations, radius, radii_km[-1]), "nearest")
         unanswered = unanswered.join(found, PLACE, "left_anti")
         answers = found if answers is None else answers.unionByName(found)
     listed = cities.select("city", *PLACE).distinct()
@@ -164,17 +156,27 @@ def nearest_weather_reading(
     )
 
 
-def _by_city_name(requests: DataFrame, per_name: DataFrame, measure: bool = False) -> DataFrame:
+def _has_all(columns: Sequence[str]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
+def _last_arrival() -> list[Column]:
+    """Aggregates for the ``obs_id`` and ``temperature`` of the last reading to arrive."""
+    return [F.max("obs_id").alias("obs_id"), F.max_by("temperature", "obs_id").alias("temperature")]
+
+
+def _by_city_name(requests: DataFrame, per_name: DataFrame) -> DataFrame:
     named = requests.withColumn("city_name", F.lower("city"))
-    return lookup_join(named, per_name, ["city_name"], "left", measure).drop("city_name")
+    return lookup_join(named, per_name, ["city_name"], "left").drop("city_name")
 
 
 def _nearest_within(
     places: DataFrame, stations: DataFrame, radius: float, limit: float
 ) -> DataFrame:
     """The winning station of each place that has a station within ``radius``."""
-    here, there = map(F.col, PLACE), (F.col("station_lat"), F.col("station_lon"))
-    here, distance, reach = tuple(here), F.col("distance_km"), radius + 2 * MILLIMETRE_KM
+    here = (F.col("latitude"), F.col("longitude"))
+    there = (F.col("station_lat"), F.col("station_lon"))
+    distance, reach = F.col("distance_km"), radius + 2 * MILLIMETRE_KM
     candidates = (
         lookup_join(
             stations.withColumn("cell", geo.space_cell(*there, reach)),
@@ -185,7 +187,7 @@ def _nearest_within(
         .where(distance <= min(reach, limit))
         .select(*PLACE, "obs_id", "temperature", "distance_km")
     )
-    candidates = checkpointed(candidates)
+    candidates = written(candidates, "candidates")
     least = candidates.groupBy(*PLACE).agg(F.min(distance).alias("least"))
     return (
         lookup_join(candidates, least.where(F.col("least") <= radius), PLACE)

@@ -1,71 +1,76 @@
 """A stored table of uptime per store and UTC date, kept current as new and late polls come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import DAY, utc_date
 from storepulse.functions.periods import Period
 from storepulse.operators.availability import uptime_by_utc_date
-from storepulse.operators.calendars import count_matches, store_calendars
+from storepulse.operators.calendars import count_matches, match_raw_polls, store_calendars
 from storepulse.operators.keyed import within_time_span
-from storepulse.operators.lookups import lookup_join
 from storepulse.plans.poll_table import PollTable
 from storepulse.schemas import BIGINT, BOOLEAN, DATE, POLLS, schema_of
-from storepulse.session import cached
+from storepulse.session import written
 from storepulse.sources.tables import StoreTables
 from storepulse.sources.versioned import VersionedTable
 
 STORE_DAY = ["store_id", "poll_date"]
+MEASURES = ("uptime", "downtime")
 DAILY_UPTIME = schema_of(
-    store_id=BIGINT, poll_date=DATE, uptime=BIGINT, downtime=BIGINT, refreshed=BOOLEAN
+    store_id=BIGINT,
+    poll_date=DATE,
+    uptime=BIGINT,
+    downtime=BIGINT,
+    refreshed=BOOLEAN,
+    before_feed=schema_of(uptime=BIGINT, downtime=BIGINT),
 )
 
 
 class DailyUptime:
-    """The daily table at ``<path>/daily``, beside the polls that it is computed from.
+    """The daily table at ``<path>/daily``, beside the polls that the feed has added.
 
-    ``refreshed`` marks the store days in which a poll from the feed counts.
+    ``refreshed`` marks the store days in which a poll from the feed counts. Each row remembers its
+    figures from the stored polls alone, so those are counted once and never again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, calendars: DataFrame) -> None:
-        self.calendars = calendars
-        self.polls = PollTable(spark, f"{path}/polls")
+    def __init__(self, tables: StoreTables, path: str) -> None:
+        spark = tables.polls.sparkSession
+        self.calendars = written(store_calendars(tables.hours, tables.zones), "calendars")
+        self.polls = PollTable(spark, f"{path}/added_polls", base=tables.polls)
         self.table = VersionedTable(spark, f"{path}/daily", DAILY_UPTIME, keys=STORE_DAY)
 
-    def seed(self, polls: DataFrame) -> None:
-        """Start both tables from the stored polls, unless they exist."""
-        self.polls.seed(polls)
-        self.table.seed(self._count(_distinct_polls(self.polls.read())))
+    def build(self) -> None:
+        """Write the table from the stored polls, unless it exists."""
+        days = uptime_by_utc_date(match_raw_polls(self.polls.base, self.calendars))
+        untouched = {"refreshed": F.lit(False), "before_feed": F.struct(*MEASURES)}
+        self.table.seed(days.withColumns(untouched))
 
     def apply(self, batch: DataFrame) -> None:
-        """Add the new polls of a feed batch and upsert the store days that the batch names.
+        """Add the new polls of a feed batch and upsert the store days that they change.
 
-        Those days are counted anew, not incremented, so applying a batch twice changes nothing.
+        The feed's share of a day is counted anew, so applying a batch twice changes nothing.
         """
         self.polls.merge(batch, prefer=["received_at"])
-        named_days = batch.select("store_id", utc_date("timestamp_utc").alias("poll_date"))
-        nearby = self.polls.read().where(within_time_span(batch, "timestamp_utc", DAY))
-        affected = lookup_join(_distinct_polls(nearby), named_days.distinct(), STORE_DAY, "left_semi")
-        self.table.upsert(self._count(affected))
+        added = self.polls.table.read().where(within_time_span(batch, "timestamp_utc", DAY))
+        days = batch.select("store_id", utc_date("timestamp_utc").alias("poll_date")).distinct()
+        totals = {name: F.col(name) + F.zeroifnull(f"before_feed.{name}") for name in MEASURES}
+        self.table.upsert(
+            uptime_by_utc_date(count_matches(added.select(*POLLS.names), self.calendars))
+            .join(days, STORE_DAY, "left_semi")
+            .join(self.table.read().select(*STORE_DAY, "before_feed"), STORE_DAY, "left")
+            .withColumns({**totals, "refreshed": F.lit(True)})
+        )
 
-    def _count(self, distinct_polls: DataFrame) -> DataFrame:
-        refreshed = F.max(F.col("added") & (F.col("matches") > 0)).alias("refreshed")
-        matched = count_matches(distinct_polls.drop("poll_date"), self.calendars)
-        return uptime_by_utc_date(matched, refreshed)
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self.table.read().drop("before_feed")
 
 
 def refresh_daily_uptime(tables: StoreTables, feed: DataFrame, path: str) -> DataFrame:
     """Bring the daily table at ``path`` up to date with ``feed``, one received date at a time."""
-    spark = feed.sparkSession
+    daily = DailyUptime(tables, path)
+    daily.build()
     received_dates = feed.select(utc_date("received_at")).distinct().collect()
-    with cached(store_calendars(tables.hours, tables.zones)) as calendars:
-        daily = DailyUptime(spark, path, calendars)
-        daily.seed(tables.polls)
-        for (day,) in sorted(received_dates):
-            daily.apply(feed.where(Period.of_dates("batch", day, day).contains("received_at")))
-    return daily.table.read()
-
-
-def _distinct_polls(polls: DataFrame) -> DataFrame:
-    distinct = polls.select(*POLLS.names, "added").distinct()
-    return distinct.withColumn("poll_date", utc_date("timestamp_utc"))
+    for (day,) in sorted(received_dates):
+        daily.apply(feed.where(Period.of_dates("batch", day, day).contains("received_at")))
+    return daily.read()

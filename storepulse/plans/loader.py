@@ -6,19 +6,27 @@ even if an earlier run stopped between writing a table and writing the ledger.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.functions.numbers import sum_where
-from storepulse.operators.csv_records import bad_lines, is_data_line, parse_lines
+from storepulse.functions.common import sum_where
+from storepulse.operators.csv_records import parse_lines
 from storepulse.operators.keyed import absent_rows, within_time_span
-from storepulse.operators.lookups import lookup_join
+from storepulse.operators.skew import lookup_join
 from storepulse.schemas import BIGINT, STRING, schema_of
-from storepulse.sources.csv_files import number_lines, read_text
-from storepulse.sources.deliveries import delivered_lines, list_deliveries
+from storepulse.session import cached, concurrently
+from storepulse.sources import jdbc
+from storepulse.sources.csv_files import (
+    block_positions,
+    number_lines,
+    read_text,
+    scan_csv,
+    with_ordinals,
+)
+from storepulse.sources.deliveries import list_deliveries, with_delivery
 from storepulse.sources.tables import StoreTables
 from storepulse.sources.versioned import VersionedTable
 
@@ -38,6 +46,8 @@ class Warehouse:
     """The folder with the three store tables, the ``ledger`` of files and their ``quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
         self.tables = {
             name: VersionedTable(
                 spark, f"{path}/{name}", schema_of(schemas.TABLES[name], file_id=BIGINT)
@@ -49,12 +59,18 @@ class Warehouse:
             spark, f"{path}/quarantine", BAD_LINES, keys=[*FILE_KEY, "line_no"]
         )
 
-    def seed(self, name: str, rows: DataFrame) -> None:
-        """Start a new table with existing rows, whose ``file_id`` is null."""
-        self.tables[name].seed(rows.withColumn("file_id", F.lit(None)))
+    def seed(self, **tables: DataFrame) -> None:
+        """Start new tables, given by name, with existing rows, whose ``file_id`` is null."""
+        seeds = (
+            partial(self.tables[name].seed, rows.withColumn("file_id", F.lit(None)))
+            for name, rows in tables.items()
+        )
+        concurrently(self.spark, *seeds)
 
     def read(self) -> StoreTables:
         """The three tables as they are now."""
+        if not any(table.versions() for table in self.tables.values()):
+            raise ValueError(f"Nothing has been loaded into {self.path}")
         return StoreTables(*(table.read().drop("file_id") for table in self.tables.values()))
 
     def summary(self) -> DataFrame:
@@ -76,30 +92,43 @@ class Warehouse:
             )
         )
 
-    def load(self, lines: DataFrame, tag: str = "") -> None:
-        """Load the numbered lines of whole files that are not in the ledger yet."""
-        lowest_ids = dict(lines.groupBy("target_table").agg(F.min("file_id")).collect())
-        faults = self.quarantine.append(bad_lines(lines), tag)
-        rejected = faults.select(*FILE_KEY).distinct()
-        accepted = lookup_join(lines, rejected, FILE_KEY, "left_anti", measure=True)
-
-        tallies = [
-            lines.select(*FILE_KEY, is_data_line().cast("int").alias("data_lines")),
-            faults.select(*FILE_KEY, F.lit(1).alias("bad_lines")),
-        ]
-        for name, lowest_id in lowest_ids.items():
-            self._add_absent_rows(name, parse_lines(accepted, name))
-            added = self.tables[name].read().where(F.col("file_id") >= lowest_id)
-            origin = {"target_table": F.lit(name), "rows_added": F.lit(1)}
-            tallies.append(added.select("file_id").withColumns(origin))
-        self.ledger.append(_outcomes(tallies), tag)
-
-    def _add_absent_rows(self, name: str, parsed: DataFrame) -> None:
+    def load(self, text: DataFrame, tag: str = "") -> None:
+        """Load whole files that are not in the ledger yet. Each line is read and parsed once.
+
+        ``text`` is the output of :func:`read_text` with a ``file_id`` and a ``target_table``.
+        """
+        is_bad = F.col("is_data") & F.col("reason").isNotNull()
+        parsed = parse_lines(with_ordinals(text)).withColumns(
+            {"is_data": F.col("line") != "", "line": F.when(F.isnotnull("reason"), F.col("line"))}
+        )
+        with cached(parsed) as parsed, cached(block_positions(parsed, FILE_KEY)) as positions:
+            lines = number_lines(parsed, positions).withColumn(
+                "is_data", F.col("is_data") & (F.col("line_no") > 1)
+            )
+            tallies = lines.groupBy(*FILE_KEY).agg(
+                F.count_if("is_data").alias("data_lines"), F.count_if(is_bad).alias("bad_lines")
+            )
+            with cached(tallies) as files:
+                sound = files.where(F.col("bad_lines") == 0).select(*FILE_KEY)
+                accepted = lookup_join(lines.where("is_data"), sound, FILE_KEY, "left_semi")
+                lowest_ids = files.groupBy("target_table").agg(F.min("file_id")).collect()
+                _, *added = concurrently(
+                    self.spark,
+                    partial(self.quarantine.append, lines.where(is_bad), tag),
+                    *(partial(self._add_absent_rows, accepted, *row) for row in lowest_ids),
+                )
+                self.ledger.append(_outcomes(files, added), tag)
+
+    def _add_absent_rows(self, accepted: DataFrame, name: str, lowest_id: int) -> DataFrame:
+        """Fill one table; return a ``file_id`` for each of its rows from ``lowest_id`` on."""
         table, keys = self.tables[name], schemas.LOAD_KEYS[name]
-        batch, stored = parsed.select(*table.schema.names), table.read()
+        batch = accepted.where(F.col("target_table") == name).select(f"{name}.*", "file_id")
+        stored = table.read()
         if "timestamp_utc" in keys:
             stored = stored.where(within_time_span(batch, "timestamp_utc"))
         table.append(absent_rows(stored, batch, keys, prefer=["file_id"]))
+        recent = table.read().where(F.col("file_id") >= lowest_id)
+        return recent.select("file_id", F.lit(name).alias("target_table"))
 
 
 def load_inbox(spark: SparkSession, inbox: str, target: str) -> DataFrame:
@@ -112,20 +141,18 @@ def load_inbox(spark: SparkSession, inbox: str, target: str) -> DataFrame:
         done = {tuple(row) for row in recent.select(*FILE_KEY).collect()}
         pending = [d.path for d in deliveries if (d.file_id, d.target_table) not in done]
         if pending:
-            warehouse.load(delivered_lines(read_text(spark.read, pending)))
+            warehouse.load(with_delivery(read_text(spark.read, pending)))
     return warehouse.ledger.read()
 
 
 def load_tables(spark: SparkSession, csv_paths: Mapping[str, str], target: str) -> DataFrame:
     """Load one CSV file per named table, under the next free file id; return their outcomes."""
-    if not csv_paths or not set(csv_paths) <= set(schemas.LOAD_KEYS):
-        raise ValueError(f"Give CSV paths for one or more of {', '.join(schemas.LOAD_KEYS)}")
+    _check_table_names(csv_paths)
     warehouse = Warehouse(spark, target)
     file_id = 1 + (warehouse.ledger.read().agg(F.max("file_id")).first()[0] or 0)
     files = (
-        number_lines(
-            read_text(spark.read, path),
-            {"file_id": F.lit(file_id).cast("long"), "target_table": F.lit(name)},
+        read_text(spark.read, path).withColumns(
+            {"file_id": F.lit(file_id).cast("long"), "target_table": F.lit(name)}
         )
         for name, path in csv_paths.items()
     )
@@ -133,16 +160,36 @@ def load_tables(spark: SparkSession, csv_paths: Mapping[str, str], target: str)
     return warehouse.ledger.read().where(F.col("file_id") == file_id)
 
 
-def _outcomes(tallies: list[DataFrame]) -> DataFrame:
-    """Add up the tallies per file. A file without lines among them is from an earlier load."""
-    tally = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-    tally = tally.to(LEDGER)
+def load_database(
+    spark: SparkSession, csv_paths: Mapping[str, str], database: jdbc.Database
+) -> None:
+    """Load one CSV file per named table into the database tables of those names.
+
+    A file with a bad line adds nothing. Its error is raised once the other files have loaded.
+    """
+
+    def load(name: str, path: str) -> None:
+        with cached(scan_csv(spark, path, schemas.TABLES[name])) as rows:
+            jdbc.insert_if_absent(rows, database, name, schemas.LOAD_KEYS[name])
+
+    _check_table_names(csv_paths)
+    concurrently(spark, *(partial(load, *file) for file in csv_paths.items()))
+
+
+def _check_table_names(csv_paths: Mapping[str, str]) -> None:
+    if not csv_paths or not set(csv_paths) <= set(schemas.LOAD_KEYS):
+        raise ValueError(f"Give CSV paths for one or more of {', '.join(schemas.LOAD_KEYS)}")
+
+
+def _outcomes(files: DataFrame, added: list[DataFrame]) -> DataFrame:
+    """The ledger rows of ``files``. Added rows of any other file are from an earlier load."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), added, files)
     return (
-        tally.groupBy(*FILE_KEY)
+        stacked.groupBy(*FILE_KEY)
         .agg(
-            F.sum("data_lines").alias("data_lines"),
-            F.count("bad_lines").alias("bad_lines"),
-            F.count("rows_added").alias("rows_added"),
+            F.max("data_lines").alias("data_lines"),
+            F.max("bad_lines").alias("bad_lines"),
+            F.count_if(F.isnull("data_lines")).alias("rows_added"),
         )
         .where(F.col("data_lines").isNotNull())
         .withColumn("outcome", F.when(F.col("bad_lines") > 0, "rejected").otherwise("loaded"))

@@ -11,14 +11,18 @@ from storepulse.sources.versioned import VersionedTable
 
 
 class PollTable:
-    """Polls with ``added``, true for those from the feed, and then their ``received_at``."""
+    """Polls with ``added``, true for those from the feed, and then their ``received_at``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Existing polls are either copied in by :meth:`seed`, or left where they are as the ``base``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None) -> None:
         self.table = VersionedTable(spark, path, schema_of(FEED, added=BOOLEAN))
+        self.base = base
 
     def seed(self, polls: DataFrame) -> None:
         """Start a new table with existing polls, repeats and conflicts included."""
-        self.table.seed(polls.withColumns({"received_at": F.lit(None), "added": F.lit(False)}))
+        self.table.seed(_as_existing(polls))
 
     def merge(self, feed: DataFrame, prefer: Sequence[str] = ()) -> None:
         """Add one row of ``feed`` per key that the table lacks; a second time, that is none.
@@ -31,4 +35,9 @@ class PollTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self.table.read()
+        own = self.table.read()
+        return own if self.base is None else own.unionByName(_as_existing(self.base))
+
+
+def _as_existing(polls: DataFrame) -> DataFrame:
+    return polls.withColumns({"received_at": F.lit(None), "added": F.lit(False)})

@@ -1,7 +1,7 @@
 """Jobs that change the student table or export it.
 
-Each change writes a new snapshot to ``<output>/students``, and the requests that failed
-validation to ``<output>/invalid``. A stopped job leaves the earlier snapshot as the table.
+Each change writes a new snapshot to ``<output>/students``, beside the ``outcomes`` of its requests
+and those that were ``invalid``. A stopped job leaves the earlier snapshot as the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import records, request_log
 from storepulse.operators.validation import bodies_as_requests, invalid_requests
 from storepulse.schemas import STUDENTS
+from storepulse.session import written
 from storepulse.sources.versioned import VersionedTable, write_snapshot
 
 
@@ -35,8 +36,8 @@ def import_bodies(
     table: DataFrame, bodies: DataFrame, output: str, batch_id: str = "import"
 ) -> DataFrame:
     """Insert new records from raw JSON and return the outcome of each body."""
-    outcomes = create_students(table, bodies_as_requests(bodies), output, batch_id)
-    return outcomes.withColumnRenamed("seq", "body_id")
+    creates = written(bodies_as_requests(bodies), "parsed-bodies")
+    return create_students(table, creates, output, batch_id).withColumnRenamed("seq", "body_id")
 
 
 def patch_students(table: DataFrame, patches: DataFrame, output: str) -> DataFrame:
@@ -72,5 +73,6 @@ def export_pages(table: DataFrame, path: str, page_size: int = records.PAGE_SIZE
 
 
 def _save(change: records.Change, output: str) -> DataFrame:
-    write_snapshot(change.table, f"{output}/students")
-    return change.outcomes
+    outcomes = write_snapshot(change.outcomes, f"{output}/outcomes")
+    write_snapshot(change.table_after(outcomes), f"{output}/students")
+    return outcomes

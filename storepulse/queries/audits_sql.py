@@ -54,7 +54,8 @@ fates AS (
         WHEN matches = 1 THEN 'counted_once' ELSE 'counted_repeatedly' END AS fate
     FROM judged
     UNION ALL SELECT timestamp_utc, copies - 1, 'repeat' FROM counted WHERE copies > 1)
-SELECT timestamp_utc::DATE AS poll_date, fate, sum(n)::BIGINT AS row_count FROM fates GROUP BY ALL"""
+SELECT timestamp_utc::DATE AS poll_date, fate, sum(n)::BIGINT AS row_count
+FROM fates GROUP BY ALL"""
 
 STORES_MISSING_FROM_REPORT = f"""WITH {sql.MATCHES}, {_STORES},
 polled AS (
@@ -71,7 +72,8 @@ FROM unmatched LEFT JOIN polled USING (store_id, period)"""
 
 REPORT_MODE_COMPARISON = f"""WITH {sql.MATCHES},
 both_modes AS (
-    SELECT *, false AS is_old FROM matches UNION ALL SELECT *, true FROM ({sql.matches(legacy=True)}))
+    SELECT *, false AS is_old FROM matches
+    UNION ALL SELECT *, true FROM ({sql.matches(legacy=True)}))
 SELECT store_id,
        {sql.count(f"NOT is_old AND {sql.UP}")} AS uptime,
        {sql.count(f"NOT is_old AND {sql.DOWN}")} AS downtime,

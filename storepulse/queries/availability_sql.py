@@ -30,7 +30,8 @@ stretches AS ({_merged("day_pieces", "store_id, day")})"""
 def _open_intervals(start: str, end: str) -> str:
     """``intervals`` in epoch seconds, built from quarter hours, within which no offset changes."""
     return f"""{_STRETCHES}, {sql.HOME_ZONES},
-    zoned AS (SELECT s.*, {sql.HOME_ZONE} AS zone FROM stretches s LEFT JOIN home_zones USING (store_id)),
+    zoned AS (
+        SELECT s.*, {sql.HOME_ZONE} AS zone FROM stretches s LEFT JOIN home_zones USING (store_id)),
     quarters AS (
         SELECT zone, epoch(t)::BIGINT AS utc_second, timezone(zone, timezone('UTC', t)) AS clock,
                isodow(clock) - 1 AS day, epoch(clock::TIME)::BIGINT AS local_second
@@ -77,11 +78,13 @@ FROM matches GROUP BY ALL"""
 REFRESH_DAILY_UPTIME = f"""WITH {sql.STORED}, {sql.FEED},
 {sql.new_polls("received_at, status NULLS FIRST")},
 merged AS (FROM stored UNION ALL BY NAME FROM new_polls)
-SELECT store_id, timestamp_utc::DATE AS poll_date, {sql.FIGURES}, count(received_at) > 0 AS refreshed
+SELECT store_id, timestamp_utc::DATE AS poll_date, {sql.FIGURES},
+       count(received_at) > 0 AS refreshed
 FROM ({sql.matches("merged")}) GROUP BY ALL"""
 
 TRAILING_WEEK_AVAILABILITY = f"""WITH {sql.MATCHES},
-daily AS (SELECT store_id, timestamp_utc::DATE AS poll_date, {sql.FIGURES} FROM matches GROUP BY ALL),
+daily AS (
+    SELECT store_id, timestamp_utc::DATE AS poll_date, {sql.FIGURES} FROM matches GROUP BY ALL),
 pairs AS (
     SELECT store_id, a.poll_date, a.poll_date - b.poll_date AS age, b.uptime, b.downtime
     FROM daily a JOIN daily b USING (store_id) WHERE age BETWEEN 0 AND 13)

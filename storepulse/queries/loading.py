@@ -16,7 +16,7 @@ from storepulse.plans.poll_table import PollTable
 from storepulse.plans.reporting import load_and_publish
 from storepulse.queries.defaults import PERIODS
 from storepulse.schemas import BIGINT, STRING, TIMESTAMP, schema_of
-from storepulse.session import scratch_path
+from storepulse.session import concurrently, scratch_path
 from storepulse.sources import csv_files, jdbc
 from storepulse.sources.deliveries import unpack_deliveries
 from storepulse.sources.poll_archive import PollArchive
@@ -77,8 +77,7 @@ def csv_to_published_report(
     """Load the delivered files, report from the loaded tables, and read back the published CSV."""
     output = output or scratch_path(spark, "store-job")
     target = f"{output}/tables"
-    _seeded(spark, data_dir, target, *schemas.LOAD_KEYS)
-    inbox = _unpacked(spark, data_dir, *schemas.LOAD_KEYS)
+    inbox = _prepared(spark, data_dir, target, *schemas.LOAD_KEYS)
     return read_report_csv(spark, load_and_publish(spark, inbox, target, periods, output))
 
 
@@ -119,7 +118,7 @@ def load_polls_into_database(
     polls, feed = read_tables(spark, data_dir, "store_status", "status_feed")
     database = jdbc.open_database(spark, url)
     table = _copied(polls, database, DATABASE_POLLS)
-    jdbc.insert_absent_polls(feed, database, table)
+    jdbc.insert_if_absent(feed.drop("received_at"), database, table, schemas.POLL_KEY)
     stored = jdbc.scan_table(spark, database, table, schemas.POLLS.names, split_on="timestamp_utc")
     return stored.groupBy(utc_date("timestamp_utc").alias("poll_date")).agg(
         F.count("*").alias("row_count"),
@@ -131,7 +130,7 @@ def load_polls_into_database(
 
 
 def append_table(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Bulk-write the business hours by position to a table with other names, and show that table."""
+    """Bulk-write the business hours by position to a table with other names, and show it."""
     database = jdbc.open_database(spark, url)
     columns = schema_of(store=BIGINT, weekday=schemas.INT, opens=STRING, closes=STRING)
     table = _copied(read_table(spark, data_dir, "menu_hours"), database, columns)
@@ -154,18 +153,21 @@ def _unpacked(spark: SparkSession, data_dir: str, *tables: str) -> str:
     return inbox
 
 
-def _seeded(spark: SparkSession, data_dir: str, target: str, *tables: str) -> Warehouse:
-    warehouse = Warehouse(spark, target)
-    for name in tables:
-        warehouse.seed(name, read_table(spark, data_dir, name))
-    return warehouse
+def _prepared(spark: SparkSession, data_dir: str, target: str, *tables: str) -> str:
+    """Copy the stored ``tables`` to the warehouse at ``target``; return an inbox for them."""
+    stored = {name: read_table(spark, data_dir, name) for name in tables}
+    _, inbox = concurrently(
+        spark,
+        lambda: Warehouse(spark, target).seed(**stored),
+        lambda: _unpacked(spark, data_dir, *tables),
+    )
+    return inbox
 
 
 def _loaded(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> Warehouse:
     target = output or scratch_path(spark, "warehouse")
-    warehouse = _seeded(spark, data_dir, target, *tables)
-    load_inbox(spark, _unpacked(spark, data_dir, *tables), target)
-    return warehouse
+    load_inbox(spark, _prepared(spark, data_dir, target, *tables), target)
+    return Warehouse(spark, target)
 
 
 def _loaded_table(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:

@@ -96,8 +96,10 @@ QUARANTINE_CSV_LINES = f"""WITH {CHECKED_LINES}
 SELECT file_id, line_no, target_table, line, reason FROM checked WHERE reason IS NOT NULL"""
 
 SCAN_CSV = f"""WITH {CHECKED_LINES}
-SELECT store_id, f[2] AS status, timestamp_utc FROM checked
-WHERE target_table = 'store_status' AND reason IS NULL"""
+SELECT store_id, f[2] AS status, timestamp_utc FROM checked c
+WHERE target_table = 'store_status' AND reason IS NULL
+    AND line_no > (
+        SELECT min(line_no) FROM csv_lines WHERE file_id = c.file_id AND trim(line) <> '')"""
 
 CSV_TO_PUBLISHED_REPORT = f"""WITH {LOADED},
 all_polls AS (FROM stored UNION ALL SELECT * EXCLUDE (file_id) FROM added_polls),

@@ -5,10 +5,12 @@ from storepulse.queries import shared_sql as sql
 _TIMELINE = f"{sql.STORED}, {sql.timeline()}"
 
 RUNS = """runs AS (
-    SELECT store_id, list(timestamp_utc ORDER BY timestamp_utc) FILTER (WHERE NOT is_active) AS polls,
+    SELECT store_id,
+           list(timestamp_utc ORDER BY timestamp_utc) FILTER (WHERE NOT is_active) AS polls,
            max(timestamp_utc) FILTER (WHERE is_active) AS ended_at
     FROM (
-        SELECT *, sum(is_active::INT) OVER (PARTITION BY store_id ORDER BY timestamp_utc DESC) AS run
+        SELECT *,
+               sum(is_active::INT) OVER (PARTITION BY store_id ORDER BY timestamp_utc DESC) AS run
         FROM timeline)
     GROUP BY store_id, run HAVING NOT bool_and(is_active))"""
 
@@ -74,6 +76,7 @@ QUALIFY down_hours - usual_hours >= 4 AND down_hours - usual_hours > 3 * spread"
 SHARED_FAILURE_GROUPS = f"""WITH RECURSIVE {sql.STORED},
 holdings AS (
     SELECT DISTINCT store_id AS node, timestamp_utc AS link FROM stored
-    WHERE {sql.DOWN} AND store_id IS NOT NULL AND timestamp_utc <> date_trunc('hour', timestamp_utc)),
+    WHERE {sql.DOWN} AND store_id IS NOT NULL
+        AND timestamp_utc <> date_trunc('hour', timestamp_utc)),
 {sql.LINKED_GROUPS}
 SELECT node AS store_id, group_id, group_size FROM linked_groups WHERE group_size > 1"""

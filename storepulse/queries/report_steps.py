@@ -8,7 +8,7 @@ from storepulse.functions import localtime, periods
 from storepulse.operators import keyed, matching, polls, uptime
 from storepulse.operators.calendars import matched_polls
 from storepulse.queries.defaults import PERIODS
-from storepulse.session import checkpointed
+from storepulse.session import written
 from storepulse.sources.tables import read_store_tables, read_table, read_tables
 
 
@@ -111,7 +111,7 @@ def label_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with its headings, put together from the figures of each period."""
-    figures = checkpointed(uptime.period_uptime(*read_store_tables(spark, data_dir), PERIODS))
+    figures = written(uptime.period_uptime(*read_store_tables(spark, data_dir), PERIODS), "periods")
     return uptime.join_periods(*(uptime.label_period(figures, period) for period in PERIODS))
 
 

@@ -9,7 +9,8 @@ FILTER_DATE = f"WITH {sql.STORED} SELECT * FROM stored WHERE {sql.IN_DAY}"
 DISTINCT_ROWS = f"WITH {sql.STORED} SELECT DISTINCT * FROM stored"
 
 STATUS_INDICATORS = f"""WITH {sql.STORED}
-SELECT *, if({sql.UP}, 1, 0) AS status_active, if({sql.DOWN}, 1, 0) AS status_inactive FROM stored"""
+SELECT *, if({sql.UP}, 1, 0) AS status_active, if({sql.DOWN}, 1, 0) AS status_inactive
+FROM stored"""
 
 DEFAULT_TIMEZONE = """
 SELECT store_id, coalesce(timezone_str, 'America/Chicago') AS timezone_str FROM store_timezone"""

@@ -41,7 +41,8 @@ FEED = f"""feed AS (
 IS_IANA = "timezone_str IN (SELECT name FROM pg_timezone_names())"
 
 HOME_ZONES = f"""home_zones AS (
-    SELECT store_id, min(timezone_str) AS home_zone FROM store_timezone WHERE {IS_IANA} GROUP BY 1)"""
+    SELECT store_id, min(timezone_str) AS home_zone FROM store_timezone
+    WHERE {IS_IANA} GROUP BY 1)"""
 HOME_ZONE = "coalesce(home_zone, 'America/Chicago')"
 
 
@@ -65,8 +66,8 @@ def timeline(polls: str = "stored") -> str:
 def localized(polls: str = "stored", zones: str = "store_timezone", legacy: bool = False) -> str:
     """A query for the distinct polls with their zone and local time."""
     return f"""
-        SELECT *, timezone(CASE WHEN {IS_IANA} THEN timezone_str END, timezone('UTC', timestamp_utc))
-               AS local_time
+        SELECT *, timezone(CASE WHEN {IS_IANA} THEN timezone_str END,
+                           timezone('UTC', timestamp_utc)) AS local_time
         FROM (
             SELECT p.*, coalesce(timezone_str, '{"UTC" if legacy else "America/Chicago"}')
                    AS timezone_str

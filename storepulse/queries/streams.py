@@ -27,8 +27,7 @@ def stream_load_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV file as it reaches a watched folder, and sum up what each table gained."""
     job = FileLoader(spark, scratch_path(spark, "file-loader"))
-    for name in schemas.LOAD_KEYS:
-        job.warehouse.seed(name, read_table(spark, data_dir, name))
+    job.warehouse.seed(**{name: read_table(spark, data_dir, name) for name in schemas.LOAD_KEYS})
     return replay_files(job, read_table(spark, data_dir, "csv_lines"))
 
 

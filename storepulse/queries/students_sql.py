@@ -8,7 +8,7 @@ _FIELDS = ("name", "email", "course", "gpa")
 
 
 def _checked(requests: str = "student_requests", batch_id: str = "") -> str:
-    """``checked``: the requests with their ``errors`` and ``record_id``, and ``gpa`` as a number."""
+    """``checked``: the requests with ``errors`` and ``record_id``, and ``gpa`` as a number."""
     id_parts = ", ".join(
         f"""',"part{at}":' || to_json({column})::VARCHAR"""
         for at, column in enumerate(("seq", "name", "email", "course"), start=1)
@@ -56,7 +56,8 @@ VALIDATE_STUDENT_REQUESTS = _verdicts("'create', 'patch'")
 _CREATE_OUTCOMES = """
 created AS (
     SELECT seq, given_id, record_id AS student_id, name, email, course, gpa FROM checked
-    WHERE operation = 'create' AND errors = '' AND record_id NOT IN (SELECT student_id FROM students)
+    WHERE operation = 'create' AND errors = ''
+        AND record_id NOT IN (SELECT student_id FROM students)
     QUALIFY seq = min(seq) OVER (PARTITION BY record_id))
 SELECT seq, CASE WHEN errors <> '' THEN 'invalid' WHEN c.student_id IS NULL THEN 'duplicate_id'
                  ELSE 'created' END AS outcome, c.* EXCLUDE (seq)
@@ -91,7 +92,8 @@ SELECT seq AS body_id, * EXCLUDE (seq) FROM (
 LIST_STUDENTS = "SELECT * FROM students ORDER BY student_id LIMIT 1000"
 
 LOOKUP_STUDENTS = """
-SELECT seq, student_id, if(s.name IS NULL, 'not_found', 'found') AS outcome, s.* EXCLUDE (student_id)
+SELECT seq, student_id, if(s.name IS NULL, 'not_found', 'found') AS outcome,
+       s.* EXCLUDE (student_id)
 FROM student_requests LEFT JOIN students s USING (student_id) WHERE operation = 'get'"""
 
 _LAST_VALUES = ", ".join(f"arg_max({field}, seq) AS {field}" for field in _FIELDS)

@@ -49,7 +49,8 @@ closest AS (
                + cos(radians(c.latitude)) * cos(radians(s.latitude))
                    * pow(sin(radians(s.longitude - c.longitude) / 2), 2)))) AS distance_km
     FROM listed c JOIN stations s ON band = floor(c.latitude) WHERE distance_km <= 50
-    QUALIFY distance_km <= min(distance_km) OVER (PARTITION BY city, c.latitude, c.longitude) + 1e-6)
+    QUALIFY distance_km
+        <= min(distance_km) OVER (PARTITION BY city, c.latitude, c.longitude) + 1e-6)
 SELECT * FROM listed LEFT JOIN closest USING (city, latitude, longitude)
 QUALIFY row_number() OVER (PARTITION BY city, latitude, longitude ORDER BY obs_id DESC) = 1"""
 
@@ -67,7 +68,8 @@ thirds AS (
 pairs AS (
     SELECT requested_name, suggestion, list_distinct(string_split(requested_name, '')) AS letters
     FROM unknown JOIN thirds ON near_length = length(requested_name)
-    WHERE contains(requested_name, a) OR contains(requested_name, b) OR contains(requested_name, c)),
+    WHERE contains(requested_name, a) OR contains(requested_name, b)
+        OR contains(requested_name, c)),
 respelt AS (
     SELECT requested_name, suggestion, list_transform([requested_name, suggestion], lambda word:
         if(word = '', '', array_to_string(list_transform(string_split(word, ''), lambda letter:

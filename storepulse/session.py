@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -16,7 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,14 +44,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="storepulse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -58,14 +58,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/storepulse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, so that they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpointed`, but as a Parquet table, whose true size the planner can see."""
+    """Compute ``rows`` once, into a table in the shared folder, and return that table.
+
+    It cuts the lineage and outlives any executor, like a checkpoint. Unlike a checkpoint it is
+    columnar, and the planner knows its true size when it chooses a join.
+    """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -73,9 +71,20 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` within a block that reads them repeatedly. Lost parts are recomputed."""
+    """Compute ``rows`` now and keep them for a block that reads them repeatedly.
+
+    The planner then knows their true size. The lineage stays, so lost parts are recomputed.
+    """
     rows.persist()
     try:
-        yield rows
+        rows.write.format("noop").mode("append").save()
+        yield rows.select("*")
     finally:
         rows.unpersist()
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side, so that small jobs do not wait for large ones."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -3,16 +3,19 @@
 A large CSV table is a folder of parts in name order, each beginning with the header.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from storepulse.functions import csv_fields
-from storepulse.operators.lookups import lookup_join
-from storepulse.session import checkpointed
+from storepulse.functions.common import computed_once
+from storepulse.operators.skew import lookup_join
+
+# No quote and a separator that no line can hold: the reader leaves the fields to the strict parser.
+WHOLE_LINES = {"quote": "", "sep": "\r\r"}
 
 
 def scan_csv(
@@ -20,21 +23,22 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV with a header into the columns of ``schema``, by position.
 
-    A line with a wrong field count or a bad value fails the job, unless ``skip_bad_lines`` is set.
+    Blank lines are skipped, also before the header. A line with a wrong field count or a bad value
+    fails the job, unless ``skip_bad_lines`` is set. Nothing is shuffled.
     """
-    texts = (
-        spark.read.schema(f"{csv_fields.as_texts(schema)}, _unsplit STRING")
-        .options(header=True, recursiveFileLookup=True, **csv_fields.CSV_DIALECT)
-        .csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="_unsplit")
+    lines = spark.read.options(header=True, recursiveFileLookup=True, **WHOLE_LINES).csv(
+        path, schema="line STRING"
     )
-    fault = F.when(F.col("_unsplit").isNotNull(), "field_count").otherwise(
-        csv_fields.first_bad_field(schema)
+    fields = F.col("fields")
+    fault = csv_fields.record_fault(fields, schema)
+    error = F.raise_error(F.format_string("%s in %s: %s", fault, "path", "line"))
+    row = F.when(fault.isNull(), F.array(csv_fields.typed_record(fields, schema)))
+    # Through a generator every field is checked, whichever columns the caller goes on to use.
+    return (
+        lines.select("line", F.col("_metadata.file_path").alias("path"))
+        .withColumn("fields", computed_once(csv_fields.split_record(F.col("line"), schema)))
+        .select(F.inline(row if skip_bad_lines else row.otherwise(error)))
     )
-    error = F.raise_error(F.concat_ws(" in ", fault, "_metadata.file_path"))
-    values = (csv_fields.typed_field(F.col(f.name), f.dataType).alias(f.name) for f in schema)
-    row = F.when(fault.isNull(), F.array(F.struct(*values)))
-    # Through a generator every field is read and checked, whichever columns the caller uses.
-    return texts.select(F.inline(row if skip_bad_lines else row.otherwise(error)))
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
@@ -47,34 +51,43 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str])
     )
 
 
-def number_lines(text: DataFrame, table_keys: Mapping[str, Column]) -> DataFrame:
-    """Give the unshuffled output of :func:`read_text` its ``line_no`` within each CSV table.
+def with_ordinals(text: DataFrame) -> DataFrame:
+    """Add a number that rises by one within each block of the unshuffled :func:`read_text` rows.
 
-    ``table_keys`` are expressions over ``path`` that are equal for the parts of one table. The
-    header is line 1 and is kept once. Lines are never sorted: a line's number is its place in its
-    block plus the length of the earlier blocks, so one huge file is still read by many tasks.
+    Cache or write the result, so that every later read sees the same blocks and numbers.
     """
-    placed = checkpointed(text.withColumn("ordinal", F.monotonically_increasing_id()))
+    return text.withColumn("ordinal", F.monotonically_increasing_id())
+
+
+def block_positions(placed: DataFrame, table_keys: Sequence[str]) -> DataFrame:
+    """Where each block of :func:`with_ordinals` rows lies in the table named by ``table_keys``."""
     headers = (F.col("block") == 0).cast("long")
     in_order = Window.partitionBy(*table_keys).orderBy("path", "block")
     earlier_lines = F.sum(F.col("lines") - headers).over(
         in_order.rowsBetween(Window.unboundedPreceding, -1)
     )
-    blocks = (
-        placed.groupBy("path", "block")
+    return (
+        placed.groupBy(*table_keys, "path", "block")
         .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("lines"))
-        .withColumns(dict(table_keys))
         .select(
             "path",
             "block",
-            *table_keys,
             earlier_lines.alias("earlier_lines"),
             (F.col("first_ordinal") + headers).alias("first_record"),
         )
     )
+
+
+def number_lines(placed: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add each line's ``line_no`` within its CSV table. The header is line 1 and is kept once.
+
+    Lines are never sorted: a line's number is its place in its block plus the length of the
+    earlier blocks, so one huge file is still handled by many tasks.
+    """
     place = F.col("ordinal") - F.col("first_record")
     return (
-        lookup_join(placed, blocks, ["path", "block"], measure=True)
+        lookup_join(placed, positions, ["path", "block"])
         .where((place >= 0) | F.col("earlier_lines").isNull())
-        .select(*table_keys, (F.zeroifnull("earlier_lines") + place + 2).alias("line_no"), "line")
+        .withColumn("line_no", F.zeroifnull("earlier_lines") + place + 2)
+        .drop("ordinal", *positions.columns)
     )

@@ -7,15 +7,15 @@ or, if it is large, several parts. File ids rise in the order of delivery.
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.sources import folders
-from storepulse.sources.csv_files import number_lines
 
-DELIVERY_PATH = r".*/target_table=([^/]+)/file_id=(-?[0-9]+)(?:/|$)"
-LINES_PER_PART = 1_000_000
+DELIVERY_PATH = r".*/target_table=([^/]+)/file_id=(-?[0-9]+)$"
+MIN_LINES_PER_PART = 5_000
+MAX_LINES_PER_PART = 1_000_000
 
 
 class Delivery(NamedTuple):
@@ -34,21 +34,26 @@ def list_deliveries(spark: SparkSession, inbox: str) -> list[Delivery]:
     return sorted(delivery for delivery in found if delivery.target_table in schemas.LOAD_KEYS)
 
 
-def delivered_lines(text: DataFrame) -> DataFrame:
-    """Text read from an inbox as numbered lines; files outside any delivery are left out."""
-    keys = {
-        "file_id": F.regexp_extract("path", DELIVERY_PATH, 2).try_cast("long"),
-        "target_table": F.regexp_extract("path", DELIVERY_PATH, 1),
-    }
-    lines = number_lines(text, keys).select(*schemas.CSV_LINES.names)
-    return lines.where(F.col("target_table").isin(*schemas.LOAD_KEYS))
+def with_delivery(text: DataFrame) -> DataFrame:
+    """Add ``file_id`` and ``target_table`` to text read from an inbox; drop any other file's."""
 
+    def folder_value(name: str) -> Column:
+        return F.substring_index(F.substring_index("path", f"/{name}=", -1), "/", 1)
 
-def unpack_deliveries(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PART) -> None:
+    file_id, table = folder_value("file_id").try_cast("long"), folder_value("target_table")
+    delivered = text.where(file_id.isNotNull() & table.isin(*schemas.LOAD_KEYS))
+    return delivered.withColumns({"file_id": file_id, "target_table": table})
+
+
+def unpack_deliveries(lines: DataFrame, inbox: str, lines_per_part: int | None = None) -> None:
     """Write files that were archived as a table of lines into a new ``inbox``.
 
     A long file becomes several parts, so that no task has to write all of it.
     """
+    if lines_per_part is None:
+        longest = lines.agg(F.max("line_no")).first()[0] or 0
+        even_share = longest // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     file, part = ["target_table", "file_id"], ["target_table", "file_id", "part"]
     number = F.floor(F.greatest("line_no", F.lit(0)) / lines_per_part)
     known = lines.where(F.col("target_table").isin(*schemas.LOAD_KEYS)).withColumns(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from storepulse import schemas
 from storepulse.functions.periods import Period, in_any
 from storepulse.operators.keyed import absent_rows, within_time_span
-from storepulse.session import checkpointed, runs_in_one_process, scratch_path
+from storepulse.session import runs_in_one_process, scratch_path, written
 from storepulse.sources import folders
 from storepulse.sources.tables import empty_table
 
@@ -48,7 +48,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Database:
     settings = spark.sparkContext._jvm.java.lang.System.getProperties()
     settings.putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
     # Writers to one Derby table only wait for each other.
-    return Database(f"jdbc:derby:{home}/data;create=true", writers=1)
+    return Database(f"jdbc:derby:{home}/data;create=true", readers=4, writers=1)
 
 
 def scan_table(
@@ -95,14 +95,14 @@ def append_table(rows: DataFrame, database: Database, table: str) -> None:
     _write(renamed, database, table, "append")
 
 
-def insert_absent_polls(polls: DataFrame, database: Database, table: str) -> None:
-    """Add one poll per key that the table lacks. After a stop, running again adds the rest."""
-    names = schemas.POLLS.names
-    stored = scan_table(polls.sparkSession, database, table, names, split_on="timestamp_utc")
-    nearby = stored.where(within_time_span(polls, "timestamp_utc"))
-    new = absent_rows(nearby, polls.select(*names), schemas.POLL_KEY)
+def insert_if_absent(batch: DataFrame, database: Database, table: str, keys: Sequence[str]) -> None:
+    """Add one row per key that the table lacks. After a stop, running again adds the rest."""
+    time_key = next((key for key in keys if batch.schema[key].dataType == schemas.TIMESTAMP), None)
+    stored = scan_table(batch.sparkSession, database, table, batch.columns, split_on=time_key)
+    if time_key:
+        stored = stored.where(within_time_span(batch, time_key))
     # Settle what is new first, so that a retried task never reads what others have just written.
-    append_table(checkpointed(new), database, table)
+    append_table(written(absent_rows(stored, batch, keys), "new-rows"), database, table)
 
 
 def _reader(spark: SparkSession, database: Database, table: str) -> DataFrameReader:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from storepulse.functions.periods import report_id
 from storepulse.operators.uptime import HEADINGS, REPORT, sort_report
 from storepulse.schemas import STRING, schema_of
-from storepulse.sources.csv_files import number_lines, read_text, scan_csv
+from storepulse.session import written
+from storepulse.sources import csv_files
 from storepulse.sources.versioned import Version, VersionedTable
 
 NAMED_REPORT = schema_of(schema_of(report_id=STRING), REPORT)
@@ -82,12 +83,15 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV report as a report again."""
-    return scan_csv(spark, path, REPORT)
+    return csv_files.scan_csv(spark, path, REPORT)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV report as ``line_no`` and ``line``: the header once, then the stores."""
-    return number_lines(read_text(spark.read, path), {"report": F.lit(path)}).drop("report")
+    text = csv_files.read_text(spark.read, path).withColumn("report", F.lit(path))
+    placed = written(csv_files.with_ordinals(text), "report-lines")
+    positions = csv_files.block_positions(placed, ["report"])
+    return csv_files.number_lines(placed, positions).select("line_no", "line")
 
 
 def _id_range(version: Version) -> list[str]:

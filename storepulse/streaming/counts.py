@@ -11,7 +11,7 @@ from storepulse.operators.keyed import within_time_span
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed, up_or_down
 from storepulse.schemas import BIGINT, DOUBLE, FEED, POLLS, STRING, TIMESTAMP, schema_of
-from storepulse.session import cached, checkpointed
+from storepulse.session import cached, written
 from storepulse.streaming.job import StreamJob
 from storepulse.streaming.lateness import distinct_on_time, is_late
 from storepulse.streaming.sinks import added_to, record_first_sightings
@@ -47,7 +47,7 @@ class LiveReport(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.periods = periods
-        self.calendars = checkpointed(store_calendars(hours, zones, mode))
+        self.calendars = written(store_calendars(hours, zones, mode), "calendars")
         self.seen = self.table("seen_polls", POLLS)
         self.totals = self.table("totals", uptime.TOTALS, keys=["store_id"])
         self.report = self.table("report", uptime.REPORT, keys=["store_id"])
@@ -83,7 +83,8 @@ class HourlyStoreCounts(StreamJob):
 
         status = F.col("status")
         kind = F.when(is_late(), "late").when(status.isin(ACTIVE, INACTIVE), status)
-        increments = new.groupBy("store_id", floor_to_hour("timestamp_utc").alias("hour_start")).agg(
+        hour_start = floor_to_hour("timestamp_utc").alias("hour_start")
+        increments = new.groupBy("store_id", hour_start).agg(
             *(
                 F.count_if(kind.otherwise("other") == name).alias(f"{name}_polls")
                 for name in (ACTIVE, INACTIVE, "other", "late")
@@ -128,7 +129,7 @@ class TrailingDayByZone(StreamJob):
             .groupBy("timezone_str", F.window("hour", "24 hours", "1 hour").end.alias("window_end"))
             .agg(*sums)
         )
-        with cached(increments):
+        with cached(increments) as increments:
             totals = added_to(self.windows, increments, within_time_span(increments, "window_end"))
             shares = totals.withColumn("availability", active / (active + inactive))
             self.windows.upsert(shares, tag)

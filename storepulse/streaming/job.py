@@ -1,7 +1,8 @@
 """What all streaming jobs share: the checkpoint, the trigger and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -42,20 +43,34 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``; without one, catch up and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(*streams)
-            .writeStream.foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        with _partitions_sized_to_cluster(self.spark):
+            return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.output}/{name}", schema, keys)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Counting reads every partition, which stateful steps need in order to commit.
-            if batch.count():
-                self.handle(batch, f"batch-{batch_id}")
+        # Caching reads every partition once, which stateful steps need in order to commit.
+        with cached(batch) as rows:
+            if not rows.isEmpty():
+                self.handle(rows, f"batch-{batch_id}")
+
+
+@contextmanager
+def _partitions_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Give a starting stream one partition per core, unless the session names a number.
+
+    Spark never coalesces the partitions of a stream's state, so its default of 200 is far too many
+    for a small cluster and too few for a large one.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans.loader import Warehouse
 from storepulse.plans.poll_table import PollTable
-from storepulse.sources.deliveries import delivered_lines
+from storepulse.sources.deliveries import with_delivery
 from storepulse.streaming.job import StreamJob
 
 
@@ -36,7 +36,7 @@ class FileLoader(StreamJob):
         self.warehouse = Warehouse(spark, output)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        self.warehouse.load(delivered_lines(batch), tag)
+        self.warehouse.load(with_delivery(batch), tag)
 
     def read(self) -> DataFrame:
         return self.warehouse.summary()

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.clock import HOUR, MICROS, time_slot
 from storepulse.operators.ordered import merge_intervals
 from storepulse.operators.outages import outage_runs
-from storepulse.operators.polls import (
-    ACTIVE,
-    INACTIVE,
-    last_poll,
-    status_name,
-    store_timeline,
-    up_or_down,
-)
+from storepulse.operators.polls import ACTIVE, INACTIVE, last_poll, status_name, up_or_down
 from storepulse.schemas import BIGINT, POLL_KEY, POLLS, STRING, TIMESTAMP, schema_of
 from storepulse.session import cached
 from storepulse.streaming.job import StreamJob
@@ -83,7 +76,7 @@ class OutageAlerts(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         horizon, at = settled_before(batch), F.col("timestamp_utc")
         polls = self.pending.read().unionByName(batch.select(*POLLS.names))
-        with cached(outage_runs(store_timeline(polls), leading=self.threshold)) as runs:
+        with cached(outage_runs(polls, leading=self.threshold)) as runs:
             alerts = runs.where(F.col("inactive_polls") >= self.threshold).select(
                 "store_id",
                 F.col("started_at").alias("down_since"),

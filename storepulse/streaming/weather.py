@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.clock import HOUR, time_slot
 from storepulse.operators.keyed import within_time_span
-from storepulse.operators.lookups import lookup_join
+from storepulse.operators.skew import lookup_join
 from storepulse.operators.weather import PLACE, geocode_cities, readings_as_of
 from storepulse.schemas import BIGINT, CITY_REQUESTS, DOUBLE, OBSERVATIONS, TIMESTAMP, schema_of
 from storepulse.session import cached

@@ -37,7 +37,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows, in any order; doubles may differ in their last digits."""
     with connect(data_dir) as connection:
-        expected = _comparable(connection.execute(sql).to_arrow_table())
+        expected = _comparable(connection.sql(sql).to_arrow_table())
     actual = _comparable(result.toArrow())
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
