@@ -15,8 +15,15 @@ MAX_BUSY_KEYS = 10_000
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to parse, if their files are too small to busy every core."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes()
+    return rows.repartition(cores) if is_small else rows
 
 
 def busy_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -62,6 +69,11 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``rows.explain("cost")`` prints."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At most ``MAX_BUSY_KEYS`` rows: a key, null included, and how many times over it is busy."""
     threshold = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(DEFAULT_BUSY_KEY_ROWS)))

@@ -5,7 +5,8 @@ the ``file_id`` that brought it. The ledger is written last and counts those row
 even if an earlier run stopped between writing a table and writing the ledger.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from storepulse import schemas
 from storepulse.functions.common import sum_where
 from storepulse.operators.csv_records import parse_lines
 from storepulse.operators.keyed import absent_rows, within_time_span
-from storepulse.operators.skew import lookup_join
+from storepulse.operators.skew import lookup_join, spread_if_small
 from storepulse.schemas import BIGINT, STRING, schema_of
 from storepulse.session import cached, concurrently
 from storepulse.sources import jdbc
@@ -93,41 +94,40 @@ class Warehouse:
         )
 
     def load(self, text: DataFrame, tag: str = "") -> None:
-        """Load whole files that are not in the ledger yet. Each line is read and parsed once.
+        """Load the whole files in ``text`` that are not in the ledger yet.
 
         ``text`` is the output of :func:`read_text` with a ``file_id`` and a ``target_table``.
         """
-        is_bad = F.col("is_data") & F.col("reason").isNotNull()
-        parsed = parse_lines(with_ordinals(text)).withColumns(
-            {"is_data": F.col("line") != "", "line": F.when(F.isnotnull("reason"), F.col("line"))}
-        )
-        with cached(parsed) as parsed, cached(block_positions(parsed, FILE_KEY)) as positions:
-            lines = number_lines(parsed, positions).withColumn(
-                "is_data", F.col("is_data") & (F.col("line_no") > 1)
-            )
-            tallies = lines.groupBy(*FILE_KEY).agg(
-                F.count_if("is_data").alias("data_lines"), F.count_if(is_bad).alias("bad_lines")
+        with _checked_lines(text) as lines, cached(self._new_files(lines)) as files:
+            sound = files.where(F.col("bad_lines") == 0).select(*FILE_KEY)
+            accepted = lookup_join(lines.where("is_data"), sound, FILE_KEY, "left_semi")
+            # One row for each of at most three tables.
+            id_ranges = files.groupBy("target_table").agg(F.min("file_id"), F.max("file_id"))
+            _, *added = concurrently(
+                self.spark,
+                partial(self.quarantine.append, lines.where("is_bad"), tag),
+                *(partial(self._add_absent_rows, accepted, *row) for row in id_ranges.collect()),
             )
-            with cached(tallies) as files:
-                sound = files.where(F.col("bad_lines") == 0).select(*FILE_KEY)
-                accepted = lookup_join(lines.where("is_data"), sound, FILE_KEY, "left_semi")
-                lowest_ids = files.groupBy("target_table").agg(F.min("file_id")).collect()
-                _, *added = concurrently(
-                    self.spark,
-                    partial(self.quarantine.append, lines.where(is_bad), tag),
-                    *(partial(self._add_absent_rows, accepted, *row) for row in lowest_ids),
-                )
-                self.ledger.append(_outcomes(files, added), tag)
-
-    def _add_absent_rows(self, accepted: DataFrame, name: str, lowest_id: int) -> DataFrame:
-        """Fill one table; return a ``file_id`` for each of its rows from ``lowest_id`` on."""
+            self.ledger.append(_outcomes(files, added), tag)
+
+    def _new_files(self, lines: DataFrame) -> DataFrame:
+        """The ``data_lines`` and ``bad_lines`` of each file that the ledger lacks."""
+        tallies = lines.groupBy(*FILE_KEY).agg(
+            F.count_if("is_data").alias("data_lines"), F.count_if("is_bad").alias("bad_lines")
+        )
+        return tallies.join(self.ledger.read(), FILE_KEY, "left_anti")
+
+    def _add_absent_rows(
+        self, accepted: DataFrame, name: str, first_id: int, last_id: int
+    ) -> DataFrame:
+        """Fill one table, and return the file of each of its rows that came from those ids."""
         table, keys = self.tables[name], schemas.LOAD_KEYS[name]
         batch = accepted.where(F.col("target_table") == name).select(f"{name}.*", "file_id")
         stored = table.read()
         if "timestamp_utc" in keys:
             stored = stored.where(within_time_span(batch, "timestamp_utc"))
         table.append(absent_rows(stored, batch, keys, prefer=["file_id"]))
-        recent = table.read().where(F.col("file_id") >= lowest_id)
+        recent = table.read().where(F.col("file_id").between(first_id, last_id))
         return recent.select("file_id", F.lit(name).alias("target_table"))
 
 
@@ -146,10 +146,13 @@ def load_inbox(spark: SparkSession, inbox: str, target: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, csv_paths: Mapping[str, str], target: str) -> DataFrame:
-    """Load one CSV file per named table, under the next free file id; return their outcomes."""
+    """Load one CSV file per named table, and return their outcomes.
+
+    Such files are numbered downwards from -1, so that they never take the id of a delivery.
+    """
     _check_table_names(csv_paths)
     warehouse = Warehouse(spark, target)
-    file_id = 1 + (warehouse.ledger.read().agg(F.max("file_id")).first()[0] or 0)
+    file_id = warehouse.ledger.read().agg(F.least(F.min("file_id"), F.lit(0))).first()[0] - 1
     files = (
         read_text(spark.read, path).withColumns(
             {"file_id": F.lit(file_id).cast("long"), "target_table": F.lit(name)}
@@ -176,6 +179,21 @@ def load_database(
     concurrently(spark, *(partial(load, *file) for file in csv_paths.items()))
 
 
+@contextmanager
+def _checked_lines(text: DataFrame) -> Iterator[DataFrame]:
+    """The lines, read and parsed once: numbered, with ``is_data`` and ``is_bad``.
+
+    Only bad lines keep their text.
+    """
+    has_fault = F.col("reason").isNotNull()
+    slimmed = {"has_text": F.col("line") != "", "line": F.when(has_fault, F.col("line"))}
+    parsing = parse_lines(spread_if_small(with_ordinals(text))).withColumns(slimmed)
+    is_data = F.col("has_text") & (F.col("line_no") > 1)
+    with cached(parsing) as parsed, cached(block_positions(parsed, FILE_KEY)) as positions:
+        numbered = number_lines(parsed, positions)
+        yield numbered.withColumns({"is_data": is_data, "is_bad": is_data & has_fault})
+
+
 def _check_table_names(csv_paths: Mapping[str, str]) -> None:
     if not csv_paths or not set(csv_paths) <= set(schemas.LOAD_KEYS):
         raise ValueError(f"Give CSV paths for one or more of {', '.join(schemas.LOAD_KEYS)}")

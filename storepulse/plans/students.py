@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import records, request_log
+from storepulse.operators.skew import spread_if_small
 from storepulse.operators.validation import bodies_as_requests, invalid_requests
 from storepulse.schemas import STUDENTS
 from storepulse.session import written
@@ -36,7 +37,7 @@ def import_bodies(
     table: DataFrame, bodies: DataFrame, output: str, batch_id: str = "import"
 ) -> DataFrame:
     """Insert new records from raw JSON and return the outcome of each body."""
-    creates = written(bodies_as_requests(bodies), "parsed-bodies")
+    creates = written(bodies_as_requests(spread_if_small(bodies)), "parsed-bodies")
     return create_students(table, creates, output, batch_id).withColumnRenamed("seq", "body_id")
 
 

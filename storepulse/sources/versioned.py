@@ -96,29 +96,41 @@ class VersionedTable:
         return sorted(Version(int(m[1]), m[2] == "SNAPSHOT", m[3]) for m in markers if m)
 
     def live_versions(self) -> list[Version]:
-        """The writes that make up the table now. Older folders may be archived or removed."""
+        """The writes that make up the table now."""
         versions = self.versions()
         snapshots = [at for at, version in enumerate(versions) if version.is_snapshot]
         return versions[max(snapshots, default=0) :]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no new reader and no repeated batch needs, for their owner to expire."""
+        live, tagged = self.live_versions(), [version for version in self.versions() if version.tag]
+        oldest_needed = min((version.number for version in live + tagged[-1:]), default=0)
+        return [self._folder(number) for number in self._begun() if number < oldest_needed]
+
     def _write(self, rows: DataFrame, is_snapshot: bool, tag: str) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"A tag has only letters, digits, '_' and '-', unlike {tag!r}")
         version = next((v for v in self.versions() if v.tag == tag), None) if tag else None
         if version is None:
-            begun = folders.find(self.spark, self.path, "version=*")
-            number = 1 + max((int(path.rpartition("=")[2]) for path in begun), default=0)
-            columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-            rows = rows.select(*columns)
-            if self.partition_by:
-                # Few files per partition, while a large partition is still split among tasks.
-                rows = rows.hint("rebalance", *self.partition_by)
-            rows.write.parquet(self._folder(number), partitionBy=list(self.partition_by))
-            kind = "SNAPSHOT" if is_snapshot else "ADDITION"
-            folders.touch(self.spark, f"{self._folder(number)}/_{kind}.{tag}")
-            version = Version(number, is_snapshot, tag)
+            version = Version(max(self._begun(), default=0) + 1, is_snapshot, tag)
+            self._save(rows, version)
         return self.read_versions([version]).drop("version")
 
+    def _save(self, rows: DataFrame, version: Version) -> None:
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.partition_by:
+            # Few files per partition, while a large partition is still split among tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        folder = self._folder(version.number)
+        rows.write.parquet(folder, partitionBy=list(self.partition_by))
+        kind = "SNAPSHOT" if version.is_snapshot else "ADDITION"
+        folders.touch(self.spark, f"{folder}/_{kind}.{version.tag}")
+
+    def _begun(self) -> list[int]:
+        """The numbers of all writes, finished or not."""
+        paths = folders.find(self.spark, self.path, "version=*")
+        return sorted(int(path.rpartition("=")[2]) for path in paths)
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/version={number}"
 

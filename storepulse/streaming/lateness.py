@@ -29,7 +29,12 @@ def distinct_on_time(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return on_time.unionByName(arrival_clock).dropDuplicates(list(columns))
 
 
-def settled_before(batch: DataFrame) -> Column:
-    """The instant before which no on-time poll can follow the non-empty ``batch``."""
-    newest_arrival = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    return F.timestamp_micros(F.lit(newest_arrival - ALLOWED_DELAY * MICROS))
+def newest_arrival(batch: DataFrame) -> DataFrame:
+    """One row with the greatest ``received_at`` of a non-empty ``batch``."""
+    return batch.agg(F.max("received_at").alias("received_at"))
+
+
+def settled_before(arrival: DataFrame) -> Column:
+    """The instant before which no on-time poll can follow a :func:`newest_arrival`."""
+    (micros,) = arrival.select(F.unix_micros("received_at")).first()
+    return F.timestamp_micros(F.lit(micros - ALLOWED_DELAY * MICROS))

@@ -10,7 +10,7 @@ from storepulse.operators.polls import ACTIVE, INACTIVE, last_poll, status_name,
 from storepulse.schemas import BIGINT, POLL_KEY, POLLS, STRING, TIMESTAMP, schema_of
 from storepulse.session import cached
 from storepulse.streaming.job import StreamJob
-from storepulse.streaming.lateness import distinct_on_time, settled_before
+from storepulse.streaming.lateness import distinct_on_time, newest_arrival, settled_before
 from storepulse.streaming.sinks import SettlingTable
 
 STATUSES = schema_of(
@@ -69,12 +69,15 @@ class OutageAlerts(StreamJob):
         self.threshold = threshold
         self.alerts = SettlingTable(spark, f"{output}/alerts", ALERTS)
         self.pending = self.table("pending_polls", POLLS)
+        self.clock = self.table("newest_arrival", schema_of(received_at=TIMESTAMP))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_on_time(stream.where(F.col("status").isin(ACTIVE, INACTIVE)), POLLS.names)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        horizon, at = settled_before(batch), F.col("timestamp_utc")
+        # A repeated batch may keep other copies of its polls, yet both writes need one horizon.
+        horizon = settled_before(self.clock.replace(newest_arrival(batch), tag))
+        at = F.col("timestamp_utc")
         polls = self.pending.read().unionByName(batch.select(*POLLS.names))
         with cached(outage_runs(polls, leading=self.threshold)) as runs:
             alerts = runs.where(F.col("inactive_polls") >= self.threshold).select(
@@ -131,7 +134,7 @@ class PollingSessions(StreamJob):
             F.sum("polls").alias("polls"),
             max_gap=max_gap,
         ).withColumns({f"{end}_poll_at": F.timestamp_micros(end) for end in ("first", "last")})
-        is_over = F.col("last") + max_gap < F.unix_micros(settled_before(batch))
+        is_over = F.col("last") + max_gap < F.unix_micros(settled_before(newest_arrival(batch)))
         self.sessions.write(merged, is_over, tag)
 
     def read(self) -> DataFrame:

@@ -49,7 +49,14 @@ class SettlingTable:
 
     def read(self) -> DataFrame:
         """All rows, final and open."""
-        versions = self.table.versions()
+        return self._marked_rows().drop("is_final")
+
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot."""
+        self.table.replace(self._marked_rows())
+
+    def _marked_rows(self) -> DataFrame:
+        versions = self.table.live_versions()
         is_latest = F.col("version") == max((version.number for version in versions), default=0)
-        rows = self.table.read_versions(versions).where(F.col("is_final") | is_latest)
-        return rows.drop("is_final", "version")
+        rows = self.table.read_versions(versions)
+        return rows.where(F.col("is_final") | is_latest).drop("version")

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from storepulse.operators.skew import BUSY_KEY_ROWS
 from storepulse.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.building import settings
+from tests.building import AS_IF_LARGE, settings
 
 # The jobs are too short to gain from the JVM's optimizing compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -47,11 +46,5 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan as for huge tables: no lookup fits a broadcast, and a few rows make a key hot."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        BUSY_KEY_ROWS: "20",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

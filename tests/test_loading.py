@@ -110,7 +110,7 @@ def test_line_numbers_run_across_parts_and_blocks(spark, tmp_path):
 def test_loading_named_files_twice_adds_nothing(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_text("id,zone\n1,UTC\n2,UTC\n")
-    for file_id, added in ((1, 2), (2, 0)):
+    for file_id, added in ((-1, 2), (-2, 0)):
         outcome = load_tables(spark, {"store_timezone": str(path)}, f"{tmp_path}/tables")
         assert_rows(outcome, [(file_id, "store_timezone", "loaded", 2, 0, added)])
     with pytest.raises(ValueError, match="one or more of"):
@@ -156,5 +156,6 @@ class TestVersionedTable:
         monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
         for n in range(4):
             zones.upsert(rows((n, "new"), (9, str(n))))
-        assert len(zones.live_versions()) == 2
+        assert [version.number for version in zones.live_versions()] == [4, 5]
+        assert zones.obsolete_folders() == [f"{zones.path}/version={n}" for n in (1, 2, 3)]
         assert_rows(zones.read(), [*((n, "new") for n in range(4)), (9, "3")])

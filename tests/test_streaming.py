@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from storepulse import schemas
 from storepulse.plans.daily_uptime import DailyUptime
+from storepulse.plans.loader import load_inbox
 from storepulse.queries.defaults import PERIODS
 from storepulse.sources.csv_files import read_text
 from storepulse.streaming.counts import HourlyStoreCounts, LiveReport, TrailingDayByZone
@@ -70,6 +71,7 @@ def test_a_watched_folder_counts_no_file_twice(spark, tmp_path, output):
     deliver(inbox, "store_timezone", 1, "id,zone\n1,UTC\n")
     run(job, read_text(spark.readStream, str(inbox)), stop_at="ledger")
     deliver(inbox, "store_timezone", 2, "id,zone\n3,UTC\nbroken\n")
+    load_inbox(spark, str(inbox), output)
     deliver(inbox, "store_timezone", 3, "id,zone\n1,CET\n2,CET\n")
     run(job, read_text(spark.readStream, str(inbox)))
     assert_rows(job.read().where("table_rows > 0"), [("store_timezone", 2, 1, 2, 2)])
@@ -136,8 +138,10 @@ def test_a_poll_out_of_order_joins_two_sessions(spark, tmp_path, output):
     bridge = poll("", "04:00", "06:00")
     feed.send([bridge, poll(None, "05:00"), poll("", "20:00")], stop_at="sessions")
     sessions = [(1, time("01:00"), time("05:00"), 3), (1, time("20:00"), time("20:00"), 1)]
-    assert_rows(feed.job.read(), sessions)
-    assert_rows(feed.job.sessions.read_open(), sessions[1:])
+    for _ in range(2):
+        assert_rows(feed.job.read(), sessions)
+        assert_rows(feed.job.sessions.read_open(), sessions[1:])
+        feed.job.sessions.compact()
 
 
 def test_no_student_request_applies_twice(spark, tmp_path, output):
