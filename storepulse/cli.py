@@ -1,5 +1,7 @@
-"""The command line: load CSV files, trigger and fetch reports, and run the ready-made queries."""
+"""Load files, publish reports, change student records, and run streams and ready-made queries."""
 
+import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,16 +13,43 @@ from storepulse import queries, schemas
 from storepulse.functions.clock import instant
 from storepulse.functions.periods import Period, ReportPeriods
 from storepulse.operators.matching import Mode
-from storepulse.plans import loader, reporting
+from storepulse.plans import loader, reporting, students
 from storepulse.session import build_session
 from storepulse.sources.csv_files import read_text
 from storepulse.sources.jdbc import Database
 from storepulse.sources.reports import ReportNotFound, ReportShelf, write_report_csv
 from storepulse.sources.tables import StoreTables, read_store_tables
-from storepulse.streaming.loading import FileLoader
+from storepulse.streaming.counts import HourlyStoreCounts
+from storepulse.streaming.job import watch_folder
+from storepulse.streaming.loading import FileLoader, PollLoader
+from storepulse.streaming.monitoring import CurrentStatus, OutageAlerts, PollingSessions
+
+type AddCommand = Callable[..., ArgumentParser]
 
 PREVIEW_ROWS = 20
 
+# Where a command may find the store tables.
+PLACES = {
+    "data": "a folder with one <table>.parquet per input table",
+    "warehouse": "the folder of loaded tables",
+    "jdbc": "the JDBC address of a database with the three store tables",
+}
+
+# The parameters of ready-made queries that can be given on the command line.
+QUERY_PARAMETERS = {
+    "output": "the folder for the tables that the query writes",
+    "as_of": "the moment that the query is about, in UTC",
+    "url": "the JDBC address of the database that the query uses",
+}
+
+FEED_JOBS = {
+    "load-polls": PollLoader,
+    "hourly-counts": HourlyStoreCounts,
+    "current-status": CurrentStatus,
+    "outage-alerts": OutageAlerts,
+    "polling-sessions": PollingSessions,
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -29,6 +58,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in queries.catalog().items():
             print(f"{name:30}{query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("storepulse").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(spark or build_session(f"storepulse {options.command}"), options)
     except (ReportNotFound, ValueError) as error:
@@ -39,7 +70,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = queries.catalog()[options.name](spark, options.data)
+    query = queries.catalog()[options.name]
+    given = {name: value for name in QUERY_PARAMETERS if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
+    result = query(spark, options.data, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -47,17 +82,21 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load one CSV file for each table named, adding no key twice."""
+    """Load one CSV file for each table named, adding no key twice. A rejected file is an error."""
     paths = {name: getattr(options, name) for name in schemas.LOAD_KEYS if getattr(options, name)}
     if options.jdbc:
         loader.load_database(spark, paths, Database(options.jdbc))
-    else:
-        _preview(loader.load_tables(spark, paths, options.warehouse))
+        return
+    outcomes = loader.load_tables(spark, paths, options.warehouse)
+    _preview(outcomes)
+    if not outcomes.where("outcome = 'rejected'").isEmpty():
+        raise ValueError(f"A file was rejected; see the lines in {options.warehouse}/quarantine")
 
 
 def _load_inbox(spark: SparkSession, options: Namespace) -> None:
-    """Load the new deliveries of an inbox once."""
-    _preview(loader.load_inbox(spark, options.inbox, options.warehouse))
+    """Load the new deliveries of an inbox once, and show the newest entries of the ledger."""
+    ledger = loader.load_inbox(spark, options.inbox, options.warehouse)
+    _preview(ledger.orderBy("file_id", ascending=False))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -66,6 +105,14 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     FileLoader(spark, options.warehouse).start(stream, interval=options.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from the live feed of polls."""
+    job = FEED_JOBS[options.job](spark, options.output)
+    feed = watch_folder(spark, options.feed, schemas.FEED)
+    job.start(feed, interval=options.every).awaitTermination()
+    _preview(job.read())
+
+
 def _trigger(spark: SparkSession, options: Namespace) -> None:
     """Publish the rolling uptime report, and print its report id."""
     tables = _store_tables(spark, options, ReportPeriods.rolling(options.as_of))
@@ -91,6 +138,18 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
         _preview(report.orderBy("store_id"))
 
 
+def _apply_requests(spark: SparkSession, options: Namespace) -> None:
+    """Apply a log of creates, patches and deletes to the student table, once."""
+    requests = spark.read.schema(schemas.STUDENT_REQUESTS).parquet(options.requests)
+    table = students.read_students(spark, options.students)
+    students.replay_requests(table, requests, options.students, options.batch_id)
+
+
+def _export_students(spark: SparkSession, options: Namespace) -> None:
+    """Write the whole student table as numbered pages of JSON records."""
+    students.export_pages(students.read_students(spark, options.students), options.json)
+
+
 def _store_tables(
     spark: SparkSession, options: Namespace, periods: Sequence[Period]
 ) -> StoreTables:
@@ -107,49 +166,73 @@ def _preview(rows: DataFrame) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="storepulse", description=__doc__)
+    parser.add_argument("--quiet", action="store_true", help="do not log progress")
     commands = parser.add_subparsers(dest="command", required=True)
-    places = {
-        "data": "a folder with one <table>.parquet per input table",
-        "warehouse": "the folder of loaded tables",
-        "jdbc": "the JDBC address of a database with the three store tables",
-    }
-
-    def command(name: str, run: Callable, *tables_at: str) -> ArgumentParser:
-        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        own.set_defaults(run=run)
+
+    def add_command(name: str, run: Callable, *tables_at: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
         if tables_at:
-            one_of = own.add_mutually_exclusive_group(required=True)
+            one_of = command.add_mutually_exclusive_group(required=True)
             for place in tables_at:
-                one_of.add_argument(f"--{place}", help=places[place])
-        return own
+                one_of.add_argument(f"--{place}", help=PLACES[place])
+        return command
 
+    _add_loading_commands(add_command)
+    _add_report_commands(add_command)
+    _add_student_commands(add_command)
+    _add_query_command(add_command)
     commands.add_parser("list", help="List the ready-made queries.")
+    return parser
 
-    query = command("query", _query, "data")
-    query.add_argument("name", choices=queries.catalog(), metavar="name", help="see 'list'")
-    query.add_argument("--save", help="a new folder for the whole result, as Parquet")
 
-    load = command("load", _load, "warehouse", "jdbc")
+def _add_loading_commands(add_command: AddCommand) -> None:
+    load = add_command("load", _load, "warehouse", "jdbc")
     for flag, table in zip(StoreTables._fields, schemas.LOAD_KEYS, strict=True):
         load.add_argument(f"--{flag}", dest=table, metavar="CSV", help=f"the file for {table}")
 
-    load_inbox = command("load-inbox", _load_inbox, "warehouse")
-    watch = command("watch", _watch, "warehouse")
-    watch.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
-    for own in (load_inbox, watch):
-        own.add_argument("--inbox", required=True, help="holds target_table=<t>/file_id=<n>/")
+    load_inbox = add_command("load-inbox", _load_inbox, "warehouse")
+    watch = add_command("watch", _watch, "warehouse")
+    for command in (load_inbox, watch):
+        command.add_argument("--inbox", required=True, help="holds target_table=<t>/file_id=<n>/")
+
+    follow = add_command("follow", _follow)
+    follow.add_argument("job", choices=FEED_JOBS)
+    follow.add_argument("--feed", required=True, help="the folder in which Parquet files arrive")
+    follow.add_argument("--output", required=True, help="the job's tables and checkpoint")
+    for command in (watch, follow):
+        command.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
-    trigger = command("trigger", _trigger, *places)
+
+def _add_report_commands(add_command: AddCommand) -> None:
+    trigger = add_command("trigger", _trigger, *PLACES)
     trigger.add_argument("--as-of", type=instant, default=datetime.now(UTC), help="default: now")
-    backfill = command("backfill", _backfill, *places)
+    backfill = add_command("backfill", _backfill, *PLACES)
     for end in ("first", "last"):
         backfill.add_argument(f"--{end}", type=instant, required=True, help=f"the {end} hour")
-    for own in (trigger, backfill):
-        own.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INTENDED)
+    for command in (trigger, backfill):
+        command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INTENDED)
 
-    fetch = command("fetch", _fetch)
+    fetch = add_command("fetch", _fetch)
     fetch.add_argument("--report-id", help="such as 20230125-070000; default: the newest")
     fetch.add_argument("--csv", help="a new folder for the report as CSV")
-    for own in (trigger, backfill, fetch):
-        own.add_argument("--reports", required=True, help="the folder of published reports")
-    return parser
+    for command in (trigger, backfill, fetch):
+        command.add_argument("--reports", required=True, help="the folder of published reports")
+
+
+def _add_student_commands(add_command: AddCommand) -> None:
+    apply = add_command("apply-requests", _apply_requests)
+    apply.add_argument("--requests", required=True, help="the log of requests, as Parquet")
+    apply.add_argument("--batch-id", required=True, help="a name that no other log has")
+    export = add_command("export-students", _export_students)
+    export.add_argument("--json", required=True, help="a new folder for the records")
+    for command in (apply, export):
+        command.add_argument("--students", required=True, help="the folder of the student table")
+
+
+def _add_query_command(add_command: AddCommand) -> None:
+    query = add_command("query", _query, "data")
+    query.add_argument("name", choices=queries.catalog(), metavar="name", help="see 'list'")
+    query.add_argument("--save", help="a new folder for the whole result, as Parquet")
+    for name, meaning in QUERY_PARAMETERS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", help=meaning)

@@ -22,8 +22,3 @@ def sum_where(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows of a group that meet ``condition``; 0 if none does."""
     value = F.col(value) if isinstance(value, str) else value
     return F.sum(F.when(condition, value).otherwise(0))
-
-
-def magnitude_band(value: Column, bands_per_doubling: int = 256) -> Column:
-    """A whole number that never falls as ``value`` rises and is shared only by close values."""
-    return (F.signum(value) * F.log2(F.abs(value) + 1) * bands_per_doubling).cast("long")

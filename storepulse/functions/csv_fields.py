@@ -27,32 +27,17 @@ def split_record(line: Column, schema: T.StructType) -> Column:
     return F.when(is_record, F.from_csv(line, texts, CSV_DIALECT))
 
 
+def is_missing(text: Column) -> Column:
+    """Whether a field's text stands for no value."""
+    return text.isin(*NULL_TOKENS)
+
+
 def typed_field(text: Column, kind: T.DataType) -> Column:
     """A field's value; null if the field is missing or is no valid text of ``kind``."""
     if isinstance(kind, T.StringType):
-        return F.when(~text.isin(*NULL_TOKENS), text)
+        return F.when(~is_missing(text), text)
     if isinstance(kind, T.IntegralType):
         return F.when(text.rlike(INTEGER), text.try_cast(kind))
     if isinstance(kind, T.TimestampType):
         return F.concat(F.regexp_extract(text, TIMESTAMP, 1), F.lit("Z")).try_cast(kind)
     raise TypeError(f"CSV fields of type {kind.simpleString()} are not supported")
-
-
-def typed_record(texts: Column, schema: T.StructType) -> Column:
-    """A struct of field texts as a struct of values."""
-    return F.struct(*(typed_field(texts[f.name], f.dataType).alias(f.name) for f in schema))
-
-
-def record_fault(texts: Column, schema: T.StructType) -> Column:
-    """Why a struct of field texts is no row of ``schema``; null if it is one.
-
-    That is ``field_count`` for a null struct, or ``bad_<column>`` for the first field that holds
-    something but no value.
-    """
-    fault = F.when(texts.isNull(), "field_count")
-    for field in schema:
-        if not isinstance(field.dataType, T.StringType):
-            text = texts[field.name]
-            is_bad = ~text.isin(*NULL_TOKENS) & typed_field(text, field.dataType).isNull()
-            fault = fault.when(is_bad, f"bad_{field.name.removesuffix('_utc')}")
-    return fault

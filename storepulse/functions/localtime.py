@@ -5,10 +5,14 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse import jvm
 from storepulse.functions.clock import HOUR, MINUTE, time_slot, utc_wall_clock
 
 DEFAULT_ZONE = "America/Chicago"
 
+# The zones of most stores. No result depends on this list; times in them are converted faster.
+COMMON_ZONES = (DEFAULT_ZONE, "America/New_York", "America/Los_Angeles", "America/Denver")
+
 TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # IANA names that Spark resolves although the JVM does not list them.
@@ -18,8 +22,7 @@ FIXED_OFFSET_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 @cache
 def iana_zones() -> tuple[str, ...]:
     """The IANA names that this Spark installation can convert to; about six hundred."""
-    java = SparkSession.active().sparkContext._jvm.java
-    listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
+    listed = jvm.zone_names(SparkSession.active())
     names = {name for name in listed if not name.startswith("SystemV/")}
     return tuple(sorted(names.union(FIXED_OFFSET_ZONES)))
 
@@ -34,7 +37,7 @@ def is_iana_zone(zone: Column) -> Column:
 
 def to_local_time(ts: Column | str, zone: Column) -> Column:
     """The wall clock in ``zone`` at the instant ``ts``, with daylight saving."""
-    return utc_wall_clock(F.from_utc_timestamp(ts, zone))
+    return utc_wall_clock(_plus_offset(ts, zone))
 
 
 def local_weekday(local: Column | str) -> Column:
@@ -52,7 +55,7 @@ def local_hour_number(ts: Column | str, zone: Column) -> Column:
 
     Local date, weekday and hour all follow from this one integer by arithmetic.
     """
-    return time_slot(F.from_utc_timestamp(ts, zone), HOUR)
+    return time_slot(_plus_offset(ts, zone), HOUR)
 
 
 def utc_offset(epoch_second: Column, zone: Column) -> Column:
@@ -65,3 +68,13 @@ def parse_time_of_day(text: Column) -> Column:
     """Seconds since midnight for ``HH:mm:ss`` from 00:00:00 to 23:59:59; null for anything else."""
     hours, minutes, seconds = (F.substring(text, at, 2).try_cast("int") for at in (1, 4, 7))
     return F.when(text.rlike(TIME_OF_DAY), hours * HOUR + minutes * MINUTE + seconds)
+
+
+def _plus_offset(ts: Column | str, zone: Column) -> Column:
+    """``from_utc_timestamp``, with a branch of its own for each of the common zones.
+
+    Spark resolves a constant zone once, but parses a column's zone anew for every row, which costs
+    some ten times the conversion itself.
+    """
+    common = (F.when(zone == name, F.from_utc_timestamp(ts, name)) for name in COMMON_ZONES)
+    return F.coalesce(*common, F.from_utc_timestamp(ts, zone))

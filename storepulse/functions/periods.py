@@ -39,6 +39,11 @@ class Period:
             datetime.combine(date.fromisoformat(str(last)), time.max, UTC),
         )
 
+    @property
+    def end(self) -> datetime:
+        """The first instant after the period."""
+        return self.last + timedelta(microseconds=1)
+
     @property
     def unit(self) -> str:
         """The unit of this period's figures in a report."""

@@ -8,8 +8,8 @@ from storepulse.functions.localtime import is_iana_zone, local_hour_number
 from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.business_hours import normalize_business_hours
 from storepulse.operators.calendars import with_home_zone
-from storepulse.operators.ordered import merge_intervals
-from storepulse.operators.polls import store_timeline
+from storepulse.operators.intervals import merge_intervals
+from storepulse.operators.polls import store_timeline, up_or_down
 from storepulse.operators.skew import lookup_join
 from storepulse.session import written
 
@@ -140,7 +140,7 @@ def _evidence(polls: DataFrame, hours: DataFrame, zones: list[str]) -> DataFrame
     """
     quarter = F.timestamp_seconds(clock.time_slot("timestamp_utc", QUARTER) * QUARTER)
     quarters = (
-        store_timeline(polls)
+        up_or_down(polls)
         .groupBy("store_id", quarter.alias("quarter"))
         .agg(F.max("is_active").alias("is_active"))
     )

@@ -1,21 +1,20 @@
 """Checks on the store tables that explain what the report counts, misses or counts twice."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse import schemas
+from storepulse.frames import stacked
 from storepulse.functions import clock
 from storepulse.functions.common import sum_where
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.functions.periods import Period, in_any
-from storepulse.operators.calendars import count_matches, shifts_at, store_calendars
+from storepulse.operators.calendars import count_matches, join_calendars, shifts_at, store_calendars
 from storepulse.operators.keyed import absent_rows, distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed
-from storepulse.operators.skew import lookup_join
 from storepulse.operators.uptime import period_totals, status_counts
 
 
@@ -35,12 +34,10 @@ def store_setup_audit(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> D
 def poll_drop_reasons(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Account for every raw poll: per UTC date, how many rows met each ``fate`` in the report."""
     counted = polls.groupBy(*schemas.POLLS.names).agg(F.count("*").alias("copies"))
-    with_calendar = lookup_join(counted, store_calendars(hours, zones), ["store_id"], "left")
+    with_calendar = join_calendars(counted, store_calendars(hours, zones), "left")
 
     store_zones = F.coalesce("zones", F.array(F.lit(DEFAULT_ZONE)))
-    per_zone = F.transform(
-        store_zones, lambda zone: shifts_at(local_hour_number("timestamp_utc", zone))
-    )
+    per_zone = F.transform(_local_hours(store_zones), shifts_at)
     matches = F.aggregate("per_zone", F.lit(0), lambda total, some: total + F.zeroifnull(some))
     fate = (
         F.when(~is_placed(), "incomplete")
@@ -190,11 +187,42 @@ def poll_gaps(polls: DataFrame, max_silence: int = 3 * clock.HOUR) -> DataFrame:
     )
 
 
+def report_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The stores that ``entered`` or ``left`` between two reports, or got ``worse`` or ``better``.
+
+    Stores are judged by their downtime over each report's day, which is null where they are absent.
+    """
+    before, after = F.col("downtime_before"), F.col("downtime_after")
+    change = (
+        F.when(before.isNull(), "entered")
+        .when(after.isNull(), "left")
+        .when(after > before, "worse")
+        .otherwise("better")
+    )
+    old, new = (
+        report.select("store_id", F.col("downtime_last_day").alias(f"downtime_{when}"))
+        for report, when in ((earlier, "before"), (later, "after"))
+    )
+    changed = old.join(new, "store_id", "full").where(~before.eqNullSafe(after))
+    return changed.select("store_id", change.alias("change"), before, after)
+
+
+def _local_hours(zones: Column) -> Column:
+    """A poll's local hour number in each of ``zones``."""
+
+    def in_zone(zone: Column) -> Column:
+        return local_hour_number("timestamp_utc", zone)
+
+    # Spark generates no code for transform, so the usual case of one zone goes around it.
+    in_all = F.transform(zones, in_zone)
+    return F.when(F.size(zones) == 1, F.array(in_zone(F.get(zones, 0)))).otherwise(in_all)
+
+
 def _add_up_by_store(*counts: DataFrame) -> DataFrame:
     """Line up tables of counts by store: an outer join that is done as a partial aggregation."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns if name != "store_id")
-    return stacked.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(*sums)
+    rows = stacked(*counts)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != "store_id")
+    return rows.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(*sums)
 
 
 def _figures(distinct_polls: DataFrame, calendars: DataFrame, pattern: str) -> DataFrame:

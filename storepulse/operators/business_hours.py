@@ -1,24 +1,20 @@
-"""Business hours as stretches of real time, and uptime measured in elapsed time within them.
+"""Weekly business hours as stretches of real time.
 
 Here a shift covers local ``[start, end)``. An end of 23:59:59 means midnight, an end before the
 start lies in the next day, and equal times cover nothing.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.functions.clock import DAY, EPOCH_WEEKDAY, HOUR, MICROS, MINUTE, WEEK, instant
-from storepulse.functions.common import sum_where
+from storepulse.functions.clock import DAY, EPOCH_WEEKDAY, HOUR, WEEK, instant
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, utc_offset
 from storepulse.operators.calendars import with_home_zone
+from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.matching import Mode
-from storepulse.operators.ordered import merge_intervals
-from storepulse.operators.polls import along_timelines, filter_time_range
-from storepulse.operators.skew import lookup_join
-from storepulse.session import written
 
 
 def malformed_shifts(hours: DataFrame) -> DataFrame:
@@ -84,71 +80,12 @@ def open_intervals_utc(
     )
 
 
-def time_weighted_uptime(
-    polls: DataFrame,
-    hours: DataFrame,
-    zones: DataFrame,
-    start: str | datetime,
-    end: str | datetime,
-    max_hold: int = 2 * HOUR,
-) -> DataFrame:
-    """Per store, its open minutes in ``[start, end)`` and how many of them it was up and down.
-
-    A poll's status holds until the store's next poll, for ``max_hold`` seconds at most.
-    """
-    intervals = open_intervals_utc(hours, zones, start, end)
-    by_day = _cut_by_day(intervals, F.unix_micros("opens_at"), F.unix_micros("closes_at")).select(
-        "store_id", "utc_day", F.col("begins").alias("opens"), F.col("ends").alias("closes")
-    )
-    open_days = written(by_day, "open-days")
-    nearby = filter_time_range(polls, instant(start) - timedelta(seconds=max_hold), end)
-    timeline = along_timelines(
-        nearby, lambda rows, order: order.with_next(rows, next_poll="timestamp_utc")
-    )
-    polled_at = F.unix_micros("timestamp_utc")
-    held = _cut_by_day(
-        timeline, polled_at, F.least(F.unix_micros("next_poll"), polled_at + max_hold * MICROS)
-    ).select("store_id", "utc_day", "is_active", "begins", "ends")
-
-    overlap = F.least("ends", "closes") - F.greatest("begins", "opens")
-    held_while_open = (
-        lookup_join(held, open_days, ["store_id", "utc_day"])
-        .where(overlap > 0)
-        .select("store_id", "is_active", overlap.alias("micros"))
-    )
-    whole_days = open_days.select("store_id", (F.col("closes") - F.col("opens")).alias("micros"))
-    is_active = F.col("is_active")
-    parts = {"open": is_active.isNull(), "up": is_active, "down": ~is_active}
-    return (
-        held_while_open.unionByName(whole_days, allowMissingColumns=True)
-        .groupBy("store_id")
-        .agg(
-            *(
-                (sum_where(applies, "micros") / (MINUTE * MICROS)).alias(f"{part}_minutes")
-                for part, applies in parts.items()
-            )
-        )
-    )
-
-
 def _is_well_formed() -> Column:
     start, end = Mode.INTENDED.shift_bounds()
     has_day = F.col("day").between(0, 6).eqNullSafe(True)
     return F.col("store_id").isNotNull() & has_day & start.isNotNull() & end.isNotNull()
 
 
-def _cut_by_day(rows: DataFrame, begins: Column, ends: Column) -> DataFrame:
-    """Cut intervals of epoch microseconds at UTC midnights, so that they can be joined by day."""
-    day, length = F.col("utc_day"), DAY * MICROS
-    days = F.sequence(F.floor(F.col("begins") / length), F.floor((F.col("ends") - 1) / length))
-    within_day = {
-        "begins": F.greatest("begins", day * length),
-        "ends": F.least("ends", (day + 1) * length),
-    }
-    whole = rows.withColumns({"begins": begins, "ends": ends})
-    return whole.withColumn("utc_day", F.explode(days)).withColumns(within_day)
-
-
 def _offset_spans(zones: DataFrame, first: int, last: int) -> DataFrame:
     """Per zone in use, its UTC ``offset`` from ``holds_from`` until ``holds_until``, in seconds.
 

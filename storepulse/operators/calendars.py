@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.functions.clock import HOUR, hour_of_day, weekday_of
+from storepulse.functions.common import computed_once
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.operators.keyed import distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import is_placed, status_indicators
 from storepulse.operators.skew import busy_key_filter, fits_broadcast, lookup_join
 
+# A calendar takes up to a kilobyte, several times what Spark expects of a row with its columns.
+CALENDAR_BULK = 4
+
 
 def store_calendars(hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
     """One row of bounded size per store that has a zone row or a well-formed shift.
@@ -46,17 +50,22 @@ def store_calendars(hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTEND
     )
 
 
+def join_calendars(polls: DataFrame, calendars: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to each distinct poll the calendar of its store."""
+    return lookup_join(polls, calendars, ["store_id"], how, CALENDAR_BULK)
+
+
 def shifts_at(local_hour: Column) -> Column:
     """How many shifts of the joined calendar match a local hour number; null on a day without."""
     return F.get(F.col("shifts_by_hour")[weekday_of(local_hour)], hour_of_day(local_hour))
 
 
 def count_matches(distinct_polls: DataFrame, calendars: DataFrame) -> DataFrame:
-    """One row per poll and zone of its store, with its number of ``matches``, which may be 0.
+    """One row per poll and zone of its store in which it has ``matches``, with their number.
 
     Also adds ``timezone_str``, ``local_hour_number`` and the status indicators.
     """
-    return _read_calendars(lookup_join(distinct_polls.where(is_placed()), calendars, ["store_id"]))
+    return _read_calendars(join_calendars(distinct_polls.where(is_placed()), calendars))
 
 
 def matched_polls(
@@ -74,12 +83,12 @@ def match_raw_polls(polls: DataFrame, calendars: DataFrame) -> DataFrame:
     the calendars of the few busy stores are broadcast.
     """
     placed = polls.where(is_placed()).select(*schemas.POLLS.names)
-    if fits_broadcast(calendars):
+    if fits_broadcast(calendars, CALENDAR_BULK):
         return _read_calendars(placed.distinct().join(F.broadcast(calendars), "store_id"))
 
     is_busy = busy_key_filter(placed, ["store_id"])
     ordinary = placed if is_busy is None else placed.where(~is_busy)
-    joined = ordinary.repartition("store_id").distinct().join(calendars, "store_id")
+    joined = ordinary.repartition("store_id").distinct().join(calendars.hint("merge"), "store_id")
     if is_busy is not None:
         few = F.broadcast(calendars.where(is_busy))
         joined = joined.unionByName(placed.where(is_busy).distinct().join(few, "store_id"))
@@ -99,11 +108,13 @@ def with_home_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _read_calendars(joined: DataFrame) -> DataFrame:
+    local_hour = local_hour_number("timestamp_utc", F.col("timezone_str"))
     return (
         status_indicators(joined)
         .withColumn("timezone_str", F.explode("zones"))
-        .withColumn("local_hour_number", local_hour_number("timestamp_utc", F.col("timezone_str")))
-        .withColumn("matches", F.zeroifnull(shifts_at(F.col("local_hour_number"))))
+        .withColumn("local_hour_number", computed_once(local_hour))
+        .withColumn("matches", shifts_at(F.col("local_hour_number")))
+        .where("matches > 0")
         .drop("zones", "shifts_by_hour")
     )
 

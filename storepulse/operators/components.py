@@ -1,12 +1,13 @@
 """Groups of things that are linked, directly or through others, by values that they share."""
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.skew import lookup_join
-from storepulse.session import written
+from storepulse.session import staged, written
 
 
 def linked_groups(holdings: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
         .where(F.col("hub") != F.col("last"))
         .drop("last")
     )
-    tied = lookup_join(holdings, written(hubs, "hubs"), ["link"])
-    edges = tied.where(F.col("node") != F.col("hub")).select("hub", "node").toDF("a", "b")
-    labels = written(component_labels(edges), "components")
+    with staged(hubs) as shared_links:
+        tied = lookup_join(holdings, shared_links, ["link"]).where("node <> hub")
+        labels = component_labels(tied.select("hub", "node").toDF("a", "b"))
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -39,28 +40,34 @@ def component_labels(edges: DataFrame) -> DataFrame:
     neighbours has the smallest hash, and nodes with one label become one node. The graph shrinks
     by a constant factor per step, even if it is one long chain, until no edge is left.
     """
-    edges = written(edges.distinct(), "edges")
-    steps = []
-    for seed in count():
-        labels = written(_choose_labels(edges, seed), "labels")
-        steps.append(labels)
-        edges = written(_contract(edges, labels), "edges")
-        if edges.isEmpty():
-            break
-
-    labels = steps.pop()
-    while steps:
-        later = labels.toDF("label", "final")
-        joined = lookup_join(steps.pop(), later, ["label"], "left")
-        labels = joined.select("node", F.coalesce("final", "label").alias("label"))
-        if steps:
-            labels = written(labels, "labels")
-    return labels
-
-
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+    with ExitStack() as intermediates:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return intermediates.enter_context(staged(rows))
+
+        edges, steps = stage(edges.distinct()), []
+        for step in count():
+            steps.append(stage(_choose_labels(edges, step)))
+            edges = stage(_contract(edges, steps[-1]))
+            if edges.isEmpty():
+                break
+
+        # Hand the final labels back down, from the smallest graph to the largest.
+        labels = steps.pop()
+        while steps:
+            joined = lookup_join(steps.pop(), labels.toDF("label", "final"), ["label"], "left")
+            labels = joined.select("node", F.coalesce("final", "label").alias("label"))
+            if steps:
+                labels = stage(labels)
+        return written(labels, "components")
+
+
+def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
+    """Each node's label. Every other step ranks nodes by value, which collapses a hub's star."""
+
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     best = F.least(ranked("a"), ranked("b"))
     return (

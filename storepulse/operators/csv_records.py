@@ -2,39 +2,51 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse import schemas
-from storepulse.functions import csv_fields
+from storepulse.frames import stacked
 from storepulse.functions.common import computed_once
+from storepulse.functions.csv_fields import is_missing, split_record, typed_field
 
 
-def is_data_line() -> Column:
-    """Whether a numbered line is neither the header nor empty."""
-    return (F.col("line_no") != 1) & (F.col("line") != "")
+def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parse each ``line`` into the columns of ``schema``, binding its fields by position.
 
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each ``line`` as a row of its ``target_table``, binding fields by position.
-
-    Adds one struct column per loadable table, null for lines of other tables, and a ``reason``
-    that is null for good lines.
+    Also adds a ``reason``, which is null for a good line. It is ``field_count`` if the line is no
+    record of that many fields, or ``bad_<column>`` for the first field that holds no valid value.
     """
-    line, target = F.col("line"), F.col("target_table")
-    texts, values, reasons = [], {}, []
-    for name in schemas.LOAD_KEYS:
-        schema, fields = schemas.TABLES[name], F.col("texts")[name]
-        texts.append(F.when(target == name, csv_fields.split_record(line, schema)).alias(name))
-        values[name] = F.when(fields.isNotNull(), csv_fields.typed_record(fields, schema))
-        reasons.append(F.when(target == name, csv_fields.record_fault(fields, schema)))
-    stray = F.when(~target.isin(*schemas.LOAD_KEYS), "unknown_target")
+    texts = F.col("texts")
+    values = {field.name: typed_field(texts[field.name], field.dataType) for field in schema}
     return (
-        lines.withColumn("texts", computed_once(F.struct(*texts)))
-        .withColumns({"reason": F.coalesce(stray, *reasons), **values})
+        lines.withColumn("texts", computed_once(split_record(F.col("line"), schema)))
+        .withColumns(values)
+        .withColumn("reason", _first_fault(texts, schema))
         .drop("texts")
     )
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every numbered line that would make a load fail, with the first ``reason`` that applies."""
-    checked = parse_lines(lines.where(is_data_line()))
-    return checked.where(F.col("reason").isNotNull()).select(*schemas.CSV_LINES.names, "reason")
+    """Every numbered line that would make the load of its ``target_table`` fail, with a ``reason``.
+
+    Headers and empty lines are never bad.
+    """
+    records, target = lines.where("line_no <> 1 AND line <> ''"), F.col("target_table")
+    strays = records.where(~target.isin(*schemas.LOAD_KEYS))
+    checked = stacked(
+        strays.withColumn("reason", F.lit("unknown_target")),
+        *(
+            parse_records(records.where(target == name), schemas.TABLES[name])
+            for name in schemas.LOAD_KEYS
+        ),
+    )
+    return checked.where("reason IS NOT NULL").select(*schemas.CSV_LINES.names, "reason")
+
+
+def _first_fault(texts: Column, schema: StructType) -> Column:
+    fault = F.when(texts.isNull(), "field_count")
+    for field in schema:
+        if field.dataType != schemas.STRING:
+            is_bad = F.isnull(field.name) & ~is_missing(texts[field.name])
+            fault = fault.when(is_bad, f"bad_{field.name.removesuffix('_utc')}")
+    return fault

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storepulse import jvm
 from storepulse.functions.clock import time_slot
-from storepulse.operators.skew import fits_broadcast
+from storepulse.schemas import TIMESTAMP
+
+# The size of a row that holds one hash.
+BYTES_PER_KEY_HASH = 16
 
 
 def distinct_rows(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -21,15 +25,24 @@ def absent_rows(
     """One row of ``batch`` per key that ``target`` lacks.
 
     Of several, the smallest wins: by the ``prefer`` columns, then by the others, nulls first.
-    Nulls in keys are equal, so adding the result and asking again gives nothing. Both sides are
-    reduced to one row per key before their only shuffle, however often a key is repeated. If the
-    batch is small, its keys first sift ``target``, which is then hardly shuffled at all.
+    Nulls in keys are equal, so adding the result and asking again gives nothing.
+
+    This is one aggregation, in which a stored key outranks every new row. Both sides are thus
+    reduced to a row per key before the only shuffle, however often a key is repeated.
     """
-    stored, asked = (side.select(F.struct(*keys).alias("_key")) for side in (target, batch))
-    if fits_broadcast(asked):
-        stored = stored.join(F.broadcast(asked), "_key", "left_semi")
-    candidates = _first_per_key(batch, keys, prefer)
-    return candidates.join(stored.distinct(), "_key", "left_anti").select(*batch.columns)
+    time_keys = [key for key in keys if batch.schema[key].dataType == TIMESTAMP]
+    ranked = [*prefer, *(name for name in batch.columns if name not in (*keys, *prefer))]
+    stored = _keys_near(target.select(*keys), batch, time_keys).withColumn("_is_new", F.lit(False))
+    return (
+        batch.withColumn("_is_new", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        # Spark sorts fastest if the first key alone tells most rows apart.
+        .groupBy(*time_keys, *(key for key in keys if key not in time_keys))
+        .agg(F.min(F.struct("_is_new", *ranked)).alias("_winner"))
+        .select(*keys, "_winner.*")
+        .where("_is_new")
+        .select(*batch.columns)
+    )
 
 
 def insert_if_absent(
@@ -47,20 +60,34 @@ def within_time_span(batch: DataFrame, column: str, slot_seconds: int = 1) -> Co
     Sources push it down, so checking a day of new rows does not read years of stored ones.
     Finding the span takes one pass over ``batch``. Rows without a timestamp always pass.
     """
-    slot = time_slot(column, slot_seconds)
-    first, last = batch.agg(F.min(slot), F.max(slot)).first()
+    (span,) = batch.agg(_slot_span(column, slot_seconds)).first()
+    return _in_slots(column, *span, slot_seconds)
+
+
+def _keys_near(stored_keys: DataFrame, batch: DataFrame, time_keys: Sequence[str]) -> DataFrame:
+    """All the ``stored_keys`` that ``batch`` holds too, and as few others as a scan can tell.
+
+    Only the batch's time span is read. If the batch has few enough rows for the hashes of its
+    keys to be broadcast, those sift the rest.
+    """
+    size, *spans = batch.agg(F.count("*"), *map(_slot_span, time_keys)).first()
+    for key, span in zip(time_keys, spans, strict=True):
+        stored_keys = stored_keys.where(_in_slots(key, *span))
+    if size * BYTES_PER_KEY_HASH > jvm.broadcast_threshold(batch.sparkSession):
+        return stored_keys
+    key_hash = F.xxhash64(*stored_keys.columns)
+    hashes = F.broadcast(batch.select(key_hash.alias("_hash")))
+    return stored_keys.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+
+def _slot_span(column: str, slot_seconds: int = 1) -> Column:
+    """Aggregate: the first and the last time slot; both null if no row has a timestamp."""
+    return F.array(time_slot(F.min(column), slot_seconds), time_slot(F.max(column), slot_seconds))
+
+
+def _in_slots(column: str, first: int | None, last: int | None, slot_seconds: int = 1) -> Column:
     at = F.col(column)
     if first is None:
         return at.isNull()
     start, end = (F.timestamp_seconds(F.lit(n * slot_seconds)) for n in (first, last + 1))
     return at.isNull() | ((at >= start) & (at < end))
-
-
-def _first_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
-    """The winning rows beside ``_key``, a struct of the keys, in which nulls compare as equal."""
-    ranked = [*prefer, *(name for name in rows.columns if name not in (*keys, *prefer))]
-    key = F.struct(*keys).alias("_key")
-    if not ranked:
-        return rows.select(key).distinct().select("_key", "_key.*")
-    winners = rows.groupBy(key).agg(F.min(F.struct(*ranked)).alias("_winner"))
-    return winners.select("_key", "_key.*", "_winner.*")

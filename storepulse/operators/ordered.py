@@ -13,7 +13,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storepulse.functions.common import magnitude_band
 from storepulse.operators.skew import busy_key_filter
 
 type Shift = Callable[[str], Column]
@@ -168,63 +167,3 @@ def with_slices(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFram
     splits = [-float("inf"), *cuts, float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol="slice").transform(rows)
     return sliced.withColumn("slice", F.col("slice").cast("int"))
-
-
-def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per key with a value, the ``median`` of ``column``; for an even count, the middle mean.
-
-    Spark's own ``median`` holds all distinct values of a key in the memory of one task. This
-    counts the values, ranks them slice by slice and picks those that cover the middle.
-    """
-    value, copies, below = F.col(column), F.col("copies"), F.col("below")
-    counted = (
-        rows.where(value.isNotNull())
-        .groupBy(*keys, column)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", magnitude_band(value))
-    )
-
-    # Find the one or two bands that hold the middle; a key has only a bounded number of bands.
-    by_key = Window.partitionBy(*keys)
-    middle_bands = (
-        counted.groupBy(*keys, "band")
-        .agg(F.sum(copies).alias("copies"))
-        .withColumn("half", F.sum(copies).over(by_key) / 2)
-        .withColumn("below", F.sum(copies).over(by_key.orderBy("band")) - copies)
-    )
-    covers_middle = F.col("half").between(below, below + copies)
-    middle_bands = middle_bands.where(covers_middle).drop("copies")
-
-    in_band = Window.partitionBy(*keys, "band").orderBy(column)
-    return (
-        counted.join(middle_bands, [*keys, "band"])
-        .withColumn("below", below + F.sum(copies).over(in_band) - copies)
-        .where(covers_middle)
-        .groupBy(*keys)
-        .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
-    )
-
-
-def merge_intervals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    *aggregates: Column,
-    max_gap: int = 0,
-) -> DataFrame:
-    """Merge each key's numeric intervals that overlap or lie at most ``max_gap`` apart.
-
-    This is a plain window by key. Callers first reduce their rows to one per key and unit of time,
-    so that the calendar, not the data, bounds the size of a key.
-    """
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reached.isNull() | (F.col(start) - reached > max_gap), F.col(start))
-    return (
-        rows.withColumn("_opens", opens)
-        .withColumn("_merged", F.max("_opens").over(in_order))
-        .groupBy(*keys, "_merged")
-        .agg(F.max(end).alias(end), *aggregates)
-        .withColumnRenamed("_merged", start)
-    )

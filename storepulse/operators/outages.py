@@ -7,17 +7,14 @@ store and instant, and active wins a conflict.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.frames import stacked
 from storepulse.functions import clock
 from storepulse.functions.clock import HOUR, MICROS, MINUTE
 from storepulse.operators.calendars import with_home_zone
 from storepulse.operators.components import linked_groups
-from storepulse.operators.ordered import (
-    TOTAL,
-    KeyOrder,
-    SlicedOrder,
-    exact_medians,
-    merge_intervals,
-)
+from storepulse.operators.intervals import merge_intervals
+from storepulse.operators.medians import exact_medians
+from storepulse.operators.ordered import TOTAL, KeyOrder, SlicedOrder
 from storepulse.operators.polls import (
     along_timelines,
     last_poll,
@@ -64,11 +61,11 @@ def store_recovery_times(polls: DataFrame) -> DataFrame:
     outages = written(
         outage_episodes(polls).select("store_id", "started_at", minutes.alias("minutes")), "outages"
     )
+    medians = exact_medians(outages, ["store_id"], "minutes")
     first_to_last = clock.micros_between(F.min("started_at"), F.max("started_at"))
     between = F.try_divide(first_to_last / (MINUTE * MICROS), F.count("started_at") - 1)
     return (
-        outages.unionByName(up_or_down(polls).select("store_id"), allowMissingColumns=True)
-        .unionByName(exact_medians(outages, ["store_id"], "minutes"), allowMissingColumns=True)
+        stacked(outages, medians, up_or_down(polls).select("store_id"))
         .groupBy("store_id")
         .agg(
             F.count("started_at").alias("outages"),
@@ -154,8 +151,9 @@ def zone_wide_incidents(
     its_hours = F.explode(F.sequence("begins", F.col("ends") - 1))
     incident_hours = written(incidents.withColumn("hour", its_hours), "incident-hours")
 
-    # The second pass keeps only the hours of an incident; the calendar bounds their number.
+    # The second pass shuffles only the polls in the hours of an incident.
     in_those_hours = clock.time_slot("timestamp_utc", HOUR) == F.col("hour")
+    # At most 8,784 numbers for each year of polls, however many stores there are.
     hours = F.broadcast(incident_hours.select("hour").distinct())
     stores_down = _store_hours(polls.join(hours, in_those_hours, "left_semi"), zones).where(is_down)
     return (

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.frames import stacked
 from storepulse.functions.record_rules import parse_gpa
 from storepulse.operators.ordered import (
     LAST_KNOWN,
@@ -18,6 +19,7 @@ from storepulse.operators.ordered import (
     quantile_cuts,
     with_slices,
 )
+from storepulse.operators.skew import lookup_join
 from storepulse.operators.validation import (
     CREATE,
     DELETE,
@@ -66,22 +68,38 @@ def request_outcomes(table: DataFrame, requests: DataFrame, batch_id: str = "")
 
 
 def final_states(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
-    """Per id that ever had a record, its last :data:`TRACKED_STUDENTS` row and ``is_deleted``."""
+    """Per id that ever had a record, its last :data:`TRACKED_STUDENTS` row and ``is_deleted``.
 
-    def last_known(name: str) -> Column:
-        # In a struct, the null seq of a stored record counts, as the smallest.
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("seq"))).alias(name)
+    The record that survives is the first one added after the id's last delete, and each of its
+    fields is that of the last patch after it. All three are plain minima and maxima, so even the
+    busiest id is reduced before it is shuffled.
+    """
+    deletes = requests.where(is_operation(DELETE))
+    last_deletes = deletes.groupBy("student_id").agg(F.max("seq").alias("deleted_at"))
+    writes = _events(table, requests.where(is_operation(CREATE, PATCH)), batch_id).where("is_valid")
 
-    def last_states(events: DataFrame, _: KeyOrder) -> DataFrame:
-        return (
-            events.where("takes_effect")
-            .withColumn("is_deleted", is_operation(DELETE))
-            .groupBy("student_id")
-            .agg(*map(last_known, (*FIELDS, "origin", "is_deleted")))
-        )
+    adds = is_operation(STORED, CREATE)
+    outlives_deletes = F.isnull("deleted_at") | (F.col("seq") > F.col("deleted_at"))
+    # In a struct, the null seq of a stored record counts as the smallest.
+    survivor = F.min(F.when(adds & outlives_deletes, F.struct("seq", *FIELDS, "origin")))
+    last_patches = (
+        F.max(F.when(~adds & F.isnotnull(name), F.struct("seq", name))).alias(name)
+        for name in FIELDS
+    )
+
+    def final_value(name: str) -> Column:
+        patch, record = F.col(name), F.col("record")
+        is_unpatched = patch.isNull() | (patch["seq"] < record["seq"])
+        return F.when(is_unpatched, record[name]).otherwise(patch[name]).alias(name)
 
-    states = _along_log(table, requests.where(_is_change()), batch_id, last_states)
-    return states.select(*STUDENTS.names, "origin.*", "is_deleted")
+    is_deleted = F.isnull("record").alias("is_deleted")
+    return (
+        lookup_join(writes, last_deletes, ["student_id"], "left")
+        .groupBy("student_id")
+        .agg(survivor.alias("record"), F.bool_or(adds).alias("had_record"), *last_patches)
+        .where("had_record")
+        .select("student_id", *map(final_value, FIELDS), "record.origin.*", is_deleted)
+    )
 
 
 def replay_requests(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
@@ -105,6 +123,20 @@ def version_history(table: DataFrame, requests: DataFrame, batch_id: str = "") -
     )
 
 
+def course_transfers(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per pair of courses, the patches that moved a record from one to the other.
+
+    ``transfers`` counts the patches, and ``students`` the records that they moved.
+    """
+    events = _along_log(table, requests.where(_is_change()), "", _with_records)
+    old, new = F.col("old_course"), F.col("course")
+    return (
+        events.where(F.col("takes_effect") & is_operation(PATCH) & (old != new))
+        .groupBy(old.alias("from_course"), new.alias("to_course"))
+        .agg(F.count("*").alias("transfers"), F.count_distinct("student_id").alias("students"))
+    )
+
+
 def with_generated_ids_apart(records: DataFrame) -> DataFrame:
     """Move the ids that were generated, not sent, from ``student_id`` to ``generated_id``."""
     is_generated, student_id = F.col("id_is_generated"), F.col("student_id")
@@ -127,6 +159,16 @@ def _along_log(
     analyse: Callable[[DataFrame, KeyOrder], DataFrame],
 ) -> DataFrame:
     """``analyse`` each id's stored record and requests as events that know if they take effect."""
+    return in_key_order(
+        _events(table, requests, batch_id),
+        BY_ID_AND_SEQ,
+        lambda events, order: analyse(_with_existence(events, order), order),
+        _with_seq_slices,
+    )
+
+
+def _events(table: DataFrame, requests: DataFrame, batch_id: str) -> DataFrame:
+    """Stored records and requests as one log, with the ``origin`` that each would give a record."""
     stored = tracked(table).select(
         *STUDENTS.names,
         F.lit(STORED).alias("operation"),
@@ -142,12 +184,7 @@ def _along_log(
         F.struct(F.col("seq").alias("created_seq"), "id_is_generated").alias("origin"),
         "seq",
     )
-    return in_key_order(
-        stored.unionByName(checked, allowMissingColumns=True),
-        BY_ID_AND_SEQ,
-        lambda events, order: analyse(_with_existence(events, order), order),
-        _with_seq_slices,
-    )
+    return stacked(stored, checked)
 
 
 def _with_seq_slices(events: DataFrame) -> DataFrame:

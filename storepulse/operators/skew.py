@@ -1,28 +1,42 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding the keys that hold too many rows for one task, and joining in spite of them.
+
+Which keys count as busy decides only how rows are spread over tasks. Every row is processed either
+way, so no result depends on anything in this module.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with more rows than this is busy. No result depends on the setting, only the plans do.
+from storepulse import jvm
+
+# The session setting for the number of rows above which a key is busy.
 BUSY_KEY_ROWS = "spark.storepulse.busyKeyRows"
 DEFAULT_BUSY_KEY_ROWS = 10_000
 
 # Only the busiest keys are treated apart. Any other key holds less than 1/10,000 of the rows.
 MAX_BUSY_KEYS = 10_000
 
+# Counting every key exactly would shuffle about as much as the job itself. Loads are estimated
+# instead, from a share of the rows in which a key that is just busy shows this many times.
+SIGHTINGS_OF_BUSY_KEY = 100
+
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, bulk: int = 1) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark takes every array and map to have one element. For rows with long ones, ``bulk`` says how
+    many times over they count.
+    """
+    return jvm.estimated_bytes(rows) * bulk <= jvm.broadcast_threshold(rows.sparkSession)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to parse, if their files are too small to busy every core."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes()
+    is_small = jvm.estimated_bytes(rows) < cores * jvm.bytes_per_scan_task(spark)
     return rows.repartition(cores) if is_small else rows
 
 
@@ -31,18 +45,19 @@ def busy_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     It takes one pass over the key columns alone.
     """
+    sighted = rows.select(*keys).sample(_sighted_share(rows.sparkSession), seed=0)
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    busy = [f"{value}L" for (value,) in _busy_keys(rows, keys).selectExpr(digest).collect()]
+    busy = [f"{value}L" for (value,) in _busy_keys(sighted, keys).selectExpr(digest).collect()]
     return F.expr(f"{digest} IN ({', '.join(busy)})") if busy else None
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", bulk: int = 1
 ) -> DataFrame:
     """Equi-join ``rows`` to a ``lookup`` with few rows per key, however skewed ``rows`` are.
 
-    A small ``lookup`` is broadcast. Beyond that size both sides are shuffled, with each busy key
-    of ``rows`` spread over several salts and its lookup rows copied to every one of them.
+    A ``lookup`` that :func:`fits_broadcast` is broadcast. Otherwise both sides are shuffled, with
+    each busy key of ``rows`` spread over several salts and its lookup rows copied to all of them.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The salt is a hash of the whole row, so that a retried task salts alike. Exact copies therefore
@@ -50,37 +65,49 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps the rows of one side only, so it cannot be {how!r}")
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, bulk):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busy = _busy_keys(rows, keys).select(
-        F.struct(*keys).alias("_busy_key"),
-        F.least(F.ceil("_load"), F.lit(most_salts)).cast("int").alias("_salts"),
-    )
-    is_busy = F.struct(*keys) == F.col("_busy_key")
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(F.broadcast(busy), is_busy, "left").select(
+    busy = F.broadcast(_salts_of_busy_keys(rows, keys))
+    is_busy, salts = F.struct(*keys) == F.col("_busy_key"), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(busy, is_busy, "left").select(
         *rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt")
     )
-    copied = lookup.join(F.broadcast(busy), is_busy, "left").select(
+    copied = lookup.join(busy, is_busy, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``rows.explain("cost")`` prints."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _salts_of_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``_busy_key`` with its number of ``_salts``.
+
+    Both sides of a join must get the same answer, so rows are sighted by their hash, not by chance.
+    """
+    spark = rows.sparkSession
+    sighted = rows.where(F.abs(F.xxhash64(*rows.columns) / 2.0**63) <= _sighted_share(spark))
+    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _busy_keys(sighted, keys).select(
+        F.struct(*keys).alias("_busy_key"),
+        F.least(F.ceil("_load"), F.lit(most_salts)).cast("int").alias("_salts"),
+    )
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _busy_keys(sighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At most ``MAX_BUSY_KEYS`` rows: a key, null included, and how many times over it is busy."""
-    threshold = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(DEFAULT_BUSY_KEY_ROWS)))
+    sightings = min(_busy_key_rows(sighted.sparkSession), SIGHTINGS_OF_BUSY_KEY)
     return (
-        rows.groupBy(*keys)
-        .agg((F.count("*") / threshold).alias("_load"))
-        .where(F.col("_load") > 1)
+        sighted.groupBy(*keys)
+        .agg((F.count("*") / sightings).alias("_load"))
+        .where("_load > 1")
         .orderBy(F.desc("_load"), *keys)
         .limit(MAX_BUSY_KEYS)
     )
+
+
+def _sighted_share(spark: SparkSession) -> float:
+    return min(1.0, SIGHTINGS_OF_BUSY_KEY / _busy_key_rows(spark))
+
+
+def _busy_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUSY_KEY_ROWS, str(DEFAULT_BUSY_KEY_ROWS)))

@@ -48,20 +48,20 @@ TOTALS = schema_of(
 def status_counts(
     matched: DataFrame, keys: Sequence[Column | str] = ("store_id",), *extra: Column
 ) -> DataFrame:
-    """``matches``, ``uptime`` and ``downtime`` per group of matched polls with any match."""
+    """``matches``, ``uptime`` and ``downtime`` per group of matched polls."""
     sums = (F.sum(weight).alias(count) for count, weight in _weights().items())
-    return matched.groupBy(*keys).agg(*sums, *extra).where(F.col("matches") > 0)
+    return matched.groupBy(*keys).agg(*sums, *extra)
 
 
 def period_totals(matched: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Per store, the three counts for each period, side by side, from one pass over the polls."""
-    return matched.groupBy("store_id").agg(
-        *(
-            sum_where(period.contains(), weight).alias(f"{count}_last_{period.name}")
-            for period in periods
-            for count, weight in _weights().items()
-        )
+    weights, within = _weights(), {period.name: period.contains() for period in periods}
+    sums = (
+        sum_where(in_period, weight).alias(f"{count}_last_{period}")
+        for period, in_period in within.items()
+        for count, weight in weights.items()
     )
+    return matched.groupBy("store_id").agg(*sums)
 
 
 def report_from_totals(totals: DataFrame, keys: Sequence[str] = ("store_id",)) -> DataFrame:

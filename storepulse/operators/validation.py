@@ -75,11 +75,14 @@ def bodies_as_requests(bodies: DataFrame) -> DataFrame:
     ``id`` stands in for an absent or null ``_id``. A member of the wrong JSON type, and every
     member of a body that is not exactly one object, comes out so that validation rejects it.
     """
-    # The parser stops after one value. Inside an array, it has to read the body to its end.
-    in_array = F.concat(F.lit("["), "body", F.lit(",{}]"))
-    values = F.from_json(in_array, f"ARRAY<STRUCT<{BODY_SCHEMA}>>", STRICT_JSON)
-    parsed = bodies.withColumn("values", computed_once(values)).withColumn(
-        "record", F.when(F.size("values") == 2, F.get("values", 0))
+    # The parser stops after one value and ignores the rest. So the body is read inside an array,
+    # and must be followed there by an end mark that it cannot hold itself: its own hash.
+    mark, values = F.md5("body"), F.col("values")
+    in_array = F.concat(F.lit("["), "body", F.lit(',{"id":"'), mark, F.lit('"}]'))
+    array = F.from_json(in_array, f"ARRAY<STRUCT<{BODY_SCHEMA}>>", STRICT_JSON)
+    is_one_value = F.get(values, 1)["id"].cast("string") == mark
+    parsed = bodies.withColumn("values", computed_once(array)).withColumn(
+        "record", F.when(is_one_value, F.get(values, 0))
     )
 
     def text(member: str) -> Column:

@@ -36,9 +36,15 @@ def city_coordinates(cities: DataFrame) -> DataFrame:
     )
 
 
+def by_city_name(requests: DataFrame, per_name: DataFrame) -> DataFrame:
+    """Add to each request the columns of the row whose ``city_name`` its ``city`` matches."""
+    named = requests.withColumn("city_name", F.lower("city"))
+    return lookup_join(named, per_name, ["city_name"], "left").drop("city_name")
+
+
 def geocode_cities(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude`` to each request; null if its ``city`` is unknown."""
-    return _by_city_name(requests, city_coordinates(cities))
+    return by_city_name(requests, city_coordinates(cities))
 
 
 def corrected_readings(observations: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def current_weather(
         .select(*PLACE, *(F.col("reading")[name].alias(name) for name in READING))
     )
     answers = city_coordinates(cities).join(latest, PLACE, "left")
-    return _by_city_name(requests, written(answers, "city-weather"))
+    return by_city_name(requests, written(answers, "city-weather"))
 
 
 def readings_as_of(
@@ -165,11 +171,6 @@ def _last_arrival() -> list[Column]:
     return [F.max("obs_id").alias("obs_id"), F.max_by("temperature", "obs_id").alias("temperature")]
 
 
-def _by_city_name(requests: DataFrame, per_name: DataFrame) -> DataFrame:
-    named = requests.withColumn("city_name", F.lower("city"))
-    return lookup_join(named, per_name, ["city_name"], "left").drop("city_name")
-
-
 def _nearest_within(
     places: DataFrame, stations: DataFrame, radius: float, limit: float
 ) -> DataFrame:

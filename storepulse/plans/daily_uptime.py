@@ -3,73 +3,73 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import DAY, utc_date
+from storepulse.functions.clock import utc_date
 from storepulse.functions.periods import Period
 from storepulse.operators.availability import uptime_by_utc_date
 from storepulse.operators.calendars import count_matches, match_raw_polls, store_calendars
-from storepulse.operators.keyed import within_time_span
 from storepulse.plans.poll_table import PollTable
 from storepulse.schemas import BIGINT, BOOLEAN, DATE, POLLS, schema_of
 from storepulse.session import written
 from storepulse.sources.tables import StoreTables
-from storepulse.sources.versioned import VersionedTable
+from storepulse.sources.versioned import VersionedTable, added_to
 
 STORE_DAY = ["store_id", "poll_date"]
-MEASURES = ("uptime", "downtime")
 DAILY_UPTIME = schema_of(
-    store_id=BIGINT,
-    poll_date=DATE,
-    uptime=BIGINT,
-    downtime=BIGINT,
-    refreshed=BOOLEAN,
-    before_feed=schema_of(uptime=BIGINT, downtime=BIGINT),
+    store_id=BIGINT, poll_date=DATE, uptime=BIGINT, downtime=BIGINT, refreshed=BOOLEAN
 )
 
 
 class DailyUptime:
-    """The daily table at ``<path>/daily``, beside the polls that the feed has added.
+    """The daily table at ``<path>/daily``, split by date, beside the polls that the feed has added.
 
-    ``refreshed`` marks the store days in which a poll from the feed counts. Each row remembers its
-    figures from the stored polls alone, so those are counted once and never again.
+    Every poll is counted once: the stored ones when the table is built, and those from the feed
+    when they are added. ``refreshed`` marks the store days in which a poll from the feed counts.
     """
 
     def __init__(self, tables: StoreTables, path: str) -> None:
         spark = tables.polls.sparkSession
         self.calendars = written(store_calendars(tables.hours, tables.zones), "calendars")
         self.polls = PollTable(spark, f"{path}/added_polls", base=tables.polls)
-        self.table = VersionedTable(spark, f"{path}/daily", DAILY_UPTIME, keys=STORE_DAY)
+        self.table = VersionedTable(
+            spark, f"{path}/daily", DAILY_UPTIME, keys=STORE_DAY, partition_by=["poll_date"]
+        )
 
     def build(self) -> None:
         """Write the table from the stored polls, unless it exists."""
         days = uptime_by_utc_date(match_raw_polls(self.polls.base, self.calendars))
-        untouched = {"refreshed": F.lit(False), "before_feed": F.struct(*MEASURES)}
-        self.table.seed(days.withColumns(untouched))
+        self.table.seed(days.withColumn("refreshed", F.lit(False)).hint("rebalance", "poll_date"))
 
     def apply(self, batch: DataFrame) -> None:
         """Add the new polls of a feed batch and upsert the store days that they change.
 
-        The feed's share of a day is counted anew, so applying a batch twice changes nothing.
+        A batch that is applied again has no new polls. Each upsert is tagged with the number of the
+        write of polls that it counts, so polls that a stopped run left uncounted are counted now.
         """
         self.polls.merge(batch, prefer=["received_at"])
-        added = self.polls.table.read().where(within_time_span(batch, "timestamp_utc", DAY))
-        days = batch.select("store_id", utc_date("timestamp_utc").alias("poll_date")).distinct()
-        totals = {name: F.col(name) + F.zeroifnull(f"before_feed.{name}") for name in MEASURES}
-        self.table.upsert(
-            uptime_by_utc_date(count_matches(added.select(*POLLS.names), self.calendars))
-            .join(days, STORE_DAY, "left_semi")
-            .join(self.table.read().select(*STORE_DAY, "before_feed"), STORE_DAY, "left")
-            .withColumns({**totals, "refreshed": F.lit(True)})
-        )
+        counted = max(int(version.tag or 0) for version in self.table.versions())
+        for version in self.polls.table.versions():
+            if version.number > counted and not version.is_snapshot:
+                self._count(self.polls.table.read_version(version), tag=str(version.number))
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self.table.read().drop("before_feed")
+        return self.table.read()
+
+    def _count(self, new_polls: DataFrame, tag: str) -> None:
+        poll_date = utc_date("timestamp_utc")
+        its_dates = new_polls.agg(F.min(poll_date), F.max(poll_date)).first()
+        matched = count_matches(new_polls.select(*POLLS.names), self.calendars)
+        increments = uptime_by_utc_date(matched).drop("matches")
+        totals = added_to(self.table, increments, near=F.col("poll_date").between(*its_dates))
+        refreshed = totals.withColumn("refreshed", F.lit(True))
+        self.table.upsert(refreshed.hint("rebalance", "poll_date"), tag)
 
 
 def refresh_daily_uptime(tables: StoreTables, feed: DataFrame, path: str) -> DataFrame:
     """Bring the daily table at ``path`` up to date with ``feed``, one received date at a time."""
     daily = DailyUptime(tables, path)
     daily.build()
+    # One row per calendar date.
     received_dates = feed.select(utc_date("received_at")).distinct().collect()
     for (day,) in sorted(received_dates):
         daily.apply(feed.where(Period.of_dates("batch", day, day).contains("received_at")))

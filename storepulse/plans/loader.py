@@ -5,32 +5,34 @@ the ``file_id`` that brought it. The ledger is written last and counts those row
 even if an earlier run stopped between writing a table and writing the ledger.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from functools import partial, reduce
+import logging
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse import schemas
+from storepulse.frames import stacked
 from storepulse.functions.common import sum_where
-from storepulse.operators.csv_records import parse_lines
-from storepulse.operators.keyed import absent_rows, within_time_span
-from storepulse.operators.skew import lookup_join, spread_if_small
+from storepulse.operators.csv_records import parse_records
+from storepulse.operators.keyed import absent_rows
 from storepulse.schemas import BIGINT, STRING, schema_of
-from storepulse.session import cached, concurrently
+from storepulse.session import concurrently, staged
 from storepulse.sources import jdbc
 from storepulse.sources.csv_files import (
-    block_positions,
     number_lines,
     read_text,
     scan_csv,
+    summarize_blocks,
     with_ordinals,
 )
 from storepulse.sources.deliveries import list_deliveries, with_delivery
 from storepulse.sources.tables import StoreTables
 from storepulse.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 FILE_KEY = ["file_id", "target_table"]
 BAD_LINES = schema_of(schemas.CSV_LINES, reason=STRING)
 LEDGER = schema_of(
@@ -82,8 +84,7 @@ class Warehouse:
         )
         loaded = F.col("outcome") == "loaded"
         return (
-            reduce(DataFrame.unionByName, sizes)
-            .unionByName(self.ledger.read(), allowMissingColumns=True)
+            stacked(self.ledger.read(), *sizes)
             .groupBy("target_table")
             .agg(
                 F.count_if(loaded).alias("files_loaded"),
@@ -93,55 +94,53 @@ class Warehouse:
             )
         )
 
-    def load(self, text: DataFrame, tag: str = "") -> None:
-        """Load the whole files in ``text`` that are not in the ledger yet.
+    def load(self, texts: Mapping[str, DataFrame], tag: str = "") -> None:
+        """Load the whole files in ``texts`` that are not in the ledger yet.
 
-        ``text`` is the output of :func:`read_text` with a ``file_id`` and a ``target_table``.
+        ``texts`` holds, by table name, the output of :func:`read_text` with a ``file_id``. The
+        files are parsed once. Their lines are shuffled only to be compared with the stored keys.
         """
-        with _checked_lines(text) as lines, cached(self._new_files(lines)) as files:
-            sound = files.where(F.col("bad_lines") == 0).select(*FILE_KEY)
-            accepted = lookup_join(lines.where("is_data"), sound, FILE_KEY, "left_semi")
-            # One row for each of at most three tables.
-            id_ranges = files.groupBy("target_table").agg(F.min("file_id"), F.max("file_id"))
+        parsing = stacked(*(_parse_files(text, name) for name, text in texts.items()))
+        with staged(parsing) as lines, staged(self._new_blocks(lines)) as blocks:
+            bad = number_lines(lines.where("is_bad"), blocks).where("line_no > 1")
             _, *added = concurrently(
                 self.spark,
-                partial(self.quarantine.append, lines.where("is_bad"), tag),
-                *(partial(self._add_absent_rows, accepted, *row) for row in id_ranges.collect()),
+                partial(self.quarantine.append, bad, tag),
+                *(partial(self._fill_table, name, lines, blocks) for name in texts),
             )
-            self.ledger.append(_outcomes(files, added), tag)
+            self.ledger.append(_outcomes(blocks, added), tag)
 
-    def _new_files(self, lines: DataFrame) -> DataFrame:
-        """The ``data_lines`` and ``bad_lines`` of each file that the ledger lacks."""
-        tallies = lines.groupBy(*FILE_KEY).agg(
-            F.count_if("is_data").alias("data_lines"), F.count_if("is_bad").alias("bad_lines")
+    def _new_blocks(self, lines: DataFrame) -> DataFrame:
+        """The blocks of the files that the ledger lacks, and whether their file ``is_sound``."""
+        counted = {"data_lines": F.col("has_text"), "bad_lines": F.col("is_bad")}
+        return (
+            summarize_blocks(lines, FILE_KEY, **counted)
+            .withColumn("is_sound", F.sum("bad_lines").over(Window.partitionBy(*FILE_KEY)) == 0)
+            .join(self.ledger.read(), FILE_KEY, "left_anti")
         )
-        return tallies.join(self.ledger.read(), FILE_KEY, "left_anti")
-
-    def _add_absent_rows(
-        self, accepted: DataFrame, name: str, first_id: int, last_id: int
-    ) -> DataFrame:
-        """Fill one table, and return the file of each of its rows that came from those ids."""
-        table, keys = self.tables[name], schemas.LOAD_KEYS[name]
-        batch = accepted.where(F.col("target_table") == name).select(f"{name}.*", "file_id")
-        stored = table.read()
-        if "timestamp_utc" in keys:
-            stored = stored.where(within_time_span(batch, "timestamp_utc"))
-        table.append(absent_rows(stored, batch, keys, prefer=["file_id"]))
-        recent = table.read().where(F.col("file_id").between(first_id, last_id))
-        return recent.select("file_id", F.lit(name).alias("target_table"))
+
+    def _fill_table(self, name: str, lines: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Add the new keys of one table's sound files; return the file of each row they brought."""
+        table, is_own = self.tables[name], F.col("target_table") == name
+        sound = blocks.where(is_own & F.col("is_sound"))
+        first_id, last_id = sound.agg(F.min("file_id"), F.max("file_id")).first()
+        if first_id is not None:
+            records = number_lines(lines.where(is_own & F.col("has_text")), sound)
+            batch = records.where("line_no > 1").select(*table.schema.names)
+            table.append(absent_rows(table.read(), batch, schemas.LOAD_KEYS[name], ["file_id"]))
+        brought = table.read().where(F.col("file_id").between(first_id, last_id))
+        return brought.select("file_id", F.lit(name).alias("target_table"))
 
 
 def load_inbox(spark: SparkSession, inbox: str, target: str) -> DataFrame:
     """Load the new deliveries in ``inbox`` into the warehouse at ``target``; return its ledger."""
     warehouse = Warehouse(spark, target)
-    deliveries = list_deliveries(spark, inbox)
-    if deliveries:
-        # The listing is in memory already, and this is at most as long as the inbox ever was.
-        recent = warehouse.ledger.read().where(F.col("file_id") >= deliveries[0].file_id)
-        done = {tuple(row) for row in recent.select(*FILE_KEY).collect()}
-        pending = [d.path for d in deliveries if (d.file_id, d.target_table) not in done]
-        if pending:
-            warehouse.load(with_delivery(read_text(spark.read, pending)))
+    pending = _pending_paths(warehouse, inbox)
+    log.info("%d new deliveries in %s", sum(map(len, pending.values())), inbox)
+    if pending:
+        warehouse.load(
+            {name: with_delivery(read_text(spark.read, paths)) for name, paths in pending.items()}
+        )
     return warehouse.ledger.read()
 
 
@@ -153,13 +152,11 @@ def load_tables(spark: SparkSession, csv_paths: Mapping[str, str], target: str)
     _check_table_names(csv_paths)
     warehouse = Warehouse(spark, target)
     file_id = warehouse.ledger.read().agg(F.least(F.min("file_id"), F.lit(0))).first()[0] - 1
-    files = (
-        read_text(spark.read, path).withColumns(
-            {"file_id": F.lit(file_id).cast("long"), "target_table": F.lit(name)}
-        )
+    texts = {
+        name: read_text(spark.read, path).withColumn("file_id", F.lit(file_id).cast("long"))
         for name, path in csv_paths.items()
-    )
-    warehouse.load(reduce(DataFrame.unionByName, files))
+    }
+    warehouse.load(texts)
     return warehouse.ledger.read().where(F.col("file_id") == file_id)
 
 
@@ -168,30 +165,45 @@ def load_database(
 ) -> None:
     """Load one CSV file per named table into the database tables of those names.
 
-    A file with a bad line adds nothing. Its error is raised once the other files have loaded.
+    Each table is loaded all or nothing, so a file with a bad line adds nothing. Its error is raised
+    once the other files have loaded.
     """
 
     def load(name: str, path: str) -> None:
-        with cached(scan_csv(spark, path, schemas.TABLES[name])) as rows:
+        with staged(scan_csv(spark, path, schemas.TABLES[name])) as rows:
             jdbc.insert_if_absent(rows, database, name, schemas.LOAD_KEYS[name])
 
     _check_table_names(csv_paths)
-    concurrently(spark, *(partial(load, *file) for file in csv_paths.items()))
-
-
-@contextmanager
-def _checked_lines(text: DataFrame) -> Iterator[DataFrame]:
-    """The lines, read and parsed once: numbered, with ``is_data`` and ``is_bad``.
-
-    Only bad lines keep their text.
-    """
-    has_fault = F.col("reason").isNotNull()
-    slimmed = {"has_text": F.col("line") != "", "line": F.when(has_fault, F.col("line"))}
-    parsing = parse_lines(spread_if_small(with_ordinals(text))).withColumns(slimmed)
-    is_data = F.col("has_text") & (F.col("line_no") > 1)
-    with cached(parsing) as parsed, cached(block_positions(parsed, FILE_KEY)) as positions:
-        numbered = number_lines(parsed, positions)
-        yield numbered.withColumns({"is_data": is_data, "is_bad": is_data & has_fault})
+    # One table at a time keeps within the database's limit on connections.
+    concurrently(spark, *(partial(load, *file) for file in csv_paths.items()), at_once=1)
+
+
+def _pending_paths(warehouse: Warehouse, inbox: str) -> dict[str, list[str]]:
+    """By table name, the deliveries in ``inbox`` that the ledger lacks."""
+    deliveries = list_deliveries(warehouse.spark, inbox)
+    if not deliveries:
+        return {}
+    # One row per file within the ids of the listing, which is in memory already.
+    listed = F.col("file_id").between(deliveries[0].file_id, deliveries[-1].file_id)
+    done = {tuple(row) for row in warehouse.ledger.read().where(listed).select(*FILE_KEY).collect()}
+    pending = {}
+    for file_id, name, path in deliveries:
+        if (file_id, name) not in done:
+            pending.setdefault(name, []).append(path)
+    return pending
+
+
+def _parse_files(text: DataFrame, name: str) -> DataFrame:
+    """The lines of one table's files with their values. Only those with a fault keep their text."""
+    has_text, has_fault = F.col("line") != "", F.isnotnull("reason")
+    return parse_records(with_ordinals(text), schemas.TABLES[name]).withColumns(
+        {
+            "target_table": F.lit(name),
+            "has_text": has_text,
+            "is_bad": has_text & has_fault,
+            "line": F.when(has_fault, F.col("line")),
+        }
+    )
 
 
 def _check_table_names(csv_paths: Mapping[str, str]) -> None:
@@ -199,16 +211,16 @@ def _check_table_names(csv_paths: Mapping[str, str]) -> None:
         raise ValueError(f"Give CSV paths for one or more of {', '.join(schemas.LOAD_KEYS)}")
 
 
-def _outcomes(files: DataFrame, added: list[DataFrame]) -> DataFrame:
-    """The ledger rows of ``files``. Added rows of any other file are from an earlier load."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), added, files)
+def _outcomes(blocks: DataFrame, added: list[DataFrame]) -> DataFrame:
+    """The ledger rows of the files of ``blocks``. Rows of other files are from an earlier load."""
     return (
-        stacked.groupBy(*FILE_KEY)
+        stacked(blocks, *added)
+        .groupBy(*FILE_KEY)
         .agg(
-            F.max("data_lines").alias("data_lines"),
-            F.max("bad_lines").alias("bad_lines"),
+            F.sum("data_lines").alias("data_lines"),
+            F.sum("bad_lines").alias("bad_lines"),
             F.count_if(F.isnull("data_lines")).alias("rows_added"),
         )
-        .where(F.col("data_lines").isNotNull())
+        .where("data_lines IS NOT NULL")
         .withColumn("outcome", F.when(F.col("bad_lines") > 0, "rejected").otherwise("loaded"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.keyed import absent_rows, within_time_span
+from storepulse.operators.keyed import absent_rows
 from storepulse.schemas import BOOLEAN, FEED, POLL_KEY, schema_of
 from storepulse.sources.versioned import VersionedTable
 
@@ -29,8 +29,7 @@ class PollTable:
 
         Among rows with one key the smallest by ``prefer`` wins, then the smallest status.
         """
-        nearby = self.read().where(within_time_span(feed, "timestamp_utc"))
-        new = absent_rows(nearby, feed.select(*FEED.names), POLL_KEY, prefer)
+        new = absent_rows(self.read(), feed.select(*FEED.names), POLL_KEY, prefer)
         self.table.append(new.withColumn("added", F.lit(True)))
 
     def read(self) -> DataFrame:

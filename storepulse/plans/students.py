@@ -4,6 +4,8 @@ Each change writes a new snapshot to ``<output>/students``, beside the ``outcome
 and those that were ``invalid``. A stopped job leaves the earlier snapshot as the table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from storepulse.operators import records, request_log
 from storepulse.operators.skew import spread_if_small
 from storepulse.operators.validation import bodies_as_requests, invalid_requests
 from storepulse.schemas import STUDENTS
-from storepulse.session import written
+from storepulse.session import concurrently, staged
 from storepulse.sources.versioned import VersionedTable, write_snapshot
 
 
@@ -29,22 +31,23 @@ def create_students(
     table: DataFrame, creates: DataFrame, output: str, batch_id: str = ""
 ) -> DataFrame:
     """Insert new records and return the outcome of each request."""
-    quarantine_requests(creates, output)
-    return _save(records.insert_records(table, creates, batch_id), output)
+    change = records.insert_records(table, creates, batch_id)
+    return _while_quarantining(creates, output, lambda: _save(change, output))
 
 
 def import_bodies(
     table: DataFrame, bodies: DataFrame, output: str, batch_id: str = "import"
 ) -> DataFrame:
     """Insert new records from raw JSON and return the outcome of each body."""
-    creates = written(bodies_as_requests(spread_if_small(bodies)), "parsed-bodies")
-    return create_students(table, creates, output, batch_id).withColumnRenamed("seq", "body_id")
+    with staged(bodies_as_requests(spread_if_small(bodies))) as creates:
+        outcomes = create_students(table, creates, output, batch_id)
+    return outcomes.withColumnRenamed("seq", "body_id")
 
 
 def patch_students(table: DataFrame, patches: DataFrame, output: str) -> DataFrame:
     """Merge partial updates and return the outcome for each id."""
-    quarantine_requests(patches, output)
-    return _save(records.patch_records(table, patches), output)
+    change = records.patch_records(table, patches)
+    return _while_quarantining(patches, output, lambda: _save(change, output))
 
 
 def delete_students(table: DataFrame, deletes: DataFrame, output: str) -> DataFrame:
@@ -55,10 +58,16 @@ def delete_students(table: DataFrame, deletes: DataFrame, output: str) -> DataFr
 def replay_requests(
     table: DataFrame, requests: DataFrame, output: str, batch_id: str = ""
 ) -> DataFrame:
-    """Apply a mixed log in order and return the new snapshot."""
-    quarantine_requests(requests, output)
+    """Apply a mixed log in order and return the snapshot that it leads to.
+
+    A log that has a ``batch_id`` is applied only once, however often the job is run for it.
+    """
+    students = VersionedTable(
+        table.sparkSession, f"{output}/students", request_log.TRACKED_STUDENTS
+    )
     final = request_log.replay_requests(table, requests, batch_id)
-    return write_snapshot(final, f"{output}/students")
+    snapshot = _while_quarantining(requests, output, lambda: students.replace(final, batch_id))
+    return students.read_version(snapshot)
 
 
 def export_pages(table: DataFrame, path: str, page_size: int = records.PAGE_SIZE) -> DataFrame:
@@ -73,6 +82,13 @@ def export_pages(table: DataFrame, path: str, page_size: int = records.PAGE_SIZE
     return exported.select(F.col("_id").alias("student_id"), *documents.columns[1:])
 
 
+def _while_quarantining[T](requests: DataFrame, output: str, step: Callable[[], T]) -> T:
+    result, _ = concurrently(
+        requests.sparkSession, step, lambda: quarantine_requests(requests, output)
+    )
+    return result
+
+
 def _save(change: records.Change, output: str) -> DataFrame:
     outcomes = write_snapshot(change.outcomes, f"{output}/outcomes")
     write_snapshot(change.table_after(outcomes), f"{output}/students")

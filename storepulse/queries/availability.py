@@ -1,11 +1,9 @@
 """Business hours as real time, and availability by day, week, zone and hour."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.periods import ReportPeriods
-from storepulse.operators import availability, business_hours
+from storepulse.operators import availability, business_hours, business_time
 from storepulse.operators.calendars import matched_polls
 from storepulse.plans import daily_uptime
 from storepulse.queries.defaults import OPEN_RANGE, PERIODS
@@ -34,8 +32,21 @@ def time_weighted_uptime(
     spark: SparkSession, data_dir: str, periods: ReportPeriods = PERIODS
 ) -> DataFrame:
     """The week's uptime as elapsed business minutes, instead of an hour for each poll."""
-    start, end = periods.week.first, periods.week.last + timedelta(microseconds=1)
-    return business_hours.time_weighted_uptime(*read_store_tables(spark, data_dir), start, end)
+    return business_time.time_weighted_uptime(*read_store_tables(spark, data_dir), periods.week)
+
+
+def outage_business_impact(
+    spark: SparkSession, data_dir: str, periods: ReportPeriods = PERIODS
+) -> DataFrame:
+    """The business minutes that each outage of the week cost, to tell which ones mattered."""
+    return business_time.outage_business_impact(*read_store_tables(spark, data_dir), periods.week)
+
+
+def late_openings(
+    spark: SparkSession, data_dir: str, periods: ReportPeriods = PERIODS
+) -> DataFrame:
+    """The week's openings at which a store was still offline, and when it came up."""
+    return business_time.late_openings(*read_store_tables(spark, data_dir), periods.week)
 
 
 def daily_store_uptime(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

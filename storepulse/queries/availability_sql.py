@@ -1,6 +1,7 @@
 """The results of :mod:`storepulse.queries.availability` in DuckDB SQL."""
 
 from storepulse.queries import shared_sql as sql
+from storepulse.queries.outages_sql import RUNS
 from storepulse.queries.report_steps_sql import PARSE_TIME_OF_DAY
 
 
@@ -71,6 +72,27 @@ SELECT store_id, open_minutes, coalesce(up, 0) / 6e7 AS up_minutes,
 FROM (SELECT store_id, sum(b - a) / 60 AS open_minutes FROM intervals GROUP BY 1)
 LEFT JOIN measured USING (store_id)"""
 
+OUTAGE_BUSINESS_IMPACT = f"""WITH {_open_intervals("2023-01-15", "2023-01-26")},
+{sql.STORED}, {sql.timeline()}, {RUNS},
+overlap AS (
+    SELECT store_id, polls[1] AS started_at, ended_at,
+           least(epoch_us(ended_at), b * 1000000) - greatest(epoch_us(started_at), a * 1000000)
+               AS micros
+    FROM runs JOIN intervals USING (store_id) WHERE micros > 0)
+SELECT store_id, started_at, ended_at, count(*) AS openings_hit, sum(micros) / 6e7 AS lost_minutes
+FROM overlap GROUP BY ALL"""
+
+LATE_OPENINGS = f"""WITH {_open_intervals("2023-01-14", "2023-01-26")},
+{sql.STORED}, {sql.timeline()},
+openings AS (
+    SELECT store_id, make_timestamp(a * 1000000) AS opens_at,
+           min(timestamp_utc) FILTER (WHERE is_active) AS up_at
+    FROM timeline JOIN intervals USING (store_id)
+    WHERE epoch_us(timestamp_utc) BETWEEN a * 1000000 AND b * 1000000 - 1
+    GROUP BY store_id, a HAVING NOT arg_min(is_active, timestamp_utc))
+SELECT *, (epoch_us(up_at) - epoch_us(opens_at)) / 6e7 AS minutes_late
+FROM openings WHERE opens_at >= TIMESTAMP '2023-01-15'"""
+
 DAILY_STORE_UPTIME = f"""WITH {sql.MATCHES}
 SELECT store_id, local_time::DATE AS local_date, count(*) AS matches, {sql.FIGURES}
 FROM matches GROUP BY ALL"""

@@ -1,7 +1,5 @@
 """Getting polls, business hours and zones into their tables, and out again by period."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -177,7 +175,7 @@ def _loaded_table(spark: SparkSession, data_dir: str, output: str | None, name:
 
 def _copied(rows: DataFrame, database: jdbc.Database, columns: StructType) -> str:
     """The name of a new database table with ``columns`` that holds ``rows``."""
-    table = f"storepulse_{uuid.uuid4().hex[:12]}"
+    table = jdbc.unused_table_name()
     jdbc.create_table(rows.sparkSession, database, table, columns)
     jdbc.append_table(rows, database, table)
     return table

@@ -28,6 +28,15 @@ UPTIME_REPORT_ROLLING = f"SELECT * EXCLUDE (report_id) FROM ({LATEST_REPORT})"
 PUBLISH_LATEST_REPORT = _rolling_reports("2023-01-25 08:00", "2023-01-25 08:00")
 HOURLY_REPORT_BACKFILL = _rolling_reports("2023-01-22 00:00", "2023-01-25 23:00")
 
+REPORT_CHANGES = f"""
+SELECT store_id,
+       CASE WHEN a.report_id IS NULL THEN 'entered' WHEN b.report_id IS NULL THEN 'left'
+            WHEN b.downtime_last_day > a.downtime_last_day THEN 'worse'
+            WHEN b.downtime_last_day < a.downtime_last_day THEN 'better' END AS change,
+       a.downtime_last_day AS downtime_before, b.downtime_last_day AS downtime_after
+FROM ({_rolling_reports("2023-01-24 07:00", "2023-01-24 07:00")}) a
+FULL JOIN ({LATEST_REPORT}) b USING (store_id) WHERE change IS NOT NULL"""
+
 PERIOD_UPTIME = f"""WITH {sql.MATCHES}
 SELECT store_id, period, if(period = 'hour', 'minutes', 'hours') AS unit, count(*) AS matches,
        {sql.count(sql.UP)} * if(period = 'hour', 60, 1) AS uptime,

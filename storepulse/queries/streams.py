@@ -1,4 +1,7 @@
-"""The streaming jobs, run over stored tables in several instalments with a restart after each."""
+"""The streaming jobs, run over stored tables in several instalments with a restart after each.
+
+A query that is given the ``output`` of a stopped run resumes from its checkpoint.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,72 +20,88 @@ from storepulse.streaming.students import StudentTable
 from storepulse.streaming.weather import CityWeather
 
 
-def stream_load_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_polls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the feed into a copy of the poll table, each key once, and return the added polls."""
-    job = PollLoader(spark, scratch_path(spark, "poll-loader"))
+    job = PollLoader(spark, output or scratch_path(spark, "poll-loader"))
     job.polls.seed(read_table(spark, data_dir, "store_status"))
     return replay(job, _feed(spark, data_dir))
 
 
-def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_csv_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load each CSV file as it reaches a watched folder, and sum up what each table gained."""
-    job = FileLoader(spark, scratch_path(spark, "file-loader"))
+    job = FileLoader(spark, output or scratch_path(spark, "file-loader"))
     job.warehouse.seed(**{name: read_table(spark, data_dir, name) for name in schemas.LOAD_KEYS})
     return replay_files(job, read_table(spark, data_dir, "csv_lines"))
 
 
 def stream_uptime_report(
-    spark: SparkSession, data_dir: str, periods: ReportPeriods = PERIODS
+    spark: SparkSession, data_dir: str, output: str | None = None, periods: ReportPeriods = PERIODS
 ) -> DataFrame:
     """Keep the uptime report current as the polls stream in."""
     polls, hours, zones = read_store_tables(spark, data_dir)
-    job = LiveReport(spark, scratch_path(spark, "live-report"), hours, zones, periods)
+    job = LiveReport(spark, output or scratch_path(spark, "live-report"), hours, zones, periods)
     return replay(job, Recording(polls, F.unix_seconds("timestamp_utc")))
 
 
-def stream_hourly_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_store_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count each store's polls per event-time hour, keeping late polls apart."""
-    job = HourlyStoreCounts(spark, scratch_path(spark, "hourly-counts"))
+    job = HourlyStoreCounts(spark, output or scratch_path(spark, "hourly-counts"))
     return replay(job, _feed(spark, data_dir))
 
 
-def stream_trailing_day_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trailing_day_by_zone(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track each zone's polls over a trailing 24 hours that moves on every hour."""
     zones = read_table(spark, data_dir, "store_timezone")
-    job = TrailingDayByZone(spark, scratch_path(spark, "zone-windows"), zones)
+    job = TrailingDayByZone(spark, output or scratch_path(spark, "zone-windows"), zones)
     return replay(job, _feed(spark, data_dir))
 
 
-def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_status(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table with each store's latest status."""
-    job = CurrentStatus(spark, scratch_path(spark, "current-status"))
+    job = CurrentStatus(spark, output or scratch_path(spark, "current-status"))
     job.seed(read_table(spark, data_dir, "store_status"))
     return replay(job, _feed(spark, data_dir))
 
 
-def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outage_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Raise an alert when a store is inactive three polls in a row, and clear it on recovery."""
-    return replay(OutageAlerts(spark, scratch_path(spark, "alerts")), _feed(spark, data_dir))
+    job = OutageAlerts(spark, output or scratch_path(spark, "alerts"))
+    return replay(job, _feed(spark, data_dir))
 
 
-def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_polling_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Follow each store's unbroken stretches of polling, to see when its poller falls silent."""
-    return replay(PollingSessions(spark, scratch_path(spark, "sessions")), _feed(spark, data_dir))
+    job = PollingSessions(spark, output or scratch_path(spark, "sessions"))
+    return replay(job, _feed(spark, data_dir))
 
 
-def stream_student_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_student_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the student table current from the request log."""
-    job = StudentTable(spark, scratch_path(spark, "student-table"))
+    job = StudentTable(spark, output or scratch_path(spark, "student-table"))
     job.seed(read_table(spark, data_dir, "students"))
     log = Recording(read_table(spark, data_dir, "student_requests"), F.col("seq"))
     return with_generated_ids_apart(replay(job, log))
 
 
-def stream_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer a stream of city requests from a stream of readings that are at most an hour old."""
     cities = read_table(spark, data_dir, "cities")
     return replay(
-        CityWeather(spark, scratch_path(spark, "city-weather"), cities),
+        CityWeather(spark, output or scratch_path(spark, "city-weather"), cities),
         Recording(read_table(spark, data_dir, "city_requests"), F.col("request_id")),
         Recording(read_table(spark, data_dir, "observations"), F.col("obs_id")),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import records, request_log, validation
+from storepulse.operators import enrolment, records, request_log, validation
 from storepulse.operators.validation import CREATE, DELETE, GET, PATCH, is_operation, is_valid
 from storepulse.plans import students as jobs
 from storepulse.session import scratch_path
@@ -118,6 +118,12 @@ def student_version_history(
     return history.withColumn("student_id", sent_id).drop("id_is_generated")
 
 
+def course_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students the request log moved from each course to each other one."""
+    table, log = read_tables(spark, data_dir, "students", "student_requests")
+    return request_log.course_transfers(table, log)
+
+
 def export_student_pages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -127,12 +133,12 @@ def export_student_pages(
 
 def course_gpa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course, its size, its mean and median grade, and the grades above the limit."""
-    return records.course_gpa_summary(read_table(spark, data_dir, "students"))
+    return enrolment.course_gpa_summary(read_table(spark, data_dir, "students"))
 
 
 def student_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records that belong to one person, since a create checks nothing but the id."""
-    return records.student_duplicate_groups(read_table(spark, data_dir, "students"))
+    return enrolment.student_duplicate_groups(read_table(spark, data_dir, "students"))
 
 
 def _requests(spark: SparkSession, data_dir: str, *operations: str) -> DataFrame:

@@ -159,6 +159,11 @@ SELECT if(is_generated, NULL, record_id) AS student_id, seq AS from_seq, to_seq,
        name, email, course, gpa
 FROM versions"""
 
+COURSE_TRANSFERS = f"""WITH {_LIVES}
+SELECT a.course AS from_course, b.course AS to_course, count(*) AS transfers,
+       count(DISTINCT a.record_id) AS students
+FROM versions a JOIN versions b ON a.to_seq = b.seq WHERE a.course <> b.course GROUP BY ALL"""
+
 STUDENT_REQUEST_OUTCOMES = f"""WITH {_LIVES}
 SELECT seq, r.operation, CASE
     WHEN r.errors <> '' THEN 'invalid'

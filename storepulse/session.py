@@ -9,12 +9,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse import jvm
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only make jobs quieter and faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -55,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/storepulse/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/storepulse/{purpose}-{uuid.uuid4().hex}"
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
@@ -64,27 +67,31 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     It cuts the lineage and outlives any executor, like a checkpoint. Unlike a checkpoint it is
     columnar, and the planner knows its true size when it chooses a join.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_new_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` now and keep them for a block that reads them repeatedly.
-
-    The planner then knows their true size. The lineage stays, so lost parts are recomputed.
-    """
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`written` for the length of a block. The folder made for the table is then removed."""
+    own_folder = scratch_path(rows.sparkSession, "staged")
+    table = _write_new_table(rows, own_folder)
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows.select("*")
+        yield table
     finally:
-        rows.unpersist()
+        file_system, made = jvm.hadoop_path(rows.sparkSession, own_folder)
+        file_system.delete(made, True)
+
 
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T], at_once: int = 4) -> list[T]:
+    """Run independent steps side by side, so that small jobs do not wait for large ones.
 
-def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps side by side, so that small jobs do not wait for large ones."""
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+    A step that fails does not stop the others. Its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _write_new_table(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,22 +1,25 @@
 """Reading CSV files, as typed rows or as numbered lines.
 
-A large CSV table is a folder of parts in name order, each beginning with the header.
+A large CSV table is a folder of parts in name order, each beginning with the header. Spark reads a
+part in *blocks*, one per task. Lines are numbered without being sorted or shuffled: a line's number
+is its place in its block plus the length of the earlier blocks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from storepulse.functions import csv_fields
-from storepulse.functions.common import computed_once
+from storepulse.operators.csv_records import parse_records
 from storepulse.operators.skew import lookup_join
 
 # No quote and a separator that no line can hold: the reader leaves the fields to the strict parser.
 WHOLE_LINES = {"quote": "", "sep": "\r\r"}
 
+BLOCK_KEY = ["path", "block"]
+
 
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType, skip_bad_lines: bool = False
@@ -26,68 +29,69 @@ def scan_csv(
     Blank lines are skipped, also before the header. A line with a wrong field count or a bad value
     fails the job, unless ``skip_bad_lines`` is set. Nothing is shuffled.
     """
-    lines = spark.read.options(header=True, recursiveFileLookup=True, **WHOLE_LINES).csv(
-        path, schema="line STRING"
-    )
-    fields = F.col("fields")
-    fault = csv_fields.record_fault(fields, schema)
-    error = F.raise_error(F.format_string("%s in %s: %s", fault, "path", "line"))
-    row = F.when(fault.isNull(), F.array(csv_fields.typed_record(fields, schema)))
+    reader = spark.read.options(header=True, recursiveFileLookup=True, **WHOLE_LINES)
+    lines = reader.csv(path, schema="line STRING").select("line", "_metadata.file_path")
+    row = F.when(F.isnull("reason"), F.array(F.struct(*schema.names)))
+    error = F.raise_error(F.format_string("%s in %s: %s", "reason", "file_path", "line"))
     # Through a generator every field is checked, whichever columns the caller goes on to use.
-    return (
-        lines.select("line", F.col("_metadata.file_path").alias("path"))
-        .withColumn("fields", computed_once(csv_fields.split_record(F.col("line"), schema)))
-        .select(F.inline(row if skip_bad_lines else row.otherwise(error)))
-    )
+    checked_row = F.inline(row if skip_bad_lines else row.otherwise(error))
+    return parse_records(lines, schema).select(checked_row)
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    """Every ``line`` below ``path``, with its file's ``path`` and the ``block`` it was read in."""
+    """Every ``line`` below ``path``, with its file's ``path`` and the ``block`` it was read in.
+
+    Unlike Spark's CSV reader, this keeps blank lines, which line numbers have to count.
+    """
     text = reader.options(lineSep="\n", recursiveFileLookup=True).text(path)
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        line.alias("line"),
     )
 
 
 def with_ordinals(text: DataFrame) -> DataFrame:
     """Add a number that rises by one within each block of the unshuffled :func:`read_text` rows.
 
-    Cache or write the result, so that every later read sees the same blocks and numbers.
+    Write the result, so that every later read sees the same blocks and numbers.
     """
     return text.withColumn("ordinal", F.monotonically_increasing_id())
 
 
-def block_positions(placed: DataFrame, table_keys: Sequence[str]) -> DataFrame:
-    """Where each block of :func:`with_ordinals` rows lies in the table named by ``table_keys``."""
-    headers = (F.col("block") == 0).cast("long")
-    in_order = Window.partitionBy(*table_keys).orderBy("path", "block")
-    earlier_lines = F.sum(F.col("lines") - headers).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
+def summarize_blocks(placed: DataFrame, table_keys: Sequence[str], **counted: Column) -> DataFrame:
+    """Per block of :func:`with_ordinals` rows, where it lies in the table named by ``table_keys``.
+
+    Each of ``counted`` is a condition that is never null. It gives a column with the number of the
+    block's lines, a header aside, that meet it.
+    """
+    has_header = F.col("block") == 0
+    counts = (
+        (F.count_if(holds) - (has_header & F.min_by(holds, "ordinal")).cast("long")).alias(name)
+        for name, holds in {"records": F.lit(True), **counted}.items()
     )
+    first_record = (F.min("ordinal") + has_header.cast("long")).alias("first_record")
+    in_order = Window.partitionBy(*table_keys).orderBy(*BLOCK_KEY)
+    earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        placed.groupBy(*table_keys, "path", "block")
-        .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("lines"))
-        .select(
-            "path",
-            "block",
-            earlier_lines.alias("earlier_lines"),
-            (F.col("first_ordinal") + headers).alias("first_record"),
-        )
+        placed.groupBy(*table_keys, *BLOCK_KEY)
+        .agg(first_record, *counts)
+        .withColumn("earlier_records", F.sum("records").over(earlier_blocks))
     )
 
 
-def number_lines(placed: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` within its CSV table. The header is line 1 and is kept once.
+def number_lines(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines that lie in ``blocks``, each with its ``line_no`` within its CSV table.
 
-    Lines are never sorted: a line's number is its place in its block plus the length of the
-    earlier blocks, so one huge file is still handled by many tasks.
+    The header of the first part is line 1, and those of later parts are dropped.
     """
+    positions = blocks.select(*BLOCK_KEY, "first_record", "earlier_records")
     place = F.col("ordinal") - F.col("first_record")
     return (
-        lookup_join(placed, positions, ["path", "block"])
-        .where((place >= 0) | F.col("earlier_lines").isNull())
-        .withColumn("line_no", F.zeroifnull("earlier_lines") + place + 2)
+        lookup_join(placed, positions, BLOCK_KEY)
+        .where((place >= 0) | F.isnull("earlier_records"))
+        .withColumn("line_no", F.zeroifnull("earlier_records") + place + 2)
         .drop("ordinal", *positions.columns)
     )

@@ -7,10 +7,11 @@ or, if it is large, several parts. File ids rise in the order of delivery.
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
+from storepulse.frames import stacked
 from storepulse.sources import folders
 
 DELIVERY_PATH = r".*/target_table=([^/]+)/file_id=(-?[0-9]+)$"
@@ -48,29 +49,33 @@ def with_delivery(text: DataFrame) -> DataFrame:
 def unpack_deliveries(lines: DataFrame, inbox: str, lines_per_part: int | None = None) -> None:
     """Write files that were archived as a table of lines into a new ``inbox``.
 
-    A long file becomes several parts, so that no task has to write all of it.
+    A long file becomes several parts, so that no task has to write all of it. A part that does not
+    hold its file's line 1 gets the name of its table as a header.
     """
-    if lines_per_part is None:
-        longest = lines.agg(F.max("line_no")).first()[0] or 0
-        even_share = longest // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-        lines_per_part = min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
-    file, part = ["target_table", "file_id"], ["target_table", "file_id", "part"]
+    lines_per_part = lines_per_part or _even_part_length(lines)
+    part = ["target_table", "file_id", "part"]
     number = F.floor(F.greatest("line_no", F.lit(0)) / lines_per_part)
     known = lines.where(F.col("target_table").isin(*schemas.LOAD_KEYS)).withColumns(
         {"part": F.lpad(number.cast("string"), 19, "0"), "is_record": F.col("line_no") != 1}
     )
-    header = F.coalesce(F.max("line").over(Window.partitionBy(*file)), F.lit(""))
-    headers = (
+    stand_in_headers = (
         known.groupBy(*part)
-        .agg(F.max(F.when(~F.col("is_record"), F.col("line"))).alias("line"))
-        .withColumns({"line": header, "is_record": F.lit(False)})
+        .agg(F.every("is_record").alias("lacks_header"))
+        .where("lacks_header")
+        .select(*part, F.col("target_table").alias("line"), F.lit(False).alias("is_record"))
     )
     (
-        known.where("is_record")
-        .unionByName(headers, allowMissingColumns=True)
+        stacked(known, stand_in_headers)
         .repartition(*part)
         .sortWithinPartitions(*part, "is_record", "line_no")
         .select(*part, "line")
         .write.partitionBy(*part)
         .text(inbox)
     )
+
+
+def _even_part_length(lines: DataFrame) -> int:
+    """The lines per part at which the longest file alone keeps every core busy."""
+    longest = lines.agg(F.max("line_no")).first()[0] or 0
+    even_share = longest // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)

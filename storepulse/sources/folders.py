@@ -7,36 +7,32 @@ import re
 
 from pyspark.sql import SparkSession
 
+from storepulse.jvm import hadoop_path
+
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match the glob ``pattern``; none if it is missing."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder.rstrip("/"))
-    system, glob = _resolve(spark, f"{literal}/{pattern}")
+    system, glob = hadoop_path(spark, f"{literal}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(glob) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if the file exists."""
-    system, file = _resolve(spark, path)
+    system, file = hadoop_path(spark, path)
     system.create(file, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, folder = _resolve(spark, path)
+    system, folder = hadoop_path(spark, path)
     system.mkdirs(folder)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new, unused path on the same file system."""
-    system, old = _resolve(spark, source)
-    _, new = _resolve(spark, destination)
+    system, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, destination)
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"Cannot move {source} to {destination}")
-
-
-def _resolve(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    resolved = context._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved

@@ -3,7 +3,10 @@
 Failures are never caught here: a read or write that goes wrong fails the job.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -11,17 +14,23 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storepulse import schemas
+from storepulse import jvm, schemas
+from storepulse.frames import empty_table
 from storepulse.functions.periods import Period, in_any
-from storepulse.operators.keyed import absent_rows, within_time_span
-from storepulse.session import runs_in_one_process, scratch_path, written
+from storepulse.operators.keyed import absent_rows
+from storepulse.session import runs_in_one_process, scratch_path, staged
 from storepulse.sources import folders
-from storepulse.sources.tables import empty_table
+
+log = logging.getLogger(__name__)
 
 DATABASE_URL = "spark.storepulse.jdbc.url"
 ROWS_PER_TRIP = 10_000
 
 
+class WriteMismatch(RuntimeError):
+    """A table did not grow by the number of rows that were written to it."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, its connection properties, and how many connections may be open at once."""
@@ -45,8 +54,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Database:
     home = scratch_path(spark, "database")
     folders.make_folder(spark, home)
     home = urlparse(home).path
-    settings = spark.sparkContext._jvm.java.lang.System.getProperties()
-    settings.putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    jvm.set_default_property(spark, "derby.stream.error.file", f"{home}/derby.log")
     # Writers to one Derby table only wait for each other.
     return Database(f"jdbc:derby:{home}/data;create=true", readers=4, writers=1)
 
@@ -63,8 +71,7 @@ def scan_table(
     Tasks read ranges of ``split_on``, a numeric or time column; by default the first one.
     """
     stored_name = _column_names(spark, database, table)[columns.index(split_on or columns[0])]
-    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
-    quoted = dialect.quoteIdentifier(stored_name)
+    quoted = jvm.quoted_identifier(spark, database.url, stored_name)
     extremes = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) extremes"
     bounds = _reader(spark, database, extremes).load()
     return _scan_in_ranges(database, table, stored_name, bounds).toDF(*columns)
@@ -89,20 +96,59 @@ def create_table(spark: SparkSession, database: Database, table: str, schema: St
 def append_table(rows: DataFrame, database: Database, table: str) -> None:
     """Bulk-write ``rows`` to an existing table, by column position.
 
-    Each task is one transaction, so a failed task leaves nothing behind.
+    Each task is one transaction, so a failed task leaves nothing behind and can be retried. But a
+    task that is lost just after its commit is retried too, so the table's growth is checked.
     """
-    renamed = rows.toDF(*_column_names(rows.sparkSession, database, table))
-    _write(renamed, database, table, "append")
+    spark = rows.sparkSession
+    before, sent = _row_count(spark, database, table), rows.count()
+    _write(rows.toDF(*_column_names(spark, database, table)), database, table, "append")
+    grown = _row_count(spark, database, table) - before
+    if grown != sent:
+        raise WriteMismatch(f"{sent} rows were written to {table}, but it grew by {grown}")
+    log.info("Wrote %d rows to %s", sent, table)
 
 
 def insert_if_absent(batch: DataFrame, database: Database, table: str, keys: Sequence[str]) -> None:
-    """Add one row per key that the table lacks. After a stop, running again adds the rest."""
+    """Add one row per key that the table lacks, all or nothing. After a stop, run it again.
+
+    Spark works out the new rows and bulk-writes them to a staging table. From there one statement
+    copies them, so readers never see half a load.
+    """
+    spark = batch.sparkSession
     time_key = next((key for key in keys if batch.schema[key].dataType == schemas.TIMESTAMP), None)
-    stored = scan_table(batch.sparkSession, database, table, batch.columns, split_on=time_key)
-    if time_key:
-        stored = stored.where(within_time_span(batch, time_key))
-    # Settle what is new first, so that a retried task never reads what others have just written.
-    append_table(written(absent_rows(stored, batch, keys), "new-rows"), database, table)
+    stored = scan_table(spark, database, table, batch.columns, split_on=time_key)
+    with (
+        staged(absent_rows(stored, batch, keys)) as new_rows,
+        _staging_table(spark, database, like=table) as staging,
+    ):
+        append_table(new_rows, database, staging)
+        _execute(spark, database, f"INSERT INTO {table} SELECT * FROM {staging}")
+        log.info("Added the rows of %s to %s", staging, table)
+
+
+def unused_table_name() -> str:
+    """A name for a new table that no other run will choose."""
+    return f"storepulse_{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def _staging_table(spark: SparkSession, database: Database, like: str) -> Iterator[str]:
+    """The name of a new, empty table with the columns of ``like``, which lasts for a block."""
+    name = unused_table_name()
+    _execute(spark, database, f"CREATE TABLE {name} AS SELECT * FROM {like} WITH NO DATA")
+    try:
+        yield name
+    finally:
+        _execute(spark, database, f"DROP TABLE {name}")
+
+
+def _execute(spark: SparkSession, database: Database, sql: str) -> None:
+    jvm.execute_sql(spark, database.url, database.properties, sql)
+
+
+def _row_count(spark: SparkSession, database: Database, table: str) -> int:
+    counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+    return int(_reader(spark, database, counted).load().first()[0])
 
 
 def _reader(spark: SparkSession, database: Database, table: str) -> DataFrameReader:

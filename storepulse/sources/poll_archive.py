@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.frames import stacked
 from storepulse.functions.clock import utc_date
 from storepulse.functions.periods import Period
 from storepulse.operators.keyed import distinct_rows
-from storepulse.schemas import DATE, POLLS, STRING, schema_of
-from storepulse.sources.tables import empty_table
+from storepulse.schemas import DATE, POLLS, schema_of
 from storepulse.sources.versioned import VersionedTable
 
 
@@ -23,7 +23,7 @@ class PollArchive:
     def write(self, polls: DataFrame) -> None:
         """Make the distinct rows of ``polls`` the content of the archive."""
         dated = distinct_rows(polls, POLLS).withColumn("poll_date", utc_date("timestamp_utc"))
-        self.table.replace(dated)
+        self.table.replace(dated.hint("rebalance", "poll_date"))
 
     def scan_period(self, period: Period) -> DataFrame:
         """The polls of one period, read from the folders of its dates alone."""
@@ -32,8 +32,5 @@ class PollArchive:
 
     def scan_periods(self, periods: Sequence[Period]) -> DataFrame:
         """One row per period and poll in it, with the name of the ``period``."""
-        rows = empty_table(self.table.spark, schema_of(schema_of(period=STRING), POLLS))
-        for period in periods:
-            named = self.scan_period(period).withColumn("period", F.lit(period.name))
-            rows = rows.unionByName(named)
-        return rows
+        named = (self.scan_period(p).select(F.lit(p.name).alias("period"), "*") for p in periods)
+        return stacked(*named)

@@ -32,6 +32,8 @@ class ReportShelf:
 
     def publish(self, reports: DataFrame, first_id: str, last_id: str) -> None:
         """Publish, all or nothing, the reports of every hour from ``first_id`` to ``last_id``."""
+        if first_id != last_id:
+            reports = reports.hint("rebalance", "report_id")
         edition = max((version.number for version in self.table.versions()), default=0)
         self.table.append(reports, tag=f"{first_id}_{last_id}_{edition}")
 
@@ -90,8 +92,8 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV report as ``line_no`` and ``line``: the header once, then the stores."""
     text = csv_files.read_text(spark.read, path).withColumn("report", F.lit(path))
     placed = written(csv_files.with_ordinals(text), "report-lines")
-    positions = csv_files.block_positions(placed, ["report"])
-    return csv_files.number_lines(placed, positions).select("line_no", "line")
+    blocks = csv_files.summarize_blocks(placed, ["report"])
+    return csv_files.number_lines(placed, blocks).select("line_no", "line")
 
 
 def _id_range(version: Version) -> list[str]:

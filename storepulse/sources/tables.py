@@ -3,8 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from storepulse import schemas
 
@@ -30,9 +28,3 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_store_tables(spark: SparkSession, data_dir: str) -> StoreTables:
     """The polls, business hours and time zones."""
     return StoreTables(*read_tables(spark, data_dir, *schemas.LOAD_KEYS))
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from any plan that uses it."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).where(F.lit(False))

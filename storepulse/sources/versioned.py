@@ -5,18 +5,21 @@ So every write goes to a new ``version=<n>`` subfolder and counts only once a ma
 it. A stopped write is never read, and nothing is ever removed. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storepulse.frames import empty_table
 from storepulse.schemas import BIGINT, schema_of
 from storepulse.sources import folders
-from storepulse.sources.tables import empty_table
+
+log = logging.getLogger(__name__)
 
 MARKER = re.compile(r"/version=(\d+)/_(SNAPSHOT|ADDITION)\.([\w-]*)\Z")
 
@@ -46,22 +49,22 @@ class VersionedTable:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. They may derive from it."""
+    def replace(self, rows: DataFrame, tag: str = "") -> Version:
+        """Make ``rows`` the whole table. They may derive from it."""
         return self._write(rows, is_snapshot=True, tag=tag)
 
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows`` to the table and return them as stored."""
+    def append(self, rows: DataFrame, tag: str = "") -> Version:
+        """Add ``rows`` to the table."""
         return self._write(rows, is_snapshot=False, tag=tag)
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Put ``rows``, one per key, in place of the rows with their keys, and return them."""
+    def upsert(self, rows: DataFrame, tag: str = "") -> Version:
+        """Put ``rows``, one per key, in place of the rows with their keys."""
         if not self.keys:
             raise ValueError(f"The table at {self.path} has no keys to upsert by")
-        stored = self.append(rows, tag)
+        version = self.append(rows, tag)
         if len(self.live_versions()) > MAX_PENDING_UPSERTS:
             self.compact()
-        return stored
+        return version
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been written before."""
@@ -81,13 +84,17 @@ class VersionedTable:
             rows = rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
         return rows.select(*self.schema.names)
 
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of one write."""
+        return self.read_versions([version]).drop("version")
+
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given writes, each with its ``version`` number."""
         schema = schema_of(self.schema, version=BIGINT)
         if not versions:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        paths = (self._folder(version.number) for version in versions)
+        paths = (self.folder(version.number) for version in versions)
         return reader.parquet(*paths).select(*schema.names)
 
     def versions(self) -> list[Version]:
@@ -105,37 +112,49 @@ class VersionedTable:
         """The folders that no new reader and no repeated batch needs, for their owner to expire."""
         live, tagged = self.live_versions(), [version for version in self.versions() if version.tag]
         oldest_needed = min((version.number for version in live + tagged[-1:]), default=0)
-        return [self._folder(number) for number in self._begun() if number < oldest_needed]
+        return [self.folder(number) for number in self._begun() if number < oldest_needed]
 
-    def _write(self, rows: DataFrame, is_snapshot: bool, tag: str) -> DataFrame:
+    def folder(self, number: int) -> str:
+        """The folder of the write with this number."""
+        return f"{self.path}/version={number}"
+
+    def _write(self, rows: DataFrame, is_snapshot: bool, tag: str) -> Version:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"A tag has only letters, digits, '_' and '-', unlike {tag!r}")
-        version = next((v for v in self.versions() if v.tag == tag), None) if tag else None
-        if version is None:
-            version = Version(max(self._begun(), default=0) + 1, is_snapshot, tag)
-            self._save(rows, version)
-        return self.read_versions([version]).drop("version")
-
-    def _save(self, rows: DataFrame, version: Version) -> None:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
-            # Few files per partition, while a large partition is still split among tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        folder = self._folder(version.number)
-        rows.write.parquet(folder, partitionBy=list(self.partition_by))
-        kind = "SNAPSHOT" if version.is_snapshot else "ADDITION"
-        folders.touch(self.spark, f"{folder}/_{kind}.{version.tag}")
+        for earlier in self.versions() if tag else ():
+            if earlier.tag == tag:
+                log.info("Skipped %s, which %s holds already", tag, self.folder(earlier.number))
+                return earlier
+
+        version = Version(max(self._begun(), default=0) + 1, is_snapshot, tag)
+        folder, kind = self.folder(version.number), "SNAPSHOT" if is_snapshot else "ADDITION"
+        declared = rows.select(*self.schema.names).to(self.schema)
+        declared.write.parquet(folder, partitionBy=list(self.partition_by))
+        folders.touch(self.spark, f"{folder}/_{kind}.{tag}")
+        log.info("Wrote the %s %s", kind.lower(), folder)
+        return version
 
     def _begun(self) -> list[int]:
         """The numbers of all writes, finished or not."""
         paths = folders.find(self.spark, self.path, "version=*")
         return sorted(int(path.rpartition("=")[2]) for path in paths)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/version={number}"
-
 
 def write_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the newest snapshot at ``path`` and return them as stored."""
     table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by=partition_by)
-    return table.replace(rows)
+    # Few files per partition, while a large partition is still split among tasks.
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    return table.read_version(table.replace(gathered))
+
+
+def added_to(table: VersionedTable, increments: DataFrame, near: Column | None = None) -> DataFrame:
+    """``increments``, one row per key of ``table``, plus the counts that it holds for those keys.
+
+    ``near`` is a filter on the keys that spares reading the rest of the table.
+    """
+    counts = [name for name in increments.columns if name not in table.keys]
+    stored = table.read() if near is None else table.read().where(near)
+    before = stored.select(*table.keys, F.struct(*counts).alias("before"))
+    sums = ((F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in counts)
+    return increments.join(before, list(table.keys), "left").select(*table.keys, *sums)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import HOUR, floor_to_hour
+from storepulse.functions.clock import floor_to_hour
 from storepulse.functions.periods import ReportPeriods, in_any
 from storepulse.operators import uptime
 from storepulse.operators.calendars import count_matches, store_calendars, with_home_zone
@@ -11,10 +11,11 @@ from storepulse.operators.keyed import within_time_span
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed, up_or_down
 from storepulse.schemas import BIGINT, DOUBLE, FEED, POLLS, STRING, TIMESTAMP, schema_of
-from storepulse.session import cached, written
+from storepulse.session import written
+from storepulse.sources.versioned import added_to
 from storepulse.streaming.job import StreamJob
 from storepulse.streaming.lateness import distinct_on_time, is_late
-from storepulse.streaming.sinks import added_to, record_first_sightings
+from storepulse.streaming.sinks import record_first_sightings
 
 HOURLY_COUNTS = schema_of(
     store_id=BIGINT,
@@ -59,7 +60,7 @@ class LiveReport(StreamJob):
         new = record_first_sightings(self.seen, batch, tag)
         increments = uptime.period_totals(count_matches(new, self.calendars), self.periods)
         changed = self.totals.upsert(added_to(self.totals, increments), tag)
-        self.report.upsert(uptime.report_from_totals(changed), tag)
+        self.report.upsert(uptime.report_from_totals(self.totals.read_version(changed)), tag)
 
     def read(self) -> DataFrame:
         return self.report.read()
@@ -75,7 +76,7 @@ class HourlyStoreCounts(StreamJob):
         self.counts = self.table("hourly_counts", HOURLY_COUNTS, keys=["store_id", "hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_placed()).withColumn("hour_start", floor_to_hour("timestamp_utc"))
+        return stream.where(is_placed())
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         new = record_first_sightings(self.seen, batch, tag)
@@ -83,14 +84,14 @@ class HourlyStoreCounts(StreamJob):
 
         status = F.col("status")
         kind = F.when(is_late(), "late").when(status.isin(ACTIVE, INACTIVE), status)
-        hour_start = floor_to_hour("timestamp_utc").alias("hour_start")
-        increments = new.groupBy("store_id", hour_start).agg(
+        by_hour = new.withColumn("hour_start", floor_to_hour("timestamp_utc"))
+        increments = by_hour.groupBy("store_id", "hour_start").agg(
             *(
                 F.count_if(kind.otherwise("other") == name).alias(f"{name}_polls")
                 for name in (ACTIVE, INACTIVE, "other", "late")
             )
         )
-        near = within_time_span(batch, "hour_start", HOUR)
+        near = within_time_span(by_hour, "hour_start")
         self.counts.upsert(added_to(self.counts, increments, near), tag)
 
     def read(self) -> DataFrame:
@@ -103,6 +104,8 @@ class TrailingDayByZone(StreamJob):
     Polls are summed per zone and hour before they are spread over their 24 windows.
     """
 
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, output: str, zones: DataFrame) -> None:
         super().__init__(spark, output)
         self.zones = zones
@@ -129,10 +132,8 @@ class TrailingDayByZone(StreamJob):
             .groupBy("timezone_str", F.window("hour", "24 hours", "1 hour").end.alias("window_end"))
             .agg(*sums)
         )
-        with cached(increments) as increments:
-            totals = added_to(self.windows, increments, within_time_span(increments, "window_end"))
-            shares = totals.withColumn("availability", active / (active + inactive))
-            self.windows.upsert(shares, tag)
+        totals = added_to(self.windows, increments)
+        self.windows.upsert(totals.withColumn("availability", active / (active + inactive)), tag)
 
     def read(self) -> DataFrame:
         return self.windows.read()

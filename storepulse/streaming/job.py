@@ -1,16 +1,19 @@
 """What all streaming jobs share: the checkpoint, the trigger and exactly-once writes."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from storepulse.session import cached
+from storepulse.session import staged
 from storepulse.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def watch_folder(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear below ``inbox``."""
@@ -24,6 +27,10 @@ class StreamJob(ABC):
     tag, so the writes that had finished are skipped and the others are done.
     """
 
+    # Whether prepare() has a stateful step. Such a step must run once per batch, and to its end,
+    # so its output is staged before anything reads it.
+    keeps_state = False
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -34,7 +41,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def handle(self, batch: DataFrame, tag: str) -> None:
-        """Bring the tables up to date with one cached, non-empty micro-batch."""
+        """Bring the tables up to date with one non-empty micro-batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -52,10 +59,10 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.output}/{name}", schema, keys)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Caching reads every partition once, which stateful steps need in order to commit.
-        with cached(batch) as rows:
+        with staged(batch) if self.keeps_state else nullcontext(batch) as rows:
             if not rows.isEmpty():
                 self.handle(rows, f"batch-{batch_id}")
+                log.info("%s finished batch %d", type(self).__name__, batch_id)
 
 
 @contextmanager

@@ -16,6 +16,11 @@ def is_late() -> Column:
     return micros_between("timestamp_utc", "received_at") > ALLOWED_DELAY * MICROS
 
 
+def on_time(feed: DataFrame) -> DataFrame:
+    """The feed rows that name their store and instant and are not late."""
+    return feed.where(is_placed() & ~is_late())
+
+
 def distinct_on_time(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The on-time rows of a feed stream, once per value of ``columns``, which hold the timestamp.
 
@@ -24,17 +29,12 @@ def distinct_on_time(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     from a branch that yields no rows, holds it back. The feed must come in order of arrival.
     """
     delay = f"{ALLOWED_DELAY + 1} seconds"
-    on_time = feed.where(is_placed() & ~is_late()).withWatermark("timestamp_utc", delay)
+    polls = on_time(feed).withWatermark("timestamp_utc", delay)
     arrival_clock = feed.withWatermark("received_at", delay).where(F.col("received_at").isNull())
-    return on_time.unionByName(arrival_clock).dropDuplicates(list(columns))
-
-
-def newest_arrival(batch: DataFrame) -> DataFrame:
-    """One row with the greatest ``received_at`` of a non-empty ``batch``."""
-    return batch.agg(F.max("received_at").alias("received_at"))
+    return polls.unionByName(arrival_clock).dropDuplicates(list(columns))
 
 
-def settled_before(arrival: DataFrame) -> Column:
-    """The instant before which no on-time poll can follow a :func:`newest_arrival`."""
-    (micros,) = arrival.select(F.unix_micros("received_at")).first()
-    return F.timestamp_micros(F.lit(micros - ALLOWED_DELAY * MICROS))
+def settled_before(batch: DataFrame) -> Column:
+    """The instant before which no on-time poll can follow this non-empty ``batch`` of the feed."""
+    (newest_arrival,) = batch.agg(F.unix_micros(F.max("received_at"))).first()
+    return F.timestamp_micros(F.lit(newest_arrival - ALLOWED_DELAY * MICROS))

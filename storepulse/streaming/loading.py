@@ -1,6 +1,7 @@
 """Continuous loading of polls from the live feed and of CSV files from an inbox."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.plans.loader import Warehouse
 from storepulse.plans.poll_table import PollTable
@@ -36,7 +37,11 @@ class FileLoader(StreamJob):
         self.warehouse = Warehouse(spark, output)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        self.warehouse.load(with_delivery(batch), tag)
+        delivered, target = with_delivery(batch), F.col("target_table")
+        # One row for each of at most three tables.
+        names = [name for (name,) in delivered.select(target).distinct().collect()]
+        if names:
+            self.warehouse.load({name: delivered.where(target == name) for name in names}, tag)
 
     def read(self) -> DataFrame:
         return self.warehouse.summary()

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.frames import stacked
 from storepulse.functions.clock import HOUR, MICROS, time_slot
-from storepulse.operators.ordered import merge_intervals
+from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.outages import outage_runs
 from storepulse.operators.polls import ACTIVE, INACTIVE, last_poll, status_name, up_or_down
 from storepulse.schemas import BIGINT, POLL_KEY, POLLS, STRING, TIMESTAMP, schema_of
-from storepulse.session import cached
+from storepulse.session import staged
 from storepulse.streaming.job import StreamJob
-from storepulse.streaming.lateness import distinct_on_time, newest_arrival, settled_before
+from storepulse.streaming.lateness import distinct_on_time, on_time, settled_before
 from storepulse.streaming.sinks import SettlingTable
 
 STATUSES = schema_of(
@@ -29,32 +30,29 @@ class CurrentStatus(StreamJob):
 
     def seed(self, polls: DataFrame) -> None:
         """Start a new table from stored polls."""
-        self.statuses.seed(self._latest(self._sightings(polls)))
+        self.statuses.seed(self._statuses_after(polls))
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        new = self._sightings(batch)
-        known = (
-            self.statuses.read()
-            .join(new.select("store_id").distinct(), "store_id", "left_semi")
-            .withColumnRenamed("last_poll_at", "timestamp_utc")
-            .withColumn("is_active", F.col("status") == ACTIVE)
-            .drop("status")
-        )
-        self.statuses.upsert(self._latest(known.unionByName(new)), tag)
+        self.statuses.upsert(self._statuses_after(batch), tag)
 
     def read(self) -> DataFrame:
         return self.statuses.read()
 
-    @staticmethod
-    def _sightings(polls: DataFrame) -> DataFrame:
+    def _statuses_after(self, polls: DataFrame) -> DataFrame:
+        """The new row of each store in ``polls``. Its stored row competes as one more poll."""
         active_at = F.when(F.col("is_active"), F.col("timestamp_utc"))
-        return up_or_down(polls).withColumn("last_active_at", active_at)
-
-    @staticmethod
-    def _latest(sightings: DataFrame) -> DataFrame:
-        last_active = F.max("last_active_at").alias("last_active_at")
-        latest = sightings.groupBy("store_id").agg(*last_poll(), last_active)
-        return latest.withColumn("status", status_name(F.col("is_active")))
+        new = up_or_down(polls).withColumns({"last_active_at": active_at, "is_new": F.lit(True)})
+        known = self.statuses.read().withColumns(
+            {"timestamp_utc": F.col("last_poll_at"), "is_active": F.col("status") == ACTIVE}
+        )
+        greatest = (F.max(name).alias(name) for name in ("last_active_at", "is_new"))
+        return (
+            stacked(known, new)
+            .groupBy("store_id")
+            .agg(*last_poll(), *greatest)
+            .where("is_new")
+            .withColumn("status", status_name(F.col("is_active")))
+        )
 
 
 class OutageAlerts(StreamJob):
@@ -69,17 +67,14 @@ class OutageAlerts(StreamJob):
         self.threshold = threshold
         self.alerts = SettlingTable(spark, f"{output}/alerts", ALERTS)
         self.pending = self.table("pending_polls", POLLS)
-        self.clock = self.table("newest_arrival", schema_of(received_at=TIMESTAMP))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_on_time(stream.where(F.col("status").isin(ACTIVE, INACTIVE)), POLLS.names)
+        return on_time(stream).where(F.col("status").isin(ACTIVE, INACTIVE))
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        # A repeated batch may keep other copies of its polls, yet both writes need one horizon.
-        horizon = settled_before(self.clock.replace(newest_arrival(batch), tag))
-        at = F.col("timestamp_utc")
+        at, horizon = F.col("timestamp_utc"), settled_before(batch)
         polls = self.pending.read().unionByName(batch.select(*POLLS.names))
-        with cached(outage_runs(polls, leading=self.threshold)) as runs:
+        with staged(outage_runs(polls, leading=self.threshold)) as runs:
             alerts = runs.where(F.col("inactive_polls") >= self.threshold).select(
                 "store_id",
                 F.col("started_at").alias("down_since"),
@@ -104,6 +99,8 @@ class OutageAlerts(StreamJob):
 class PollingSessions(StreamJob):
     """Each store's stretches of on-time polls that lie at most ``max_silence`` seconds apart."""
 
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, output: str, max_silence: int = 3 * HOUR) -> None:
         super().__init__(spark, output)
         self.max_silence = max_silence
@@ -134,7 +131,7 @@ class PollingSessions(StreamJob):
             F.sum("polls").alias("polls"),
             max_gap=max_gap,
         ).withColumns({f"{end}_poll_at": F.timestamp_micros(end) for end in ("first", "last")})
-        is_over = F.col("last") + max_gap < F.unix_micros(settled_before(newest_arrival(batch)))
+        is_over = F.col("last") + max_gap < F.unix_micros(settled_before(batch))
         self.sessions.write(merged, is_over, tag)
 
     def read(self) -> DataFrame:

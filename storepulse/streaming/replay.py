@@ -1,9 +1,11 @@
 """Feeding stored rows to a streaming job, to backfill it or to try it out.
 
-The rows reach the job's inbox in a few instalments, unchanged and in their order of arrival. The
-job is started for each instalment, resumes from its checkpoint and stops when it has caught up.
+The rows reach an inbox below the job's output in a few instalments, unchanged and in their order of
+arrival. The job is started for each instalment, resumes from its checkpoint and stops when it has
+caught up. A replay that was stopped goes on where it was when it is run again.
 """
 
+import uuid
 from itertools import batched
 from math import ceil
 from typing import NamedTuple
@@ -12,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.ordered import quantile_cuts, with_slices
-from storepulse.session import scratch_path
+from storepulse.schemas import INT, schema_of
 from storepulse.sources import folders
 from storepulse.sources.csv_files import read_text
 from storepulse.sources.deliveries import list_deliveries, unpack_deliveries
+from storepulse.sources.versioned import VersionedTable
 from storepulse.streaming.job import StreamJob, watch_folder
 
 INSTALMENTS = 3
@@ -29,34 +32,48 @@ class Recording(NamedTuple):
 
 
 def replay(job: StreamJob, *recordings: Recording, instalments: int = INSTALMENTS) -> DataFrame:
-    """Run a new ``job`` over one recording per input stream, and return its result."""
-    spark, home = job.spark, scratch_path(job.spark, "replay")
-    streams = []
-    for number, (rows, arrival) in enumerate(recordings):
-        timed = rows.withColumn("arrival", F.zeroifnull(arrival).cast("double"))
-        sliced = with_slices(timed, "arrival", quantile_cuts(timed, "arrival", instalments))
-        sliced.drop("arrival").write.parquet(f"{home}/waiting/{number}", partitionBy="slice")
-        folders.make_folder(spark, f"{home}/inbox/{number}")
-        streams.append(watch_folder(spark, f"{home}/inbox/{number}", rows.schema))
+    """Run ``job`` over one recording per input stream, and return its result."""
+    spark, routes, streams = job.spark, [], []
+    for number, recording in enumerate(recordings):
+        home = f"{job.output}/replay/{number}"
+        inbox = f"{home}/inbox"
+        folders.make_folder(spark, inbox)
+        routes.append((_cut_into_instalments(recording, f"{home}/waiting", instalments), inbox))
+        streams.append(watch_folder(spark, inbox, recording.rows.schema))
 
     for instalment in range(instalments):
-        for number in range(len(recordings)):
-            for path in folders.find(spark, f"{home}/waiting/{number}", f"slice={instalment}"):
-                folders.move(spark, path, f"{home}/inbox/{number}/{instalment}")
+        for waiting, inbox in routes:
+            for path in folders.find(spark, waiting, f"slice={instalment}"):
+                folders.move(spark, path, f"{inbox}/{instalment}")
         job.start(*streams).awaitTermination()
     return job.read()
 
 
 def replay_files(job: StreamJob, lines: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
-    """Run a new ``job`` over archived CSV files, which arrive whole and by ascending id."""
-    spark, home = job.spark, scratch_path(job.spark, "replay")
-    unpack_deliveries(lines, f"{home}/waiting")
-    folders.make_folder(spark, f"{home}/inbox")
-    stream = read_text(spark.readStream, f"{home}/inbox")
+    """Run ``job`` over archived CSV files, which arrive whole and by ascending id."""
+    spark, inbox = job.spark, f"{job.output}/replay/inbox"
+    unpacked = f"{job.output}/replay/waiting-{uuid.uuid4().hex}"
+    unpack_deliveries(lines, unpacked)
+    folders.make_folder(spark, inbox)
+    stream = read_text(spark.readStream, inbox)
 
-    waiting = list_deliveries(spark, f"{home}/waiting")
+    arrived = {(file_id, table) for file_id, table, _ in list_deliveries(spark, inbox)}
+    waiting = list_deliveries(spark, unpacked)
     for instalment in batched(waiting, max(1, ceil(len(waiting) / instalments))):
         for file_id, table, path in instalment:
-            folders.move(spark, path, f"{home}/inbox/target_table={table}/file_id={file_id}")
+            if (file_id, table) not in arrived:
+                folders.move(spark, path, f"{inbox}/target_table={table}/file_id={file_id}")
         job.start(stream).awaitTermination()
     return job.read()
+
+
+def _cut_into_instalments(recording: Recording, path: str, instalments: int) -> str:
+    """The folder with a ``slice=<n>`` per instalment. It is written once, so the cuts stay put."""
+    rows, arrival = recording
+    schema = schema_of(rows.schema, slice=INT)
+    table = VersionedTable(rows.sparkSession, path, schema, partition_by=["slice"])
+    if not table.versions():
+        timed = rows.withColumn("arrival", F.zeroifnull(arrival).cast("double"))
+        table.replace(with_slices(timed, "arrival", quantile_cuts(timed, "arrival", instalments)))
+    (version,) = table.versions()
+    return table.folder(version.number)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storepulse.operators.keyed import absent_rows, within_time_span
+from storepulse.operators.keyed import absent_rows
 from storepulse.schemas import BOOLEAN, POLLS, schema_of
 from storepulse.sources.versioned import VersionedTable
 
@@ -15,20 +15,8 @@ def record_first_sightings(seen: VersionedTable, polls: DataFrame, tag: str) ->
     This drops repeats however late they come, which a state store could do only by growing for
     ever. Just the files that overlap the batch's time span are read.
     """
-    nearby = seen.read().where(within_time_span(polls, "timestamp_utc"))
-    return seen.append(absent_rows(nearby, polls.select(*seen.schema.names), POLLS.names), tag)
-
-
-def added_to(table: VersionedTable, increments: DataFrame, near: Column | None = None) -> DataFrame:
-    """``increments``, one row per key of ``table``, plus the counts that it holds for those keys.
-
-    ``near`` is a filter on the keys that spares reading the rest of the table.
-    """
-    counts = [name for name in increments.columns if name not in table.keys]
-    stored = table.read() if near is None else table.read().where(near)
-    before = stored.select(*table.keys, F.struct(*counts).alias("before"))
-    sums = ((F.col(name) + F.zeroifnull(F.col("before")[name])).alias(name) for name in counts)
-    return increments.join(before, list(table.keys), "left").select(*table.keys, *sums)
+    new = absent_rows(seen.read(), polls.select(*seen.schema.names), POLLS.names)
+    return seen.read_version(seen.append(new, tag))
 
 
 class SettlingTable:

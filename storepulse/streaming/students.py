@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.operators.request_log import TRACKED_STUDENTS, final_states, tracked
 from storepulse.operators.validation import assign_ids, invalid_requests
 from storepulse.schemas import BOOLEAN, STRING, STUDENT_REQUESTS, schema_of
+from storepulse.session import concurrently
 from storepulse.streaming.job import StreamJob
 
 
@@ -23,10 +24,13 @@ class StudentTable(StreamJob):
         self.students.seed(tracked(students).withColumn("is_deleted", F.lit(False)))
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        self.invalid.append(invalid_requests(batch), tag)
         named = assign_ids(batch).select(F.col("record_id").alias("student_id")).distinct()
         touched = self.read().join(named, "student_id", "left_semi")
-        self.students.upsert(final_states(touched, batch), tag)
+        concurrently(
+            self.spark,
+            lambda: self.invalid.append(invalid_requests(batch), tag),
+            lambda: self.students.upsert(final_states(touched, batch), tag),
+        )
 
     def read(self) -> DataFrame:
         return self.students.read().where(~F.col("is_deleted")).drop("is_deleted")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from storepulse.functions.clock import HOUR, time_slot
 from storepulse.operators.keyed import within_time_span
 from storepulse.operators.skew import lookup_join
-from storepulse.operators.weather import PLACE, geocode_cities, readings_as_of
+from storepulse.operators.weather import PLACE, by_city_name, city_coordinates, readings_as_of
 from storepulse.schemas import BIGINT, CITY_REQUESTS, DOUBLE, OBSERVATIONS, TIMESTAMP, schema_of
-from storepulse.session import cached
+from storepulse.session import concurrently, staged, written
 from storepulse.streaming.job import StreamJob
 
 LOCATED = schema_of(request_id=BIGINT, requested_at=TIMESTAMP, latitude=DOUBLE, longitude=DOUBLE)
@@ -27,7 +27,7 @@ class CityWeather(StreamJob):
         self, spark: SparkSession, output: str, cities: DataFrame, max_age: int = HOUR
     ) -> None:
         super().__init__(spark, output)
-        self.cities = cities
+        self.places = written(city_coordinates(cities), "places")
         self.max_age = max_age
         self.requests = self.table("requests", LOCATED)
         self.readings = self.table("readings", OBSERVATIONS)
@@ -38,13 +38,18 @@ class CityWeather(StreamJob):
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         asked = batch.where(F.col("request_id").isNotNull()).select(*CITY_REQUESTS.names)
-        new_requests = self.requests.append(geocode_cities(asked, self.cities), tag)
-        new_readings = self.readings.append(batch.where(F.col("obs_id").isNotNull()), tag)
+        located, observed = by_city_name(asked, self.places), batch.where("obs_id IS NOT NULL")
+        new_requests, new_readings = concurrently(
+            self.spark,
+            lambda: self.requests.read_version(self.requests.append(located, tag)),
+            lambda: self.readings.read_version(self.readings.append(observed, tag)),
+        )
 
         reopened = self._near(self.requests.read(), "requested_at", new_readings, "observed_at", 1)
-        with cached(new_requests.unionByName(reopened).distinct()) as due:
-            readings = self._near(self.readings.read(), "observed_at", due, "requested_at", -1)
-            self.answers.upsert(readings_as_of(due, readings, self.max_age), tag)
+        with staged(new_requests.unionByName(reopened).distinct()) as due:
+            in_reach = self._near(self.readings.read(), "observed_at", due, "requested_at", -1)
+            with staged(in_reach) as readings:
+                self.answers.upsert(readings_as_of(due, readings, self.max_age), tag)
 
     def read(self) -> DataFrame:
         return self.answers.read()

@@ -1,6 +1,7 @@
 """Relational tables, on a database that is embedded in the test's own JVM."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from storepulse import schemas
 from storepulse.operators.uptime import uptime_report
@@ -44,6 +45,27 @@ def test_failures_are_errors(spark, database):
         jdbc.append_table(table(spark, "a STRING, b STRING", [("one", "UTC")]), database, "zones")
 
 
+def test_a_repeated_commit_is_noticed_and_never_reaches_the_table(spark, database, monkeypatch):
+    zones = table(spark, schemas.ZONES, [(1, "UTC"), (2, None)])
+    jdbc.create_table(spark, database, "zones", schemas.ZONES)
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*arguments):
+        write(*arguments)
+        write(*arguments)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "jdbc", write_twice)
+        with pytest.raises(jdbc.WriteMismatch, match="2 rows .* grew by 4"):
+            jdbc.insert_if_absent(zones, database, "zones", ["store_id"])
+    assert_rows(jdbc.scan_table(spark, database, "zones", zones.columns), [])
+
+    jdbc.insert_if_absent(zones, database, "zones", ["store_id"])
+    assert_rows(jdbc.scan_table(spark, database, "zones", zones.columns), [(1, "UTC"), (2, None)])
+    own_tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert_rows(own_tables.select("TABLENAME"), [("ZONES",)])
+
+
 def test_from_csv_files_through_the_database_to_the_report(spark, database, tmp_path):
     paths = {name: tmp_path / f"{name}.csv" for name in schemas.LOAD_KEYS}
     texts = worked_example.csv_texts()

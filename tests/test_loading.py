@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from storepulse import schemas
 from storepulse.functions.csv_fields import NULL_TOKENS
-from storepulse.operators.csv_records import bad_lines, parse_lines
-from storepulse.operators.keyed import insert_if_absent
+from storepulse.operators.csv_records import bad_lines, parse_records
+from storepulse.operators.keyed import absent_rows, insert_if_absent
 from storepulse.plans.loader import Warehouse, load_inbox, load_tables
 from storepulse.plans.reporting import load_and_publish
 from storepulse.queries.defaults import PERIODS
@@ -21,7 +21,7 @@ from storepulse.sources.deliveries import unpack_deliveries
 from storepulse.sources.reports import read_report_csv
 from storepulse.sources.versioned import VersionedTable
 from tests import worked_example
-from tests.building import assert_rows, deliver, settings, table, tuples
+from tests.building import assert_rows, at, deliver, physical_plan, settings, table, tuples
 from tests.stopping import Stop, stop_at_write
 
 
@@ -31,9 +31,9 @@ def test_any_text_survives_a_csv_writer(spark, texts, quoting):
     buffer = io.StringIO()
     csv.writer(buffer, quoting=quoting).writerows(enumerate(texts))
     lines = [(0, 2, "store_timezone", line) for line in buffer.getvalue().splitlines()]
-    parsed = parse_lines(table(spark, schemas.CSV_LINES, lines))
+    parsed = parse_records(table(spark, schemas.CSV_LINES, lines), schemas.ZONES)
     expected = [(n, None if text in NULL_TOKENS else text, None) for n, text in enumerate(texts)]
-    assert_rows(parsed.select("store_timezone.*", "reason"), expected)
+    assert_rows(parsed.select(*schemas.ZONES.names, "reason"), expected)
 
 
 def test_each_bad_line_gets_its_first_reason(spark):
@@ -74,6 +74,18 @@ def test_insert_if_absent_keeps_stored_rows_and_takes_nulls_as_equal(spark):
     assert insert_if_absent(once.drop("added"), batch, ["store_id"]).where("added").isEmpty()
 
 
+@pytest.mark.parametrize(("threshold", "is_sifted"), [("48", True), ("47", False)])
+def test_a_batch_is_broadcast_only_if_its_rows_are_few(spark, threshold, is_sifted):
+    instants = [at("2023-01-20"), at("2023-01-21 23:59:59.999999"), None]
+    stored = table(spark, schemas.POLLS, [(1, "active", instant) for instant in instants])
+    new = (2, "inactive", instants[0])
+    batch = table(spark, schemas.POLLS, [new, (1, None, instants[1]), (1, None, None)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        absent = absent_rows(stored, batch, schemas.POLL_KEY)
+        assert ("Broadcast" in physical_plan(absent)) == is_sifted
+        assert_rows(absent, [new])
+
+
 @pytest.mark.parametrize("stopped_table", ["/store_timezone/", "/ledger/"])
 def test_a_stopped_load_ends_as_an_unbroken_one(spark, tmp_path, stopped_table):
     inbox, target = tmp_path / "in box", f"{tmp_path}/tables"
@@ -149,7 +161,7 @@ class TestVersionedTable:
             zones.upsert(rows((1, "lost"), (2, "lost")), "batch-0")
         assert_rows(zones.read(), [(1, "A")])
         zones.upsert(rows((1, "B")), "batch-0")
-        assert tuples(zones.upsert(rows((1, "C")), "batch-0")) == [(1, "B")]
+        assert tuples(zones.read_version(zones.upsert(rows((1, "C")), "batch-0"))) == [(1, "B")]
         assert_rows(zones.read(), [(1, "B")])
 
     def test_upserts_are_compacted(self, zones, rows, monkeypatch):

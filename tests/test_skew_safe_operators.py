@@ -9,16 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.components import linked_groups
-from storepulse.operators.ordered import (
-    LAST_KNOWN,
-    TOTAL,
-    KeyOrder,
-    exact_medians,
-    in_key_order,
-    merge_intervals,
-)
-from storepulse.operators.skew import lookup_join
-from tests.building import assert_rows, physical_plan, table, tuples
+from storepulse.operators.intervals import merge_intervals, overlap_join
+from storepulse.operators.medians import exact_medians
+from storepulse.operators.ordered import LAST_KNOWN, TOTAL, KeyOrder, in_key_order
+from storepulse.operators.skew import busy_key_filter, lookup_join
+from tests.building import assert_rows, at, physical_plan, settings, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +51,22 @@ def test_only_a_small_lookup_is_broadcast(spark, skewed):
     assert "SortMergeJoin" in physical_plan(lookup_join(skewed, huge, ["key"], "left"))
 
 
+def test_a_hot_key_is_found_without_counting_every_row(spark):
+    n = F.col("id")
+    rows = spark.range(300_000).select(n, F.when(n % 3 == 0, 0).otherwise(n % 1000).alias("key"))
+    assert_rows(rows.where(busy_key_filter(rows, ["key"])).select("key").distinct(), [(0,)])
+
+    hot, lookup = rows.where("key = 0"), spark.range(1000).toDF("key")
+    shuffled_joins = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffled_joins):
+        sizes = tuples(lookup_join(hot, lookup, ["key"]).groupBy(F.spark_partition_id()).count())
+    assert len(sizes) > 2
+    assert sum(size for _, size in sizes) == hot.count()
+
+
 def analysed(rows, width):
     def analyse(part, order):
         part = order.with_next(order.with_previous(part, before="value"), after="value")
@@ -111,6 +122,28 @@ def test_intervals_merge_when_they_touch_or_nest(spark):
     assert_rows(merged, [(1, 0, 12), (1, 13, 14), (2, 5, 6)])
 
 
+def test_an_overlap_join_equals_comparing_all_pairs(spark):
+    random = Random(9)
+
+    def stretch():
+        start = random.randrange(0, 120, 6)
+        hours = (start, start + random.choice([0, 6, 18, 24, 60]))
+        return random.choice([1, 1, 2, None]), *(at("2023-01-20", hours=hour) for hour in hours)
+
+    spans, intervals = ([stretch() for _ in range(size)] for size in (80, 20))
+    expected = [
+        (store, max(begins, opens), min(ends, closes), opens, closes)
+        for store, begins, ends in spans
+        for other, opens, closes in intervals
+        if store and store == other and max(begins, opens) < min(ends, closes)
+    ]
+    joined = overlap_join(
+        table(spark, "store_id INT, begins TIMESTAMP, ends TIMESTAMP", spans),
+        table(spark, "store_id INT, opens_at TIMESTAMP, closes_at TIMESTAMP", intervals),
+    )
+    assert_rows(joined, expected)
+
+
 def test_groups_follow_long_chains_and_huge_links(spark):
     chain = Random(7).sample(range(1000, 2000), 300)
     holdings = [(node, link + step) for link, node in enumerate(chain) for step in (0, 1)]

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.plans.daily_uptime import DailyUptime
@@ -12,6 +13,7 @@ from storepulse.streaming.counts import HourlyStoreCounts, LiveReport, TrailingD
 from storepulse.streaming.job import watch_folder
 from storepulse.streaming.loading import FileLoader, PollLoader
 from storepulse.streaming.monitoring import CurrentStatus, OutageAlerts, PollingSessions
+from storepulse.streaming.replay import INSTALMENTS, Recording, replay
 from storepulse.streaming.students import StudentTable
 from storepulse.streaming.weather import CityWeather
 from tests import worked_example
@@ -183,4 +185,16 @@ def test_a_feed_batch_upserts_only_its_store_days_however_often_it_is_applied(sp
     for _ in range(2):
         daily.apply(batch)
         assert_rows(daily.read(), [*others, (7, missed.date(), 1, 1, True)])
-    assert daily.table.read_versions(daily.table.versions()[-1:]).count() == 1
+    all_upserts = daily.table.versions()[1:]
+    assert daily.table.read_versions(all_upserts).count() == 1
+
+
+def test_a_stopped_replay_goes_on_where_it_was(spark, output):
+    feed = table(spark, schemas.FEED, [poll("active", f"0{hour}:00") for hour in range(6)])
+    recording = Recording(feed, F.unix_seconds("received_at"))
+    with stop_at_write(2, "/store_status/"), pytest.raises(StreamingQueryException, match="Stop"):
+        replay(PollLoader(spark, output), recording)
+
+    job = PollLoader(spark, output)
+    assert_rows(replay(job, recording).select(*feed.columns), tuples(feed))
+    assert len(job.polls.table.versions()) == INSTALMENTS

@@ -136,6 +136,7 @@ def test_a_body_must_be_one_object_with_members_of_the_right_type(spark, stored)
         json.dumps(GOOD | {"_id": IDS[4], "id": "ignored"}): "duplicate_id",
         **dict.fromkeys([good[:-1], f"[{good}]", f"{good},{good}", f"{good}]", None], "invalid"),
         good.replace('"', "'"): "invalid",
+        good + ",{}] and more": "invalid",
         json.dumps(GOOD | {"name": 7}): "invalid",
         json.dumps(GOOD | {"gpa": True}): "invalid",
         json.dumps(GOOD | {"id": int("1" * 24)}): "invalid",
