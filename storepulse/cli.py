@@ -13,6 +13,7 @@ from storepulse import queries, schemas
 from storepulse.functions.clock import instant
 from storepulse.functions.periods import Period, ReportPeriods
 from storepulse.operators.matching import Mode
+from storepulse.operators.report_series import covered_span
 from storepulse.plans import loader, reporting, students
 from storepulse.session import build_session
 from storepulse.sources.csv_files import read_text
@@ -121,8 +122,7 @@ def _trigger(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Publish the missing hourly reports of a range of hours, and print their ids."""
-    span = Period("span", ReportPeriods.rolling(options.first).week.first, options.last)
-    tables = _store_tables(spark, options, [span])
+    tables = _store_tables(spark, options, [covered_span(options.first, options.last)])
     published = reporting.backfill_reports(
         tables, options.first, options.last, options.reports, options.mode
     )

@@ -27,15 +27,10 @@ def split_record(line: Column, schema: T.StructType) -> Column:
     return F.when(is_record, F.from_csv(line, texts, CSV_DIALECT))
 
 
-def is_missing(text: Column) -> Column:
-    """Whether a field's text stands for no value."""
-    return text.isin(*NULL_TOKENS)
-
-
 def typed_field(text: Column, kind: T.DataType) -> Column:
-    """A field's value; null if the field is missing or is no valid text of ``kind``."""
+    """A field's value; null if ``text`` is no valid text of ``kind``."""
     if isinstance(kind, T.StringType):
-        return F.when(~is_missing(text), text)
+        return text
     if isinstance(kind, T.IntegralType):
         return F.when(text.rlike(INTEGER), text.try_cast(kind))
     if isinstance(kind, T.TimestampType):

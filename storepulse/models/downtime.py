@@ -14,7 +14,7 @@ from storepulse.functions.periods import report_hour
 from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.calendars import with_home_zone
 from storepulse.operators.polls import along_timelines, store_timeline, with_previous_poll
-from storepulse.operators.skew import lookup_join
+from storepulse.operators.skew import lookup_join, per_key
 from storepulse.session import written
 
 # A poll older than this says little about the next one.
@@ -70,11 +70,13 @@ def forecast_hourly_downtime(
     season = {"hour_of_day": clock.hour_of_day(hour), "weekday": clock.weekday_of(hour)}
     cell = ["store_id", *season]
 
-    # Decimal sums do not depend on the order of their terms.
-    total = F.sum(F.col("share").cast("decimal(8, 7)")).alias("total")
-    history = _hourly_shares(polls.where(at < start)).withColumns(season)
-    cells = written(history.groupBy(*cell).agg(total, F.count("*").alias("cases")), "weekly-shares")
+    def weekly_cells(history: DataFrame) -> DataFrame:
+        # Decimal sums do not depend on the order of their terms.
+        total = F.sum(F.col("share").cast("decimal(8, 7)")).alias("total")
+        by_cell = _hourly_shares(history).withColumns(season).groupBy(*cell)
+        return by_cell.agg(total, F.count("*").alias("cases"))
 
+    cells = written(per_key(polls.where(at < start), ["store_id"], weekly_cells), "weekly-shares")
     horizon = F.explode(F.sequence(F.lit(first), F.lit(first + hours_ahead - 1)))
     targets = cells.select("store_id").distinct().withColumn("hour", horizon).withColumns(season)
     forecast = smoothed_mean(F.lit(0.5), [(cell[:1], 0.1), (cell[:2], 1), (cell, 4)])

@@ -1,6 +1,6 @@
 """Checks on the store tables that explain what the report counts, misses or counts twice."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.frames import stacked
 from storepulse.functions import clock
-from storepulse.functions.common import sum_where
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.functions.periods import Period, in_any
-from storepulse.operators.calendars import count_matches, join_calendars, shifts_at, store_calendars
+from storepulse.operators.calendars import (
+    count_matches,
+    join_calendars,
+    match_raw_polls,
+    matched_polls,
+    shifts_at,
+    store_calendars,
+)
 from storepulse.operators.keyed import absent_rows, distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed
+from storepulse.operators.skew import per_key
 from storepulse.operators.uptime import period_totals, status_counts
 
 
 def store_setup_audit(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Per store, how many distinct polls, zone rows and shifts it has, and how many are faulty."""
     zone = F.col("timezone_str")
-    poll_counts = distinct_rows(polls, schemas.POLLS).select("store_id", F.lit(1).alias("polls"))
+    poll_counts = _count_distinct_polls(polls, {"polls": F.lit(True)})
     zone_counts = distinct_rows(zones, schemas.ZONES).select(
         "store_id",
         F.lit(1).alias("zone_rows"),
@@ -65,12 +72,11 @@ def stores_missing_from_report(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, periods: Sequence[Period]
 ) -> DataFrame:
     """Per known store and period without a match, its ``polls`` there and the ``reason``."""
-    recent = distinct_rows(polls.where(in_any(periods) & is_placed()), schemas.POLLS)
-    matched = period_totals(count_matches(recent, store_calendars(hours, zones)), periods)
-    polled = (period.contains().cast("int").alias(f"polls_{period.name}") for period in periods)
+    recent = polls.where(in_any(periods) & is_placed())
+    totals = period_totals(matched_polls(recent, hours, zones), periods)
     stores = _add_up_by_store(
-        matched.select("store_id", *(f"matches_last_{period.name}" for period in periods)),
-        recent.select("store_id", *polled),
+        totals.select("store_id", *(f"matches_last_{period.name}" for period in periods)),
+        _count_distinct_polls(recent, {f"polls_{p.name}": p.contains() for p in periods}),
         hours.select("store_id", F.lit(1).alias("shift_rows")),
         polls.select("store_id"),
         zones.select("store_id"),
@@ -99,14 +105,10 @@ def report_mode_comparison(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, period: Period
 ) -> DataFrame:
     """Per store, the figures of ``period`` beside the legacy ones, and whether they differ."""
-    recent = distinct_rows(polls.where(period.contains()), schemas.POLLS)
-    current, legacy = (
-        _figures(recent, store_calendars(hours, zones, mode), pattern)
-        for mode, pattern in ((Mode.INTENDED, "{}"), (Mode.AS_WRITTEN, "old_{}"))
-    )
-    differs = (F.col("uptime") != F.col("old_uptime")) | (
-        F.col("downtime") != F.col("old_downtime")
-    )
+    recent = polls.where(period.contains())
+    current = _figures(matched_polls(recent, hours, zones), "{}")
+    legacy = _figures(matched_polls(recent, hours, zones, Mode.AS_WRITTEN), "old_{}")
+    differs = F.expr("uptime <> old_uptime OR downtime <> old_downtime")
     return _add_up_by_store(current, legacy).withColumn("differs", differs)
 
 
@@ -117,25 +119,18 @@ def late_poll_restatement(
     in_scope = period.contains() & is_placed()
     stored = polls.where(in_scope)
     late = absent_rows(stored, feed.where(in_scope).select(*schemas.POLLS.names), schemas.POLL_KEY)
-    both = distinct_rows(stored, schemas.POLLS).withColumn("is_stored", F.lit(True))
-    both = both.unionByName(late.withColumn("is_stored", F.lit(False)))
-
-    before = (
-        sum_where(F.col("is_stored"), F.col("matches") * F.col(flag)).alias(f"{measure}_before")
-        for measure, flag in (("uptime", "status_active"), ("downtime", "status_inactive"))
-    )
-    rose = (F.col("uptime") > F.col("uptime_before")) | (
-        F.col("downtime") > F.col("downtime_before")
-    )
+    calendars = store_calendars(hours, zones)
+    before = _figures(match_raw_polls(stored, calendars), "{}_before")
+    gained = _figures(count_matches(late, calendars), "{}_gained")
     return (
-        status_counts(count_matches(both, store_calendars(hours, zones)), ["store_id"], *before)
-        .where(rose)
-        .select(
+        _add_up_by_store(before, gained)
+        .where("uptime_gained + downtime_gained > 0")
+        .selectExpr(
             "store_id",
             "uptime_before",
             "downtime_before",
-            F.col("uptime").alias("uptime_after"),
-            F.col("downtime").alias("downtime_after"),
+            "uptime_before + uptime_gained AS uptime_after",
+            "downtime_before + downtime_gained AS downtime_after",
         )
     )
 
@@ -146,19 +141,7 @@ def conflicting_polls(polls: DataFrame, feed: DataFrame) -> DataFrame:
         table.where(is_placed()).select(*schemas.POLLS.names, F.lit(is_stored).alias("is_stored"))
         for table, is_stored in ((polls, True), (feed, False))
     )
-    return (
-        stored.unionByName(fed)
-        .groupBy(*schemas.POLLS.names)
-        .agg(F.max("is_stored").alias("is_stored"), F.max(~F.col("is_stored")).alias("is_fed"))
-        .groupBy(*schemas.POLL_KEY)
-        .agg(
-            F.count("*").alias("statuses"),
-            F.count_if("is_stored").alias("stored_statuses"),
-            F.count_if("is_fed").alias("feed_statuses"),
-            (F.count_if(F.col("status").isin(ACTIVE, INACTIVE)) == 2).alias("up_and_down"),
-        )
-        .where(F.col("statuses") > 1)
-    )
+    return per_key(stored.unionByName(fed), ["store_id"], _instants_with_several_statuses)
 
 
 def poll_gaps(polls: DataFrame, max_silence: int = 3 * clock.HOUR) -> DataFrame:
@@ -169,12 +152,16 @@ def poll_gaps(polls: DataFrame, max_silence: int = 3 * clock.HOUR) -> DataFrame:
     """
     placed = polls.where(is_placed())
     newest = placed.select(F.max("timestamp_utc")).scalar()
-    slots = placed.groupBy("store_id", clock.time_slot("timestamp_utc", max_silence)).agg(
-        F.min("timestamp_utc").alias("first_poll"), F.max("timestamp_utc").alias("gap_start")
-    )
     next_poll = F.lead("first_poll").over(Window.partitionBy("store_id").orderBy("first_poll"))
+
+    def silences_after_slots(rows: DataFrame) -> DataFrame:
+        slots = rows.groupBy("store_id", clock.time_slot("timestamp_utc", max_silence)).agg(
+            F.min("timestamp_utc").alias("first_poll"), F.max("timestamp_utc").alias("gap_start")
+        )
+        return slots.withColumn("next_poll", next_poll)
+
     return (
-        slots.withColumn("next_poll", next_poll)
+        per_key(placed, ["store_id"], silences_after_slots)
         .withColumn("gap_end", F.coalesce("next_poll", newest))
         .where(clock.micros_between("gap_start", "gap_end") > max_silence * clock.MICROS)
         .select(
@@ -225,10 +212,35 @@ def _add_up_by_store(*counts: DataFrame) -> DataFrame:
     return rows.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(*sums)
 
 
-def _figures(distinct_polls: DataFrame, calendars: DataFrame, pattern: str) -> DataFrame:
-    counts = status_counts(count_matches(distinct_polls, calendars))
+def _count_distinct_polls(polls: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Per store, under each given name, how many of its distinct polls meet a condition."""
+    counts = [F.count_if(holds).alias(name) for name, holds in conditions.items()]
+
+    def count(rows: DataFrame) -> DataFrame:
+        return distinct_rows(rows, schemas.POLLS).groupBy("store_id").agg(*counts)
+
+    return per_key(polls, ["store_id"], count)
+
+
+def _figures(matched: DataFrame, pattern: str) -> DataFrame:
+    """Each store's uptime and downtime, under names that follow ``pattern``."""
     named = (F.col(measure).alias(pattern.format(measure)) for measure in ("uptime", "downtime"))
-    return counts.select("store_id", *named)
+    return status_counts(matched).select("store_id", *named)
+
+
+def _instants_with_several_statuses(polls: DataFrame) -> DataFrame:
+    return (
+        polls.groupBy(*schemas.POLLS.names)
+        .agg(F.max("is_stored").alias("is_stored"), F.max(~F.col("is_stored")).alias("is_fed"))
+        .groupBy(*schemas.POLL_KEY)
+        .agg(
+            F.count("*").alias("statuses"),
+            F.count_if("is_stored").alias("stored_statuses"),
+            F.count_if("is_fed").alias("feed_statuses"),
+            (F.count_if(F.col("status").isin(ACTIVE, INACTIVE)) == 2).alias("up_and_down"),
+        )
+        .where(F.col("statuses") > 1)
+    )
 
 
 def _shift_counts(hours: DataFrame) -> DataFrame:

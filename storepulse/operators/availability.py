@@ -1,52 +1,43 @@
-"""Business-hours uptime by day, zone and hour.
+"""Business-hours uptime by day, zone and hour, counted by the rules of the report."""
 
-Every function takes the output of :func:`storepulse.operators.calendars.matched_polls`.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import hour_of_day, utc_date, weekday_of
+from storepulse.functions.periods import Period
+from storepulse.operators.calendars import match_raw_polls, matched_polls, store_calendars
 from storepulse.operators.uptime import status_counts
 
+# From wide to narrow.
+LOCAL_TIME_GROUPS = ["timezone_str", "local_weekday", "local_hour"]
+
 
-def daily_store_uptime(matched: DataFrame) -> DataFrame:
+def daily_store_uptime(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Matches, uptime and downtime per store and ``local_date``, on the store's own calendar."""
     local_date = F.date_from_unix_date(F.floor(F.col("local_hour_number") / 24).cast("int"))
-    return status_counts(matched, ["store_id", local_date.alias("local_date")])
+    keys = ["store_id", local_date.alias("local_date")]
+    return status_counts(matched_polls(polls, hours, zones), keys)
 
 
-def uptime_by_utc_date(matched: DataFrame, *extra: Column) -> DataFrame:
-    """Matches, uptime, downtime and any ``extra`` aggregates per store and UTC ``poll_date``."""
-    poll_date = utc_date("timestamp_utc").alias("poll_date")
-    return status_counts(matched, ["store_id", poll_date], *extra)
+def uptime_by_utc_date(matched: DataFrame) -> DataFrame:
+    """The matches, uptime and downtime of matched polls per store and UTC ``poll_date``."""
+    return status_counts(matched, ["store_id", utc_date("timestamp_utc").alias("poll_date")])
 
 
-def trailing_week_availability(matched: DataFrame) -> DataFrame:
+def trailing_week_availability(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Per store and date, the active share over seven days, beside that of the seven before."""
-    by_date = Window.partitionBy("store_id").orderBy(F.unix_date("poll_date"))
-    this_week, week_before = by_date.rangeBetween(-6, 0), by_date.rangeBetween(-13, -7)
-    up, down = F.sum("uptime"), F.sum("downtime")
-    share, previous_share = (
-        F.try_divide(up.over(days), up.over(days) + down.over(days))
-        for days in (this_week, week_before)
-    )
-    return uptime_by_utc_date(matched).select(
-        "store_id",
-        "poll_date",
-        up.over(this_week).alias("uptime_7d"),
-        down.over(this_week).alias("downtime_7d"),
-        share.alias("availability"),
-        previous_share.alias("previous_availability"),
-    )
+    return match_raw_polls(polls, store_calendars(hours, zones), per_store=_trailing_weeks)
 
 
-def worst_stores_by_zone(matched: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` stores with most downtime in each zone.
+def worst_stores_by_zone(
+    polls: DataFrame, hours: DataFrame, zones: DataFrame, period: Period, top: int = 10
+) -> DataFrame:
+    """The ``top`` stores with most downtime during ``period`` in each zone.
 
     Spark applies the rank limit in every task before the shuffle, so a zone with most of the
     stores sends only a few rows from each.
     """
+    matched = matched_polls(polls.where(period.contains()), hours, zones)
     worst_first = Window.partitionBy("timezone_str").orderBy(
         F.desc("downtime"), "uptime", "store_id"
     )
@@ -59,27 +50,49 @@ def worst_stores_by_zone(matched: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def downtime_by_local_hour(matched: DataFrame) -> DataFrame:
-    """Stores, uptime and downtime by zone, local weekday and hour, with subtotals and a total."""
-    at = F.col("local_hour_number")
-    groups = ["timezone_str", "local_weekday", "local_hour"]
-    placed = matched.withColumns({"local_weekday": weekday_of(at), "local_hour": hour_of_day(at)})
+def downtime_by_local_hour(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
+    """Stores, uptime and downtime by zone, local weekday and hour, with subtotals and a total.
 
-    # Rolling up within each store first turns the count of distinct stores into a plain count.
-    levels = [["store_id", *groups[:depth]] for depth in range(len(groups) + 1)]
-    per_store = (
-        status_counts(placed, ["store_id", *groups])
-        .groupingSets(levels, "store_id", *groups)
-        .agg(F.sum("uptime").alias("uptime"), F.sum("downtime").alias("downtime"))
-    )
+    Rolling up within each store first turns the count of distinct stores into a plain count.
+    """
+    by_store = match_raw_polls(polls, store_calendars(hours, zones), per_store=_rolled_up)
     level = (
         F.when(F.col("local_hour").isNotNull(), "hour")
         .when(F.col("local_weekday").isNotNull(), "weekday")
         .when(F.col("timezone_str").isNotNull(), "zone")
         .otherwise("total")
     )
-    return per_store.groupBy(level.alias("level"), *groups).agg(
+    return by_store.groupBy(level.alias("level"), *LOCAL_TIME_GROUPS).agg(
         F.count("*").alias("stores"),
         F.sum("uptime").alias("uptime"),
         F.sum("downtime").alias("downtime"),
     )
+
+
+def _trailing_weeks(matched: DataFrame) -> DataFrame:
+    by_date = Window.partitionBy("store_id").orderBy(F.unix_date("poll_date"))
+    this_week, week_before = by_date.rangeBetween(-6, 0), by_date.rangeBetween(-13, -7)
+    up, down = F.sum("uptime"), F.sum("downtime")
+    share, previous_share = (
+        F.try_divide(up.over(days), up.over(days) + down.over(days))
+        for days in (this_week, week_before)
+    )
+    return uptime_by_utc_date(matched).select(
+        "store_id",
+        "poll_date",
+        up.over(this_week).alias("uptime_7d"),
+        down.over(this_week).alias("downtime_7d"),
+        share.alias("availability"),
+        previous_share.alias("previous_availability"),
+    )
+
+
+def _rolled_up(matched: DataFrame) -> DataFrame:
+    """Each store's uptime and downtime at every level of the local time groups."""
+    at, keys = F.col("local_hour_number"), ["store_id", *LOCAL_TIME_GROUPS]
+    placed = matched.withColumns({"local_weekday": weekday_of(at), "local_hour": hour_of_day(at)})
+    return (
+        status_counts(placed, keys)
+        .groupingSets([keys[: depth + 1] for depth in range(len(keys))], *keys)
+        .agg(F.sum("uptime").alias("uptime"), F.sum("downtime").alias("downtime"))
+    )

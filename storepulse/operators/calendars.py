@@ -14,7 +14,7 @@ from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hou
 from storepulse.operators.keyed import distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import is_placed, status_indicators
-from storepulse.operators.skew import busy_key_filter, fits_broadcast, lookup_join
+from storepulse.operators.skew import Step, busy_key_filter, fits_broadcast, lookup_join
 
 # A calendar takes up to a kilobyte, several times what Spark expects of a row with its columns.
 CALENDAR_BULK = 4
@@ -75,24 +75,30 @@ def matched_polls(
     return match_raw_polls(polls, store_calendars(hours, zones, mode))
 
 
-def match_raw_polls(polls: DataFrame, calendars: DataFrame) -> DataFrame:
+def match_raw_polls(
+    polls: DataFrame, calendars: DataFrame, per_store: Step = lambda matched: matched
+) -> DataFrame:
     """:func:`count_matches` for polls that may hold repeats, shuffling each poll only once.
 
     If the calendars fit a broadcast, that shuffle just drops the repeats. If not, the polls of
-    ordinary stores are shuffled by store, which serves both the dropping and the join, and only
-    the calendars of the few busy stores are broadcast.
+    ordinary stores are shuffled by store, and only the calendars of the few busy stores are
+    broadcast. That one shuffle then serves the dropping, the join and ``per_store``, a last step
+    whose groupings and windows all include the store.
     """
+
+    def match(some_polls: DataFrame, their_calendars: DataFrame) -> DataFrame:
+        return per_store(_read_calendars(some_polls.distinct().join(their_calendars, "store_id")))
+
     placed = polls.where(is_placed()).select(*schemas.POLLS.names)
     if fits_broadcast(calendars, CALENDAR_BULK):
-        return _read_calendars(placed.distinct().join(F.broadcast(calendars), "store_id"))
+        return match(placed, F.broadcast(calendars))
 
     is_busy = busy_key_filter(placed, ["store_id"])
     ordinary = placed if is_busy is None else placed.where(~is_busy)
-    joined = ordinary.repartition("store_id").distinct().join(calendars.hint("merge"), "store_id")
-    if is_busy is not None:
-        few = F.broadcast(calendars.where(is_busy))
-        joined = joined.unionByName(placed.where(is_busy).distinct().join(few, "store_id"))
-    return _read_calendars(joined)
+    matched = match(ordinary.repartition("store_id"), calendars.hint("merge"))
+    if is_busy is None:
+        return matched
+    return matched.unionByName(match(placed.where(is_busy), F.broadcast(calendars.where(is_busy))))
 
 
 def home_zones(zones: DataFrame) -> DataFrame:

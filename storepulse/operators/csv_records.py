@@ -1,27 +1,39 @@
 """From CSV lines to typed rows, with a reason for every line that cannot be loaded."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse import schemas
 from storepulse.frames import stacked
 from storepulse.functions.common import computed_once
-from storepulse.functions.csv_fields import is_missing, split_record, typed_field
+from storepulse.functions.csv_fields import NULL_TOKENS, split_record, typed_field
 
 
-def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(
+    lines: DataFrame, schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """Parse each ``line`` into the columns of ``schema``, binding its fields by position.
 
     Also adds a ``reason``, which is null for a good line. It is ``field_count`` if the line is no
-    record of that many fields, or ``bad_<column>`` for the first field that holds no valid value.
+    record of that many fields, or ``bad_<column>`` for the first field that holds neither a valid
+    value nor one of the ``null_tokens``.
     """
     texts = F.col("texts")
-    values = {field.name: typed_field(texts[field.name], field.dataType) for field in schema}
+    values, reason = {}, F.when(texts.isNull(), "field_count")
+    for field in schema:
+        text = texts[field.name]
+        is_given = ~text.isin(*null_tokens)
+        values[field.name] = F.when(is_given, typed_field(text, field.dataType))
+        if field.dataType != schemas.STRING:
+            fault = f"bad_{field.name.removesuffix('_utc')}"
+            reason = reason.when(F.isnull(field.name) & is_given, fault)
     return (
         lines.withColumn("texts", computed_once(split_record(F.col("line"), schema)))
         .withColumns(values)
-        .withColumn("reason", _first_fault(texts, schema))
+        .withColumn("reason", reason)
         .drop("texts")
     )
 
@@ -41,12 +53,3 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         ),
     )
     return checked.where("reason IS NOT NULL").select(*schemas.CSV_LINES.names, "reason")
-
-
-def _first_fault(texts: Column, schema: StructType) -> Column:
-    fault = F.when(texts.isNull(), "field_count")
-    for field in schema:
-        if field.dataType != schemas.STRING:
-            is_bad = F.isnull(field.name) & ~is_missing(texts[field.name])
-            fault = fault.when(is_bad, f"bad_{field.name.removesuffix('_utc')}")
-    return fault

@@ -13,10 +13,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storepulse.operators.skew import busy_key_filter
+from storepulse.operators.skew import Step, split_by_load
 
 type Shift = Callable[[str], Column]
-type Step = Callable[[DataFrame], DataFrame]
 
 
 class Fold(NamedTuple):
@@ -143,13 +142,13 @@ def in_key_order(
     The rows of ordinary keys are shuffled once, by key, and that serves every window and grouping
     in both steps. Only the rows of busy keys pass ``add_slices`` and get a :class:`SlicedOrder`.
     """
-    is_busy = busy_key_filter(rows, order.keys)
-    ordinary = rows if is_busy is None else rows.where(~is_busy)
-    result = analyse(prepare(ordinary.repartition(*order.keys)), order)
-    if is_busy is None:
-        return result
-    sliced = add_slices(prepare(rows.where(is_busy)))
-    return result.unionByName(analyse(sliced, SlicedOrder(order.keys, order.order)).drop("slice"))
+    sliced = SlicedOrder(order.keys, order.order)
+    return split_by_load(
+        rows,
+        order.keys,
+        ordinary=lambda part: analyse(prepare(part), order),
+        busy=lambda part: analyse(add_slices(prepare(part)), sliced).drop("slice"),
+    )
 
 
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:

@@ -23,7 +23,7 @@ from storepulse.operators.polls import (
     up_or_down,
     with_previous_poll,
 )
-from storepulse.operators.skew import lookup_join
+from storepulse.operators.skew import lookup_join, per_key
 from storepulse.session import written
 
 
@@ -115,15 +115,18 @@ def hourly_status_grid(polls: DataFrame, max_age: int = 2 * HOUR) -> DataFrame:
     """
     past_the_hour = (~clock.is_on_the_hour("timestamp_utc")).cast("long")
     next_mark = clock.time_slot("timestamp_utc", HOUR) + past_the_hour
-    marks = up_or_down(polls).groupBy("store_id", next_mark.alias("mark")).agg(*last_poll())
-
     superseded_at = F.lead("mark").over(Window.partitionBy("store_id").orderBy("mark"))
     last_mark = F.coalesce(superseded_at - 1, clock.time_slot("last_poll_at", HOUR))
+
+    def ruling_polls(rows: DataFrame) -> DataFrame:
+        """The polls that are their store's latest at the whole hours ``mark`` to ``last_mark``."""
+        latest = rows.groupBy("store_id", next_mark.alias("mark")).agg(*last_poll())
+        return latest.withColumn("last_mark", last_mark).where("mark <= last_mark")
+
     is_fresh = clock.micros_between("last_poll_at", "hour_utc") <= max_age * MICROS
     status = F.when(is_fresh, status_name(F.col("is_active"))).otherwise("unknown")
     return (
-        marks.withColumn("last_mark", last_mark)
-        .where(F.col("mark") <= F.col("last_mark"))
+        per_key(up_or_down(polls), ["store_id"], ruling_polls)
         .withColumn("hour", F.explode(F.sequence("mark", "last_mark")))
         .withColumn("hour_utc", F.timestamp_seconds(F.col("hour") * HOUR))
         .select("store_id", "hour_utc", "last_poll_at", status.alias("status"))
@@ -177,24 +180,10 @@ def unusual_store_days(
 
     The excess must be ``min_excess`` hours and more than ``spreads`` median absolute deviations.
     """
-    hour = clock.hour_of_day(clock.time_slot("timestamp_utc", HOUR))
-    hour_bit = F.call_function("shiftleft", (~F.col("is_active")).cast("int"), hour)
-    store_days = (
-        store_timeline(polls)
-        .groupBy("store_id", clock.utc_date("timestamp_utc").alias("poll_date"))
-        .agg(F.bit_count(F.bit_or(hour_bit)).cast("long").alias("down_hours"))
-    )
-    # One row per date, so the window of even the busiest store is small.
-    store = Window.partitionBy("store_id")
     excess = F.col("down_hours") - F.col("usual_hours")
     is_unusual = (excess >= min_excess) & (excess > spreads * F.col("spread"))
-    return (
-        store_days.withColumn("days", F.count("*").over(store))
-        .withColumn("usual_hours", F.median("down_hours").over(store))
-        .withColumn("spread", F.median(F.abs(excess)).over(store))
-        .where((F.col("days") >= min_days) & is_unusual)
-        .drop("days")
-    )
+    store_days = per_key(polls, ["store_id"], _days_beside_the_usual)
+    return store_days.where((F.col("days") >= min_days) & is_unusual).drop("days")
 
 
 def shared_failure_groups(polls: DataFrame) -> DataFrame:
@@ -258,6 +247,23 @@ def _join_across_slices(fragments: DataFrame, order: SlicedOrder, leading: int)
     )
 
 
+def _days_beside_the_usual(polls: DataFrame) -> DataFrame:
+    """Each store day's ``down_hours``, and the store's ``days``, ``usual_hours`` and ``spread``."""
+    hour = clock.hour_of_day(clock.time_slot("timestamp_utc", HOUR))
+    hour_bit = F.call_function("shiftleft", (~F.col("is_active")).cast("int"), hour)
+    deviation = F.abs(F.col("down_hours") - F.col("usual_hours"))
+    # One row per date, so the window of even the busiest store is small.
+    store = Window.partitionBy("store_id")
+    return (
+        store_timeline(polls)
+        .groupBy("store_id", clock.utc_date("timestamp_utc").alias("poll_date"))
+        .agg(F.bit_count(F.bit_or(hour_bit)).cast("long").alias("down_hours"))
+        .withColumn("days", F.count("*").over(store))
+        .withColumn("usual_hours", F.median("down_hours").over(store))
+        .withColumn("spread", F.median(deviation).over(store))
+    )
+
+
 def _store_hours(polls: DataFrame, zones: DataFrame) -> DataFrame:
     """Per store and ``hour`` with a poll: its zone, and whether its last poll ``is_active``."""
     hour = clock.time_slot("timestamp_utc", HOUR).alias("hour")

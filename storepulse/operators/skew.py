@@ -1,20 +1,26 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them.
+"""Finding the keys that hold too many rows for one task, and grouping and joining around them.
 
 Which keys count as busy decides only how rows are spread over tasks. Every row is processed either
 way, so no result depends on anything in this module.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import jvm
 
+type Step = Callable[[DataFrame], DataFrame]
+
 # The session setting for the number of rows above which a key is busy.
 BUSY_KEY_ROWS = "spark.storepulse.busyKeyRows"
 DEFAULT_BUSY_KEY_ROWS = 10_000
 
+# The session setting for the size from which saving a shuffle is worth a search for busy keys.
+LARGE_INPUT_BYTES = "spark.storepulse.largeInputBytes"
+DEFAULT_LARGE_INPUT_BYTES = 2**30
+
 # Only the busiest keys are treated apart. Any other key holds less than 1/10,000 of the rows.
 MAX_BUSY_KEYS = 10_000
 
@@ -51,6 +57,31 @@ def busy_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(busy)})") if busy else None
 
 
+def split_by_load(rows: DataFrame, keys: Sequence[str], ordinary: Step, busy: Step) -> DataFrame:
+    """Run one step on the rows of ordinary keys and another on those of busy keys.
+
+    The ordinary rows come shuffled by key, so groupings and windows that include ``keys`` need no
+    further shuffle. The busy rows come as they were read.
+    """
+    is_busy = busy_key_filter(rows, keys)
+    if is_busy is None:
+        return ordinary(rows.repartition(*keys))
+    most = ordinary(rows.where(~is_busy).repartition(*keys))
+    return most.unionByName(busy(rows.where(is_busy)))
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], analyse: Step) -> DataFrame:
+    """``analyse(rows)``, where every grouping and window of ``analyse`` includes ``keys``.
+
+    An analysis that is safe for busy keys narrows them down in stages, say by instant, then by day,
+    and shuffles at each. For a large input, all stages of the ordinary keys share one shuffle.
+    """
+    large = int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(DEFAULT_LARGE_INPUT_BYTES)))
+    if jvm.estimated_bytes(rows) < large:
+        return analyse(rows)
+    return split_by_load(rows, keys, ordinary=analyse, busy=analyse)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", bulk: int = 1
 ) -> DataFrame:

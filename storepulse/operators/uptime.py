@@ -5,23 +5,12 @@ A match with any other status is neither, but it does keep its store in the repo
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions import clock
 from storepulse.functions.common import sum_where
-from storepulse.functions.periods import (
-    Period,
-    ReportPeriods,
-    hours_to_minutes,
-    in_any,
-    previous_week_bounds,
-    report_hour,
-    report_id_column,
-    trailing_bounds,
-)
+from storepulse.functions.periods import Period, ReportPeriods, hours_to_minutes, in_any
 from storepulse.operators.calendars import matched_polls
 from storepulse.operators.matching import Mode
 from storepulse.schemas import BIGINT, schema_of
@@ -45,12 +34,10 @@ TOTALS = schema_of(
 )
 
 
-def status_counts(
-    matched: DataFrame, keys: Sequence[Column | str] = ("store_id",), *extra: Column
-) -> DataFrame:
+def status_counts(matched: DataFrame, keys: Sequence[Column | str] = ("store_id",)) -> DataFrame:
     """``matches``, ``uptime`` and ``downtime`` per group of matched polls."""
     sums = (F.sum(weight).alias(count) for count, weight in _weights().items())
-    return matched.groupBy(*keys).agg(*sums, *extra)
+    return matched.groupBy(*keys).agg(*sums)
 
 
 def period_totals(matched: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -136,43 +123,6 @@ def sort_report(report: DataFrame) -> DataFrame:
     return report.orderBy("store_id")
 
 
-def hourly_reports(
-    polls: DataFrame,
-    hours: DataFrame,
-    zones: DataFrame,
-    first: str | datetime,
-    last: str | datetime,
-    mode: Mode = Mode.INTENDED,
-) -> DataFrame:
-    """The rolling report of every whole hour from ``first`` to ``last``, with its ``report_id``.
-
-    Consecutive reports overlap almost entirely. So the polls are counted once per store and hour,
-    and each period is read off as the difference of two running totals.
-    """
-    first, last = report_hour(first), report_hour(last)
-    span = Period("span", ReportPeriods.rolling(first).week.first, last)
-    matched = matched_polls(polls.where(span.contains()), hours, zones, mode)
-    ticks = status_counts(matched, ["store_id", _tick("timestamp_utc").alias("tick")])
-
-    in_order = Window.partitionBy("store_id").orderBy("tick")
-    signed = {count: F.col("sign") * F.zeroifnull(F.sum(count).over(in_order)) for count in COUNTS}
-    totals = (
-        _with_edge_rows(ticks, Period("reports", first, last))
-        .withColumns(signed)
-        .where(F.col("as_of").isNotNull())
-        .groupBy("store_id", "as_of")
-        .agg(
-            *(
-                sum_where(F.col("period") == period, count).alias(f"{count}_last_{period}")
-                for period in PERIOD_NAMES
-                for count in COUNTS
-            )
-        )
-        .withColumn("report_id", report_id_column("as_of"))
-    )
-    return report_from_totals(totals, ["report_id", "store_id"])
-
-
 def _weights() -> dict[str, Column]:
     """What one matched poll adds to each count."""
     matches = F.col("matches")
@@ -181,45 +131,3 @@ def _weights() -> dict[str, Column]:
         "uptime": matches * F.col("status_active"),
         "downtime": matches * F.col("status_inactive"),
     }
-
-
-def _tick(ts: Column | str) -> Column:
-    """``2h`` for the whole hour ``h``, which two periods share, and ``2h + 1`` for its inside."""
-    return clock.time_slot(ts, clock.HOUR) * 2 + (~clock.is_on_the_hour(ts)).cast("long")
-
-
-def _with_edge_rows(ticks: DataFrame, reports: Period) -> DataFrame:
-    """Add, without counts, a row for each period edge of each report that a store can be in.
-
-    A report needs a match in its hour. So each tick asks for the reports whose hour holds it,
-    unless the store's previous tick has already done so.
-    """
-    tick, hour = F.col("tick"), F.col("hour")
-    previous = F.lag(tick).over(Window.partitionBy("store_id").orderBy(tick))
-    asked_until = F.greatest(F.floor(previous / 2) + 1, F.ceil(tick / 2) - 1)
-    itself_and_closing_hours = F.array(F.lit(None), F.floor(tick / 2), F.floor(tick / 2) + 1)
-    own_counts = {count: F.when(hour.isNull(), F.col(count)) for count in COUNTS}
-    return (
-        ticks.withColumn("asked_until", asked_until)
-        .withColumn("hour", F.explode(itself_and_closing_hours))
-        .withColumn("as_of", F.timestamp_seconds(hour * clock.HOUR))
-        .where(hour.isNull() | ((hour > F.col("asked_until")) & reports.contains("as_of")))
-        .select("*", F.inline_outer(F.when(hour.isNotNull(), _period_edges("as_of"))))
-        .withColumns({"tick": F.coalesce("edge", tick), **own_counts})
-    )
-
-
-def _period_edges(as_of: str) -> Column:
-    """Per period, the tick before it and its last tick, with the sign of their running totals."""
-    bounds = {
-        "week": previous_week_bounds(as_of),
-        "day": trailing_bounds(as_of, 24),
-        "hour": trailing_bounds(as_of, 1),
-    }
-    return F.array(
-        *(
-            F.struct(F.lit(period).alias("period"), F.lit(sign).alias("sign"), tick.alias("edge"))
-            for period, (first, last) in bounds.items()
-            for sign, tick in ((-1, _tick(first) - 1), (1, _tick(last)))
-        )
-    )

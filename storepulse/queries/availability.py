@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.periods import ReportPeriods
 from storepulse.operators import availability, business_hours, business_time
-from storepulse.operators.calendars import matched_polls
 from storepulse.plans import daily_uptime
 from storepulse.queries.defaults import OPEN_RANGE, PERIODS
 from storepulse.session import scratch_path
@@ -51,7 +50,7 @@ def late_openings(
 
 def daily_store_uptime(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each store's uptime and downtime per local date, split by that date."""
-    daily = availability.daily_store_uptime(_matched(spark, data_dir))
+    daily = availability.daily_store_uptime(*read_store_tables(spark, data_dir))
     output = output or scratch_path(spark, "daily-uptime")
     return write_snapshot(daily, output, partition_by=["local_date"])
 
@@ -69,21 +68,16 @@ def refresh_daily_uptime(
 
 def trailing_week_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's availability over the trailing seven days, beside the seven days before."""
-    return availability.trailing_week_availability(_matched(spark, data_dir))
+    return availability.trailing_week_availability(*read_store_tables(spark, data_dir))
 
 
 def worst_stores_by_zone(
     spark: SparkSession, data_dir: str, periods: ReportPeriods = PERIODS
 ) -> DataFrame:
     """The ten stores with most downtime in each zone during the report week."""
-    in_week = _matched(spark, data_dir).where(periods.week.contains())
-    return availability.worst_stores_by_zone(in_week)
+    return availability.worst_stores_by_zone(*read_store_tables(spark, data_dir), periods.week)
 
 
 def downtime_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When stores are down in business hours, by zone, local weekday and hour, with subtotals."""
-    return availability.downtime_by_local_hour(_matched(spark, data_dir))
-
-
-def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matched_polls(*read_store_tables(spark, data_dir))
+    return availability.downtime_by_local_hour(*read_store_tables(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from storepulse.functions.csv_fields import NULL_TOKENS
 from storepulse.operators.csv_records import parse_records
 from storepulse.operators.skew import lookup_join
 
@@ -22,7 +23,11 @@ BLOCK_KEY = ["path", "block"]
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType, skip_bad_lines: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    skip_bad_lines: bool = False,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Read CSV with a header into the columns of ``schema``, by position.
 
@@ -35,7 +40,7 @@ def scan_csv(
     error = F.raise_error(F.format_string("%s in %s: %s", "reason", "file_path", "line"))
     # Through a generator every field is checked, whichever columns the caller goes on to use.
     checked_row = F.inline(row if skip_bad_lines else row.otherwise(error))
-    return parse_records(lines, schema).select(checked_row)
+    return parse_records(lines, schema, null_tokens).select(checked_row)
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:

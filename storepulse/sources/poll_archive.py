@@ -21,9 +21,12 @@ class PollArchive:
         self.table = VersionedTable(spark, path, schema, partition_by=["poll_date"])
 
     def write(self, polls: DataFrame) -> None:
-        """Make the distinct rows of ``polls`` the content of the archive."""
+        """Make the distinct rows of ``polls`` the content of the archive.
+
+        Each task writes an even share that is contiguous in time, however busy a date or store is.
+        """
         dated = distinct_rows(polls, POLLS).withColumn("poll_date", utc_date("timestamp_utc"))
-        self.table.replace(dated.hint("rebalance", "poll_date"))
+        self.table.replace(dated.repartitionByRange("timestamp_utc", "store_id"))
 
     def scan_period(self, period: Period) -> DataFrame:
         """The polls of one period, read from the folders of its dates alone."""

@@ -52,7 +52,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         with _partitions_sized_to_cluster(self.spark):
-            return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
+            return writer.start(outputMode="update", checkpointLocation=f"{self.output}/checkpoint")
 
     def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
         """One of the job's tables."""

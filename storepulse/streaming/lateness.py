@@ -27,11 +27,21 @@ def distinct_on_time(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     A watermark on poll time alone would jump ahead on a single poll dated in the future, and then
     drop good ones. Spark takes the slowest watermark of a query, so a second one on arrival time,
     from a branch that yields no rows, holds it back. The feed must come in order of arrival.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task, where an aggregation merges
+    them first. It passes on every row that a batch touches, so those seen before are dropped.
     """
-    delay = f"{ALLOWED_DELAY + 1} seconds"
+    delay, batch_time = f"{ALLOWED_DELAY + 1} seconds", F.current_timestamp()
     polls = on_time(feed).withWatermark("timestamp_utc", delay)
-    arrival_clock = feed.withWatermark("received_at", delay).where(F.col("received_at").isNull())
-    return polls.unionByName(arrival_clock).dropDuplicates(list(columns))
+    arrival_clock = feed.withWatermark("received_at", delay).where("received_at IS NULL")
+    return (
+        polls.unionByName(arrival_clock)
+        .withColumn("seen_at", batch_time)
+        .groupBy(*columns)
+        .agg(F.min("received_at").alias("received_at"), F.min("seen_at").alias("first_seen_at"))
+        .where(F.col("first_seen_at") == batch_time)
+        .drop("first_seen_at")
+    )
 
 
 def settled_before(batch: DataFrame) -> Column:

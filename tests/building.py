@@ -12,13 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from storepulse.functions.clock import instant
-from storepulse.operators.skew import BUSY_KEY_ROWS
+from storepulse.operators.skew import BUSY_KEY_ROWS, LARGE_INPUT_BYTES
 
 # Plan as for huge tables: no lookup fits a broadcast, and a few rows make a key busy.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     BUSY_KEY_ROWS: "20",
+    LARGE_INPUT_BYTES: "0",
 }
 
 

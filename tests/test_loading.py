@@ -62,6 +62,8 @@ def test_scan_csv_keeps_long_ids_and_fails_on_a_bad_line(spark, tmp_path):
 
     path.write_text(path.read_text() + "1.5,UTC\n")
     assert_rows(scan_csv(spark, str(path), schemas.ZONES, skip_bad_lines=True), rows)
+    with_other_nulls = scan_csv(spark, str(path), schemas.ZONES, null_tokens=["", "1.5", "UTC"])
+    assert_rows(with_other_nulls, [(9007199254740993, "NA"), (None, None), (None, None)])
     with pytest.raises(Exception, match=r"bad_store_id in .*zones\.csv: 1\.5,UTC"):
         scan_csv(spark, str(path), schemas.ZONES).count()
 

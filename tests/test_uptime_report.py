@@ -36,6 +36,12 @@ def test_repeating_and_shuffling_rows_changes_nothing(tables, as_if_large):
     assert_rows(uptime.uptime_report(*doubled, PERIODS), worked_example.INTENDED)
 
 
+def test_store_ids_may_be_text(tables):
+    named = (rows.withColumn("store_id", rows.store_id.cast("string")) for rows in tables)
+    expected = [(str(store), *figures) for store, *figures in worked_example.INTENDED]
+    assert_rows(uptime.uptime_report(*named, PERIODS), expected)
+
+
 def test_one_pass_equals_three_periods_joined(tables):
     labelled = (uptime.label_period(uptime.period_uptime(*tables, [p]), p) for p in PERIODS)
     joined = uptime.join_periods(*labelled)
