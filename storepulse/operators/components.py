@@ -35,10 +35,11 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
 def component_labels(edges: DataFrame) -> DataFrame:
     """For each ``node`` on the edges ``(a, b)``, a ``label`` that is shared by its component.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020). In each step every node takes the label of whichever of itself and its
-    neighbours has the smallest hash, and nodes with one label become one node. The graph shrinks
-    by a constant factor per step, even if it is one long chain, until no edge is left.
+    In each step every node takes the label of whichever of itself and its neighbours ranks highest,
+    and nodes with one label become one node, until no edge is left. Nodes rank by their number of
+    edges, so a hub swallows its neighbours at once, and then by a fresh hash, so a long chain
+    shrinks by a constant factor. The latter is randomised contraction (Boegeholz, Brand and Todor,
+    "In-database connected component analysis", ICDE 2020).
     """
     with ExitStack() as intermediates:
 
@@ -63,17 +64,18 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's label. Every other step ranks nodes by value, which collapses a hub's star."""
+    def rank(end: str, degree: Column) -> Column:
+        lot = F.xxhash64(F.lit(step), end)
+        return F.struct(degree.alias("degree"), lot.alias("lot"), F.col(end).alias("node"))
 
-    def ranked(end: str) -> Column:
-        rank = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
-
-    best = F.least(ranked("a"), ranked("b"))
+    arcs = edges.select("a", "b").union(edges.select("b", "a"))
+    degrees = arcs.groupBy("b").agg(F.count("*").alias("degree"))
+    best = F.greatest(F.max(rank("b", F.col("degree"))), rank("a", F.count("*")))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["node"].alias("label"))
+        lookup_join(arcs, degrees, ["b"])
+        .groupBy("a")
+        .agg(best["node"].alias("label"))
+        .withColumnRenamed("a", "node")
     )
 
 

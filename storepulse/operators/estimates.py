@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import clock
 from storepulse.operators.calendars import with_home_zone
-from storepulse.operators.ordered import in_key_order
-from storepulse.operators.polls import BY_STORE_AND_TIME, INACTIVE, is_placed, with_time_slices
+from storepulse.operators.ordered import in_key_order, with_time_slices
+from storepulse.operators.polls import BY_STORE_AND_TIME, INACTIVE, is_placed
 from storepulse.schemas import POLL_KEY
 
 # 2^14 registers give distinct counts with a standard error below one percent.

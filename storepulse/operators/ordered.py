@@ -13,10 +13,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from storepulse.functions.clock import MINUTE, time_slot
 from storepulse.operators.skew import Step, split_by_load
 
 type Shift = Callable[[str], Column]
 
+# The session setting for the length of a slice of time. Shorter ones spread a key over more tasks.
+SLICE_SECONDS = "spark.storepulse.sliceSeconds"
+DEFAULT_SLICE_SECONDS = 10 * MINUTE
+
 
 class Fold(NamedTuple):
     """An aggregate, and how to merge its results over an earlier and a later stretch of rows."""
@@ -151,6 +156,15 @@ def in_key_order(
     )
 
 
+def with_time_slices(rows: DataFrame, column: str = "timestamp_utc") -> DataFrame:
+    """Add the ``slice`` of time that holds each row.
+
+    With one row per key and instant, time alone bounds both a slice and the number of slices.
+    """
+    seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS)))
+    return rows.withColumn("slice", time_slot(column, seconds))
+
+
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
     """At most ``parts - 1`` values that cut a numeric column into parts of about equal size."""
     if parts < 2:

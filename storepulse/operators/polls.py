@@ -6,15 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import MINUTE, time_slot
 from storepulse.functions.periods import Period
-from storepulse.operators.ordered import KeyOrder, in_key_order
+from storepulse.operators.ordered import KeyOrder, in_key_order, with_time_slices
 
 ACTIVE = "active"
 INACTIVE = "inactive"
 
-# A store has at most one poll per instant here, so time alone bounds both a slice and their number.
-SLICE_SECONDS = 10 * MINUTE
 BY_STORE_AND_TIME = KeyOrder(keys=["store_id"], order=["timestamp_utc"])
 
 
@@ -72,11 +69,6 @@ def with_previous_poll(timeline: DataFrame, order: KeyOrder) -> DataFrame:
     return order.with_previous(timeline, was_active="is_active", previous_at="timestamp_utc")
 
 
-def with_time_slices(rows: DataFrame, column: str = "timestamp_utc") -> DataFrame:
-    """Add the ``slice`` of time that holds each row."""
-    return rows.withColumn("slice", time_slot(column, SLICE_SECONDS))
-
-
 def last_poll() -> list[Column]:
     """Aggregates for the latest of a group of :func:`up_or_down` rows; active wins a tie.
 

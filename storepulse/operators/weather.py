@@ -4,28 +4,22 @@ Names match when they are equal in lower case; nothing is trimmed and no accent
 several readings for one place and time, the last to arrive, with the greatest ``obs_id``, holds.
 """
 
-import operator
-from collections.abc import Sequence
-from datetime import datetime, timedelta
-from functools import partial, reduce
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions import clock, geo
+from storepulse.frames import stacked
+from storepulse.functions import clock
 from storepulse.functions.common import is_finite
-from storepulse.operators.ordered import LAST_KNOWN, KeyOrder, in_key_order
-from storepulse.operators.polls import with_time_slices
-from storepulse.operators.skew import lookup_join
+from storepulse.operators.ordered import LAST_KNOWN, SlicedOrder, with_time_slices
+from storepulse.operators.skew import lookup_join, split_by_load
 from storepulse.session import written
 
 PLACE = ["latitude", "longitude"]
+MOMENT = [*PLACE, "at"]
 READING = ["obs_id", "observed_at", "temperature"]
 
-BY_PLACE_AND_TIME = KeyOrder(keys=PLACE, order=["at"])
-
-MILLIMETRE_KM = 1e-6
-
 
 def city_coordinates(cities: DataFrame) -> DataFrame:
     """One place per lower-cased ``city_name``: the smallest, if the name is listed repeatedly."""
@@ -48,9 +42,16 @@ def geocode_cities(requests: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def corrected_readings(observations: DataFrame) -> DataFrame:
-    """One reading per place and time, after corrections. Those without either are left out."""
+    """One temperature per place and time, after corrections. Readings without either drop out."""
     moment = [*PLACE, "observed_at"]
-    return observations.where(_has_all(moment)).groupBy(*moment).agg(*_last_arrival())
+    corrected = F.max_by("temperature", "obs_id").alias("temperature")
+    return _having_all(observations, moment).groupBy(*moment).agg(corrected)
+
+
+def latest_readings(observations: DataFrame) -> DataFrame:
+    """The latest of ``observations`` at each place."""
+    latest = observations.groupBy(*PLACE).agg(F.max(_ranked_reading()).alias("reading"))
+    return latest.select(*PLACE, *(f"reading.{name}" for name in READING))
 
 
 def current_weather(
@@ -60,12 +61,7 @@ def current_weather(
 
     The answer is worked out once per city, so the many requests are joined only once.
     """
-    latest = (
-        observations.where(F.col("observed_at") <= clock.instant(as_of))
-        .groupBy(*PLACE)
-        .agg(F.max(F.struct("observed_at", "obs_id", "temperature")).alias("reading"))
-        .select(*PLACE, *(F.col("reading")[name].alias(name) for name in READING))
-    )
+    latest = latest_readings(observations.where(F.col("observed_at") <= clock.instant(as_of)))
     answers = city_coordinates(cities).join(latest, PLACE, "left")
     return by_city_name(requests, written(answers, "city-weather"))
 
@@ -75,39 +71,31 @@ def readings_as_of(
 ) -> DataFrame:
     """An as-of join: per geocoded request, the last reading at its place up to ``requested_at``.
 
-    The distinct instants of requests and readings are sorted together, and each takes the last
-    reading up to it, so nothing is paired with more than one row. Readings older than ``max_age``
-    seconds, if that is given, do not count.
+    Requests and readings are sorted together, and each request takes the last reading up to it, so
+    nothing is paired with more than one row. Readings older than ``max_age`` seconds, if that is
+    given, do not count.
     """
-    at, moment = F.col("at"), [*PLACE, "at"]
     asked = located.select("request_id", *PLACE, F.col("requested_at").alias("at"))
-    readings = observations.select(*PLACE, F.col("observed_at").alias("at"), *READING)
-    events = asked.unionByName(readings, allowMissingColumns=True).where(_has_all(moment))
-
-    def one_per_instant(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*moment).agg(F.count("request_id").alias("requests"), *_last_arrival())
-
-    def carry_forward(instants: DataFrame, order: KeyOrder) -> DataFrame:
-        reading = F.struct("obs_id", at.alias("observed_at"), "temperature")
-        own = F.when(F.isnotnull("obs_id"), reading)
-        carried = order.with_preceding(instants, LAST_KNOWN, earlier=own)
-        found = F.coalesce(own, "earlier").alias("found")
-        return carried.where(F.col("requests") > 0).select(*moment, found)
-
-    add_slices = partial(with_time_slices, column="at")
-    answers = in_key_order(events, BY_PLACE_AND_TIME, carry_forward, add_slices, one_per_instant)
-    answers = answers.select(*moment, "found.*")
+    readings = observations.select(
+        *PLACE, F.col("observed_at").alias("at"), _ranked_reading().alias("reading")
+    )
+    events = stacked(asked, _having_all(readings, MOMENT))
+    answered = split_by_load(events, PLACE, ordinary=_answer_in_order, busy=_answer_by_instant)
+
+    found = F.col("reading")
     if max_age is not None:
-        answers = answers.where(clock.micros_between("observed_at", at) <= max_age * clock.MICROS)
-    answered = lookup_join(asked, answers, moment, "left")
-    return answered.select("request_id", at.alias("requested_at"), *READING)
+        age = clock.micros_between(found["observed_at"], "at")
+        found = F.when(age <= max_age * clock.MICROS, found)
+    members = (found[name].alias(name) for name in READING)
+    return answered.select("request_id", F.col("at").alias("requested_at"), *members)
 
 
 def weather_at_request_time(
     requests: DataFrame, cities: DataFrame, observations: DataFrame
 ) -> DataFrame:
     """Per request, the reading that was current for its city when it was made."""
-    return readings_as_of(geocode_cities(requests, cities), observations)
+    places = written(city_coordinates(cities), "places")
+    return readings_as_of(by_city_name(requests, places), observations)
 
 
 def city_daily_weather(cities: DataFrame, observations: DataFrame) -> DataFrame:
@@ -126,76 +114,36 @@ def city_daily_weather(cities: DataFrame, observations: DataFrame) -> DataFrame:
     return lookup_join(city_coordinates(cities), daily, PLACE).drop(*PLACE)
 
 
-def nearest_weather_reading(
-    cities: DataFrame,
-    observations: DataFrame,
-    as_of: str | datetime,
-    max_age: int = clock.DAY,
-    radii_km: Sequence[float] = (5, 50),
-) -> DataFrame:
-    """Per distinct city, the latest recent temperature of the nearest place that has one.
+def _having_all(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
-    The search widens through ``radii_km``, the last of which is its limit. A city that finds a
-    place at one radius stops there, so places that lie thick are never searched far. Distances
-    within a millimetre tie, and then the greatest ``obs_id`` wins.
-    """
-    end = clock.instant(as_of)
-    stations = (
-        observations.where(
-            F.col("latitude").between(-90, 90)
-            & F.col("longitude").between(-180, 180)
-            & F.col("temperature").isNotNull()
-            & F.col("observed_at").between(end - timedelta(seconds=max_age), end)
-        )
-        .groupBy(F.col("latitude").alias("station_lat"), F.col("longitude").alias("station_lon"))
-        .agg(F.max(F.struct("observed_at", "obs_id", "temperature")).alias("reading"))
-        .select("station_lat", "station_lon", "reading.obs_id", "reading.temperature")
-    )
-    unanswered, answers = cities.select(*PLACE).distinct(), None
-    for radius in radii_km:
-        found = written(_nearest_within(unanswered, stations, radius, radii_km[-1]), "nearest")
-        unanswered = unanswered.join(found, PLACE, "left_anti")
-        answers = found if answers is None else answers.unionByName(found)
-    listed = cities.select("city", *PLACE).distinct()
-    return lookup_join(listed, answers, PLACE, "left").select(
-        "city", *PLACE, "obs_id", "temperature", "distance_km"
-    )
 
+def _ranked_reading() -> Column:
+    """A reading as a struct that sorts by its time and then by its arrival."""
+    return F.struct("observed_at", "obs_id", "temperature")
 
-def _has_all(columns: Sequence[str]) -> Column:
-    return reduce(operator.and_, map(F.isnotnull, columns))
 
+def _answer_in_order(events: DataFrame) -> DataFrame:
+    """The requests among ``events``, each with the last ``reading`` up to it."""
+    until_now = Window.partitionBy(*PLACE).orderBy("at")
+    carried = events.withColumn("reading", F.max("reading").over(until_now))
+    return carried.where("request_id IS NOT NULL")
 
-def _last_arrival() -> list[Column]:
-    """Aggregates for the ``obs_id`` and ``temperature`` of the last reading to arrive."""
-    return [F.max("obs_id").alias("obs_id"), F.max_by("temperature", "obs_id").alias("temperature")]
 
+def _answer_by_instant(events: DataFrame) -> DataFrame:
+    """:func:`_answer_in_order` for busy places, where even one instant may be too much for a task.
 
-def _nearest_within(
-    places: DataFrame, stations: DataFrame, radius: float, limit: float
-) -> DataFrame:
-    """The winning station of each place that has a station within ``radius``."""
-    here = (F.col("latitude"), F.col("longitude"))
-    there = (F.col("station_lat"), F.col("station_lon"))
-    distance, reach = F.col("distance_km"), radius + 2 * MILLIMETRE_KM
-    candidates = (
-        lookup_join(
-            stations.withColumn("cell", geo.space_cell(*there, reach)),
-            places.withColumn("cell", F.explode(geo.cells_in_reach(*here, reach))),
-            ["cell"],
-        )
-        .withColumn("distance_km", geo.great_circle_km(*here, *there))
-        .where(distance <= min(reach, limit))
-        .select(*PLACE, "obs_id", "temperature", "distance_km")
+    Each distinct instant is answered once, and its requests then look the answer up.
+    """
+    instants = (
+        _having_all(events, MOMENT)
+        .groupBy(*MOMENT)
+        .agg(F.count("request_id").alias("requests"), F.max("reading").alias("reading"))
     )
-    candidates = written(candidates, "candidates")
-    least = candidates.groupBy(*PLACE).agg(F.min(distance).alias("least"))
-    return (
-        lookup_join(candidates, least.where(F.col("least") <= radius), PLACE)
-        .where(distance <= F.col("least") + MILLIMETRE_KM)
-        .groupBy(*PLACE)
-        .agg(
-            F.max("obs_id").alias("obs_id"),
-            *(F.max_by(name, "obs_id").alias(name) for name in ("temperature", "distance_km")),
-        )
+    carried = SlicedOrder(keys=PLACE, order=["at"]).with_preceding(
+        with_time_slices(instants, "at"), LAST_KNOWN, earlier=F.col("reading")
     )
+    current = F.coalesce("reading", "earlier").alias("reading")
+    answers = carried.where("requests > 0").select(*MOMENT, current)
+    requests = events.where("request_id IS NOT NULL").drop("reading")
+    return lookup_join(requests, answers, MOMENT, "left")

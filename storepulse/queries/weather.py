@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import spelling, weather
+from storepulse.operators import nearest, spelling, weather
 from storepulse.queries.defaults import WEATHER_AS_OF
 from storepulse.sources.tables import read_tables
 
@@ -33,7 +33,7 @@ def nearest_weather_reading(
 ) -> DataFrame:
     """Each city's temperature from the nearest place within 50 km that has a recent reading."""
     cities, readings = read_tables(spark, data_dir, "cities", "observations")
-    return weather.nearest_weather_reading(cities, readings, as_of)
+    return nearest.nearest_weather_reading(cities, readings, as_of)
 
 
 def suggest_city_names(spark: SparkSession, data_dir: str) -> DataFrame:

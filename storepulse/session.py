@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, how many running blocks rely on a value that unless_set() has given it.
+_users_of_defaults: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(
     app_name: str = "storepulse",
@@ -39,6 +44,25 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting ``value`` for the length of a block, unless the session has its own."""
+    with _defaults_lock:
+        is_ours = (spark, key) in _users_of_defaults or spark.conf.get(key, None) is None
+        if is_ours:
+            _users_of_defaults[spark, key] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            if is_ours:
+                _users_of_defaults[spark, key] -= 1
+                if not _users_of_defaults[spark, key]:
+                    del _users_of_defaults[spark, key]
+                    spark.conf.unset(key)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run in this JVM, so that they see its disk and its memory."""
     master = spark.sparkContext.master
@@ -61,6 +85,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/storepulse/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to the new folder ``path``, so that a filter on time can skip files.
+
+    Spark's default encoding of timestamps has no statistics to skip by.
+    """
+    encoding = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    with unless_set(rows.sparkSession, *encoding):
+        rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+
+
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and return that table.
 
@@ -93,5 +127,5 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T], at_once: int =
 
 
 def _write_new_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="errorifexists")
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from storepulse.frames import empty_table
 from storepulse.schemas import BIGINT, schema_of
+from storepulse.session import write_parquet
 from storepulse.sources import folders
 
 log = logging.getLogger(__name__)
@@ -128,8 +129,7 @@ class VersionedTable:
 
         version = Version(max(self._begun(), default=0) + 1, is_snapshot, tag)
         folder, kind = self.folder(version.number), "SNAPSHOT" if is_snapshot else "ADDITION"
-        declared = rows.select(*self.schema.names).to(self.schema)
-        declared.write.parquet(folder, partitionBy=list(self.partition_by))
+        write_parquet(rows.select(*self.schema.names).to(self.schema), folder, self.partition_by)
         folders.touch(self.spark, f"{folder}/_{kind}.{tag}")
         log.info("Wrote the %s %s", kind.lower(), folder)
         return version

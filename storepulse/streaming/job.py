@@ -2,14 +2,14 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from storepulse.session import staged
+from storepulse.session import staged, unless_set
 from storepulse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,10 @@ class StreamJob(ABC):
         """Run a micro-batch every ``interval``; without one, catch up and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        with _partitions_sized_to_cluster(self.spark):
+        # Spark never coalesces the partitions of a stream's state, so its default of 200 is far
+        # too many for a small cluster and too few for a large one.
+        cores = self.spark.sparkContext.defaultParallelism
+        with unless_set(self.spark, "spark.sql.shuffle.partitions", str(cores)):
             return writer.start(outputMode="update", checkpointLocation=f"{self.output}/checkpoint")
 
     def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
@@ -63,21 +66,3 @@ class StreamJob(ABC):
             if not rows.isEmpty():
                 self.handle(rows, f"batch-{batch_id}")
                 log.info("%s finished batch %d", type(self).__name__, batch_id)
-
-
-@contextmanager
-def _partitions_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Give a starting stream one partition per core, unless the session names a number.
-
-    Spark never coalesces the partitions of a stream's state, so its default of 200 is far too many
-    for a small cluster and too few for a large one.
-    """
-    key = "spark.sql.shuffle.partitions"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)

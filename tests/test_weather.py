@@ -7,6 +7,7 @@ import pytest
 
 from storepulse import schemas
 from storepulse.operators import weather
+from storepulse.operators.nearest import nearest_weather_reading
 from storepulse.operators.spelling import suggest_city_names
 from tests.building import assert_rows, at, table, tuples
 
@@ -52,7 +53,7 @@ def test_the_nearest_reading_is_found_across_the_date_line_and_the_pole(spark):
         return random.choice([at_pole, at_date_line, crowded])
 
     cities, stations = ([place() for _ in range(n)] for n in (400, 90))
-    found = weather.nearest_weather_reading(
+    found = nearest_weather_reading(
         table(spark, schemas.CITIES, [("", *city) for city in cities]),
         table(spark, schemas.OBSERVATIONS, [(n, *s, NOON, 1.0) for n, s in enumerate(stations)]),
         NOON,
