@@ -106,6 +106,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     FileLoader(spark, options.warehouse).start(stream, interval=options.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of past loads, and print the folders that may then be expired."""
+    print(*loader.Warehouse(spark, options.warehouse).compact(), sep="\n")
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the live feed of polls."""
     job = FEED_JOBS[options.job](spark, options.output)
@@ -114,6 +119,13 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     _preview(job.read())
 
 
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Write the uptime report for a week, a day and an hour of your choice."""
+    periods = ReportPeriods.fixed(options.week, options.day, options.hour)
+    tables = _store_tables(spark, options, periods)
+    _deliver(reporting.run_report(tables, periods, options.output, options.mode), options.csv)
+
+
 def _trigger(spark: SparkSession, options: Namespace) -> None:
     """Publish the rolling uptime report, and print its report id."""
     tables = _store_tables(spark, options, ReportPeriods.rolling(options.as_of))
@@ -131,11 +143,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Show a published report, or deliver it as CSV."""
-    report = ReportShelf(spark, options.reports).fetch(options.report_id)
-    if options.csv:
-        write_report_csv(report, options.csv)
-    else:
-        _preview(report.orderBy("store_id"))
+    _deliver(ReportShelf(spark, options.reports).fetch(options.report_id), options.csv)
 
 
 def _apply_requests(spark: SparkSession, options: Namespace) -> None:
@@ -160,6 +168,13 @@ def _store_tables(
     return read_store_tables(spark, options.data)
 
 
+def _deliver(report: DataFrame, csv_folder: str | None) -> None:
+    if csv_folder:
+        write_report_csv(report, csv_folder)
+    else:
+        _preview(report.orderBy("store_id"))
+
+
 def _preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=False)
 
@@ -196,6 +211,8 @@ def _add_loading_commands(add_command: AddCommand) -> None:
     for command in (load_inbox, watch):
         command.add_argument("--inbox", required=True, help="holds target_table=<t>/file_id=<n>/")
 
+    add_command("compact", _compact, "warehouse")
+
     follow = add_command("follow", _follow)
     follow.add_argument("job", choices=FEED_JOBS)
     follow.add_argument("--feed", required=True, help="the folder in which Parquet files arrive")
@@ -205,17 +222,24 @@ def _add_loading_commands(add_command: AddCommand) -> None:
 
 
 def _add_report_commands(add_command: AddCommand) -> None:
+    report = add_command("report", _report, *PLACES)
+    report.add_argument("--week", nargs=2, metavar=("FIRST", "LAST"), required=True, help="dates")
+    report.add_argument("--day", required=True, help="a UTC date")
+    report.add_argument("--hour", type=instant, required=True, help="the start of the hour")
+    report.add_argument("--output", required=True, help="for the report and the rows set aside")
+
     trigger = add_command("trigger", _trigger, *PLACES)
     trigger.add_argument("--as-of", type=instant, default=datetime.now(UTC), help="default: now")
     backfill = add_command("backfill", _backfill, *PLACES)
     for end in ("first", "last"):
         backfill.add_argument(f"--{end}", type=instant, required=True, help=f"the {end} hour")
-    for command in (trigger, backfill):
+    for command in (report, trigger, backfill):
         command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INTENDED)
 
     fetch = add_command("fetch", _fetch)
     fetch.add_argument("--report-id", help="such as 20230125-070000; default: the newest")
-    fetch.add_argument("--csv", help="a new folder for the report as CSV")
+    for command in (report, fetch):
+        command.add_argument("--csv", help="a new folder for the report as CSV")
     for command in (trigger, backfill, fetch):
         command.add_argument("--reports", required=True, help="the folder of published reports")
 

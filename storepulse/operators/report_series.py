@@ -27,8 +27,12 @@ from storepulse.operators.uptime import COUNTS, PERIOD_NAMES, report_from_totals
 
 
 def covered_span(first: str | datetime, last: str | datetime) -> Period:
-    """All the time that the rolling reports of the hours ``first`` to ``last`` look at."""
-    return Period("span", ReportPeriods.rolling(first).week.first, report_hour(last))
+    """All the time that the rolling reports of the hours ``first`` to ``last`` look at.
+
+    A week starts at its report's hour of the day, so a later report can reach back to midnight.
+    """
+    first_monday = ReportPeriods.rolling(first).week.first
+    return Period("span", first_monday.replace(hour=0), report_hour(last))
 
 
 def hourly_reports(

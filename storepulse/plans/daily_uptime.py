@@ -36,8 +36,10 @@ class DailyUptime:
 
     def build(self) -> None:
         """Write the table from the stored polls, unless it exists."""
-        days = uptime_by_utc_date(match_raw_polls(self.polls.base, self.calendars))
-        self.table.seed(days.withColumn("refreshed", F.lit(False)).hint("rebalance", "poll_date"))
+        if not self.table.versions():
+            days = uptime_by_utc_date(match_raw_polls(self.polls.base, self.calendars))
+            untouched = days.withColumn("refreshed", F.lit(False))
+            self.table.replace(untouched.hint("rebalance", "poll_date"))
 
     def apply(self, batch: DataFrame) -> None:
         """Add the new polls of a feed batch and upsert the store days that they change.
@@ -45,6 +47,7 @@ class DailyUptime:
         A batch that is applied again has no new polls. Each upsert is tagged with the number of the
         write of polls that it counts, so polls that a stopped run left uncounted are counted now.
         """
+        self.build()
         self.polls.merge(batch, prefer=["received_at"])
         counted = max(int(version.tag or 0) for version in self.table.versions())
         for version in self.polls.table.versions():

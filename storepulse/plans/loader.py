@@ -110,6 +110,18 @@ class Warehouse:
             )
             self.ledger.append(_outcomes(blocks, added), tag)
 
+    def compact(self) -> list[str]:
+        """Merge the many small writes of past loads; return the folders that are then obsolete.
+
+        Polls are ordered by time, so that reports and later loads skip most of their files.
+        """
+        tables = (*self.tables.values(), self.ledger, self.quarantine)
+        for table in tables:
+            if len(table.live_versions()) > 1:
+                columns = table.schema.names
+                table.compact([name for name in ("timestamp_utc", "store_id") if name in columns])
+        return [folder for table in tables for folder in table.obsolete_folders()]
+
     def _new_blocks(self, lines: DataFrame) -> DataFrame:
         """The blocks of the files that the ledger lacks, and whether their file ``is_sound``."""
         counted = {"data_lines": F.col("has_text"), "bad_lines": F.col("is_bad")}

@@ -64,7 +64,7 @@ class VersionedTable:
             raise ValueError(f"The table at {self.path} has no keys to upsert by")
         version = self.append(rows, tag)
         if len(self.live_versions()) > MAX_PENDING_UPSERTS:
-            self.compact()
+            self.compact(cluster_by=[*self.partition_by, *self.keys])
         return version
 
     def seed(self, rows: DataFrame) -> None:
@@ -72,9 +72,10 @@ class VersionedTable:
         if not self.versions():
             self.replace(rows)
 
-    def compact(self) -> None:
-        """Rewrite the table as one snapshot."""
-        self.replace(self.read())
+    def compact(self, cluster_by: Sequence[str] = ()) -> None:
+        """Rewrite the table as one snapshot, in files that each hold a range of ``cluster_by``."""
+        rows = self.read()
+        self.replace(rows.repartitionByRange(*cluster_by) if cluster_by else rows)
 
     def read(self) -> DataFrame:
         """The table as it is now; no rows before the first write."""

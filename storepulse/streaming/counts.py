@@ -73,7 +73,7 @@ class HourlyStoreCounts(StreamJob):
         super().__init__(spark, output)
         self.seen = self.table("seen_polls", FEED)
         self.late = self.table("late_polls", FEED)
-        self.counts = self.table("hourly_counts", HOURLY_COUNTS, keys=["store_id", "hour_start"])
+        self.counts = self.table("hourly_counts", HOURLY_COUNTS, keys=["hour_start", "store_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_placed())

@@ -131,6 +131,16 @@ def test_loading_named_files_twice_adds_nothing(spark, tmp_path):
         load_tables(spark, {"zones": str(path)}, f"{tmp_path}/tables")
 
 
+def test_compacting_a_warehouse_keeps_its_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    polls = warehouse.tables["store_status"]
+    for file_id, rows in enumerate([worked_example.POLLS[:5], worked_example.POLLS[5:]]):
+        polls.append(table(spark, polls.schema, [(*row, file_id) for row in rows]))
+    for _ in range(2):
+        assert warehouse.compact() == [polls.folder(1), polls.folder(2)]
+    assert_rows(warehouse.read().polls, worked_example.POLLS)
+
+
 def test_the_whole_job_from_files_to_csv_resumes(spark, tmp_path):
     for name, text in worked_example.csv_texts().items():
         deliver(tmp_path / "inbox", name, 1, text)

@@ -7,7 +7,7 @@ then lose some and repeat others.
 import pytest
 
 from storepulse import queries
-from tests.building import assert_rows, tuples
+from tests.building import tuples
 
 
 def lose_one_output_of_each_shuffle(spark, after_shuffle: int) -> int:
@@ -30,6 +30,7 @@ def new_shuffle_id(spark) -> int:
 def test_recomputed_tasks_agree_with_the_kept_ones(spark, awkward_dir, as_if_large, name):
     result = queries.catalog()[name](spark, awkward_dir)
     start = new_shuffle_id(spark)
-    unbroken = tuples(result)
+    # Rows are compared as text, in which NaN equals NaN.
+    unbroken = sorted(map(repr, tuples(result)))
     assert lose_one_output_of_each_shuffle(spark, after_shuffle=start) > 1
-    assert_rows(result, unbroken)
+    assert sorted(map(repr, tuples(result))) == unbroken

@@ -9,6 +9,7 @@ from storepulse.functions.periods import ReportPeriods, report_id
 from storepulse.operators import matching, uptime
 from storepulse.operators.calendars import matched_polls
 from storepulse.operators.matching import Mode
+from storepulse.operators.report_series import hourly_reports
 from storepulse.plans import reporting
 from storepulse.queries.defaults import PERIODS
 from storepulse.sources import reports
@@ -56,6 +57,20 @@ def test_counting_matches_agrees_with_listing_them(tables, mode):
     assert_rows(counted.drop("uptime", "downtime"), tuples(listed))
 
 
+def test_a_series_that_starts_late_in_the_day_covers_the_weeks_of_later_reports(spark):
+    # The week of the 23:00 report starts on Monday at 23:00, that of the next one at 00:00.
+    polls = [(1, "active", at("2023-01-16 05:00")), (1, "active", at("2023-01-24 23:00"))]
+    series = hourly_reports(
+        table(spark, schemas.POLLS, polls),
+        table(spark, schemas.SHIFTS, [(1, day, "00:00:00", "23:59:59") for day in range(7)]),
+        table(spark, schemas.ZONES, []),
+        first="2023-01-24 23:00",
+        last="2023-01-25 00:00",
+    )
+    weeks = series.select("report_id", "uptime_last_week")
+    assert_rows(weeks, [("20230125-000000", 1)])
+
+
 def test_malformed_setup_is_set_aside(spark, tables, tmp_path):
     bad_shifts = [(1, 2, "06:00:00", "closed"), (1, 7, "00:00:00", "01:00:00")]
     spoilt = tables._replace(
