@@ -15,6 +15,7 @@ from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, utc_offse
 from storepulse.operators.calendars import with_home_zone
 from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.matching import Mode
+from storepulse.operators.skew import spread_by
 
 
 def malformed_shifts(hours: DataFrame) -> DataFrame:
@@ -60,8 +61,9 @@ def open_intervals_utc(
     first_monday = local_from - F.pmod(local_from + EPOCH_WEEKDAY * DAY, WEEK)
     mondays = F.sequence(first_monday, local_until, F.lit(WEEK))
     midnight = F.col("monday") + F.col("day") * DAY - F.col("offset")
+    # A store's week is shuffled before it is repeated, and then stays together for the merging.
     pieces = (
-        with_home_zone(normalize_business_hours(hours), zones)
+        spread_by(with_home_zone(normalize_business_hours(hours), zones), "store_id")
         # A few rows for each of at most some six hundred zones.
         .join(F.broadcast(_offset_spans(zones, first, last)), "timezone_str")
         .withColumn("monday", F.explode(mondays))

@@ -10,8 +10,9 @@ from storepulse import jvm
 from storepulse.functions.clock import time_slot
 from storepulse.schemas import TIMESTAMP
 
-# The size of a row that holds one hash.
-BYTES_PER_KEY_HASH = 16
+# A Bloom filter is a table with a row per 64-bit word. Fuller words would let most keys pass.
+BYTES_PER_WORD = 24
+MAX_KEYS_PER_WORD = 32
 
 
 def distinct_rows(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -67,17 +68,29 @@ def within_time_span(batch: DataFrame, column: str, slot_seconds: int = 1) -> Co
 def _keys_near(stored_keys: DataFrame, batch: DataFrame, time_keys: Sequence[str]) -> DataFrame:
     """All the ``stored_keys`` that ``batch`` holds too, and as few others as a scan can tell.
 
-    Only the batch's time span is read. If the batch has few enough rows for the hashes of its
-    keys to be broadcast, those sift the rest.
+    Only the batch's time span is read. A Bloom filter as large as a broadcast may be sifts the
+    rest, unless the batch has too many rows for it.
     """
     size, *spans = batch.agg(F.count("*"), *map(_slot_span, time_keys)).first()
     for key, span in zip(time_keys, spans, strict=True):
         stored_keys = stored_keys.where(_in_slots(key, *span))
-    if size * BYTES_PER_KEY_HASH > jvm.broadcast_threshold(batch.sparkSession):
+    words = jvm.broadcast_threshold(batch.sparkSession) // BYTES_PER_WORD
+    if size >= words * MAX_KEYS_PER_WORD:
         return stored_keys
-    key_hash = F.xxhash64(*stored_keys.columns)
-    hashes = F.broadcast(batch.select(key_hash.alias("_hash")))
-    return stored_keys.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+    word, bits = _bloom_position(stored_keys.columns, words)
+    bloom = batch.select(word.alias("_word"), bits.alias("_bits"))
+    if size > words:
+        bloom = bloom.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return stored_keys.join(F.broadcast(bloom), is_set, "left_semi")
+
+
+def _bloom_position(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key belongs to, and the two bits that it sets there."""
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.hash(F.lit(n), *keys)) for n in (1, 2))
+    return F.pmod(F.xxhash64(*keys), words), first.bitwiseOR(second)
 
 
 def _slot_span(column: str, slot_seconds: int = 1) -> Column:

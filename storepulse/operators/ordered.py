@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import MINUTE, time_slot
-from storepulse.operators.skew import Step, split_by_load
+from storepulse.operators.skew import Step, split_by_load, spread_by
 
 type Shift = Callable[[str], Column]
 
@@ -109,30 +109,31 @@ class SlicedOrder(KeyOrder):
             )
             for name, value in values.items()
         }
-        return (
+        traded = (
             rows.withColumns({"_leads_slice": F.row_number().over(in_slice) == 1, **of_slice})
             .withColumns(leaders_only)
             .withColumns(before_slice)
-            .withColumns(before_row)
             .drop("_leads_slice")
         )
+        return spread_by(traded, *self.keys, self.slice).withColumns(before_row)
 
     def _with_neighbour(self, rows: DataFrame, shift: Shift, columns: dict[str, str]) -> DataFrame:
         in_slice = self.within_slice()
         is_first = F.lag(self.slice).over(in_slice).isNull()
         is_last = F.lead(self.slice).over(in_slice).isNull()
         near = {name: shift(column).over(in_slice) for name, column in columns.items()}
-        near["_at_edge"] = is_first | is_last
+        near["_lane"] = self.lane(is_first | is_last)
         near["_neighbour_is_near"] = shift(self.slice).over(in_slice).isNotNull()
 
-        across = self.within_lane(self.lane(F.col("_at_edge")))
+        across = self.within_lane("_lane")
         found = {
             name: F.when(F.col("_neighbour_is_near"), F.col(name)).otherwise(
                 shift(column).over(across)
             )
             for name, column in columns.items()
         }
-        return rows.withColumns(near).withColumns(found).drop("_at_edge", "_neighbour_is_near")
+        by_lane = spread_by(rows.withColumns(near), *self.keys, "_lane")
+        return by_lane.withColumns(found).drop("_lane", "_neighbour_is_near")
 
 
 def in_key_order(

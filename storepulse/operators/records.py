@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.common import computed_once
 from storepulse.functions.record_rules import parse_gpa
 from storepulse.operators.skew import lookup_join
 from storepulse.operators.validation import (
@@ -45,9 +46,9 @@ def insert_records(table: DataFrame, creates: DataFrame, batch_id: str = "") ->
 
     Each request is ``created``, ``invalid`` or a ``duplicate_id``, and if created has its record.
     """
-    checked = assign_ids(validate_records(creates), batch_id).select(
+    checked = validate_records(assign_ids(creates, batch_id)).select(
         "seq",
-        F.when(is_valid(), F.col("record_id")).alias("student_id"),
+        computed_once(F.when(is_valid(), F.col("record_id"))).alias("student_id"),
         "id_is_generated",
         *TEXT_FIELDS,
         parse_gpa(F.col("gpa")).alias("gpa"),

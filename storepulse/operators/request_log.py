@@ -68,36 +68,35 @@ def request_outcomes(table: DataFrame, requests: DataFrame, batch_id: str = "")
 
 
 def final_states(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
-    """Per id that ever had a record, its last :data:`TRACKED_STUDENTS` row and ``is_deleted``.
+    """Per id with a record before or after the log: :data:`TRACKED_STUDENTS` and ``is_deleted``.
 
-    The record that survives is the first one added after the id's last delete, and each of its
-    fields is that of the last patch after it. All three are plain minima and maxima, so even the
-    busiest id is reduced before it is shuffled.
+    A stored record survives if its id is never deleted. Otherwise the first create after the last
+    delete does. Each field is then that of the last patch after it. These are plain minima and
+    maxima, so even the busiest id is reduced before it is shuffled.
     """
-    deletes = requests.where(is_operation(DELETE))
-    last_deletes = deletes.groupBy("student_id").agg(F.max("seq").alias("deleted_at"))
-    writes = _events(table, requests.where(is_operation(CREATE, PATCH)), batch_id).where("is_valid")
 
-    adds = is_operation(STORED, CREATE)
-    outlives_deletes = F.isnull("deleted_at") | (F.col("seq") > F.col("deleted_at"))
-    # In a struct, the null seq of a stored record counts as the smallest.
-    survivor = F.min(F.when(adds & outlives_deletes, F.struct("seq", *FIELDS, "origin")))
-    last_patches = (
-        F.max(F.when(~adds & F.isnotnull(name), F.struct("seq", name))).alias(name)
-        for name in FIELDS
-    )
+    def first_record(operation: str) -> Column:
+        return F.min(F.when(is_operation(operation), F.struct("seq", *FIELDS, "origin")))
+
+    def last_patch(name: str) -> Column:
+        return F.max(F.when(is_operation(PATCH) & F.isnotnull(name), F.struct("seq", name)))
 
     def final_value(name: str) -> Column:
         patch, record = F.col(name), F.col("record")
         is_unpatched = patch.isNull() | (patch["seq"] < record["seq"])
         return F.when(is_unpatched, record[name]).otherwise(patch[name]).alias(name)
 
+    undeleted = F.when(~F.bool_or(is_operation(DELETE)), first_record(STORED))
     is_deleted = F.isnull("record").alias("is_deleted")
     return (
-        lookup_join(writes, last_deletes, ["student_id"], "left")
+        stacked(_stored_events(table), _changes_that_may_last(requests, batch_id))
         .groupBy("student_id")
-        .agg(survivor.alias("record"), F.bool_or(adds).alias("had_record"), *last_patches)
-        .where("had_record")
+        .agg(
+            F.coalesce(undeleted, first_record(CREATE)).alias("record"),
+            F.bool_or(is_operation(STORED)).alias("was_stored"),
+            *(last_patch(name).alias(name) for name in FIELDS),
+        )
+        .where("was_stored OR record IS NOT NULL")
         .select("student_id", *map(final_value, FIELDS), "record.origin.*", is_deleted)
     )
 
@@ -160,22 +159,25 @@ def _along_log(
 ) -> DataFrame:
     """``analyse`` each id's stored record and requests as events that know if they take effect."""
     return in_key_order(
-        _events(table, requests, batch_id),
+        stacked(_stored_events(table), _request_events(requests, batch_id)),
         BY_ID_AND_SEQ,
         lambda events, order: analyse(_with_existence(events, order), order),
         _with_seq_slices,
     )
 
 
-def _events(table: DataFrame, requests: DataFrame, batch_id: str) -> DataFrame:
-    """Stored records and requests as one log, with the ``origin`` that each would give a record."""
-    stored = tracked(table).select(
+def _stored_events(table: DataFrame) -> DataFrame:
+    return tracked(table).select(
         *STUDENTS.names,
         F.lit(STORED).alias("operation"),
         F.lit(True).alias("is_valid"),
         F.struct("created_seq", "id_is_generated").alias("origin"),
     )
-    checked = assign_ids(validate_requests(requests), batch_id).select(
+
+
+def _request_events(requests: DataFrame, batch_id: str) -> DataFrame:
+    """Requests under the id of their record, with the ``origin`` that a create would give it."""
+    return validate_requests(assign_ids(requests, batch_id)).select(
         F.col("record_id").alias("student_id"),
         *TEXT_FIELDS,
         parse_gpa(F.col("gpa")).alias("gpa"),
@@ -184,7 +186,19 @@ def _events(table: DataFrame, requests: DataFrame, batch_id: str) -> DataFrame:
         F.struct(F.col("seq").alias("created_seq"), "id_is_generated").alias("origin"),
         "seq",
     )
-    return stacked(stored, checked)
+
+
+def _changes_that_may_last(requests: DataFrame, batch_id: str) -> DataFrame:
+    """The valid patches and deletes, and the valid creates that no delete of their id follows."""
+
+    def valid(*operations: str) -> DataFrame:
+        events = _request_events(requests.where(is_operation(*operations)), batch_id)
+        return events.where("is_valid").drop("is_valid")
+
+    deletes = requests.where(is_operation(DELETE))
+    last_deletes = deletes.groupBy("student_id").agg(F.max("seq").alias("deleted_at"))
+    creates = lookup_join(valid(CREATE), last_deletes, ["student_id"], "left")
+    return stacked(creates.where("deleted_at IS NULL OR seq > deleted_at"), valid(PATCH, DELETE))
 
 
 def _with_seq_slices(events: DataFrame) -> DataFrame:

@@ -46,6 +46,17 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle ``rows`` by ``columns`` into partitions that Spark will not merge again.
+
+    Spark merges partitions by their compressed size. That understates the work in rows that
+    compress very well, as those of one key do, or that are about to be multiplied.
+    """
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return rows.repartition(int(chosen or spark.sparkContext.defaultParallelism), *columns)
+
+
 def busy_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test, never null, for the at most ``MAX_BUSY_KEYS`` busy keys of ``rows``; None if none is.
 

@@ -45,7 +45,8 @@ def assign_ids(requests: DataFrame, batch_id: str = "") -> DataFrame:
     fresh = rules.derived_id(F.lit(batch_id), *map(F.col, ("seq", *TEXT_FIELDS)))
     generated = creates & sent.isNull()
     record_id = F.when(generated, fresh).when(creates, rules.canonical_id(sent)).otherwise(sent)
-    return requests.withColumns({"record_id": record_id, "id_is_generated": generated})
+    assigned = requests.withColumn("record_id", computed_once(record_id))
+    return assigned.withColumn("id_is_generated", generated)
 
 
 def validate_records(creates: DataFrame) -> DataFrame:
@@ -105,19 +106,16 @@ def bodies_as_requests(bodies: DataFrame) -> DataFrame:
 
 
 def _errors(is_whole_record: Column) -> Column:
-    student_id, email, gpa = F.col("student_id"), F.col("email"), F.col("gpa").cast("string")
-    number = rules.parse_gpa(gpa)
-
-    def lacks(field: str) -> Column:
-        return is_whole_record & F.col(field).isNull()
-
-    fails = {
-        "student_id": is_whole_record & ~rules.is_record_id(student_id),
-        "name": lacks("name"),
-        "email": lacks("email") | ~rules.is_email(email),
-        "course": lacks("course"),
-        "gpa": lacks("gpa")
-        | (gpa.isNotNull() & number.isNull())
-        | (is_whole_record & (number > rules.MAX_GPA)),
+    def fails(field: str, is_good: Column) -> Column:
+        """A missing field fails only in a whole record, and any other unless it ``is_good``."""
+        return F.when(F.isnull(field), is_whole_record).otherwise(~is_good.eqNullSafe(True))
+
+    highest_gpa = F.when(is_whole_record, rules.MAX_GPA).otherwise(float("inf"))
+    failures = {
+        "student_id": is_whole_record & ~rules.is_record_id(F.col("student_id")),
+        "name": fails("name", F.lit(True)),
+        "email": fails("email", rules.is_email(F.col("email"))),
+        "course": fails("course", F.lit(True)),
+        "gpa": fails("gpa", rules.parse_gpa(F.col("gpa").cast("string")) <= highest_gpa),
     }
-    return F.concat_ws(",", *(F.when(failed, field) for field, failed in fails.items()))
+    return F.concat_ws(",", *(F.when(failed, field) for field, failed in failures.items()))

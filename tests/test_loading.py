@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from storepulse import schemas
 from storepulse.functions.csv_fields import NULL_TOKENS
 from storepulse.operators.csv_records import bad_lines, parse_records
-from storepulse.operators.keyed import absent_rows, insert_if_absent
+from storepulse.operators.keyed import BYTES_PER_WORD, absent_rows, insert_if_absent
 from storepulse.plans.loader import Warehouse, load_inbox, load_tables
 from storepulse.plans.reporting import load_and_publish
 from storepulse.queries.defaults import PERIODS
@@ -76,16 +76,19 @@ def test_insert_if_absent_keeps_stored_rows_and_takes_nulls_as_equal(spark):
     assert insert_if_absent(once.drop("added"), batch, ["store_id"]).where("added").isEmpty()
 
 
-@pytest.mark.parametrize(("threshold", "is_sifted"), [("48", True), ("47", False)])
-def test_a_batch_is_broadcast_only_if_its_rows_are_few(spark, threshold, is_sifted):
+@pytest.mark.parametrize(("words", "is_sifted"), [(1000, True), (10, True), (3, False), (0, False)])
+def test_stored_keys_are_sifted_only_by_a_filter_that_fits_a_broadcast(spark, words, is_sifted):
     instants = [at("2023-01-20"), at("2023-01-21 23:59:59.999999"), None]
-    stored = table(spark, schemas.POLLS, [(1, "active", instant) for instant in instants])
-    new = (2, "inactive", instants[0])
-    batch = table(spark, schemas.POLLS, [new, (1, None, instants[1]), (1, None, None)])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+
+    def polls(stores, status):
+        return [(store, status, instant) for store in stores for instant in instants]
+
+    stored = table(spark, schemas.POLLS, polls([None, *range(100)], "active"))
+    batch = table(spark, schemas.POLLS, polls([None, *range(70, 130)], None))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(words * BYTES_PER_WORD)}):
         absent = absent_rows(stored, batch, schemas.POLL_KEY)
         assert ("Broadcast" in physical_plan(absent)) == is_sifted
-        assert_rows(absent, [new])
+        assert_rows(absent, polls(range(100, 130), None))
 
 
 @pytest.mark.parametrize("stopped_table", ["/store_timezone/", "/ledger/"])

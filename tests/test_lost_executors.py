@@ -1,36 +1,44 @@
 """Results stay whole when some tasks are computed again and the output of the others is kept.
 
-That is what follows the loss of an executor. A plan that sent rows to partitions by chance would
-then lose some and repeat others.
+That is what follows the loss of an executor. A plan that sends rows to partitions by chance then
+loses some rows and repeats others.
 """
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storepulse import queries
 from tests.building import tuples
 
 
-def lose_one_output_of_each_shuffle(spark, after_shuffle: int) -> int:
-    """Make Spark forget one task's output of every newer shuffle; return how many it forgot."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    shuffles = list(filter(tracker.containsShuffle, range(after_shuffle, new_shuffle_id(spark))))
-    for shuffle in shuffles:
-        first_output = tracker.shuffleStatuses().apply(shuffle).mapStatuses()[0]
-        tracker.unregisterMapOutput(shuffle, 0, first_output.location())
-    return len(shuffles)
+def rows_before_and_after_a_loss(result: DataFrame) -> tuple[list[str], list[str]]:
+    """Run ``result``, lose every other task's output in each of its shuffles, and run it again.
 
+    Rows are given as text, in which NaN equals NaN.
+    """
+    context = result.sparkSession.sparkContext._jsc.sc()
+    tracker, first_shuffle = context.env().mapOutputTracker(), context.newShuffleId()
+    # Behind one more shuffle, the query's own last stage is only partly computed again too.
+    gathered = result.repartition(2, F.xxhash64(*result.columns))
+    before = sorted(map(repr, tuples(gathered)))
+    for shuffle in filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())):
+        outputs = list(tracker.shuffleStatuses().apply(shuffle).mapStatuses())
+        for task in range(0, len(outputs), 2):
+            tracker.unregisterMapOutput(shuffle, task, outputs[task].location())
+    return before, sorted(map(repr, tuples(gathered)))
 
-def new_shuffle_id(spark) -> int:
-    return spark.sparkContext._jsc.sc().newShuffleId()
+
+def test_such_a_loss_breaks_a_plan_that_relies_on_chance(spark):
+    by_chance = F.expr("java_method('java.lang.Math', 'random')")
+    salted = spark.range(0, 1000, numPartitions=4).withColumn("salt", by_chance)
+    before, after = rows_before_and_after_a_loss(salted.repartition(4, "salt").drop("salt"))
+    assert before != after
 
 
 @pytest.mark.parametrize(
     "name", ["business_hour_polls", "lookup_students", "outage_episodes", "weather_at_request_time"]
 )
 def test_recomputed_tasks_agree_with_the_kept_ones(spark, awkward_dir, as_if_large, name):
-    result = queries.catalog()[name](spark, awkward_dir)
-    start = new_shuffle_id(spark)
-    # Rows are compared as text, in which NaN equals NaN.
-    unbroken = sorted(map(repr, tuples(result)))
-    assert lose_one_output_of_each_shuffle(spark, after_shuffle=start) > 1
-    assert sorted(map(repr, tuples(result))) == unbroken
+    before, after = rows_before_and_after_a_loss(queries.catalog()[name](spark, awkward_dir))
+    assert before == after
