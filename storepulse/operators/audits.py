@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.frames import stacked
 from storepulse.functions import clock
+from storepulse.functions.common import sum_where
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.functions.periods import Period, in_any
 from storepulse.operators.calendars import (
@@ -105,11 +106,23 @@ def report_mode_comparison(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, period: Period
 ) -> DataFrame:
     """Per store, the figures of ``period`` beside the legacy ones, and whether they differ."""
-    recent = polls.where(period.contains())
-    current = _figures(matched_polls(recent, hours, zones), "{}")
-    legacy = _figures(matched_polls(recent, hours, zones, Mode.AS_WRITTEN), "old_{}")
-    differs = F.expr("uptime <> old_uptime OR downtime <> old_downtime")
-    return _add_up_by_store(current, legacy).withColumn("differs", differs)
+    is_legacy = F.col("is_legacy")
+    both_calendars = stacked(
+        store_calendars(hours, zones, Mode.INTENDED).withColumn("is_legacy", F.lit(False)),
+        store_calendars(hours, zones, Mode.AS_WRITTEN).withColumn("is_legacy", F.lit(True)),
+    )
+    matched = match_raw_polls(polls.where(period.contains()), both_calendars)
+    side_by_side = (
+        sum_where(applies, measure).alias(prefix + measure)
+        for prefix, applies in (("", ~is_legacy), ("old_", is_legacy))
+        for measure in ("uptime", "downtime")
+    )
+    return (
+        status_counts(matched, ["store_id", is_legacy])
+        .groupBy("store_id")
+        .agg(*side_by_side)
+        .withColumn("differs", F.expr("uptime <> old_uptime OR downtime <> old_downtime"))
+    )
 
 
 def late_poll_restatement(
@@ -120,8 +133,8 @@ def late_poll_restatement(
     stored = polls.where(in_scope)
     late = absent_rows(stored, feed.where(in_scope).select(*schemas.POLLS.names), schemas.POLL_KEY)
     calendars = store_calendars(hours, zones)
-    before = _figures(match_raw_polls(stored, calendars), "{}_before")
-    gained = _figures(count_matches(late, calendars), "{}_gained")
+    before = _figures(match_raw_polls(stored, calendars), "before")
+    gained = _figures(count_matches(late, calendars), "gained")
     return (
         _add_up_by_store(before, gained)
         .where("uptime_gained + downtime_gained > 0")
@@ -222,9 +235,9 @@ def _count_distinct_polls(polls: DataFrame, conditions: Mapping[str, Column]) ->
     return per_key(polls, ["store_id"], count)
 
 
-def _figures(matched: DataFrame, pattern: str) -> DataFrame:
-    """Each store's uptime and downtime, under names that follow ``pattern``."""
-    named = (F.col(measure).alias(pattern.format(measure)) for measure in ("uptime", "downtime"))
+def _figures(matched: DataFrame, suffix: str) -> DataFrame:
+    """Each store's uptime and downtime, under names that end in ``suffix``."""
+    named = (F.col(measure).alias(f"{measure}_{suffix}") for measure in ("uptime", "downtime"))
     return status_counts(matched).select("store_id", *named)
 
 

@@ -98,7 +98,10 @@ def match_raw_polls(
     matched = match(ordinary.repartition("store_id"), calendars.hint("merge"))
     if is_busy is None:
         return matched
-    return matched.unionByName(match(placed.where(is_busy), F.broadcast(calendars.where(is_busy))))
+    # The test for busy stores goes by hash, so it needs ids of the polls' type.
+    as_in_polls = F.col("store_id").try_cast(placed.schema["store_id"].dataType)
+    few = calendars.withColumn("store_id", as_in_polls).where(is_busy)
+    return matched.unionByName(match(placed.where(is_busy), F.broadcast(few)))
 
 
 def home_zones(zones: DataFrame) -> DataFrame:

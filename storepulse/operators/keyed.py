@@ -68,8 +68,8 @@ def within_time_span(batch: DataFrame, column: str, slot_seconds: int = 1) -> Co
 def _keys_near(stored_keys: DataFrame, batch: DataFrame, time_keys: Sequence[str]) -> DataFrame:
     """All the ``stored_keys`` that ``batch`` holds too, and as few others as a scan can tell.
 
-    Only the batch's time span is read. A Bloom filter as large as a broadcast may be sifts the
-    rest, unless the batch has too many rows for it.
+    Only the batch's time span is read. The rest is sifted through a Bloom filter of the batch's
+    keys, which is sized to the broadcast threshold, unless the batch has too many rows for it.
     """
     size, *spans = batch.agg(F.count("*"), *map(_slot_span, time_keys)).first()
     for key, span in zip(time_keys, spans, strict=True):
@@ -78,7 +78,9 @@ def _keys_near(stored_keys: DataFrame, batch: DataFrame, time_keys: Sequence[str
     if size >= words * MAX_KEYS_PER_WORD:
         return stored_keys
 
-    word, bits = _bloom_position(stored_keys.columns, words)
+    # Equal values hash alike only if they have the same type.
+    widened = stored_keys.union(batch.select(*stored_keys.columns)).schema
+    word, bits = _bloom_position([F.col(key.name).cast(key.dataType) for key in widened], words)
     bloom = batch.select(word.alias("_word"), bits.alias("_bits"))
     if size > words:
         bloom = bloom.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
@@ -86,7 +88,7 @@ def _keys_near(stored_keys: DataFrame, batch: DataFrame, time_keys: Sequence[str
     return stored_keys.join(F.broadcast(bloom), is_set, "left_semi")
 
 
-def _bloom_position(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+def _bloom_position(keys: Sequence[Column], words: int) -> tuple[Column, Column]:
     """The word of a Bloom filter that a key belongs to, and the two bits that it sets there."""
     one = F.lit(1).cast("long")
     first, second = (F.call_function("shiftleft", one, F.hash(F.lit(n), *keys)) for n in (1, 2))

@@ -76,6 +76,13 @@ def test_insert_if_absent_keeps_stored_rows_and_takes_nulls_as_equal(spark):
     assert insert_if_absent(once.drop("added"), batch, ["store_id"]).where("added").isEmpty()
 
 
+def test_keys_of_a_narrower_type_are_still_recognized(spark):
+    narrow = table(spark, "store_id INT", [(1,), (2,)])
+    wide = table(spark, "store_id BIGINT", [(1,), (2**40,)])
+    assert_rows(absent_rows(narrow, wide, ["store_id"]), [(2**40,)])
+    assert_rows(absent_rows(wide, narrow, ["store_id"]), [(2,)])
+
+
 @pytest.mark.parametrize(("words", "is_sifted"), [(1000, True), (10, True), (3, False), (0, False)])
 def test_stored_keys_are_sifted_only_by_a_filter_that_fits_a_broadcast(spark, words, is_sifted):
     instants = [at("2023-01-20"), at("2023-01-21 23:59:59.999999"), None]

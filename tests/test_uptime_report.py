@@ -10,6 +10,7 @@ from storepulse.operators import matching, uptime
 from storepulse.operators.calendars import matched_polls
 from storepulse.operators.matching import Mode
 from storepulse.operators.report_series import hourly_reports
+from storepulse.operators.skew import BUSY_KEY_ROWS
 from storepulse.plans import reporting
 from storepulse.queries.defaults import PERIODS
 from storepulse.sources import reports
@@ -43,6 +44,12 @@ def test_store_ids_may_be_text(tables):
     assert_rows(uptime.uptime_report(*named, PERIODS), expected)
 
 
+def test_a_busy_store_finds_hours_whose_ids_have_a_narrower_type(spark, tables, as_if_large):
+    setup = (rows.withColumn("store_id", rows.store_id.cast("int")) for rows in tables[1:])
+    with settings(spark, {BUSY_KEY_ROWS: "2"}):
+        assert_rows(uptime.uptime_report(tables.polls, *setup, PERIODS), worked_example.INTENDED)
+
+
 def test_one_pass_equals_three_periods_joined(tables):
     labelled = (uptime.label_period(uptime.period_uptime(*tables, [p]), p) for p in PERIODS)
     joined = uptime.join_periods(*labelled)
