@@ -249,7 +249,7 @@ def _add_student_commands(add_command: AddCommand) -> None:
     apply.add_argument("--requests", required=True, help="the log of requests, as Parquet")
     apply.add_argument("--batch-id", required=True, help="a name that no other log has")
     export = add_command("export-students", _export_students)
-    export.add_argument("--json", required=True, help="a new folder for the records")
+    export.add_argument("--json", required=True, help="gets a numbered folder for each export")
     for command in (apply, export):
         command.add_argument("--students", required=True, help="the folder of the student table")
 

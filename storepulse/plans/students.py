@@ -14,6 +14,7 @@ from storepulse.operators.skew import spread_if_small
 from storepulse.operators.validation import bodies_as_requests, invalid_requests
 from storepulse.schemas import STUDENTS
 from storepulse.session import concurrently, staged
+from storepulse.sources import folders
 from storepulse.sources.versioned import VersionedTable, write_snapshot
 
 
@@ -70,15 +71,16 @@ def replay_requests(
     return students.read_version(snapshot)
 
 
-def export_pages(table: DataFrame, path: str, page_size: int = records.PAGE_SIZE) -> DataFrame:
-    """Write all records to the new folder ``path`` as JSON lines, and return them as read back.
+def export_pages(table: DataFrame, root: str, page_size: int = records.PAGE_SIZE) -> DataFrame:
+    """Publish all records as the next edition of JSON lines in ``root``; return them as read back.
 
     The id is named ``_id``. The page is a member of each record and not a folder, since a large
     table has millions of pages.
     """
+    spark = table.sparkSession
     documents = records.paginate(table, page_size).withColumnRenamed("student_id", "_id")
-    documents.write.json(path)
-    exported = table.sparkSession.read.schema(documents.schema).json(path, mode="FAILFAST")
+    edition = folders.publish_edition(spark, root, documents.write.json)
+    exported = spark.read.schema(documents.schema).json(edition, mode="FAILFAST")
     return exported.select(F.col("_id").alias("student_id"), *documents.columns[1:])
 
 

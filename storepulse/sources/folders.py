@@ -3,12 +3,19 @@
 They go through Hadoop, so they work on every file system that Spark can write to.
 """
 
+import logging
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from storepulse.jvm import hadoop_path
 
+log = logging.getLogger(__name__)
+
+EDITION_DIGITS = 8
+
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match the glob ``pattern``; none if it is missing."""
@@ -36,3 +43,19 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"Cannot move {source} to {destination}")
+
+
+def publish_edition(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder below ``root`` for others to fetch, and return its path.
+
+    The folder gets its name only when it is complete. Names are numbers, and the newest edition has
+    the greatest. A stopped write leaves a draft whose name starts with ``_``.
+    """
+    draft = f"{root}/_draft-{uuid.uuid4().hex}"
+    write(draft)
+    earlier = find(spark, root, "[0-9]" * EDITION_DIGITS)
+    number = int(earlier[-1][-EDITION_DIGITS:]) + 1 if earlier else 1
+    edition = f"{root}/{number:0{EDITION_DIGITS}d}"
+    move(spark, draft, edition)
+    log.info("Published %s", edition)
+    return edition

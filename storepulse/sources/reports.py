@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from storepulse.functions.periods import report_id
 from storepulse.operators.uptime import HEADINGS, REPORT, sort_report
 from storepulse.schemas import STRING, schema_of
 from storepulse.session import written
-from storepulse.sources import csv_files
+from storepulse.sources import csv_files, folders
 from storepulse.sources.versioned import Version, VersionedTable
 
 NAMED_REPORT = schema_of(schema_of(report_id=STRING), REPORT)
@@ -83,6 +84,11 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     ordered.withColumnsRenamed(HEADINGS).write.csv(path, header=True)
 
 
+def publish_report_csv(report: DataFrame, root: str) -> str:
+    """:func:`write_report_csv` as the next edition below ``root``, whose folder is returned."""
+    return folders.publish_edition(report.sparkSession, root, partial(write_report_csv, report))
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV report as a report again."""
     return csv_files.scan_csv(spark, path, REPORT)

@@ -15,7 +15,7 @@ from storepulse.operators.keyed import BYTES_PER_WORD, absent_rows, insert_if_ab
 from storepulse.plans.loader import Warehouse, load_inbox, load_tables
 from storepulse.plans.reporting import load_and_publish
 from storepulse.queries.defaults import PERIODS
-from storepulse.sources import versioned
+from storepulse.sources import folders, versioned
 from storepulse.sources.csv_files import scan_csv
 from storepulse.sources.deliveries import unpack_deliveries
 from storepulse.sources.reports import read_report_csv
@@ -161,6 +161,18 @@ def test_the_whole_job_from_files_to_csv_resumes(spark, tmp_path):
     assert_rows(read_report_csv(spark, load_and_publish(*job)), worked_example.INTENDED)
 
 
+def test_an_edition_gets_the_next_number_only_when_it_is_complete(spark, tmp_path):
+    def write(draft):
+        folders.touch(spark, f"{draft}/part")
+
+    root = str(tmp_path)
+    assert folders.publish_edition(spark, root, write) == f"{root}/00000001"
+    with stop_at_write(2), pytest.raises(Stop):
+        folders.publish_edition(spark, root, lambda draft: [write(f"{draft}/{n}") for n in "ab"])
+    assert folders.publish_edition(spark, root, write) == f"{root}/00000002"
+    assert sorted(path.name for path in tmp_path.glob("[!_]*")) == ["00000001", "00000002"]
+
+
 class TestVersionedTable:
     @pytest.fixture
     def zones(self, spark, tmp_path):

@@ -167,4 +167,4 @@ def test_pages_are_full_and_text_survives_the_export(spark, tmp_path, as_if_larg
     exported = jobs.export_pages(shuffled, f"{tmp_path}/pages", page_size=10)
     paged = [(row[0], n // 10 + 1, n % 10 + 1, *row[1:]) for n, row in enumerate(rows)]
     assert_rows(exported, paged)
-    assert "_id" in spark.read.json(f"{tmp_path}/pages").columns
+    assert "_id" in spark.read.json(f"{tmp_path}/pages/00000001").columns
