@@ -12,7 +12,7 @@ from storepulse.functions.clock import HOUR, MICROS
 from storepulse.functions.localtime import local_hour_number
 from storepulse.functions.periods import report_hour
 from storepulse.models.smoothing import smoothed_mean
-from storepulse.operators.calendars import with_home_zone
+from storepulse.operators.calendars import in_home_zones
 from storepulse.operators.polls import along_timelines, store_timeline, with_previous_poll
 from storepulse.operators.skew import lookup_join, per_key
 from storepulse.session import written
@@ -97,18 +97,7 @@ def forecast_hourly_downtime(
 
 def downtime_profiles(polls: DataFrame, zones: DataFrame) -> DataFrame:
     """Per store, its ``polls`` and ``profile``: the inactive share in each of 24 local hours."""
-    hour = clock.hour_of_day(local_hour_number("timestamp_utc", F.col("timezone_str")))
-    shares = F.map_from_entries(F.collect_list(F.struct("hour", "share")))
-    day = F.sequence(F.lit(0), F.lit(23))
-    return (
-        with_home_zone(store_timeline(polls), zones)
-        .groupBy("store_id", hour.alias("hour"))
-        .agg(F.avg((~F.col("is_active")).cast("int")).alias("share"), F.count("*").alias("polls"))
-        .groupBy("store_id")
-        .agg(F.sum("polls").alias("polls"), shares.alias("shares"))
-        .withColumn("profile", F.transform(day, lambda at: F.zeroifnull(F.col("shares")[at])))
-        .drop("shares")
-    )
+    return in_home_zones(polls, zones, before=store_timeline, after=_profiles)
 
 
 def cluster_downtime_profiles(
@@ -133,6 +122,20 @@ def cluster_downtime_profiles(
     )
 
 
+def _profiles(timeline: DataFrame) -> DataFrame:
+    hour = clock.hour_of_day(local_hour_number("timestamp_utc", F.col("timezone_str")))
+    shares = F.map_from_entries(F.collect_list(F.struct("hour", "share")))
+    day = F.sequence(F.lit(0), F.lit(23))
+    return (
+        timeline.groupBy("store_id", hour.alias("hour"))
+        .agg(F.avg((~F.col("is_active")).cast("int")).alias("share"), F.count("*").alias("polls"))
+        .groupBy("store_id")
+        .agg(F.sum("polls").alias("polls"), shares.alias("shares"))
+        .withColumn("profile", F.transform(day, lambda at: F.zeroifnull(F.col("shares")[at])))
+        .drop("shares")
+    )
+
+
 def _hourly_shares(polls: DataFrame) -> DataFrame:
     """The inactive ``share`` of each store's polls in each UTC ``hour`` that has any."""
     return (

@@ -1,5 +1,7 @@
 """Inferring missing zones and business hours, given that closed stores are often inactive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from storepulse.functions import clock
 from storepulse.functions.localtime import is_iana_zone, local_hour_number
 from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.business_hours import normalize_business_hours
-from storepulse.operators.calendars import with_home_zone
+from storepulse.operators.calendars import CALENDAR_BULK, in_home_zones
 from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.polls import store_timeline, up_or_down
-from storepulse.operators.skew import lookup_join
+from storepulse.operators.skew import per_key_with_lookup
 from storepulse.session import written
 
 QUARTER = 15 * clock.MINUTE
@@ -48,7 +50,10 @@ def infer_store_timezone(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
         F.struct(F.lit(at).alias("label"), F.lit(name).alias("zone"), F.lit(n).alias("holders"))
         for at, (name, n) in enumerate(label_counts)
     )
-    evidence = _evidence(polls, hours, [name for name, _ in label_counts])
+    in_each_zone = partial(_evidence, zones=[name for name, _ in label_counts])
+    evidence = per_key_with_lookup(
+        polls, _open_quarters(hours), "store_id", in_each_zone, CALENDAR_BULK
+    )
     trials = written(
         stores.select("*", F.inline(F.array(*labels)))
         .join(evidence, ["store_id", "label"], "left")
@@ -82,7 +87,8 @@ def infer_business_hours(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
     The hours that are more likely open than not are joined into shifts that can be loaded as they
     are; ``confidence`` is their mean chance of being open.
     """
-    activity = written(_weekly_activity(polls, zones), "activity")
+    weeks = in_home_zones(polls, zones, before=store_timeline, after=_weekly_activity)
+    activity = written(weeks, "activity")
     middle_of_hour = (F.col("day") * 24 + F.col("hour")) * 4 + 2
     kind = ["has_quiet_hours", "activity", "hour"]
     is_open = _is_open(middle_of_hour).cast("int")
@@ -133,7 +139,7 @@ def _is_open(quarter_of_week: Column) -> Column:
     return F.substring("open_quarters", position, 1) == F.lit(b"1")
 
 
-def _evidence(polls: DataFrame, hours: DataFrame, zones: list[str]) -> DataFrame:
+def _evidence(polls: DataFrame, open_quarters: DataFrame, zones: list[str]) -> DataFrame:
     """Per store and ``label``, an index into ``zones``: how its polls would look in that zone.
 
     Each polled quarter hour counts once, as open or closed and as up or down.
@@ -149,7 +155,7 @@ def _evidence(polls: DataFrame, hours: DataFrame, zones: list[str]) -> DataFrame
     is_open, is_up = F.col("is_open"), F.col("is_active")
     states = (is_open & is_up, is_open & ~is_up, ~is_open & is_up, ~is_open & ~is_up)
     return (
-        lookup_join(quarters, _open_quarters(hours), ["store_id"])
+        quarters.join(open_quarters, "store_id")
         .select("*", F.posexplode(local).alias("label", "second"))
         .withColumn("is_open", _is_open(F.pmod(F.col("second") + monday, clock.WEEK) / QUARTER))
         .groupBy("store_id", "label")
@@ -176,15 +182,14 @@ def _log_likelihood(learnt: dict[str, Column]) -> Column:
     return F.greatest(if_follows, if_not) + F.log1p(F.exp(-F.abs(if_follows - if_not)))
 
 
-def _weekly_activity(polls: DataFrame, zones: DataFrame) -> DataFrame:
+def _weekly_activity(timeline: DataFrame) -> DataFrame:
     """Per polled store, its ``activity`` from 0 to 10 in each local ``day`` and ``hour``."""
     local = local_hour_number("timestamp_utc", F.col("timezone_str"))
     at = clock.weekday_of(local) * 24 + clock.hour_of_day(local)
     shares = F.map_from_entries(F.collect_list(F.struct("at", "share")))
     share = F.col("shares")[F.col("at")]
     cells = (
-        with_home_zone(store_timeline(polls), zones)
-        .groupBy("store_id", at.alias("at"))
+        timeline.groupBy("store_id", at.alias("at"))
         .agg(F.avg(F.col("is_active").cast("int")).cast("decimal(8, 7)").alias("share"))
         .groupBy("store_id")
         .agg(shares.alias("shares"))

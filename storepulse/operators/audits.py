@@ -12,8 +12,8 @@ from storepulse.functions.common import sum_where
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.functions.periods import Period, in_any
 from storepulse.operators.calendars import (
+    CALENDAR_BULK,
     count_matches,
-    join_calendars,
     match_raw_polls,
     matched_polls,
     shifts_at,
@@ -22,7 +22,7 @@ from storepulse.operators.calendars import (
 from storepulse.operators.keyed import absent_rows, distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed
-from storepulse.operators.skew import per_key
+from storepulse.operators.skew import per_key, per_key_with_lookup
 from storepulse.operators.uptime import period_totals, status_counts
 
 
@@ -41,8 +41,9 @@ def store_setup_audit(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> D
 
 def poll_drop_reasons(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Account for every raw poll: per UTC date, how many rows met each ``fate`` in the report."""
-    counted = polls.groupBy(*schemas.POLLS.names).agg(F.count("*").alias("copies"))
-    with_calendar = join_calendars(counted, store_calendars(hours, zones), "left")
+    with_calendar = per_key_with_lookup(
+        polls, store_calendars(hours, zones), "store_id", _copies_with_calendar, CALENDAR_BULK
+    )
 
     store_zones = F.coalesce("zones", F.array(F.lit(DEFAULT_ZONE)))
     per_zone = F.transform(_local_hours(store_zones), shifts_at)
@@ -207,6 +208,12 @@ def report_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return changed.select("store_id", change.alias("change"), before, after)
 
 
+def _copies_with_calendar(polls: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Each distinct poll with its number of ``copies`` and its store's calendar, if it has one."""
+    counted = polls.groupBy(*schemas.POLLS.names).agg(F.count("*").alias("copies"))
+    return counted.join(calendars, "store_id", "left")
+
+
 def _local_hours(zones: Column) -> Column:
     """A poll's local hour number in each of ``zones``."""
 

@@ -14,7 +14,7 @@ from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hou
 from storepulse.operators.keyed import distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import is_placed, status_indicators
-from storepulse.operators.skew import Step, busy_key_filter, fits_broadcast, lookup_join
+from storepulse.operators.skew import Step, lookup_join, per_key_with_lookup
 
 # A calendar takes up to a kilobyte, several times what Spark expects of a row with its columns.
 CALENDAR_BULK = 4
@@ -50,11 +50,6 @@ def store_calendars(hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTEND
     )
 
 
-def join_calendars(polls: DataFrame, calendars: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to each distinct poll the calendar of its store."""
-    return lookup_join(polls, calendars, ["store_id"], how, CALENDAR_BULK)
-
-
 def shifts_at(local_hour: Column) -> Column:
     """How many shifts of the joined calendar match a local hour number; null on a day without."""
     return F.get(F.col("shifts_by_hour")[weekday_of(local_hour)], hour_of_day(local_hour))
@@ -65,7 +60,8 @@ def count_matches(distinct_polls: DataFrame, calendars: DataFrame) -> DataFrame:
 
     Also adds ``timezone_str``, ``local_hour_number`` and the status indicators.
     """
-    return _read_calendars(join_calendars(distinct_polls.where(is_placed()), calendars))
+    placed = distinct_polls.where(is_placed())
+    return _read_calendars(lookup_join(placed, calendars, ["store_id"], bulk=CALENDAR_BULK))
 
 
 def matched_polls(
@@ -80,28 +76,15 @@ def match_raw_polls(
 ) -> DataFrame:
     """:func:`count_matches` for polls that may hold repeats, shuffling each poll only once.
 
-    If the calendars fit a broadcast, that shuffle just drops the repeats. If not, the polls of
-    ordinary stores are shuffled by store, and only the calendars of the few busy stores are
-    broadcast. That one shuffle then serves the dropping, the join and ``per_store``, a last step
-    whose groupings and windows all include the store.
+    ``per_store`` is a last step whose groupings and windows all include the store. Where there are
+    too many calendars to broadcast, it shares that one shuffle.
     """
 
     def match(some_polls: DataFrame, their_calendars: DataFrame) -> DataFrame:
         return per_store(_read_calendars(some_polls.distinct().join(their_calendars, "store_id")))
 
     placed = polls.where(is_placed()).select(*schemas.POLLS.names)
-    if fits_broadcast(calendars, CALENDAR_BULK):
-        return match(placed, F.broadcast(calendars))
-
-    is_busy = busy_key_filter(placed, ["store_id"])
-    ordinary = placed if is_busy is None else placed.where(~is_busy)
-    matched = match(ordinary.repartition("store_id"), calendars.hint("merge"))
-    if is_busy is None:
-        return matched
-    # The test for busy stores goes by hash, so it needs ids of the polls' type.
-    as_in_polls = F.col("store_id").try_cast(placed.schema["store_id"].dataType)
-    few = calendars.withColumn("store_id", as_in_polls).where(is_busy)
-    return matched.unionByName(match(placed.where(is_busy), F.broadcast(few)))
+    return per_key_with_lookup(placed, calendars, "store_id", match, CALENDAR_BULK)
 
 
 def home_zones(zones: DataFrame) -> DataFrame:
@@ -116,6 +99,18 @@ def with_home_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.fillna({"timezone_str": DEFAULT_ZONE})
 
 
+def in_home_zones(
+    polls: DataFrame, zones: DataFrame, before: Step, after: Step = lambda rows: rows
+) -> DataFrame:
+    """:func:`with_home_zone` between two steps by store, with which it can share a shuffle."""
+
+    def analyse(some_polls: DataFrame, their_zones: DataFrame) -> DataFrame:
+        joined = before(some_polls).join(their_zones, "store_id", "left")
+        return after(joined.fillna({"timezone_str": DEFAULT_ZONE}))
+
+    return per_key_with_lookup(polls, home_zones(zones), "store_id", analyse)
+
+
 def _read_calendars(joined: DataFrame) -> DataFrame:
     local_hour = local_hour_number("timestamp_utc", F.col("timezone_str"))
     return (

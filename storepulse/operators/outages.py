@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.frames import stacked
 from storepulse.functions import clock
 from storepulse.functions.clock import HOUR, MICROS, MINUTE
-from storepulse.operators.calendars import with_home_zone
+from storepulse.operators.calendars import in_home_zones
 from storepulse.operators.components import linked_groups
 from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.medians import exact_medians
@@ -267,8 +267,11 @@ def _days_beside_the_usual(polls: DataFrame) -> DataFrame:
 def _store_hours(polls: DataFrame, zones: DataFrame) -> DataFrame:
     """Per store and ``hour`` with a poll: its zone, and whether its last poll ``is_active``."""
     hour = clock.time_slot("timestamp_utc", HOUR).alias("hour")
-    latest = up_or_down(polls).groupBy("store_id", hour).agg(*last_poll())
-    return with_home_zone(latest.drop("last_poll_at"), zones)
+
+    def last_in_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("store_id", hour).agg(*last_poll()).drop("last_poll_at")
+
+    return in_home_zones(up_or_down(polls), zones, before=last_in_hour)
 
 
 def _highest(value: Column, at: Column) -> Column:

@@ -2,6 +2,9 @@
 
 Which keys count as busy decides only how rows are spread over tasks. Every row is processed either
 way, so no result depends on anything in this module.
+
+Use :func:`lookup_join` for a single join, :func:`per_key` for several groupings by one key, and
+:func:`per_key_with_lookup` for both together. Windows are in :mod:`storepulse.operators.ordered`.
 """
 
 from collections.abc import Callable, Sequence
@@ -93,6 +96,32 @@ def per_key(rows: DataFrame, keys: Sequence[str], analyse: Step) -> DataFrame:
     return split_by_load(rows, keys, ordinary=analyse, busy=analyse)
 
 
+def per_key_with_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    analyse: Callable[[DataFrame, DataFrame], DataFrame],
+    bulk: int = 1,
+) -> DataFrame:
+    """:func:`per_key` for ``analyse(rows, lookup)``, which also joins the two on ``key``.
+
+    ``lookup`` must have a bounded size per key. It is broadcast if it :func:`fits_broadcast`. If
+    not, the ordinary rows are shuffled once, by key, for the join and all else, and only the part
+    of ``lookup`` that belongs to the few busy keys is broadcast.
+    """
+    if fits_broadcast(lookup, bulk):
+        return analyse(rows, F.broadcast(lookup))
+
+    is_busy = busy_key_filter(rows, [key])
+    ordinary = rows if is_busy is None else rows.where(~is_busy)
+    result = analyse(ordinary.repartition(key), lookup.hint("merge"))
+    if is_busy is None:
+        return result
+    # The test for busy keys goes by hash, so it needs keys of the type that they have in rows.
+    few = lookup.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType)).where(is_busy)
+    return result.unionByName(analyse(rows.where(is_busy), F.broadcast(few)))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", bulk: int = 1
 ) -> DataFrame:

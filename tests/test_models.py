@@ -11,7 +11,7 @@ from storepulse.operators.polls import store_timeline
 from storepulse.queries import predictions
 from storepulse.queries.defaults import POLL_TRAINING_END, WEATHER_TRAINING_END
 from storepulse.sources.tables import read_store_tables, read_table
-from tests.building import assert_rows, at, table, tuples
+from tests.building import AS_IF_LARGE, assert_rows, at, settings, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +75,19 @@ def test_clusters_are_tight_and_settled(spark, sample_dir, tables):
     assert (own**2).sum() < 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_models_learn_the_same_from_a_table_that_is_planned_as_huge(spark, awkward_dir):
+    polls, hours, zones = read_store_tables(spark, awkward_dir)
+
+    def learnt():
+        profiles = downtime.downtime_profiles(polls, zones)
+        inferred = store_setup.infer_store_timezone(polls, hours, zones)
+        return sorted(tuples(profiles)), sorted(tuples(inferred))
+
+    as_small = learnt()
+    with settings(spark, AS_IF_LARGE):
+        assert learnt() == as_small
+
+
 def test_inferred_zones_beat_the_commonest_zone(spark, sample_dir):
     rows = predictions.infer_store_timezone(spark, sample_dir).toArrow().to_pandas()
     listed = rows.dropna(subset="listed_zone")
