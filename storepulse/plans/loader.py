@@ -27,7 +27,7 @@ from storepulse.sources.csv_files import (
     summarize_blocks,
     with_ordinals,
 )
-from storepulse.sources.deliveries import list_deliveries, with_delivery
+from storepulse.sources.deliveries import list_deliveries, with_file_id
 from storepulse.sources.tables import StoreTables
 from storepulse.sources.versioned import VersionedTable
 
@@ -151,7 +151,7 @@ def load_inbox(spark: SparkSession, inbox: str, target: str) -> DataFrame:
     log.info("%d new deliveries in %s", sum(map(len, pending.values())), inbox)
     if pending:
         warehouse.load(
-            {name: with_delivery(read_text(spark.read, paths)) for name, paths in pending.items()}
+            {name: with_file_id(read_text(spark.read, paths)) for name, paths in pending.items()}
         )
     return warehouse.ledger.read()
 

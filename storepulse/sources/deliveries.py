@@ -35,15 +35,15 @@ def list_deliveries(spark: SparkSession, inbox: str) -> list[Delivery]:
     return sorted(delivery for delivery in found if delivery.target_table in schemas.LOAD_KEYS)
 
 
-def with_delivery(text: DataFrame) -> DataFrame:
-    """Add ``file_id`` and ``target_table`` to text read from an inbox; drop any other file's."""
+def with_file_id(text: DataFrame) -> DataFrame:
+    """Add ``file_id`` to text that was read from deliveries."""
+    return text.withColumn("file_id", _folder_value("file_id").try_cast("long"))
 
-    def folder_value(name: str) -> Column:
-        return F.substring_index(F.substring_index("path", f"/{name}=", -1), "/", 1)
 
-    file_id, table = folder_value("file_id").try_cast("long"), folder_value("target_table")
-    delivered = text.where(file_id.isNotNull() & table.isin(*schemas.LOAD_KEYS))
-    return delivered.withColumns({"file_id": file_id, "target_table": table})
+def with_delivery(text: DataFrame) -> DataFrame:
+    """Add ``file_id`` and ``target_table`` to text read from an inbox; drop any other file's."""
+    named = with_file_id(text).withColumn("target_table", _folder_value("target_table"))
+    return named.where(F.isnotnull("file_id") & F.col("target_table").isin(*schemas.LOAD_KEYS))
 
 
 def unpack_deliveries(lines: DataFrame, inbox: str, lines_per_part: int | None = None) -> None:
@@ -74,6 +74,11 @@ def unpack_deliveries(lines: DataFrame, inbox: str, lines_per_part: int | None =
     )
 
 
+def _folder_value(name: str) -> Column:
+    """The value in the innermost ``<name>=<value>`` folder of a line's ``path``."""
+    return F.substring_index(F.substring_index("path", f"/{name}=", -1), "/", 1)
+
+
 def _even_part_length(lines: DataFrame) -> int:
     """The lines per part at which the longest file alone keeps every core busy."""
     longest = lines.agg(F.max("line_no")).first()[0] or 0
