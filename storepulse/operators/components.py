@@ -1,13 +1,12 @@
 """Groups of things that are linked, directly or through others, by values that they share."""
 
-from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.skew import lookup_join
-from storepulse.session import staged, written
+from storepulse.session import staged, staging, written
 
 
 def linked_groups(holdings: DataFrame) -> DataFrame:
@@ -41,11 +40,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor. The latter is randomised contraction (Boegeholz, Brand and Todor,
     "In-database connected component analysis", ICDE 2020).
     """
-    with ExitStack() as intermediates:
-
-        def stage(rows: DataFrame) -> DataFrame:
-            return intermediates.enter_context(staged(rows))
-
+    with staging() as stage:
         edges, steps = stage(edges.distinct()), []
         for step in count():
             steps.append(stage(_choose_labels(edges, step)))

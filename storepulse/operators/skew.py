@@ -123,7 +123,12 @@ def per_key_with_lookup(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", bulk: int = 1
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    bulk: int = 1,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Equi-join ``rows`` to a ``lookup`` with few rows per key, however skewed ``rows`` are.
 
@@ -131,18 +136,19 @@ def lookup_join(
     each busy key of ``rows`` spread over several salts and its lookup rows copied to all of them.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    The salt is a hash of the whole row, so that a retried task salts alike. Exact copies therefore
-    stay together; count or drop them first.
+    The salt is a hash of the columns ``salt_by``, or else of the whole row, so that a retried task
+    salts alike. Exact copies therefore stay together; count or drop them first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps the rows of one side only, so it cannot be {how!r}")
     if fits_broadcast(lookup, bulk):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    busy = F.broadcast(_salts_of_busy_keys(rows, keys))
+    salt_by = salt_by or rows.columns
+    busy = F.broadcast(_salts_of_busy_keys(rows, keys, salt_by))
     is_busy, salts = F.struct(*keys) == F.col("_busy_key"), F.coalesce("_salts", F.lit(1))
     salted = rows.join(busy, is_busy, "left").select(
-        *rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt")
+        *rows.columns, F.pmod(F.hash(*salt_by), salts).alias("_salt")
     )
     copied = lookup.join(busy, is_busy, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
@@ -150,13 +156,13 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salts_of_busy_keys(rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Each ``_busy_key`` with its number of ``_salts``.
 
     Both sides of a join must get the same answer, so rows are sighted by their hash, not by chance.
     """
     spark = rows.sparkSession
-    sighted = rows.where(F.abs(F.xxhash64(*rows.columns) / 2.0**63) <= _sighted_share(spark))
+    sighted = rows.where(F.abs(F.xxhash64(*salt_by) / 2.0**63) <= _sighted_share(spark))
     most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return _busy_keys(sighted, keys).select(
         F.struct(*keys).alias("_busy_key"),

@@ -5,7 +5,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse import jvm
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results never depend on these settings; they only make jobs quieter and faster.
 RECOMMENDED_SETTINGS = {
@@ -116,6 +117,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(made, True)
 
 
+@contextmanager
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that makes any number of :func:`staged` tables, which all end with the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows))
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T], at_once: int = 4) -> list[T]:
     """Run independent steps side by side, so that small jobs do not wait for large ones.
 
@@ -127,5 +135,7 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T], at_once: int =
 
 
 def _write_new_table(rows: DataFrame, path: str) -> DataFrame:
-    write_parquet(rows, path)
+    # Nothing reads the shuffles behind a table again, so they need not wait for garbage collection.
+    with unless_set(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+        write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
