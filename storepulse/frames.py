@@ -1,8 +1,10 @@
-"""Two ways of making a DataFrame that every part of the library needs."""
+"""Ways of making DataFrames and constants that every part of the library needs."""
 
+import json
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,3 +18,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def stacked(*tables: DataFrame) -> DataFrame:
     """The rows of all ``tables``, lined up by column name; null where a table lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def literal_map(values: Mapping[str, object], value_type: str) -> Column:
+    """A constant map with text keys. It is one expression, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(values)), f"MAP<STRING, {value_type}>")

@@ -1,5 +1,6 @@
 """The few things that PySpark offers only through its JVM. No other module reaches into it."""
 
+import re
 from collections.abc import Mapping
 from contextlib import closing
 
@@ -12,6 +13,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def multiplies_rows(rows: DataFrame) -> bool:
+    """Whether the plan of ``rows`` has a generator, such as ``explode``, which estimates ignore."""
+    return bool(re.search(r"^\W*Generate ", str(rows._jdf.queryExecution().optimizedPlan()), re.M))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jconf.autoBroadcastJoinThreshold()
@@ -44,13 +50,20 @@ def quoted_identifier(spark: SparkSession, url: str, name: str) -> str:
     return _view(spark).org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(name)
 
 
-def execute_sql(spark: SparkSession, url: str, properties: Mapping[str, str], sql: str) -> None:
-    """Run one statement, as one transaction, in the database at the JDBC address ``url``."""
+def execute_sql(spark: SparkSession, url: str, properties: Mapping[str, str], *sql: str) -> None:
+    """Run statements, as one transaction, in the database at the JDBC address ``url``."""
     java = _view(spark).java
     login = java.util.Properties()
     login.putAll(dict(properties))
     with closing(java.sql.DriverManager.getConnection(url, login)) as connection:
-        connection.createStatement().execute(sql)
+        connection.setAutoCommit(False)
+        try:
+            for statement in sql:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
 
 
 def _view(spark: SparkSession) -> JVMView:

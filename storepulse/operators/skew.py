@@ -31,14 +31,25 @@ MAX_BUSY_KEYS = 10_000
 # instead, from a share of the rows in which a key that is just busy shows this many times.
 SIGHTINGS_OF_BUSY_KEY = 100
 
+# Spark estimates sizes from compressed files. Rows take about this many times more in memory.
+DECODED_PER_STORED_BYTE = 8
+BYTES_PER_FIELD = 8
+
 
 def fits_broadcast(rows: DataFrame, bulk: int = 1) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows``, once decoded, are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark takes every array and map to have one element. For rows with long ones, ``bulk`` says how
-    many times over they count.
+    Spark's estimate decides the clear cases. It takes every array and map to have one element; for
+    rows with long ones, ``bulk`` says how many times over they count. Rows that come near the
+    threshold, or out of a generator, are measured by a job, whose input is then small.
     """
-    return jvm.estimated_bytes(rows) * bulk <= jvm.broadcast_threshold(rows.sparkSession)
+    threshold, estimate = jvm.broadcast_threshold(rows.sparkSession), jvm.estimated_bytes(rows)
+    if estimate * bulk > threshold:
+        return False
+    if estimate * bulk * DECODED_PER_STORED_BYTE <= threshold and not jvm.multiplies_rows(rows):
+        return True
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + BYTES_PER_FIELD * len(rows.columns)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
@@ -109,17 +120,29 @@ def per_key_with_lookup(
     not, the ordinary rows are shuffled once, by key, for the join and all else, and only the part
     of ``lookup`` that belongs to the few busy keys is broadcast.
     """
-    if fits_broadcast(lookup, bulk):
-        return analyse(rows, F.broadcast(lookup))
+    return per_key_with_lookups(rows, [lookup], key, analyse, bulk)
+
+
+def per_key_with_lookups(
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
+    key: str,
+    analyse: Callable[..., DataFrame],
+    bulk: int = 1,
+) -> DataFrame:
+    """:func:`per_key_with_lookup` for ``analyse(rows, *lookups)``; all joins share the shuffle."""
+    if all(fits_broadcast(lookup, bulk) for lookup in lookups):
+        return analyse(rows, *map(F.broadcast, lookups))
 
     is_busy = busy_key_filter(rows, [key])
     ordinary = rows if is_busy is None else rows.where(~is_busy)
-    result = analyse(ordinary.repartition(key), lookup.hint("merge"))
+    result = analyse(ordinary.repartition(key), *(lookup.hint("merge") for lookup in lookups))
     if is_busy is None:
         return result
     # The test for busy keys goes by hash, so it needs keys of the type that they have in rows.
-    few = lookup.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType)).where(is_busy)
-    return result.unionByName(analyse(rows.where(is_busy), F.broadcast(few)))
+    same_type = F.col(key).try_cast(rows.schema[key].dataType)
+    few = (F.broadcast(lookup.withColumn(key, same_type).where(is_busy)) for lookup in lookups)
+    return result.unionByName(analyse(rows.where(is_busy), *few))
 
 
 def lookup_join(

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,9 @@ RECOMMENDED_SETTINGS = {
 _users_of_defaults: Counter[tuple[SparkSession, str]] = Counter()
 _defaults_lock = Lock()
 
+# Within a scratch_scope(), the function that stages a table until the scope ends.
+_scope: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("scope", default=None)
+
 
 def build_session(
     app_name: str = "storepulse",
@@ -100,8 +104,11 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and return that table.
 
     It cuts the lineage and outlives any executor, like a checkpoint. Unlike a checkpoint it is
-    columnar, and the planner knows its true size when it chooses a join.
+    columnar, and the planner knows its true size when it chooses a join. It lasts until the end of
+    the enclosing :func:`scratch_scope`, or without one until the shared folder is expired.
     """
+    if stage := _scope.get():
+        return stage(rows)
     return _write_new_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
@@ -109,9 +116,8 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`written` for the length of a block. The folder made for the table is then removed."""
     own_folder = scratch_path(rows.sparkSession, "staged")
-    table = _write_new_table(rows, own_folder)
     try:
-        yield table
+        yield _write_new_table(rows, own_folder)
     finally:
         file_system, made = jvm.hadoop_path(rows.sparkSession, own_folder)
         file_system.delete(made, True)
@@ -124,13 +130,28 @@ def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda rows: tables.enter_context(staged(rows))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the tables that were :func:`written` within it.
+
+    Wrap a job in it that writes its result. A result that has not been written is then unreadable.
+    """
+    with staging() as stage:
+        outer = _scope.set(stage)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T], at_once: int = 4) -> list[T]:
     """Run independent steps side by side, so that small jobs do not wait for large ones.
 
     A step that fails does not stop the others. Its error is raised when all have ended.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

@@ -60,6 +60,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def summed_metric(result: DataFrame, node_name: str, metric: str) -> int:
+    """Run ``result``, and add up one metric over the plan's nodes whose name starts alike."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        name = (node := nodes.pop()).nodeName()
+        if name.startswith(node_name):
+            total += node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings within a block."""
