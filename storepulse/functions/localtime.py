@@ -4,6 +4,7 @@ from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse import jvm
 from storepulse.functions.clock import HOUR, MINUTE, time_slot, utc_wall_clock
@@ -70,6 +71,29 @@ def parse_time_of_day(text: Column) -> Column:
     return F.when(text.rlike(TIME_OF_DAY), hours * HOUR + minutes * MINUTE + seconds)
 
 
+def time_of_day_text(field: T.StructField) -> Column:
+    """A column of text, times, timestamps or intervals since midnight, as text to be parsed.
+
+    Only a timestamp's time of day counts, in whole seconds. One with a zone is read as the session
+    shows it, which is how a database's ``TIME`` arrives. Any other type is an error.
+    """
+    value = F.col(field.name)
+    match field.dataType:
+        case T.StringType() | T.NullType():
+            return value.cast("string")
+        case T.TimestampNTZType():
+            return F.substring(F.substring_index(value.cast("string"), " ", -1), 1, 8)
+        case T.TimestampType():
+            return F.date_format(value, "HH:mm:ss")
+        case T.TimeType():
+            return F.substring(value.cast("string"), 1, 8)
+        case T.DayTimeIntervalType():
+            second = value.cast("interval second").cast("long")
+            parts = F.floor(second / HOUR), F.floor(second / MINUTE) % 60, second % MINUTE
+            return F.when(value.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
+    raise ValueError(f"{field.name} is a {field.dataType.simpleString()}, which has no time of day")
+
+
 def _plus_offset(ts: Column | str, zone: Column) -> Column:
     """``from_utc_timestamp``, with a branch of its own for each of the common zones.
 

@@ -22,6 +22,7 @@ from storepulse.operators.calendars import (
 from storepulse.operators.keyed import absent_rows, distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed
+from storepulse.operators.shifts import distinct_shifts
 from storepulse.operators.skew import per_key, per_key_with_lookup
 from storepulse.operators.uptime import period_totals, status_counts
 
@@ -267,7 +268,7 @@ def _shift_counts(hours: DataFrame) -> DataFrame:
     """Counts of shifts and their faults, per store, weekday and opening second."""
     opens, closes = Mode.INTENDED.shift_bounds()
     is_good = (F.col("day").between(0, 6) & (opens + closes).isNotNull()).eqNullSafe(True)
-    shifts = distinct_rows(hours, schemas.SHIFTS).withColumns(
+    shifts = distinct_shifts(hours).withColumns(
         {"opens": opens, "closes": closes, "is_good": is_good}
     )
 

@@ -9,24 +9,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse import schemas
 from storepulse.functions.clock import DAY, EPOCH_WEEKDAY, HOUR, WEEK, instant
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, utc_offset
 from storepulse.operators.calendars import with_home_zone
 from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.matching import Mode
+from storepulse.operators.shifts import distinct_shifts, with_text_times
 from storepulse.operators.skew import spread_by
 
 
 def malformed_shifts(hours: DataFrame) -> DataFrame:
     """The distinct shifts that lack a store, a weekday or a valid time."""
-    return hours.where(~_is_well_formed()).select(*schemas.SHIFTS.names).distinct()
+    return distinct_shifts(hours).where(~_is_well_formed())
 
 
 def normalize_business_hours(hours: DataFrame) -> DataFrame:
     """Per store and weekday, the maximal open stretches from ``start_second`` to ``end_second``."""
     start, end = Mode.INTENDED.shift_bounds()
-    shifts = hours.where(_is_well_formed()).withColumns({"start": start, "end": end})
+    well_formed = with_text_times(hours).where(_is_well_formed())
+    shifts = well_formed.withColumns({"start": start, "end": end})
 
     day, start = F.col("day"), F.col("start")
     end = F.when(F.col("end") == DAY - 1, DAY).otherwise(F.col("end"))

@@ -11,9 +11,9 @@ from storepulse import schemas
 from storepulse.functions.clock import HOUR, hour_of_day, weekday_of
 from storepulse.functions.common import computed_once
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
-from storepulse.operators.keyed import distinct_rows
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import is_placed, status_indicators
+from storepulse.operators.shifts import distinct_shifts
 from storepulse.operators.skew import Step, lookup_join, per_key_with_lookup
 
 # A calendar takes up to a kilobyte, several times what Spark expects of a row with its columns.
@@ -128,7 +128,7 @@ def _weekdays(hours: DataFrame, mode: Mode) -> DataFrame:
     opens, closes = mode.shift_bounds()
     counts = ", ".join(f"count_if({hour * HOUR} BETWEEN opens AND closes)" for hour in range(24))
     return (
-        distinct_rows(hours, schemas.SHIFTS)
+        distinct_shifts(hours)
         .withColumns({"opens": opens, "closes": closes})
         .where(F.col("day").between(0, 6) & (F.col("opens") + F.col("closes")).isNotNull())
         .groupBy("store_id", "day")

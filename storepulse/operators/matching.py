@@ -7,6 +7,7 @@ listing them.
 """
 
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from storepulse.functions.common import computed_once
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, parse_time_of_day
 from storepulse.operators.keyed import distinct_rows
 from storepulse.operators.polls import is_placed, status_indicators
-from storepulse.operators.skew import lookup_join
+from storepulse.operators.shifts import distinct_shifts, with_text_times
+from storepulse.operators.skew import per_key_with_lookups
 
 
 class Mode(StrEnum):
@@ -54,16 +56,12 @@ def default_timezone(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def join_timezones(polls: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
-    """One row per poll and distinct zone row of its store.
+    """One row per distinct poll and distinct zone row of its store.
 
     Adds ``timezone_str`` and ``known_zone``, which tells whether it is an IANA name.
     """
-    mode = Mode(mode)
-    checked = distinct_rows(zones, schemas.ZONES).withColumn(
-        "known_zone", is_iana_zone(F.col("timezone_str"))
-    )
-    joined = lookup_join(polls, checked, ["store_id"], "inner" if mode.needs_zone_row else "left")
-    return default_timezone(joined, mode.fallback_zone).fillna({"known_zone": True})
+    join = partial(_join_timezones, mode=Mode(mode))
+    return per_key_with_lookups(polls, [_checked_zones(zones)], "store_id", join)
 
 
 def localize_polls(polls: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
@@ -71,28 +69,29 @@ def localize_polls(polls: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDE
 
     The local columns are null where the timestamp is null or the zone unknown.
     """
-    zoned = join_timezones(distinct_rows(polls, schemas.POLLS), zones, mode)
-    zone = F.when(F.col("known_zone"), F.col("timezone_str"))
-    wall_clock = localtime.to_local_time("timestamp_utc", zone)
-    local = (
-        zoned.withColumn("local_time", computed_once(wall_clock))
-        .withColumn("local_weekday", localtime.local_weekday("local_time"))
-        .withColumn("local_hour", localtime.local_hour("local_time"))
-    )
-    return status_indicators(local).drop("known_zone")
+    localize = partial(_localize, mode=Mode(mode))
+    return per_key_with_lookups(polls, [_checked_zones(zones)], "store_id", localize)
 
 
 def join_business_hours(
-    local_polls: DataFrame, hours: DataFrame, mode: Mode = Mode.INTENDED
+    polls: DataFrame, hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED
 ) -> DataFrame:
     """One row per localized poll and distinct shift of its store on its local weekday.
 
-    Adds the shift's columns, and its times in seconds as ``opens`` and ``closes``.
+    Adds the shift's columns, and its times in seconds as ``opens`` and ``closes``. Dropping repeats
+    and both joins share one shuffle of the polls.
     """
-    opens, closes = Mode(mode).shift_bounds()
-    shifts = distinct_rows(hours, schemas.SHIFTS).withColumns({"opens": opens, "closes": closes})
-    by_day = local_polls.withColumnRenamed("local_weekday", "day")
-    return lookup_join(by_day, shifts, ["store_id", "day"])
+    mode = Mode(mode)
+    opens, closes = mode.shift_bounds()
+    shifts = distinct_shifts(hours).withColumns({"opens": opens, "closes": closes})
+
+    def pair(some_polls: DataFrame, their_zones: DataFrame, their_shifts: DataFrame) -> DataFrame:
+        # As an equality the day would become a join key, and Spark would shuffle by it anew.
+        same_day = F.col("day").between(F.col("local_weekday"), F.col("local_weekday"))
+        paired = _localize(some_polls, their_zones, mode).join(their_shifts, "store_id")
+        return paired.where(same_day).drop("local_weekday")
+
+    return per_key_with_lookups(polls, [_checked_zones(zones), shifts], "store_id", pair)
 
 
 def filter_business_hours(paired: DataFrame) -> DataFrame:
@@ -104,8 +103,8 @@ def list_matches(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED
 ) -> DataFrame:
     """One row per match: the poll, the zone used and the shift."""
-    local = localize_polls(polls.where(is_placed()), zones, mode)
-    return filter_business_hours(join_business_hours(local, hours, mode)).select(
+    paired = join_business_hours(polls.where(is_placed()), hours, zones, mode)
+    return filter_business_hours(paired).select(
         *schemas.POLLS.names, "timezone_str", "day", "start_time_local", "end_time_local"
     )
 
@@ -119,6 +118,29 @@ def unusable_setup(hours: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDE
         F.col("day").isNull() | ~F.col("day").between(0, 6), "bad_day"
     )
     faulty_zones = zones.select(zone_fault.alias("reason"), *schemas.ZONES.names)
-    faulty_shifts = hours.select(shift_fault.alias("reason"), *schemas.SHIFTS.names)
+    faulty_shifts = with_text_times(hours).select(shift_fault.alias("reason"), "*")
     both = faulty_zones.unionByName(faulty_shifts, allowMissingColumns=True)
     return both.where(F.col("reason").isNotNull()).distinct()
+
+
+def _checked_zones(zones: DataFrame) -> DataFrame:
+    known = is_iana_zone(F.col("timezone_str"))
+    return distinct_rows(zones, schemas.ZONES).withColumn("known_zone", known)
+
+
+def _join_timezones(polls: DataFrame, checked_zones: DataFrame, mode: Mode) -> DataFrame:
+    how = "inner" if mode.needs_zone_row else "left"
+    joined = distinct_rows(polls, schemas.POLLS).join(checked_zones, "store_id", how)
+    return default_timezone(joined, mode.fallback_zone).fillna({"known_zone": True})
+
+
+def _localize(polls: DataFrame, checked_zones: DataFrame, mode: Mode) -> DataFrame:
+    zone = F.when(F.col("known_zone"), F.col("timezone_str"))
+    wall_clock = localtime.to_local_time("timestamp_utc", zone)
+    local = (
+        _join_timezones(polls, checked_zones, mode)
+        .withColumn("local_time", computed_once(wall_clock))
+        .withColumn("local_weekday", localtime.local_weekday("local_time"))
+        .withColumn("local_hour", localtime.local_hour("local_time"))
+    )
+    return status_indicators(local).drop("known_zone")

@@ -45,8 +45,7 @@ def default_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct poll with every zone of its store, and whether that zone is known."""
-    zones = read_table(spark, data_dir, "store_timezone")
-    return matching.join_timezones(distinct_rows(spark, data_dir), zones)
+    return matching.join_timezones(*read_tables(spark, data_dir, "store_status", "store_timezone"))
 
 
 def to_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,7 @@ def parse_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_business_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each localized poll with every shift of its store on that weekday, matching or not."""
-    hours = read_table(spark, data_dir, "menu_hours")
-    paired = matching.join_business_hours(_localized(spark, data_dir), hours)
+    paired = matching.join_business_hours(*read_store_tables(spark, data_dir))
     return paired.select(
         *schemas.POLLS.names, "timezone_str", "day", "local_hour", "opens", "closes"
     )

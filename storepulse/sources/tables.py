@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse import schemas
+from storepulse.operators.shifts import with_text_times
 
 
 class StoreTables(NamedTuple):
@@ -16,8 +17,11 @@ class StoreTables(NamedTuple):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One input table, with its declared schema. Business hours may be stored with typed times."""
+    schema, path = schemas.TABLES[name], f"{data_dir}/{name}.parquet"
+    if schema is schemas.SHIFTS:
+        return with_text_times(spark.read.parquet(path)).to(schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
