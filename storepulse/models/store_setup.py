@@ -1,12 +1,16 @@
 """Inferring missing zones and business hours, given that closed stores are often inactive."""
 
+import json
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.frames import literal_map
 from storepulse.functions import clock
-from storepulse.functions.localtime import is_iana_zone, local_hour_number
+from storepulse.functions.common import sum_where
+from storepulse.functions.localtime import is_iana_zone, local_hour_number, utc_offset
 from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.business_hours import normalize_business_hours
 from storepulse.operators.calendars import CALENDAR_BULK, in_home_zones
@@ -37,46 +41,61 @@ def infer_store_timezone(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
     listed stores teach how common each zone is, how many stores follow their hours and how closely.
     Each store gets the zone under which its polls are most probable. Everything learnt is a count,
     so a store's own part is subtracted exactly before it is predicted.
+
+    Polls are counted per quarter hour of the week before any zone is tried, and zones whose clocks
+    agree throughout the polls are tried as one.
     """
     stores = polls.where(F.col("store_id").isNotNull()).select("store_id").distinct()
     stores = written(stores.join(listed_zones(zones), "store_id", "left"), "stores")
     listed, zone = F.col("listed_zone"), F.col("zone")
     # At most one row per IANA zone.
-    label_counts = sorted(stores.where(listed.isNotNull()).groupBy(listed).count().collect())
-    if not label_counts:
+    holders = dict(stores.where(listed.isNotNull()).groupBy(listed).count().collect())
+    if not holders:
         return stores.withColumn("predicted_zone", F.lit(None).cast("string"))
 
-    labels = (
-        F.struct(F.lit(at).alias("label"), F.lit(name).alias("zone"), F.lit(n).alias("holders"))
-        for at, (name, n) in enumerate(label_counts)
+    # The commonest zone comes first.
+    names = sorted(holders, key=lambda name: (holders[name], name), reverse=True)
+    changes, zones_by_clock = _clocks(polls, names)
+    clocks = (
+        F.struct(F.lit(at).alias("clock"), F.lit(its_zones).alias("zones"))
+        for at, its_zones in enumerate(zones_by_clock.values())
     )
-    in_each_zone = partial(_evidence, zones=[name for name, _ in label_counts])
+    by_each_clock = partial(_evidence, changes=changes, clocks=list(zones_by_clock))
     evidence = per_key_with_lookup(
-        polls, _open_quarters(hours), "store_id", in_each_zone, CALENDAR_BULK
+        polls, _open_quarters(hours), "store_id", by_each_clock, CALENDAR_BULK
     )
     trials = written(
-        stores.select("*", F.inline(F.array(*labels)))
-        .join(evidence, ["store_id", "label"], "left")
+        stores.select("*", F.inline(F.array(*clocks)))
+        .withColumn("is_listed", F.array_contains("zones", listed))
+        # Leaving out one store can put the second zone ahead of the first, but never the third.
+        .withColumn("zones", F.slice("zones", 1, 2))
+        .join(evidence, ["store_id", "clock"], "left")
         .fillna(0, EVIDENCE),
         "zone-trials",
     )
 
     closed_down, closed_up = F.col("closed_down"), F.col("closed_up")
-    teaches = (zone == listed) & (closed_down + closed_up > 0)
+    teaches = F.col("is_listed") & (closed_down + closed_up > 0)
     follows = teaches & (closed_down > closed_up)
     lessons = {"teachers": teaches.cast("long"), "followers": follows.cast("long")}
     lessons |= {name: F.when(follows, F.col(name)) for name in EVIDENCE}
     totals = trials.agg(*(F.sum(lesson) for lesson in lessons.values())).first()
-    # Each count starts from one, so that no rate is 0 or 1.
+    # A store teaches by its listed zone alone, and that is taken out of all its trials. Each count
+    # starts from one, so that no rate is 0 or 1.
     learnt = {
-        name: (total or 0) - F.zeroifnull(lesson) + 1
+        name: (total or 0) - F.zeroifnull(F.sum(lesson).over(Window.partitionBy("store_id"))) + 1
         for (name, lesson), total in zip(lessons.items(), totals, strict=True)
     }
 
-    other_holders = F.col("holders") - zone.eqNullSafe(listed).cast("int")
-    score = F.log(other_holders) + _log_likelihood(learnt)
+    other_holders = literal_map(holders, "BIGINT")[zone] - zone.eqNullSafe(listed).cast("int")
+    score = F.log(other_holders) + F.col("likelihood")
     best = F.max(F.when(other_holders > 0, F.struct(score, zone)))
-    return trials.groupBy("store_id", listed).agg(best["zone"].alias("predicted_zone"))
+    return (
+        trials.withColumn("likelihood", _log_likelihood(learnt))
+        .withColumn("zone", F.explode("zones"))
+        .groupBy("store_id", listed)
+        .agg(best["zone"].alias("predicted_zone"))
+    )
 
 
 def infer_business_hours(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
@@ -139,27 +158,58 @@ def _is_open(quarter_of_week: Column) -> Column:
     return F.substring("open_quarters", position, 1) == F.lit(b"1")
 
 
-def _evidence(polls: DataFrame, open_quarters: DataFrame, zones: list[str]) -> DataFrame:
-    """Per store and ``label``, an index into ``zones``: how its polls would look in that zone.
+def _clocks(polls: DataFrame, zones: list[str]) -> tuple[list[int], dict[tuple, list[str]]]:
+    """The polled quarter hours at which any of ``zones`` has changed its offset, and the clocks.
 
-    Each polled quarter hour counts once, as open or closed and as up or down.
+    The changes cut time into stretches. A *clock* is one offset per stretch, and is returned with
+    the zones that keep it, in their given order.
     """
-    quarter = F.timestamp_seconds(clock.time_slot("timestamp_utc", QUARTER) * QUARTER)
-    quarters = (
+    offsets = F.transform(F.lit(zones), lambda zone: utc_offset(F.col("quarter") * QUARTER, zone))
+    # The calendar bounds both the quarter hours that are sorted and the changes that are fetched.
+    stretches = sorted(
         up_or_down(polls)
-        .groupBy("store_id", quarter.alias("quarter"))
-        .agg(F.max("is_active").alias("is_active"))
+        .select(clock.time_slot("timestamp_utc", QUARTER).alias("quarter"))
+        .distinct()
+        .withColumn("offsets", offsets)
+        .withColumn("before", F.lag("offsets").over(Window.orderBy("quarter")))
+        .where("offsets IS DISTINCT FROM before")
+        .collect()
     )
-    monday = clock.EPOCH_WEEKDAY * clock.DAY
-    local = F.array(*(F.unix_seconds(F.from_utc_timestamp("quarter", zone)) for zone in zones))
-    is_open, is_up = F.col("is_open"), F.col("is_active")
-    states = (is_open & is_up, is_open & ~is_up, ~is_open & is_up, ~is_open & ~is_up)
+    zones_by_clock = defaultdict(list)
+    for at, zone in enumerate(zones):
+        zones_by_clock[tuple(stretch.offsets[at] for stretch in stretches)].append(zone)
+    return [stretch.quarter for stretch in stretches[1:]], zones_by_clock
+
+
+def _evidence(
+    polls: DataFrame, open_quarters: DataFrame, changes: list[int], clocks: list[tuple]
+) -> DataFrame:
+    """Per store and ``clock``, an index into ``clocks``: how its polls would look by that clock.
+
+    Each polled quarter hour counts once, as open or closed and as up or down. They are added up to
+    one week per stretch, and that week is tried once per distinct offset.
+    """
+    quarter, stretch, is_open = F.col("quarter"), F.col("stretch"), F.col("is_open")
+    passed = F.filter(F.lit(changes).cast("array<long>"), lambda change: change <= quarter)
+    by_stretch = F.from_json(F.lit(json.dumps(list(zip(*clocks)))), "ARRAY<ARRAY<BIGINT>>")
+    offsets = F.get(by_stretch, stretch)
+    second = F.pmod(quarter * QUARTER + clock.EPOCH_WEEKDAY * clock.DAY, clock.WEEK)
+    counts = (sum_where(when, polled) for when in (is_open, ~is_open) for polled in ("up", "down"))
     return (
-        quarters.join(open_quarters, "store_id")
-        .select("*", F.posexplode(local).alias("label", "second"))
-        .withColumn("is_open", _is_open(F.pmod(F.col("second") + monday, clock.WEEK) / QUARTER))
-        .groupBy("store_id", "label")
-        .agg(*(F.count_if(state).alias(name) for name, state in zip(EVIDENCE, states, strict=True)))
+        up_or_down(polls)
+        .groupBy("store_id", clock.time_slot("timestamp_utc", QUARTER).alias("quarter"))
+        .agg(F.max("is_active").alias("is_active"))
+        .groupBy("store_id", F.size(passed).alias("stretch"), second.alias("second"))
+        .agg(F.count_if("is_active").alias("up"), F.count_if(~F.col("is_active")).alias("down"))
+        .join(open_quarters, "store_id")
+        .withColumn("offset", F.explode(F.array_distinct(offsets)))
+        .withColumn("is_open", _is_open(F.pmod(F.col("second") + F.col("offset"), clock.WEEK) / QUARTER))
+        .groupBy("store_id", stretch, "offset")
+        .agg(*(count.alias(name) for name, count in zip(EVIDENCE, counts, strict=True)))
+        .select("*", F.posexplode(offsets).alias("clock", "its_offset"))
+        .where("offset = its_offset")
+        .groupBy("store_id", "clock")
+        .agg(*(F.sum(name).alias(name) for name in EVIDENCE))
     )
 
 

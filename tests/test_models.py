@@ -1,5 +1,9 @@
 """Models beat their baselines on held-out rows, and never see what they predict."""
 
+import os
+from functools import partial
+from zoneinfo import ZoneInfo
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from storepulse.operators.business_hours import normalize_business_hours
 from storepulse.operators.polls import store_timeline
 from storepulse.queries import predictions
 from storepulse.queries.defaults import POLL_TRAINING_END, WEATHER_TRAINING_END
+from storepulse.session import concurrently
 from storepulse.sources.tables import read_store_tables, read_table
 from tests.building import AS_IF_LARGE, assert_rows, at, settings, table, tuples
 
@@ -114,6 +119,43 @@ def test_a_store_never_learns_from_its_own_zone(spark):
     assert_rows(inferred, expected)
 
 
+def test_no_prediction_moves_when_the_stores_own_zone_rows_do(spark, sample_dir):
+    stores = [476116054554, 819885464683, 788887796360]
+    smallest = read_store_tables(spark, os.path.join(os.path.dirname(sample_dir), "sf0.001"))
+    polls, hours, zones = (rows.where(F.col("store_id").isin(stores)) for rows in smallest)
+
+    def predicted(given):
+        inferred = store_setup.infer_store_timezone(polls, hours, given)
+        return dict(tuples(inferred.drop("listed_zone")))
+
+    removed = [zones.where(F.col("store_id") != store) for store in stores]
+    changed = [
+        others.union(table(spark, schemas.ZONES, [(store, "Asia/Kathmandu")]))
+        for store, others in zip(stores, removed, strict=True)
+    ]
+    runs = (partial(predicted, given) for given in (zones, *removed, *changed))
+    as_listed, *altered = concurrently(spark, *runs)
+    for store, without_its_zone in zip(2 * stores, altered, strict=True):
+        assert without_its_zone[store] == as_listed[store]
+
+
+def test_zones_that_differ_only_in_daylight_saving_are_told_apart(spark):
+    listed = ["America/Denver", "America/Phoenix", "America/Los_Angeles"] * 2 + ["America/Boise"]
+    instants = [at("2022-10-30 00:30", hours=hour) for hour in range(14 * 24)]
+    polls = [
+        (store, "active" if 9 <= instant.astimezone(ZoneInfo(zone)).hour < 17 else "inactive", instant)
+        for store, zone in enumerate(listed)
+        for instant in instants
+    ]
+    shifts = [(store, day, "09:00:00", "17:00:00") for store in range(7) for day in range(7)]
+    inferred = store_setup.infer_store_timezone(
+        table(spark, schemas.POLLS, polls),
+        table(spark, schemas.SHIFTS, shifts),
+        table(spark, schemas.ZONES, enumerate(listed)),
+    )
+    assert_rows(inferred.drop("listed_zone"), enumerate([*listed[:-1], "America/Denver"]))
+
+
 def open_hours(shifts):
     return {
         (store, day, hour)
