@@ -15,12 +15,15 @@ from storepulse.functions.common import sum_where
 from storepulse.functions.periods import Period
 from storepulse.operators.business_hours import open_intervals_utc
 from storepulse.operators.intervals import overlap_join
-from storepulse.operators.outages import outage_episodes
-from storepulse.operators.polls import along_timelines, filter_time_range, store_timeline
+from storepulse.operators.outages import outages_during
+from storepulse.operators.polls import along_timelines, filter_time_range, up_or_down
 from storepulse.session import written
 
 MICROS_PER_MINUTE = MINUTE * MICROS
 
+# Hours repeat weekly, so a store that opens closes again within this time, clock changes included.
+LONGEST_OPENING = timedelta(days=15)
+
 
 def time_weighted_uptime(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, period: Period, max_hold: int = 2 * HOUR
@@ -59,12 +62,9 @@ def outage_business_impact(
     ``lost_minutes`` is that time, and ``openings_hit`` the number of open intervals that it lies
     in. An outage that has not ended is taken to last beyond the period.
     """
-    first, end = F.lit(period.first), F.lit(period.end)
-    within_period = {"begins": F.greatest("started_at", first), "ends": F.least("ended_at", end)}
-    outages = outage_episodes(polls).withColumns(within_period).where("begins < ends")
     lost_minutes = F.sum(micros_between("begins", "ends")) / MICROS_PER_MINUTE
     return (
-        overlap_join(outages, _open_intervals(hours, zones, period))
+        overlap_join(_outage_spans(polls, period), _open_intervals(hours, zones, period))
         .groupBy("store_id", "started_at", "ended_at")
         .agg(F.count("*").alias("openings_hit"), lost_minutes.alias("lost_minutes"))
     )
@@ -73,26 +73,35 @@ def outage_business_impact(
 def late_openings(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, period: Period
 ) -> DataFrame:
-    """The openings in ``period`` after which a store's first poll found it still inactive.
+    """The openings in ``period`` at which a store was still offline.
 
-    ``up_at`` is its first active poll before it closes again, and ``minutes_late`` the time until
-    then. Both are null if it does not come up within the interval and the period.
+    An outage is under way at ``opens_at``, and the first poll from then on confirms it. ``up_at`` is
+    the store's first active poll before it closes again, also after the end of the period, and
+    ``minutes_late`` the time until then. Both are null if it stays down until it closes.
     """
-    at, is_active = F.col("timestamp_utc"), F.col("is_active")
-    instants = store_timeline(polls.where(period.contains())).withColumns(
-        {"begins": at, "ends": F.timestamp_micros(F.unix_micros(at) + 1)}
-    )
     # Looking back a second tells an opening from an interval that the period merely cuts.
-    reach = Period(period.name, period.first - timedelta(seconds=1), period.last)
+    reach = Period(period.name, period.first - timedelta(seconds=1), period.last + LONGEST_OPENING)
     openings = _open_intervals(hours, zones, reach).where(period.contains("opens_at"))
-    minutes_late = micros_between("opens_at", "up_at") / MICROS_PER_MINUTE
-    return (
-        overlap_join(instants, openings)
-        .groupBy("store_id", "opens_at")
-        .agg(F.min(at).alias("first_poll_at"), F.min(F.when(is_active, at)).alias("up_at"))
-        .where("up_at IS DISTINCT FROM first_poll_at")
-        .select("store_id", "opens_at", "up_at", minutes_late.alias("minutes_late"))
+    up_at = F.when(F.col("ended_at") < F.col("closes_at"), F.col("ended_at")).alias("up_at")
+    offline = written(
+        overlap_join(_outage_spans(polls, period), openings)
+        .where("started_at <= opens_at")
+        .select("store_id", "opens_at", F.least("ended_at", "closes_at").alias("closes_at"), up_at),
+        "offline-openings",
     )
+    at = F.col("timestamp_utc")
+    inactive = up_or_down(polls.where(reach.contains())).where("NOT is_active")
+    instants = inactive.withColumns({"begins": at, "ends": F.timestamp_micros(F.unix_micros(at) + 1)})
+    confirmed = overlap_join(instants, offline).select("store_id", "opens_at", "up_at").distinct()
+    return confirmed.withColumn("minutes_late", micros_between("opens_at", "up_at") / MICROS_PER_MINUTE)
+
+
+def _outage_spans(polls: DataFrame, period: Period) -> DataFrame:
+    """The outages, each with the part from ``begins`` until ``ends`` that lies in ``period``."""
+    first, end = F.lit(period.first), F.lit(period.end)
+    within_period = {"begins": F.greatest("started_at", first), "ends": F.least("ended_at", end)}
+    spans = outages_during(polls, period).withColumns(within_period).where("begins < ends")
+    return written(spans, "outages")
 
 
 def _open_intervals(hours: DataFrame, zones: DataFrame, period: Period) -> DataFrame:

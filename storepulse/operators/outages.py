@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from storepulse.frames import stacked
 from storepulse.functions import clock
 from storepulse.functions.clock import HOUR, MICROS, MINUTE
+from storepulse.functions.periods import Period
 from storepulse.operators.calendars import in_home_zones
 from storepulse.operators.components import linked_groups
 from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.medians import exact_medians
 from storepulse.operators.ordered import TOTAL, KeyOrder, SlicedOrder
 from storepulse.operators.polls import (
+    ACTIVE,
+    INACTIVE,
     along_timelines,
     last_poll,
     status_name,
@@ -55,6 +58,32 @@ def outage_episodes(polls: DataFrame) -> DataFrame:
     return outage_runs(polls).drop("leading_polls").withColumn("duration_seconds", duration)
 
 
+def outages_during(polls: DataFrame, period: Period) -> DataFrame:
+    """``store_id``, ``started_at`` and ``ended_at`` of the outages that reach into ``period``.
+
+    Only the period's polls are put in order. All others are reduced, by aggregates, to two per
+    store: the start of an outage that is under way before, and the first active poll after.
+    """
+    at, is_active = F.col("timestamp_utc"), F.col("is_active")
+    is_before, is_after = at < period.first, at > period.last
+    edges = written(
+        up_or_down(polls)
+        .where(is_active & (is_before | is_after))
+        .groupBy("store_id")
+        .agg(F.max(F.when(is_before, at)).alias("was_up"), F.min(F.when(is_after, at)).alias("is_up")),
+        "period-edges",
+    )
+    under_way = (
+        lookup_join(up_or_down(polls).where(~is_active & is_before), edges, ["store_id"], "left")
+        .where(F.isnull("was_up") | (at > F.col("was_up")))
+        .groupBy("store_id")
+        .agg(F.min(at).alias("timestamp_utc"), F.lit(INACTIVE).alias("status"))
+    )
+    recoveries = edges.withColumns({"timestamp_utc": F.col("is_up"), "status": F.lit(ACTIVE)})
+    bordered = stacked(written(under_way, "under-way"), polls.where(period.contains()), recoveries)
+    return outage_runs(bordered).select("store_id", "started_at", "ended_at")
+
+
 def store_recovery_times(polls: DataFrame) -> DataFrame:
     """Per polled store, how often it fails and how many minutes it takes to recover."""
     minutes = clock.micros_between("started_at", "ended_at") / (MINUTE * MICROS)

@@ -82,14 +82,18 @@ overlap AS (
 SELECT store_id, started_at, ended_at, count(*) AS openings_hit, sum(micros) / 6e7 AS lost_minutes
 FROM overlap GROUP BY ALL"""
 
-LATE_OPENINGS = f"""WITH {_open_intervals("2023-01-14", "2023-01-26")},
+LATE_OPENINGS = f"""WITH {_open_intervals("2023-01-14", "2023-02-10")},
 {sql.STORED}, {sql.timeline()},
-openings AS (
+found_down AS (
     SELECT store_id, make_timestamp(a * 1000000) AS opens_at,
            min(timestamp_utc) FILTER (WHERE is_active) AS up_at
     FROM timeline JOIN intervals USING (store_id)
     WHERE epoch_us(timestamp_utc) BETWEEN a * 1000000 AND b * 1000000 - 1
-    GROUP BY store_id, a HAVING NOT arg_min(is_active, timestamp_utc))
+    GROUP BY store_id, a HAVING NOT arg_min(is_active, timestamp_utc)),
+openings AS (
+    SELECT f.* FROM found_down f
+    ASOF JOIN timeline t ON f.store_id = t.store_id AND f.opens_at >= t.timestamp_utc
+    WHERE NOT t.is_active AND opens_at < TIMESTAMP '2023-01-26')
 SELECT *, (epoch_us(up_at) - epoch_us(opens_at)) / 6e7 AS minutes_late
 FROM openings WHERE opens_at >= TIMESTAMP '2023-01-15'"""
 

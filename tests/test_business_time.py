@@ -5,8 +5,9 @@ import pytest
 from storepulse import schemas
 from storepulse.functions.periods import Period
 from storepulse.operators import business_time
+from storepulse.operators.outages import outages_during
 from storepulse.sources.tables import StoreTables
-from tests.building import assert_rows, at, table
+from tests.building import assert_rows, at, summed_metric, table
 
 MONDAY_TO_WEDNESDAY = Period.of_dates("days", "2023-01-16", "2023-01-18")
 
@@ -56,8 +57,39 @@ def test_an_outage_costs_only_its_open_minutes(tables):
     )
 
 
-def test_an_opening_is_late_if_its_first_poll_is_inactive(tables):
+def test_a_store_that_goes_down_in_the_afternoon_did_not_open_late(tables):
     assert_rows(
         business_time.late_openings(*tables, MONDAY_TO_WEDNESDAY),
-        [(1, january("17 09:00"), january("17 09:45"), 45), (1, january("18 09:00"), None, None)],
+        [(1, january("17 09:00"), january("17 09:45"), 45)],
     )
+
+
+def test_a_late_opening_is_followed_until_the_store_closes(spark):
+    down, up = "inactive", "active"
+    timelines = {
+        # Back just after the end of the period.
+        1: [(up, "01 12:00"), (down, "02 12:00"), (down, "18 22:30"), (up, "19 00:15")],
+        # Down from the very moment of opening, and back only at closing time.
+        2: [(up, "18 21:00"), (down, "18 22:00"), (up, "19 02:00")],
+        # Offline while closed, and up at its first poll.
+        3: [(down, "18 21:30"), (up, "18 22:30"), (down, "18 22:30")],
+        # Never seen before it opens.
+        4: [(down, "18 22:30")],
+    }
+    polls = [(s, status, january(t)) for s, its in timelines.items() for status, t in its]
+    late = business_time.late_openings(
+        table(spark, schemas.POLLS, polls),
+        table(spark, schemas.SHIFTS, [(store, 2, "22:00:00", "02:00:00") for store in timelines]),
+        table(spark, schemas.ZONES, [(store, "UTC") for store in timelines]),
+        MONDAY_TO_WEDNESDAY,
+    )
+    opening = january("18 22:00")
+    assert_rows(late, [(1, opening, january("19 00:15"), 135), (2, opening, None, None)])
+
+
+def test_polls_outside_the_period_enter_no_window(spark):
+    down = range(300, 500)
+    history = [(1, "inactive" if n in down else "active", at("2023-01-01", hours=n)) for n in range(700)]
+    outages = outages_during(table(spark, schemas.POLLS, history), MONDAY_TO_WEDNESDAY)
+    assert summed_metric(outages, "Exchange", "shuffleRecordsWritten") == 3 * 24 + 2
+    assert_rows(outages, [(1, history[300][2], history[500][2])])
