@@ -15,11 +15,14 @@ from storepulse.functions.periods import Period, ReportPeriods
 from storepulse.operators.matching import Mode
 from storepulse.operators.report_series import covered_span
 from storepulse.plans import loader, reporting, students
-from storepulse.session import build_session
+from storepulse.plans.poll_table import compact_poll_table
+from storepulse.plans.student_service import StudentService
+from storepulse.session import build_session, scratch_scope
 from storepulse.sources.csv_files import read_text
-from storepulse.sources.jdbc import Database
+from storepulse.sources.jdbc import open_database
 from storepulse.sources.reports import ReportNotFound, ReportShelf, write_report_csv
 from storepulse.sources.tables import StoreTables, read_store_tables
+from storepulse.sources.versioned import TARGET_FILE_BYTES
 from storepulse.streaming.counts import HourlyStoreCounts
 from storepulse.streaming.job import watch_folder
 from storepulse.streaming.loading import FileLoader, PollLoader
@@ -41,6 +44,8 @@ QUERY_PARAMETERS = {
     "output": "the folder for the tables that the query writes",
     "as_of": "the moment that the query is about, in UTC",
     "url": "the JDBC address of the database that the query uses",
+    "table": "the name of the database table that the query creates",
+    "table_prefix": "what the names of the database tables that the query creates start with",
 }
 
 FEED_JOBS = {
@@ -62,7 +67,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("storepulse").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
-        options.run(spark or build_session(f"storepulse {options.command}"), options)
+        with scratch_scope():
+            options.run(spark or build_session(f"storepulse {options.command}"), options)
     except (ReportNotFound, ValueError) as error:
         print(f"storepulse: {error}", file=sys.stderr)
         return 1
@@ -75,18 +81,14 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     given = {name: value for name in QUERY_PARAMETERS if (value := getattr(options, name))}
     if unknown := given.keys() - inspect.signature(query).parameters:
         raise ValueError(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
-    result = query(spark, options.data, **given)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        _preview(result)
+    _save_or_preview(query(spark, options.data, **given), options.save)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load one CSV file for each table named, adding no key twice. A rejected file is an error."""
     paths = {name: getattr(options, name) for name in schemas.LOAD_KEYS if getattr(options, name)}
     if options.jdbc:
-        loader.load_database(spark, paths, Database(options.jdbc))
+        loader.load_database(spark, paths, open_database(spark, options.jdbc))
         return
     outcomes = loader.load_tables(spark, paths, options.warehouse)
     _preview(outcomes)
@@ -108,7 +110,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files of past loads, and print the folders that may then be expired."""
-    print(*loader.Warehouse(spark, options.warehouse).compact(), sep="\n")
+    if options.warehouse:
+        obsolete = loader.Warehouse(spark, options.warehouse).compact(options.file_bytes)
+    else:
+        obsolete = compact_poll_table(spark, options.poll_table, options.file_bytes)
+    print(*obsolete, sep="\n")
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -146,23 +152,48 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
     _deliver(ReportShelf(spark, options.reports).fetch(options.report_id), options.csv)
 
 
+def _seed_students(spark: SparkSession, options: Namespace) -> None:
+    """Start a student table from existing records, unless it exists."""
+    records = spark.read.schema(schemas.STUDENTS).parquet(options.records)
+    StudentService(spark, options.students).seed(records)
+
+
 def _apply_requests(spark: SparkSession, options: Namespace) -> None:
-    """Apply a log of creates, patches and deletes to the student table, once."""
+    """Apply a log of requests to the student table, once, and answer each of them."""
     requests = spark.read.schema(schemas.STUDENT_REQUESTS).parquet(options.requests)
-    table = students.read_students(spark, options.students)
-    students.replay_requests(table, requests, options.students, options.batch_id)
+    answers = StudentService(spark, options.students).apply(requests, options.batch_id)
+    _save_or_preview(answers.orderBy("seq"), options.save)
+
+
+def _list_students(spark: SparkSession, options: Namespace) -> None:
+    """List the first thousand records of the student table."""
+    _save_or_preview(StudentService(spark, options.students).list_records(), options.save)
+
+
+def _get_student(spark: SparkSession, options: Namespace) -> None:
+    """Show one record of the student table. It is an error if there is none."""
+    found = StudentService(spark, options.students).look_up(options.id)
+    if found.isEmpty():
+        raise ValueError(f"There is no student {options.id}")
+    _preview(found)
+
+
+def _invalid_requests(spark: SparkSession, options: Namespace) -> None:
+    """List the invalid requests of all logs, with their errors."""
+    _save_or_preview(StudentService(spark, options.students).invalid.read(), options.save)
 
 
 def _export_students(spark: SparkSession, options: Namespace) -> None:
     """Write the whole student table as numbered pages of JSON records."""
-    students.export_pages(students.read_students(spark, options.students), options.json)
+    records = StudentService(spark, options.students).read()
+    students.export_pages(records.select(*schemas.STUDENTS.names), options.json)
 
 
 def _store_tables(
     spark: SparkSession, options: Namespace, periods: Sequence[Period]
 ) -> StoreTables:
     if options.jdbc:
-        return reporting.read_database(spark, Database(options.jdbc), periods)
+        return reporting.read_database(spark, open_database(spark, options.jdbc), periods)
     if options.warehouse:
         return loader.Warehouse(spark, options.warehouse).read()
     return read_store_tables(spark, options.data)
@@ -175,6 +206,13 @@ def _deliver(report: DataFrame, csv_folder: str | None) -> None:
         _preview(report.orderBy("store_id"))
 
 
+def _save_or_preview(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _preview(rows)
+
+
 def _preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=False)
 
@@ -211,7 +249,11 @@ def _add_loading_commands(add_command: AddCommand) -> None:
     for command in (load_inbox, watch):
         command.add_argument("--inbox", required=True, help="holds target_table=<t>/file_id=<n>/")
 
-    add_command("compact", _compact, "warehouse")
+    compact = add_command("compact", _compact)
+    one_of = compact.add_mutually_exclusive_group(required=True)
+    one_of.add_argument("--warehouse", help=PLACES["warehouse"])
+    one_of.add_argument("--poll-table", help="the folder of a poll table that the feed is merged into")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size aimed at")
 
     follow = add_command("follow", _follow)
     follow.add_argument("job", choices=FEED_JOBS)
@@ -245,12 +287,20 @@ def _add_report_commands(add_command: AddCommand) -> None:
 
 
 def _add_student_commands(add_command: AddCommand) -> None:
+    seed = add_command("seed-students", _seed_students)
+    seed.add_argument("--records", required=True, help="the existing records, as Parquet")
     apply = add_command("apply-requests", _apply_requests)
     apply.add_argument("--requests", required=True, help="the log of requests, as Parquet")
     apply.add_argument("--batch-id", required=True, help="a name that no other log has")
     export = add_command("export-students", _export_students)
     export.add_argument("--json", required=True, help="gets a numbered folder for each export")
-    for command in (apply, export):
+    get = add_command("get-student", _get_student)
+    get.add_argument("id", help="the record's id, exactly as stored")
+    listing = add_command("list-students", _list_students)
+    invalid = add_command("invalid-requests", _invalid_requests)
+    for command in (apply, listing, invalid):
+        command.add_argument("--save", help="a new folder for the whole result, as Parquet")
+    for command in (seed, apply, export, get, listing, invalid):
         command.add_argument("--students", required=True, help="the folder of the student table")
 
 

@@ -1,19 +1,25 @@
 """Removing repeats, and adding rows to a table only where their key is new."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse import jvm
-from storepulse.functions.clock import time_slot
+from storepulse.functions.clock import DAY, time_slot
 from storepulse.schemas import TIMESTAMP
 
 # A Bloom filter is a table with a row per 64-bit word. Fuller words would let most keys pass.
 BYTES_PER_WORD = 24
 MAX_KEYS_PER_WORD = 32
 
+# A filter on time has at most this many ranges. Beyond that, the shortest gaps are read too.
+MAX_TIME_RANGES = 16
+
 
 def distinct_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns without exact repeats. Other columns never tell rows apart."""
@@ -55,25 +61,19 @@ def insert_if_absent(
     return kept.unionByName(new.withColumn("added", F.lit(True)))
 
 
-def within_time_span(batch: DataFrame, column: str, slot_seconds: int = 1) -> Column:
-    """A filter for the rows whose timestamp ``column`` could share a time slot with ``batch``.
-
-    Sources push it down, so checking a day of new rows does not read years of stored ones.
-    Finding the span takes one pass over ``batch``. Rows without a timestamp always pass.
-    """
-    (span,) = batch.agg(_slot_span(column, slot_seconds)).first()
-    return _in_slots(column, *span, slot_seconds)
-
-
 def _keys_near(stored_keys: DataFrame, batch: DataFrame, time_keys: Sequence[str]) -> DataFrame:
     """All the ``stored_keys`` that ``batch`` holds too, and as few others as a scan can tell.
 
-    Only the batch's time span is read. The rest is sifted through a Bloom filter of the batch's
-    keys, which is sized to the broadcast threshold, unless the batch has too many rows for it.
+    Of each date only the stretch that the batch covers is read, and rows without a time only if the
+    batch has some. The rest is sifted through a Bloom filter of the batch's keys, which is sized to
+    the broadcast threshold, unless the batch has too many rows for it.
     """
-    size, *spans = batch.agg(F.count("*"), *map(_slot_span, time_keys)).first()
-    for key, span in zip(time_keys, spans, strict=True):
-        stored_keys = stored_keys.where(_in_slots(key, *span))
+    at = F.col(time_keys[0]) if time_keys else F.lit(None).cast(TIMESTAMP)
+    extent = F.count("*"), F.unix_micros(F.min(at)), F.unix_micros(F.max(at))
+    # One row per calendar date.
+    dates = batch.groupBy(time_slot(at, DAY)).agg(*extent).collect()
+    stored_keys = stored_keys.where(_in_spans(at, [row[2:] for row in dates]))
+    size = sum(row[1] for row in dates)
     words = jvm.broadcast_threshold(batch.sparkSession) // BYTES_PER_WORD
     if size >= words * MAX_KEYS_PER_WORD:
         return stored_keys
@@ -95,14 +95,14 @@ def _bloom_position(keys: Sequence[Column], words: int) -> tuple[Column, Column]
     return F.pmod(F.xxhash64(*keys), words), first.bitwiseOR(second)
 
 
-def _slot_span(column: str, slot_seconds: int = 1) -> Column:
-    """Aggregate: the first and the last time slot; both null if no row has a timestamp."""
-    return F.array(time_slot(F.min(column), slot_seconds), time_slot(F.max(column), slot_seconds))
-
-
-def _in_slots(column: str, first: int | None, last: int | None, slot_seconds: int = 1) -> Column:
-    at = F.col(column)
-    if first is None:
-        return at.isNull()
-    start, end = (F.timestamp_seconds(F.lit(n * slot_seconds)) for n in (first, last + 1))
-    return at.isNull() | ((at >= start) & (at < end))
+def _in_spans(at: Column, spans: list[tuple]) -> Column:
+    """A filter for disjoint spans of microseconds, ends included; a span of nulls matches null."""
+    dated = sorted(span for span in spans if span[0] is not None)
+    tests = [at.isNull()] if len(dated) < len(spans) else []
+    if dated:
+        gaps = [(before[1], after[0]) for before, after in pairwise(dated)]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_TIME_RANGES - 1]
+        ends = sorted([dated[0][0], *(end for gap in widest for end in gap), dated[-1][1]])
+        instants = [F.timestamp_micros(F.lit(end)) for end in ends]
+        tests += map(at.between, instants[::2], instants[1::2])
+    return reduce(or_, tests, F.lit(False))

@@ -14,17 +14,21 @@ from storepulse.frames import stacked
 from storepulse.functions.record_rules import parse_gpa
 from storepulse.operators.ordered import (
     LAST_KNOWN,
+    TOTAL,
     KeyOrder,
+    SlicedOrder,
     in_key_order,
     quantile_cuts,
     with_slices,
 )
+from storepulse.operators.records import PAGE_SIZE
 from storepulse.operators.skew import lookup_join
 from storepulse.operators.validation import (
     CREATE,
     DELETE,
     FIELDS,
     GET,
+    LIST,
     PATCH,
     TEXT_FIELDS,
     assign_ids,
@@ -32,11 +36,18 @@ from storepulse.operators.validation import (
     is_valid,
     validate_requests,
 )
-from storepulse.schemas import BIGINT, BOOLEAN, STUDENTS, schema_of
+from storepulse.schemas import BIGINT, BOOLEAN, STRING, STUDENTS, schema_of
+from storepulse.session import written
 
 # A student record with the request that created it; created_seq is null for older records.
 TRACKED_STUDENTS = schema_of(STUDENTS, created_seq=BIGINT, id_is_generated=BOOLEAN)
 
+ANSWERS = schema_of(
+    schema_of(seq=BIGINT, operation=STRING, outcome=STRING, student_id=STRING, generated_id=STRING),
+    STUDENTS[1:],
+    listed=BIGINT,
+)
+
 # A stored record enters the log as an event of this kind, ahead of every request.
 STORED = "stored"
 BY_ID_AND_SEQ = KeyOrder(keys=["student_id"], order=["seq"])
@@ -67,6 +78,48 @@ def request_outcomes(table: DataFrame, requests: DataFrame, batch_id: str = "")
     return events.where(~is_operation(STORED)).select("seq", "operation", outcome.alias("outcome"))
 
 
+def answer_requests(
+    table: DataFrame, requests: DataFrame, table_size: int, batch_id: str = ""
+) -> DataFrame:
+    """The :data:`ANSWERS` to a log. ``table`` needs only the records that the log names.
+
+    The outcome is ``invalid``, ``duplicate_id``, ``not_found`` or ``ok``. A create, patch or get
+    that is ok returns the record just afterwards. A list returns how many records it would show at
+    its turn, given that there are ``table_size`` before the log.
+    """
+    asked = requests.where(is_operation(CREATE, GET, PATCH, DELETE))
+    outcome = (
+        F.when(~F.col("is_valid"), "invalid")
+        .when(is_operation(CREATE), F.when(F.col("existed"), "duplicate_id").otherwise("ok"))
+        .otherwise(F.when(F.col("existed"), "ok").otherwise("not_found"))
+    )
+    is_generated, student_id = F.col("id_is_generated"), F.col("student_id")
+    record = {
+        "student_id": F.when(~is_generated, student_id),
+        "generated_id": F.when(is_generated, student_id),
+        **{name: F.col(name) for name in FIELDS},
+    }
+    is_shown = (outcome == "ok") & ~is_operation(DELETE)
+    shown = (F.when(is_shown, value).alias(name) for name, value in record.items())
+    events = _along_log(table, asked, batch_id, _with_records).where(~is_operation(STORED))
+    keyed = written(events.select("seq", "operation", outcome.alias("outcome"), *shown), "answers")
+
+    lists = requests.where(is_operation(LIST)).select("seq", "operation")
+    gains = keyed.select("seq", records_gained().alias("gain")).where("gain <> 0")
+    counted = SlicedOrder(keys=[], order=["seq"]).with_preceding(
+        _with_seq_slices(stacked(lists, gains)), TOTAL, gained=F.col("gain")
+    )
+    listed = F.least(F.col("gained") + table_size, F.lit(PAGE_SIZE))
+    answered = counted.where(is_operation(LIST)).withColumn("listed", listed)
+    return stacked(keyed, answered.withColumn("outcome", F.lit("ok"))).select(*ANSWERS.names)
+
+
+def records_gained() -> Column:
+    """By how much the request behind one of the :data:`ANSWERS` changed the number of records."""
+    step = is_operation(CREATE).cast("long") - is_operation(DELETE).cast("long")
+    return F.when(F.col("outcome") == "ok", step).otherwise(0)
+
+
 def final_states(table: DataFrame, requests: DataFrame, batch_id: str = "") -> DataFrame:
     """Per id with a record before or after the log: :data:`TRACKED_STUDENTS` and ``is_deleted``.
 
@@ -229,7 +282,7 @@ def _with_records(events: DataFrame, order: KeyOrder) -> DataFrame:
     events = events.withColumn("id_is_generated", F.col("origin.id_is_generated"))
     carried = (*FIELDS, "id_is_generated")
     before = {f"old_{name}": F.when(writes, F.col(name)) for name in carried}
-    after = {name: F.coalesce(name, f"old_{name}") for name in carried}
+    after = {name: F.coalesce(before[f"old_{name}"], f"old_{name}") for name in carried}
     differs = [~after[name].eqNullSafe(F.col(f"old_{name}")) for name in FIELDS]
     return order.with_preceding(events, LAST_KNOWN, **before).withColumns(
         {**after, "changes_fields": F.greatest(*differs)}

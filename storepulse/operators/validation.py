@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import record_rules as rules
 from storepulse.functions.common import computed_once
 
-CREATE, GET, PATCH, DELETE = "create", "get", "patch", "delete"
+CREATE, GET, PATCH, DELETE, LIST = "create", "get", "patch", "delete", "list"
 TEXT_FIELDS = ("name", "email", "course")
 FIELDS = (*TEXT_FIELDS, "gpa")
 

@@ -11,7 +11,7 @@ from storepulse.plans.poll_table import PollTable
 from storepulse.schemas import BIGINT, BOOLEAN, DATE, POLLS, schema_of
 from storepulse.session import written
 from storepulse.sources.tables import StoreTables
-from storepulse.sources.versioned import VersionedTable, added_to
+from storepulse.sources.versioned import ADDITION, VersionedTable, added_to, by_column
 
 STORE_DAY = ["store_id", "poll_date"]
 DAILY_UPTIME = schema_of(
@@ -20,7 +20,7 @@ DAILY_UPTIME = schema_of(
 
 
 class DailyUptime:
-    """The daily table at ``<path>/daily``, split by date, beside the polls that the feed has added.
+    """The daily table at ``<path>/daily``, beside the ``polls`` that it counts; both are split by date.
 
     Every poll is counted once: the stored ones when the table is built, and those from the feed
     when they are added. ``refreshed`` marks the store days in which a poll from the feed counts.
@@ -29,43 +29,43 @@ class DailyUptime:
     def __init__(self, tables: StoreTables, path: str) -> None:
         spark = tables.polls.sparkSession
         self.calendars = written(store_calendars(tables.hours, tables.zones), "calendars")
-        self.polls = PollTable(spark, f"{path}/added_polls", base=tables.polls)
+        self.stored_polls = tables.polls
+        self.polls = PollTable(spark, f"{path}/polls")
         self.table = VersionedTable(
-            spark, f"{path}/daily", DAILY_UPTIME, keys=STORE_DAY, partition_by=["poll_date"]
+            spark, f"{path}/daily", DAILY_UPTIME, STORE_DAY, by_column("poll_date")
         )
 
     def build(self) -> None:
         """Write the table from the stored polls, unless it exists."""
-        if not self.table.versions():
-            days = uptime_by_utc_date(match_raw_polls(self.polls.base, self.calendars))
-            untouched = days.withColumn("refreshed", F.lit(False))
-            self.table.replace(untouched.hint("rebalance", "poll_date"))
+        if not self.table.last_write():
+            self.polls.seed(self.stored_polls)
+            days = uptime_by_utc_date(match_raw_polls(self.stored_polls, self.calendars))
+            self.table.replace(days.withColumn("refreshed", F.lit(False)))
 
     def apply(self, batch: DataFrame) -> None:
         """Add the new polls of a feed batch and upsert the store days that they change.
 
         A batch that is applied again has no new polls. Each upsert is tagged with the number of the
-        write of polls that it counts, so polls that a stopped run left uncounted are counted now.
+        write of polls that it counts, so polls that a stopped run left uncounted are counted first.
         """
         self.build()
+        self._count_last_addition()
         self.polls.merge(batch, prefer=["received_at"])
-        counted = max(int(version.tag or 0) for version in self.table.versions())
-        for version in self.polls.table.versions():
-            if version.number > counted and not version.is_snapshot:
-                self._count(self.polls.table.read_version(version), tag=str(version.number))
+        self._count_last_addition()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self.table.read()
 
-    def _count(self, new_polls: DataFrame, tag: str) -> None:
-        poll_date = utc_date("timestamp_utc")
-        its_dates = new_polls.agg(F.min(poll_date), F.max(poll_date)).first()
-        matched = count_matches(new_polls.select(*POLLS.names), self.calendars)
-        increments = uptime_by_utc_date(matched).drop("matches")
-        totals = added_to(self.table, increments, near=F.col("poll_date").between(*its_dates))
-        refreshed = totals.withColumn("refreshed", F.lit(True))
-        self.table.upsert(refreshed.hint("rebalance", "poll_date"), tag)
+    def _count_last_addition(self) -> None:
+        last = self.polls.table.last_write()
+        if last.kind != ADDITION or self.table.finished(tag := str(last.number)):
+            return
+        new_polls = self.polls.table.read_version(last).select(*POLLS.names)
+        increments = uptime_by_utc_date(count_matches(new_polls, self.calendars)).drop("matches")
+        store_days = new_polls.withColumn("poll_date", utc_date("timestamp_utc"))
+        totals = added_to(self.table, increments, store_days)
+        self.table.upsert(totals.withColumn("refreshed", F.lit(True)), tag)
 
 
 def refresh_daily_uptime(tables: StoreTables, feed: DataFrame, path: str) -> DataFrame:

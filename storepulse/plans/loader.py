@@ -18,7 +18,7 @@ from storepulse.functions.common import sum_where
 from storepulse.operators.csv_records import parse_records
 from storepulse.operators.keyed import absent_rows
 from storepulse.schemas import BIGINT, STRING, schema_of
-from storepulse.session import concurrently, staged
+from storepulse.session import concurrently, scratch_scope, staged
 from storepulse.sources import jdbc
 from storepulse.sources.csv_files import (
     number_lines,
@@ -29,7 +29,7 @@ from storepulse.sources.csv_files import (
 )
 from storepulse.sources.deliveries import list_deliveries, with_file_id
 from storepulse.sources.tables import StoreTables
-from storepulse.sources.versioned import VersionedTable
+from storepulse.sources.versioned import TARGET_FILE_BYTES, VersionedTable, by_date
 
 log = logging.getLogger(__name__)
 
@@ -46,16 +46,22 @@ LEDGER = schema_of(
 
 
 class Warehouse:
-    """The folder with the three store tables, the ``ledger`` of files and their ``quarantine``."""
+    """The folder with the three store tables, the ``ledger`` of files and their ``quarantine``.
+
+    The polls are split by UTC date, so a load reads only the dates that its files have.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self.tables = {
             name: VersionedTable(
-                spark, f"{path}/{name}", schema_of(schemas.TABLES[name], file_id=BIGINT)
+                spark,
+                f"{path}/{name}",
+                schema_of(schemas.TABLES[name], file_id=BIGINT),
+                split=by_date("timestamp_utc") if keys == schemas.POLL_KEY else None,
             )
-            for name in schemas.LOAD_KEYS
+            for name, keys in schemas.LOAD_KEYS.items()
         }
         self.ledger = VersionedTable(spark, f"{path}/ledger", LEDGER)
         self.quarantine = VersionedTable(
@@ -72,7 +78,7 @@ class Warehouse:
 
     def read(self) -> StoreTables:
         """The three tables as they are now."""
-        if not any(table.versions() for table in self.tables.values()):
+        if not any(table.last_write() for table in self.tables.values()):
             raise ValueError(f"Nothing has been loaded into {self.path}")
         return StoreTables(*(table.read().drop("file_id") for table in self.tables.values()))
 
@@ -110,16 +116,11 @@ class Warehouse:
             )
             self.ledger.append(_outcomes(blocks, added), tag)
 
-    def compact(self) -> list[str]:
-        """Merge the many small writes of past loads; return the folders that are then obsolete.
-
-        Polls are ordered by time, so that reports and later loads skip most of their files.
-        """
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge the small files of past loads; return the folders that are then obsolete."""
         tables = (*self.tables.values(), self.ledger, self.quarantine)
         for table in tables:
-            if len(table.live_versions()) > 1:
-                columns = table.schema.names
-                table.compact([name for name in ("timestamp_utc", "store_id") if name in columns])
+            table.compact(target_file_bytes)
         return [folder for table in tables for folder in table.obsolete_folders()]
 
     def _new_blocks(self, lines: DataFrame) -> DataFrame:
@@ -136,11 +137,13 @@ class Warehouse:
         table, is_own = self.tables[name], F.col("target_table") == name
         sound = blocks.where(is_own & F.col("is_sound"))
         first_id, last_id = sound.agg(F.min("file_id"), F.max("file_id")).first()
-        if first_id is not None:
-            records = number_lines(lines.where(is_own & F.col("has_text")), sound)
-            batch = records.where("line_no > 1").select(*table.schema.names)
-            table.append(absent_rows(table.read(), batch, schemas.LOAD_KEYS[name], ["file_id"]))
-        brought = table.read().where(F.col("file_id").between(first_id, last_id))
+        records = number_lines(lines.where(is_own & F.col("has_text")), sound)
+        batch = records.where("line_no > 1").select(*table.schema.names)
+        parts = [] if first_id is None else table.parts_of(batch)
+        if parts:
+            stored, keys = table.read(parts), schemas.LOAD_KEYS[name]
+            table.append(absent_rows(stored, batch, keys, ["file_id"]))
+        brought = table.read(parts).where(F.col("file_id").between(first_id, last_id))
         return brought.select("file_id", F.lit(name).alias("target_table"))
 
 
@@ -182,7 +185,7 @@ def load_database(
     """
 
     def load(name: str, path: str) -> None:
-        with staged(scan_csv(spark, path, schemas.TABLES[name])) as rows:
+        with scratch_scope(), staged(scan_csv(spark, path, schemas.TABLES[name])) as rows:
             jdbc.insert_if_absent(rows, database, name, schemas.LOAD_KEYS[name])
 
     _check_table_names(csv_paths)

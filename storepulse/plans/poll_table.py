@@ -1,42 +1,87 @@
-"""A stored poll table that takes batches from the live feed."""
+"""A stored poll table, split by UTC date, that takes batches from the live feed."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.frames import literal_map
+from storepulse.functions.clock import HOUR, time_slot, utc_date
 from storepulse.operators.keyed import absent_rows
+from storepulse.operators.polls import ACTIVE
 from storepulse.schemas import BOOLEAN, FEED, POLL_KEY, schema_of
-from storepulse.sources.versioned import VersionedTable
+from storepulse.sources.versioned import TARGET_FILE_BYTES, Version, VersionedTable, by_date
 
 
 class PollTable:
-    """Polls with ``added``, true for those from the feed, and then their ``received_at``.
+    """Polls with ``added``, true for those from the feed, and then their ``received_at``."""
 
-    Existing polls are either copied in by :meth:`seed`, or left where they are as the ``base``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None) -> None:
-        self.table = VersionedTable(spark, path, schema_of(FEED, added=BOOLEAN))
-        self.base = base
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = schema_of(FEED, added=BOOLEAN)
+        self.table = VersionedTable(spark, path, schema, split=by_date("timestamp_utc"))
 
     def seed(self, polls: DataFrame) -> None:
         """Start a new table with existing polls, repeats and conflicts included."""
-        self.table.seed(_as_existing(polls))
+        self.table.seed(polls.withColumns({"received_at": F.lit(None), "added": F.lit(False)}))
 
-    def merge(self, feed: DataFrame, prefer: Sequence[str] = ()) -> None:
+    def merge(self, feed: DataFrame, prefer: Sequence[str] = ()) -> Version:
         """Add one row of ``feed`` per key that the table lacks; a second time, that is none.
 
-        Among rows with one key the smallest by ``prefer`` wins, then the smallest status.
+        Among rows with one key the smallest by ``prefer`` wins, then the smallest status. Only the
+        dates that ``feed`` has are read, and the undated polls only if it has some too.
+        """
+        new = absent_rows(self.table.read_near(feed), feed.select(*FEED.names), POLL_KEY, prefer)
+        return self.table.append(new.withColumn("added", F.lit(True)))
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge the small files of the dates that loads have added to, all or nothing.
+
+        Replaced files that this object has written are removed. The folders of any others are
+        returned, for their owner to expire once no reader needs them.
         """
-        new = absent_rows(self.read(), feed.select(*FEED.names), POLL_KEY, prefer)
-        self.table.append(new.withColumn("added", F.lit(True)))
+        self.table.compact(target_file_bytes)
+        self.table.remove_own_obsolete()
+        return self.table.obsolete_folders()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        own = self.table.read()
-        return own if self.base is None else own.unionByName(_as_existing(self.base))
+        return self.table.read()
 
 
-def _as_existing(polls: DataFrame) -> DataFrame:
-    return polls.withColumns({"received_at": F.lit(None), "added": F.lit(False)})
+def compact_poll_table(
+    spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES
+) -> list[str]:
+    """:meth:`PollTable.compact` for the table at ``path``."""
+    return PollTable(spark, path).compact(target_file_bytes)
+
+
+def load_and_compact(
+    polls: PollTable,
+    feed: DataFrame,
+    block_seconds: int = 6 * HOUR,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Merge ``feed`` in blocks of arrival time, compact, and sum up each date of the table.
+
+    ``loads`` is the number of blocks that added a row to the date.
+    """
+    loads, received = Counter(), F.col("received_at")
+    # One row per block of time.
+    for (block,) in sorted(feed.select(time_slot(received, block_seconds)).distinct().collect()):
+        start, end = (F.timestamp_seconds(F.lit(n * block_seconds)) for n in (block, block + 1))
+        batch = feed.where((received >= start) & (received < end))
+        loads.update(polls.merge(batch, prefer=["received_at"]).parts)
+    figures = {"loads": loads, "files_before": polls.table.file_counts()}
+    polls.compact(target_file_bytes)
+    figures["files_after"] = polls.table.file_counts()
+
+    by_date = polls.read().groupBy(
+        utc_date("timestamp_utc").alias("poll_date"), polls.table.split.part().alias("part")
+    )
+    counts = F.count("*").alias("row_count"), F.count_if(F.col("status") == ACTIVE).alias("active_rows")
+    of_its_part = {
+        name: F.zeroifnull(literal_map(by_part, "BIGINT")[F.col("part")])
+        for name, by_part in figures.items()
+    }
+    return by_date.agg(*counts).withColumns(of_its_part).drop("part")

@@ -5,6 +5,7 @@ and those that were ``invalid``. A stopped job leaves the earlier snapshot as th
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from storepulse.operators.validation import bodies_as_requests, invalid_requests
 from storepulse.schemas import STUDENTS
 from storepulse.session import concurrently, staged
 from storepulse.sources import folders
-from storepulse.sources.versioned import VersionedTable, write_snapshot
+from storepulse.sources.versioned import VersionedTable, by_column, write_snapshot
 
 
 def read_students(spark: SparkSession, output: str) -> DataFrame:
@@ -23,9 +24,16 @@ def read_students(spark: SparkSession, output: str) -> DataFrame:
     return VersionedTable(spark, f"{output}/students", STUDENTS).read()
 
 
-def quarantine_requests(requests: DataFrame, output: str) -> DataFrame:
-    """Write the invalid requests with their errors, and return them as stored."""
-    return write_snapshot(invalid_requests(requests), f"{output}/invalid")
+def quarantine_requests(requests: DataFrame, output: str, batch_id: str = "") -> DataFrame:
+    """Write the invalid requests with their errors, and return them as stored.
+
+    They replace those that were kept under the same ``batch_id``; those of other batches stay.
+    """
+    batch_id = batch_id or "unnamed"
+    invalid = invalid_requests(requests).withColumn("batch_id", F.lit(batch_id))
+    path, split = f"{output}/invalid", by_column("batch_id")
+    table = VersionedTable(requests.sparkSession, path, invalid.schema, split=split)
+    return table.read_version(table.append(invalid, replacing=[batch_id]))
 
 
 def create_students(
@@ -33,7 +41,7 @@ def create_students(
 ) -> DataFrame:
     """Insert new records and return the outcome of each request."""
     change = records.insert_records(table, creates, batch_id)
-    return _while_quarantining(creates, output, lambda: _save(change, output))
+    return _while_quarantining(creates, output, lambda: _save(change, output), batch_id)
 
 
 def import_bodies(
@@ -67,8 +75,8 @@ def replay_requests(
         table.sparkSession, f"{output}/students", request_log.TRACKED_STUDENTS
     )
     final = request_log.replay_requests(table, requests, batch_id)
-    snapshot = _while_quarantining(requests, output, lambda: students.replace(final, batch_id))
-    return students.read_version(snapshot)
+    save = partial(students.replace, final, batch_id)
+    return students.read_version(_while_quarantining(requests, output, save, batch_id))
 
 
 def export_pages(table: DataFrame, root: str, page_size: int = records.PAGE_SIZE) -> DataFrame:
@@ -84,11 +92,11 @@ def export_pages(table: DataFrame, root: str, page_size: int = records.PAGE_SIZE
     return exported.select(F.col("_id").alias("student_id"), *documents.columns[1:])
 
 
-def _while_quarantining[T](requests: DataFrame, output: str, step: Callable[[], T]) -> T:
-    result, _ = concurrently(
-        requests.sparkSession, step, lambda: quarantine_requests(requests, output)
-    )
-    return result
+def _while_quarantining[T](
+    requests: DataFrame, output: str, step: Callable[[], T], batch_id: str = ""
+) -> T:
+    quarantine = partial(quarantine_requests, requests, output, batch_id)
+    return concurrently(requests.sparkSession, step, quarantine)[0]
 
 
 def _save(change: records.Change, output: str) -> DataFrame:

@@ -52,7 +52,7 @@ def daily_store_uptime(spark: SparkSession, data_dir: str, output: str | None =
     """Write each store's uptime and downtime per local date, split by that date."""
     daily = availability.daily_store_uptime(*read_store_tables(spark, data_dir))
     output = output or scratch_path(spark, "daily-uptime")
-    return write_snapshot(daily, output, partition_by=["local_date"])
+    return write_snapshot(daily, output, partition_by="local_date")
 
 
 def refresh_daily_uptime(

@@ -10,7 +10,7 @@ from storepulse.functions.periods import ReportPeriods
 from storepulse.operators import keyed
 from storepulse.operators.csv_records import bad_lines
 from storepulse.plans.loader import Warehouse, load_inbox
-from storepulse.plans.poll_table import PollTable
+from storepulse.plans.poll_table import PollTable, load_and_compact
 from storepulse.plans.reporting import load_and_publish
 from storepulse.queries.defaults import PERIODS
 from storepulse.schemas import BIGINT, STRING, TIMESTAMP, schema_of
@@ -93,6 +93,13 @@ def merge_feed_polls(spark: SparkSession, data_dir: str, output: str | None = No
     return table.read().drop("received_at")
 
 
+def compact_poll_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the feed six hours at a time, compact, and give each date's rows, loads and files."""
+    table = PollTable(spark, output or scratch_path(spark, "polls"))
+    table.seed(read_table(spark, data_dir, "store_status"))
+    return load_and_compact(table, read_table(spark, data_dir, "status_feed"))
+
+
 def extract_period_polls(
     spark: SparkSession, data_dir: str, output: str | None = None, periods: ReportPeriods = PERIODS
 ) -> DataFrame:
@@ -110,12 +117,13 @@ def scan_period(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def load_polls_into_database(
-    spark: SparkSession, data_dir: str, url: str | None = None
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "polls"
 ) -> DataFrame:
     """Write the polls to a new database table, add the feed's new keys, and reconcile by date."""
     polls, feed = read_tables(spark, data_dir, "store_status", "status_feed")
     database = jdbc.open_database(spark, url)
-    table = _copied(polls, database, DATABASE_POLLS)
+    _copy(polls, database, table, DATABASE_POLLS)
+    jdbc.create_index(spark, database, table, ["store", "polled_at"])
     jdbc.insert_if_absent(feed.drop("received_at"), database, table, schemas.POLL_KEY)
     stored = jdbc.scan_table(spark, database, table, schemas.POLLS.names, split_on="timestamp_utc")
     return stored.groupBy(utc_date("timestamp_utc").alias("poll_date")).agg(
@@ -127,19 +135,23 @@ def load_polls_into_database(
     )
 
 
-def append_table(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def append_table(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "shifts"
+) -> DataFrame:
     """Bulk-write the business hours by position to a table with other names, and show it."""
     database = jdbc.open_database(spark, url)
     columns = schema_of(store=BIGINT, weekday=schemas.INT, opens=STRING, closes=STRING)
-    table = _copied(read_table(spark, data_dir, "menu_hours"), database, columns)
+    _copy(read_table(spark, data_dir, "menu_hours"), database, table, columns)
     return jdbc.scan_table(spark, database, table, columns.names)
 
 
-def scan_table(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def scan_table(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "zones"
+) -> DataFrame:
     """Keep the zones in a database table with other names, and read them back by position."""
     database = jdbc.open_database(spark, url)
     columns = schema_of(store=BIGINT, zone_name=STRING)
-    table = _copied(read_table(spark, data_dir, "store_timezone"), database, columns)
+    _copy(read_table(spark, data_dir, "store_timezone"), database, table, columns)
     return jdbc.scan_table(spark, database, table, schemas.ZONES.names)
 
 
@@ -173,9 +185,7 @@ def _loaded_table(spark: SparkSession, data_dir: str, output: str | None, name:
     return table.withColumn("added", F.col("file_id").isNotNull()).drop("file_id")
 
 
-def _copied(rows: DataFrame, database: jdbc.Database, columns: StructType) -> str:
-    """The name of a new database table with ``columns`` that holds ``rows``."""
-    table = jdbc.unused_table_name()
+def _copy(rows: DataFrame, database: jdbc.Database, table: str, columns: StructType) -> None:
+    """Put ``rows`` into the new database ``table``. It is an error if that exists."""
     jdbc.create_table(rows.sparkSession, database, table, columns)
     jdbc.append_table(rows, database, table)
-    return table

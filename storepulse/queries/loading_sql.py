@@ -131,3 +131,10 @@ SELECT store_id AS store, day AS weekday, start_time_local AS opens, end_time_lo
 FROM menu_hours"""
 
 SCAN_TABLE = "SELECT store_id, timezone_str FROM store_timezone"
+
+# The numbers of files depend on the run, so this states the other columns.
+COMPACTED_POLL_COUNTS = f"""WITH {sql.STORED}, {sql.FEED},
+{sql.new_polls("received_at, status NULLS FIRST")}
+SELECT timestamp_utc::DATE AS poll_date, count(*) AS row_count, {sql.count(sql.UP)} AS active_rows,
+       count(DISTINCT floor(epoch(received_at) / 21600)) AS loads
+FROM (SELECT * FROM stored UNION ALL BY NAME SELECT * FROM new_polls) GROUP BY 1"""

@@ -18,6 +18,7 @@ def _rolling_reports(first: str, last: str) -> str:
 
 UPTIME_REPORT = f"WITH {sql.MATCHES} {sql.report()}"
 UPTIME_REPORT_FROM_DATABASE = UPTIME_REPORT
+UPTIME_REPORT_TYPED_HOURS = UPTIME_REPORT
 WRITE_REPORT_CSV = UPTIME_REPORT
 
 UPTIME_REPORT_AS_WRITTEN = f"""WITH {sql.STORED}, matches AS ({sql.matches(legacy=True)})

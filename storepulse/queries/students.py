@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import enrolment, records, request_log, validation
 from storepulse.operators.validation import CREATE, DELETE, GET, PATCH, is_operation, is_valid
 from storepulse.plans import students as jobs
+from storepulse.plans.student_service import StudentService
 from storepulse.session import scratch_path
 from storepulse.sources.tables import read_table, read_tables
 from storepulse.sources.versioned import write_snapshot
@@ -102,6 +103,20 @@ def replay_student_requests(
     return request_log.with_generated_ids_apart(final)
 
 
+def answer_student_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Seed a student table, apply the requests as two successive logs, and read back all answers."""
+    table, log = read_tables(spark, data_dir, "students", "student_requests")
+    service = StudentService(spark, _folder(spark, output))
+    service.seed(table)
+    first, last = log.agg(F.min("seq"), F.max("seq")).first()
+    is_early = F.col("seq") <= ((first or 0) + (last or 0)) // 2
+    for log_id, half in (("earlier", is_early), ("later", ~is_early)):
+        service.apply(log.where(half), log_id, numbering="")
+    return service.answers.read().drop("log_id")
+
+
 def student_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that every request of the mixed log would have got at its turn."""
     table, log = read_tables(spark, data_dir, "students", "student_requests")

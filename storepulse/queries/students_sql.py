@@ -196,3 +196,22 @@ holdings AS (
 {sql.LINKED_GROUPS}
 SELECT student_id, coalesce(group_id, student_id) AS group_id, coalesce(group_size, 1) AS group_size
 FROM students LEFT JOIN linked_groups ON node = student_id"""
+
+_SHOWN = ", ".join(f"s.{field}" for field in _FIELDS)
+
+ANSWER_STUDENT_REQUESTS = f"""WITH {_LIVES},
+outcomes AS (
+    SELECT c.seq, c.operation, a.record_id,
+           CASE WHEN c.errors <> '' THEN 'invalid'
+                WHEN c.operation = 'list' OR a.seq IS NOT NULL THEN 'ok'
+                WHEN c.operation = 'create' THEN 'duplicate_id' ELSE 'not_found' END AS outcome
+    FROM checked c LEFT JOIN alive a ON a.seq = c.seq
+    WHERE c.operation IN ('create', 'get', 'patch', 'delete', 'list'))
+SELECT o.seq, o.operation, outcome, if(is_generated, NULL, s.record_id) AS student_id,
+       if(is_generated, s.record_id, NULL) AS generated_id, {_SHOWN},
+       CASE WHEN o.operation = 'list' THEN least(1000, (SELECT count(*) FROM students) + sum(
+           if(outcome = 'ok', (o.operation = 'create')::INT - (o.operation = 'delete')::INT, 0)
+       ) OVER (ORDER BY o.seq))::BIGINT END AS listed
+FROM outcomes o LEFT JOIN versions s
+  ON s.record_id = o.record_id AND o.operation IN ('create', 'get', 'patch')
+ AND coalesce(s.seq <= o.seq, true) AND coalesce(o.seq < s.to_seq, true)"""

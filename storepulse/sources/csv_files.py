@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from storepulse.functions.csv_fields import NULL_TOKENS
 from storepulse.operators.csv_records import parse_records
 from storepulse.operators.skew import lookup_join
+from storepulse.session import written
 
 # No quote and a separator that no line can hold: the reader leaves the fields to the strict parser.
 WHOLE_LINES = {"quote": "", "sep": "\r\r"}
@@ -31,13 +32,31 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV with a header into the columns of ``schema``, by position.
 
-    Blank lines are skipped, also before the header. A line with a wrong field count or a bad value
-    fails the job, unless ``skip_bad_lines`` is set. Nothing is shuffled.
+    The rules are those of the loader: line 1 of each file is its header, and only empty lines are
+    skipped. Any other line with a wrong field count or a bad value fails the job, unless
+    ``skip_bad_lines`` is set.
     """
-    reader = spark.read.options(header=True, recursiveFileLookup=True, **WHOLE_LINES)
-    lines = reader.csv(path, schema="line STRING").select("line", "_metadata.file_path")
+    if skip_bad_lines:
+        # Spark's reader drops headers as it reads, but also lines of spaces, which are bad anyway.
+        reader = spark.read.options(header=True, recursiveFileLookup=True, **WHOLE_LINES)
+        lines = reader.csv(path, "line STRING").selectExpr("line", "_metadata.file_path AS path")
+    else:
+        placed = written(with_ordinals(read_text(spark.read, path)), "csv-lines")
+        by_file = placed.withColumn("file", F.col("path"))
+        numbered = number_lines(by_file, summarize_blocks(by_file, ["file"]))
+        lines = numbered.where("line_no > 1 AND line <> ''").withColumnRenamed("file", "path")
+    return typed_rows(lines, schema, skip_bad_lines, null_tokens)
+
+
+def typed_rows(
+    lines: DataFrame,
+    schema: StructType,
+    skip_bad_lines: bool = False,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Each ``line`` as a row of ``schema``. A bad one is an error that names its ``path``."""
     row = F.when(F.isnull("reason"), F.array(F.struct(*schema.names)))
-    error = F.raise_error(F.format_string("%s in %s: %s", "reason", "file_path", "line"))
+    error = F.raise_error(F.format_string("%s in %s: %s", "reason", "path", "line"))
     # Through a generator every field is checked, whichever columns the caller goes on to use.
     checked_row = F.inline(row if skip_bad_lines else row.otherwise(error))
     return parse_records(lines, schema, null_tokens).select(checked_row)
@@ -66,13 +85,15 @@ def with_ordinals(text: DataFrame) -> DataFrame:
     return text.withColumn("ordinal", F.monotonically_increasing_id())
 
 
-def summarize_blocks(placed: DataFrame, table_keys: Sequence[str], **counted: Column) -> DataFrame:
+def summarize_blocks(
+    placed: DataFrame, table_keys: Sequence[str], parts_have_headers: bool = True, **counted: Column
+) -> DataFrame:
     """Per block of :func:`with_ordinals` rows, where it lies in the table named by ``table_keys``.
 
     Each of ``counted`` is a condition that is never null. It gives a column with the number of the
     block's lines, a header aside, that meet it.
     """
-    has_header = F.col("block") == 0
+    has_header = (F.col("block") == 0) & F.lit(parts_have_headers)
     counts = (
         (F.count_if(holds) - (has_header & F.min_by(holds, "ordinal")).cast("long")).alias(name)
         for name, holds in {"records": F.lit(True), **counted}.items()

@@ -7,6 +7,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +25,40 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(glob) or [])
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, resolved = hadoop_path(spark, path)
+    return system.exists(resolved)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies in ``folder``; none if it is missing."""
+    system, resolved = hadoop_path(spark, folder)
+    listed = system.listStatus(resolved) if system.exists(resolved) else []
+    return sorted(status.getPath().getName() for status in listed)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each Parquet file in ``folder``."""
+    system, resolved = hadoop_path(spark, folder)
+    listed = system.listStatus(resolved)
+    return [status.getLen() for status in listed if status.getPath().getName().endswith(".parquet")]
+
+
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, which appears whole or not at all. It is an error if it exists."""
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    system, file = hadoop_path(spark, draft)
+    with closing(system.create(file, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     system, file = hadoop_path(spark, path)
-    system.create(file, False).close()
+    with closing(system.open(file)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

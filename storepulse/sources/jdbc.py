@@ -12,12 +12,13 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from storepulse import jvm, schemas
 from storepulse.frames import empty_table
 from storepulse.functions.periods import Period, in_any
 from storepulse.operators.keyed import absent_rows
+from storepulse.operators.skew import spread_if_small
 from storepulse.session import runs_in_one_process, scratch_path, staged
 from storepulse.sources import folders
 
@@ -26,9 +27,17 @@ log = logging.getLogger(__name__)
 DATABASE_URL = "spark.storepulse.jdbc.url"
 ROWS_PER_TRIP = 10_000
 
+# The session settings for the connections that may be open at once.
+READERS = "spark.storepulse.jdbc.readers"
+WRITERS = "spark.storepulse.jdbc.writers"
+DEFAULT_CONNECTIONS = 8
+
+# Derby compares long text only as its longest VARCHAR.
+DERBY_VARCHAR = "VARCHAR(32672)"
+
 
 class WriteMismatch(RuntimeError):
-    """A table did not grow by the number of rows that were written to it."""
+    """A staging table does not hold the number of rows that were written to it."""
 
 
 @dataclass(frozen=True)
@@ -37,26 +46,25 @@ class Database:
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    readers: int = 8
-    writers: int = 8
+    readers: int = DEFAULT_CONNECTIONS
+    writers: int = DEFAULT_CONNECTIONS
 
 
-def open_database(spark: SparkSession, url: str | None = None) -> Database:
+def open_database(
+    spark: SparkSession,
+    url: str | None = None,
+    readers: int | None = None,
+    writers: int | None = None,
+) -> Database:
     """The database at ``url`` or at ``spark.storepulse.jdbc.url``; else a new embedded one.
 
     The embedded database lives inside this JVM, so it serves local sessions only.
     """
-    url = url or spark.conf.get(DATABASE_URL, None)
-    if url:
-        return Database(url)
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"Set {DATABASE_URL} to a database that all executors can reach")
-    home = scratch_path(spark, "database")
-    folders.make_folder(spark, home)
-    home = urlparse(home).path
-    jvm.set_default_property(spark, "derby.stream.error.file", f"{home}/derby.log")
-    # Writers to one Derby table only wait for each other.
-    return Database(f"jdbc:derby:{home}/data;create=true", readers=4, writers=1)
+    return Database(
+        url or spark.conf.get(DATABASE_URL, None) or _new_embedded_database(spark),
+        readers=readers or int(spark.conf.get(READERS, str(DEFAULT_CONNECTIONS))),
+        writers=writers or int(spark.conf.get(WRITERS, str(DEFAULT_CONNECTIONS))),
+    )
 
 
 def scan_table(
@@ -93,57 +101,100 @@ def create_table(spark: SparkSession, database: Database, table: str, schema: St
     _write(empty_table(spark, schema), database, table, "errorifexists")
 
 
+def create_index(
+    spark: SparkSession, database: Database, table: str, columns: Sequence[str]
+) -> None:
+    """Index a table by some of its columns, such as the keys of :func:`insert_if_absent`."""
+    quoted = ", ".join(jvm.quoted_identifier(spark, database.url, name) for name in columns)
+    name = f"{table.rpartition('.')[2]}_by_key"
+    _execute(spark, database, f"CREATE INDEX {name} ON {table} ({quoted})")
+
+
 def append_table(rows: DataFrame, database: Database, table: str) -> None:
-    """Bulk-write ``rows`` to an existing table, by column position.
+    """Bulk-write ``rows`` to an existing table, by column position, all or nothing.
 
-    Each task is one transaction, so a failed task leaves nothing behind and can be retried. But a
-    task that is lost just after its commit is retried too, so the table's growth is checked.
+    Several tasks fill a staging table. From there one statement copies the rows.
     """
-    spark = rows.sparkSession
-    before, sent = _row_count(spark, database, table), rows.count()
-    _write(rows.toDF(*_column_names(spark, database, table)), database, table, "append")
-    grown = _row_count(spark, database, table) - before
-    if grown != sent:
-        raise WriteMismatch(f"{sent} rows were written to {table}, but it grew by {grown}")
-    log.info("Wrote %d rows to %s", sent, table)
+    with _staged_in_database(rows, database, like=table) as staging:
+        _execute(rows.sparkSession, database, f"INSERT INTO {table} SELECT * FROM {staging}")
+        log.info("Added the rows of %s to %s", staging, table)
 
 
 def insert_if_absent(batch: DataFrame, database: Database, table: str, keys: Sequence[str]) -> None:
     """Add one row per key that the table lacks, all or nothing. After a stop, run it again.
 
-    Spark works out the new rows and bulk-writes them to a staging table. From there one statement
-    copies them, so readers never see half a load.
+    Spark works out the new rows and bulk-writes them to a staging table. From there one transaction
+    copies them, and skips keys that have arrived meanwhile. For that, a table of any size needs an
+    index on its keys.
     """
     spark = batch.sparkSession
     time_key = next((key for key in keys if batch.schema[key].dataType == schemas.TIMESTAMP), None)
     stored = scan_table(spark, database, table, batch.columns, split_on=time_key)
+    names = dict(zip(batch.columns, _column_names(spark, database, table), strict=True))
+
+    def copy(staging: str, null_keys: Sequence[bool]) -> str:
+        """The statement for the rows that lack just these keys. Plain tests can use the index."""
+        own, same = [], []
+        for key, is_null in zip(keys, null_keys, strict=True):
+            name = jvm.quoted_identifier(spark, database.url, names[key])
+            own.append(f"s.{name} IS {'NULL' if is_null else 'NOT NULL'}")
+            equal = _equal(database, f"t.{name}", f"s.{name}", batch.schema[key].dataType)
+            same.append(f"t.{name} IS NULL" if is_null else equal)
+        guard = f"NOT EXISTS (SELECT 1 FROM {table} t WHERE {' AND '.join(same)})"
+        return f"INSERT INTO {table} SELECT * FROM {staging} s WHERE {' AND '.join([*own, guard])}"
+
     with (
         staged(absent_rows(stored, batch, keys)) as new_rows,
-        _staging_table(spark, database, like=table) as staging,
+        _staged_in_database(new_rows, database, like=table) as staging,
     ):
-        append_table(new_rows, database, staging)
-        _execute(spark, database, f"INSERT INTO {table} SELECT * FROM {staging}")
+        # At most one row per subset of the keys.
+        patterns = new_rows.select(*map(F.isnull, keys)).distinct().collect()
+        _execute(spark, database, *(copy(staging, pattern) for pattern in patterns))
         log.info("Added the rows of %s to %s", staging, table)
 
 
-def unused_table_name() -> str:
-    """A name for a new table that no other run will choose."""
-    return f"storepulse_{uuid.uuid4().hex[:16]}"
+def _new_embedded_database(spark: SparkSession) -> str:
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {DATABASE_URL} to a database that all executors can reach")
+    home = scratch_path(spark, "database")
+    folders.make_folder(spark, home)
+    home = urlparse(home).path
+    jvm.set_default_property(spark, "derby.stream.error.file", f"{home}/derby.log")
+    return f"jdbc:derby:{home}/data;create=true"
+
+
+def _equal(database: Database, left: str, right: str, kind: DataType) -> str:
+    """SQL for whether two values are equal. Some databases ignore trailing spaces of text."""
+    if kind != schemas.STRING:
+        return f"{left} = {right}"
+    same_length = f"LENGTH({left}) = LENGTH({right})"
+    if database.url.startswith("jdbc:derby:"):
+        left, right = (f"CAST({side} AS {DERBY_VARCHAR})" for side in (left, right))
+    return f"{left} = {right} AND {same_length}"
 
 
 @contextmanager
-def _staging_table(spark: SparkSession, database: Database, like: str) -> Iterator[str]:
-    """The name of a new, empty table with the columns of ``like``, which lasts for a block."""
-    name = unused_table_name()
+def _staged_in_database(rows: DataFrame, database: Database, like: str) -> Iterator[str]:
+    """The name of a new table with the columns of ``like`` that holds ``rows``, for a block.
+
+    Each task is one transaction, so a failed task leaves nothing behind and can be retried. But a
+    task that is lost just after its commit is retried too, so the rows are counted.
+    """
+    spark, name = rows.sparkSession, f"storepulse_{uuid.uuid4().hex[:16]}"
     _execute(spark, database, f"CREATE TABLE {name} AS SELECT * FROM {like} WITH NO DATA")
     try:
+        by_position = spread_if_small(rows).toDF(*_column_names(spark, database, name))
+        _write(by_position, database, name, "append")
+        sent, grown = rows.count(), _row_count(spark, database, name)
+        if grown != sent:
+            raise WriteMismatch(f"{sent} rows were written to {name}, but it grew by {grown}")
         yield name
     finally:
         _execute(spark, database, f"DROP TABLE {name}")
 
 
-def _execute(spark: SparkSession, database: Database, sql: str) -> None:
-    jvm.execute_sql(spark, database.url, database.properties, sql)
+def _execute(spark: SparkSession, database: Database, *sql: str) -> None:
+    jvm.execute_sql(spark, database.url, database.properties, *sql)
 
 
 def _row_count(spark: SparkSession, database: Database, table: str) -> int:

@@ -10,7 +10,7 @@ from storepulse.functions.clock import utc_date
 from storepulse.functions.periods import Period
 from storepulse.operators.keyed import distinct_rows
 from storepulse.schemas import DATE, POLLS, schema_of
-from storepulse.sources.versioned import VersionedTable
+from storepulse.sources.versioned import VersionedTable, by_date
 
 
 class PollArchive:
@@ -18,15 +18,12 @@ class PollArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = schema_of(POLLS, poll_date=DATE)
-        self.table = VersionedTable(spark, path, schema, partition_by=["poll_date"])
+        self.table = VersionedTable(spark, path, schema, split=by_date("timestamp_utc"))
 
     def write(self, polls: DataFrame) -> None:
-        """Make the distinct rows of ``polls`` the content of the archive.
-
-        Each task writes an even share that is contiguous in time, however busy a date or store is.
-        """
-        dated = distinct_rows(polls, POLLS).withColumn("poll_date", utc_date("timestamp_utc"))
-        self.table.replace(dated.repartitionByRange("timestamp_utc", "store_id"))
+        """Make the distinct rows of ``polls`` the content of the archive."""
+        distinct = distinct_rows(polls, POLLS)
+        self.table.replace(distinct.withColumn("poll_date", utc_date("timestamp_utc")))
 
     def scan_period(self, period: Period) -> DataFrame:
         """The polls of one period, read from the folders of its dates alone."""

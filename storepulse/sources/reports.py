@@ -1,6 +1,6 @@
 """Keeping finished reports under their hourly names, and delivering them as CSV."""
 
-import json
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.periods import report_id
-from storepulse.operators.uptime import HEADINGS, REPORT, sort_report
+from storepulse.operators.uptime import HEADINGS, REPORT
 from storepulse.schemas import STRING, schema_of
 from storepulse.session import written
 from storepulse.sources import csv_files, folders
-from storepulse.sources.versioned import Version, VersionedTable
+from storepulse.sources.versioned import VersionedTable, by_column
 
 NAMED_REPORT = schema_of(schema_of(report_id=STRING), REPORT)
+CSV_HEADINGS = [HEADINGS.get(name, name) for name in REPORT.names]
 
 
 class ReportNotFound(LookupError):
@@ -24,52 +25,40 @@ class ReportNotFound(LookupError):
 class ReportShelf:
     """Published reports, each in a ``report_id=<yyyyMMdd-HH0000>`` folder below ``root``.
 
-    Every write is tagged with the range of report ids that it holds. So a report without stores
-    is still a report, and publishing an hour again replaces that hour alone.
+    A report without stores is still a report, and publishing an hour again replaces that hour alone.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = VersionedTable(spark, root, NAMED_REPORT, partition_by=["report_id"])
+        self.table = VersionedTable(spark, root, NAMED_REPORT, split=by_column("report_id"))
 
-    def publish(self, reports: DataFrame, first_id: str, last_id: str) -> None:
-        """Publish, all or nothing, the reports of every hour from ``first_id`` to ``last_id``."""
-        if first_id != last_id:
-            reports = reports.hint("rebalance", "report_id")
-        edition = max((version.number for version in self.table.versions()), default=0)
-        self.table.append(reports, tag=f"{first_id}_{last_id}_{edition}")
+    def publish(self, reports: DataFrame, names: Collection[str]) -> None:
+        """Publish, all or nothing, the reports with the ids ``names``."""
+        self.table.append(reports, replacing=names)
 
     def missing(self, names: list[str]) -> list[str]:
         """Those of the report ids ``names`` that have not been published."""
-        versions = self.table.versions()
-        return [name for name in names if not any(_holds(version, name) for version in versions)]
+        published = set(self.table.parts())
+        return [name for name in names if name not in published]
 
     def fetch(self, name: str | None = None) -> DataFrame:
         """The report with the id ``name``; by default the one with the greatest id."""
-        versions = self.table.versions()
-        if not versions:
+        published = self.table.parts()
+        if not published:
             raise ReportNotFound(f"No report has been published at {self.table.path} yet")
-        name = name or max(_id_range(version)[1] for version in versions)
-        holders = [version for version in versions if _holds(version, name)]
-        if not holders:
+        if name and name not in published:
             raise ReportNotFound(f"There is no report {name} at {self.table.path}")
-        newest = self.table.read_versions(holders[-1:])
-        return newest.where(F.col("report_id") == name).drop("version")
+        return self.table.read([name or published[-1]])
 
     def fetch_all(self) -> DataFrame:
         """Every report, each as it was last published."""
-        versions = self.table.versions()
-        ranges = [[version.number, *_id_range(version)] for version in reversed(versions)]
-        newest_first = F.from_json(F.lit(json.dumps(ranges)), "ARRAY<ARRAY<STRING>>")
-        holders = F.filter(newest_first, lambda held: F.col("report_id").between(held[1], held[2]))
-        is_current = F.col("version") == F.get(holders, 0)[0].cast("long")
-        return self.table.read_versions(versions).where(is_current).drop("version")
+        return self.table.read()
 
 
 def publish_report(report: DataFrame, root: str, as_of: str | datetime) -> str:
     """Keep ``report`` under the name of ``as_of``'s hour, and return that name."""
     name = report_id(as_of)
     named = report.withColumn("report_id", F.lit(name))
-    ReportShelf(report.sparkSession, root).publish(named, name, name)
+    ReportShelf(report.sparkSession, root).publish(named, [name])
     return name
 
 
@@ -79,9 +68,16 @@ def latest_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write a report to the new folder ``path`` as CSV parts that are ordered by store."""
-    ordered = sort_report(report.select(*REPORT.names))
-    ordered.withColumnsRenamed(HEADINGS).write.csv(path, header=True)
+    """Write a report to the new folder ``path`` as CSV parts that are ordered by store.
+
+    Only the first part has the header, so the parts in name order concatenate to one document.
+    """
+    headings = (F.lit(text).alias(name) for name, text in zip(REPORT.names, CSV_HEADINGS))
+    one_row = report.sparkSession.range(1, numPartitions=1)
+    header = one_row.select(F.lit(None).alias("place"), *headings)
+    figures = (F.col(name).cast("string") for name in REPORT.names)
+    stores = report.select(F.struct("store_id").alias("place"), *figures)
+    header.union(stores).orderBy(F.asc_nulls_first("place")).drop("place").write.csv(path)
 
 
 def publish_report_csv(report: DataFrame, root: str) -> str:
@@ -91,21 +87,14 @@ def publish_report_csv(report: DataFrame, root: str) -> str:
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV report as a report again."""
-    return csv_files.scan_csv(spark, path, REPORT)
+    lines = csv_files.read_text(spark.read, path)
+    return csv_files.typed_rows(lines.where(F.col("line") != ",".join(CSV_HEADINGS)), REPORT)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV report as ``line_no`` and ``line``: the header once, then the stores."""
     text = csv_files.read_text(spark.read, path).withColumn("report", F.lit(path))
     placed = written(csv_files.with_ordinals(text), "report-lines")
-    blocks = csv_files.summarize_blocks(placed, ["report"])
-    return csv_files.number_lines(placed, blocks).select("line_no", "line")
-
-
-def _id_range(version: Version) -> list[str]:
-    return version.tag.split("_")[:2]
-
-
-def _holds(version: Version, name: str) -> bool:
-    first_id, last_id = _id_range(version)
-    return first_id <= name <= last_id
+    blocks = csv_files.summarize_blocks(placed, ["report"], parts_have_headers=False)
+    # The header counts as a record here, and records are numbered from 2.
+    return csv_files.number_lines(placed, blocks).selectExpr("line_no - 1 AS line_no", "line")

@@ -1,161 +1,366 @@
 """Parquet folders that change in whole steps.
 
 Overwriting a folder destroys it before the new rows exist, and a plain append can stop half way.
-So every write goes to a new ``version=<n>`` subfolder and counts only once a marker file is in
-it. A stopped write is never read, and nothing is ever removed. A table has one writer at a time.
+So every write goes to a new ``version=<n>`` subfolder, and counts only once the next numbered file
+in ``_log`` lists it among the live ones. A stopped write is never read, and a reader needs just the
+newest of those files. A table has one writer at a time.
 """
 
+import json
 import logging
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storepulse.frames import empty_table
-from storepulse.schemas import BIGINT, schema_of
+from storepulse import jvm
+from storepulse.frames import empty_table, literal_map
+from storepulse.functions.clock import utc_date
+from storepulse.schemas import BIGINT, STRING, schema_of
 from storepulse.session import write_parquet
 from storepulse.sources import folders
 
 log = logging.getLogger(__name__)
 
-MARKER = re.compile(r"/version=(\d+)/_(SNAPSHOT|ADDITION)\.([\w-]*)\Z")
+SNAPSHOT, ADDITION, MERGE = "snapshot", "addition", "merge"
 
-# Upserts are folded into a new snapshot at this count, which bounds the work of a reader.
-MAX_PENDING_UPSERTS = 24
+# Spark's name for the folder of a null value.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+# A part with more live writes has its newest ones merged, which bounds the work of a reader.
+MAX_WRITES_PER_PART = 24
+TARGET_FILE_BYTES = 2**27
+BROADCAST_BYTES_PER_KEY = 16
+
+# The number of a write and one of its parts: the folders that are read, replaced and merged.
+type Piece = tuple[int, str]
+
+
+class Split(NamedTuple):
+    """How a table is cut into *parts*: folders ``<name>=<value>``, sorted within by ``order``."""
+
+    name: str
+    value: Column
+    order: Sequence[str] = ()
+
+    def part(self) -> Column:
+        """The name of a row's part."""
+        return F.coalesce(self.value.cast("string"), F.lit(NULL_PART))
+
+
+def by_column(name: str) -> Split:
+    """A part per value of a column with dates, numbers or other values that suit a folder name."""
+    return Split(name, F.col(name))
+
+
+def by_date(timestamp: str, name: str = "poll_date") -> Split:
+    """A part per UTC date of a timestamp, and one for the rows without."""
+    return Split(name, utc_date(timestamp), [timestamp])
+
+
+def by_hash(key: str, buckets: int = 16) -> Split:
+    """A fixed number of parts, by the hash of a key."""
+    return Split(f"bucket_of_{buckets}", F.pmod(F.hash(F.col(key).cast("string")), buckets), [key])
 
 
 class Version(NamedTuple):
-    """One finished write: either the whole table or an addition to it."""
+    """One finished write, with those of its ``parts`` that still count out of ``all_parts``."""
 
     number: int
-    is_snapshot: bool
+    kind: str
     tag: str
+    parts: list[str]
+    all_parts: int
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """The newest snapshot at ``path`` plus the additions after it.
 
-    With ``keys``, only the newest row of each key counts. A write that carries a ``tag``, such as
-    the number of a micro-batch, is skipped if a write with that tag has finished before.
+    With ``keys``, only the newest row of each key counts, and a key must stay in its part. A write
+    that carries a ``tag``, such as the number of a micro-batch, is skipped if a write with that tag
+    has finished before.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        split: Split | None = None,
+    ) -> None:
+        self.spark, self.path, self.schema, self.keys, self.split = spark, path, schema, keys, split
+        self._entries = 0
+        self._own_pieces: set[Piece] = set()
 
     def replace(self, rows: DataFrame, tag: str = "") -> Version:
         """Make ``rows`` the whole table. They may derive from it."""
-        return self._write(rows, is_snapshot=True, tag=tag)
+        return self.finished(tag) or self._write(rows, SNAPSHOT, tag, _pieces(self.versions()))
 
-    def append(self, rows: DataFrame, tag: str = "") -> Version:
-        """Add ``rows`` to the table."""
-        return self._write(rows, is_snapshot=False, tag=tag)
+    def append(self, rows: DataFrame, tag: str = "", replacing: Collection[str] = ()) -> Version:
+        """Add ``rows`` to the table. The parts named in ``replacing`` then hold no others."""
+        if earlier := self.finished(tag):
+            return earlier
+        crowded = (pieces for pieces in self._by_part() if len(pieces) > MAX_WRITES_PER_PART)
+        self._merge(map(self._newest_of_like_size, crowded), TARGET_FILE_BYTES)
+        return self._write(rows, ADDITION, tag, _pieces(self.versions(), replacing), replacing)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> Version:
         """Put ``rows``, one per key, in place of the rows with their keys."""
         if not self.keys:
             raise ValueError(f"The table at {self.path} has no keys to upsert by")
-        version = self.append(rows, tag)
-        if len(self.live_versions()) > MAX_PENDING_UPSERTS:
-            self.compact(cluster_by=[*self.partition_by, *self.keys])
-        return version
+        return self.append(rows, tag)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been written before."""
-        if not self.versions():
+        if not self.last_write():
             self.replace(rows)
 
-    def compact(self, cluster_by: Sequence[str] = ()) -> None:
-        """Rewrite the table as one snapshot, in files that each hold a range of ``cluster_by``."""
-        rows = self.read()
-        self.replace(rows.repartitionByRange(*cluster_by) if cluster_by else rows)
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the small files of the parts that have been added to; a second time, there are none.
+
+        With keys, such parts are rewritten whole, without their outdated rows.
+        """
+
+        def is_small(piece: Piece) -> bool:
+            sizes = self._file_sizes([piece])
+            return bool(self.keys) or sum(sizes) <= len(sizes) * target_file_bytes / 2
+
+        added = {part for v in self.versions() if v.kind == ADDITION for part in v.parts}
+        small = (list(filter(is_small, pieces)) for pieces in self._by_part(added))
+        self._merge((some for some in small if len(self._file_sizes(some)) > 1), target_file_bytes)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or just the named ``parts``; no rows before the first write."""
+        return self._read(_pieces(self.versions(), parts))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The parts that ``rows`` would fall into. No other folder is listed or opened."""
+        return self.read(self.parts_of(rows))
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key has the hash of a key of ``rows``.
+
+        Other rows are dropped in the scan, unless the hashes are too many for a broadcast.
+        """
+        counts = self._rows_per_part(rows)
+        key = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.keys))
+        wanted = rows.select(key.alias("_wanted")).distinct()
+        if sum(counts.values()) * BROADCAST_BYTES_PER_KEY <= jvm.broadcast_threshold(self.spark):
+            wanted = F.broadcast(wanted)
+        pieces = _pieces(self.versions(), counts)
+        found = self._scan(pieces).join(wanted, key == F.col("_wanted"), "left_semi")
+        return self._newest_rows(found, pieces)
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of one write."""
+        return self._scan_folders([self.folder(version.number)]).drop("version")
+
+    def versions(self) -> list[Version]:
+        """The writes that make up the table now, oldest first."""
+        return self._entry(self._count_entries())[1]
 
-    def read(self) -> DataFrame:
-        """The table as it is now; no rows before the first write."""
-        live = self.live_versions()
-        rows = self.read_versions(live)
-        if self.keys and len(live) > 1:
+    def last_write(self) -> Version | None:
+        """The newest write, merges aside."""
+        return self._entry(self._count_entries())[0]
+
+    def finished(self, tag: str) -> Version | None:
+        """The finished write with this tag, however long ago it was."""
+        if not re.fullmatch(r"[\w-]*", tag):
+            raise ValueError(f"A tag has only letters, digits, '_' and '-', unlike {tag!r}")
+        for attempt in folders.names(self.spark, f"{self.path}/_tags/{tag}") if tag else ():
+            write, _ = self._entry(min(int(attempt), self._count_entries()))
+            if write and write.tag == tag:
+                return write
+        return None
+
+    def parts(self) -> list[str]:
+        """The sorted names of the table's parts."""
+        return sorted({part for _, part in _pieces(self.versions())})
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The names of the parts that ``rows`` would fall into."""
+        return set(self._rows_per_part(rows)) if self.split else {""}
+
+    def file_counts(self) -> dict[str, int]:
+        """The number of live data files in each part."""
+        return {pieces[0][1]: len(self._file_sizes(pieces)) for pieces in self._by_part()}
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no new reader and no repeated batch needs, for their owner to expire."""
+        needed, obsolete = self._needed(), []
+        numbers, pieces = {version.number for version in needed}, set(_pieces(needed))
+        for number in sorted(map(int, self._values_in(self.path, "version"))):
+            if number in numbers:
+                stored = ((number, part) for part in self._stored_parts(number))
+                obsolete += [self.folder(*piece) for piece in stored if piece not in pieces]
+            elif number < max(numbers, default=0):
+                obsolete.append(self.folder(number))
+        return obsolete
+
+    def remove_own_obsolete(self) -> None:
+        """Remove the obsolete folders that this very object has written, and no others.
+
+        DataFrames that were read from them before are of no more use.
+        """
+        for piece in self._own_pieces - set(_pieces(self._needed())):
+            file_system, made = jvm.hadoop_path(self.spark, self.folder(*piece))
+            file_system.delete(made, True)
+            self._own_pieces.remove(piece)
+
+    def folder(self, number: int, part: str = "") -> str:
+        """The folder of the write with this number, or of one of its parts."""
+        return f"{self.path}/version={number}" + (f"/{self.split.name}={part}" if part else "")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        tag: str,
+        replaced: Iterable[Piece],
+        even_if_empty: Iterable[str] = (),
+    ) -> Version:
+        entry = self._count_entries() + 1
+        last, live = self._entry(entry - 1)
+        unused = count(max(version.number for version in (last, *live)) + 1 if last else 1)
+        number = next(n for n in unused if not folders.exists(self.spark, self.folder(n)))
+
+        rows, names = rows.select(*self.schema.names).to(self.schema), []
+        if self.split:
+            names, rows = [self.split.name], rows.withColumn(self.split.name, self.split.value)
+            # Few files per part, while a large part is still split among tasks.
+            gathered = rows if kind == MERGE else rows.hint("rebalance", *names)
+            rows = gathered.sortWithinPartitions(*names, *self.split.order)
+        write_parquet(rows, self.folder(number), names)
+        for part in even_if_empty:
+            folders.make_folder(self.spark, self.folder(number, part))
+
+        parts, gone = self._stored_parts(number), set(replaced)
+        version = Version(number, kind, tag, parts, len(parts))
+        left = (v._replace(parts=[p for p in v.parts if (v.number, p) not in gone]) for v in live)
+        state = {
+            "split": self.split and self.split.name,
+            "write": last if kind == MERGE else version,
+            "live": [v for v in (*left, version) if v.parts],
+        }
+        if tag:
+            folders.make_folder(self.spark, f"{self.path}/_tags/{tag}/{entry}")
+        folders.touch(self.spark, f"{self.path}/_log/{entry}", json.dumps(state))
+        self._own_pieces.update(_pieces([version]))
+        log.info("Wrote the %s %s", kind, self.folder(number))
+        return version
+
+    def _merge(self, groups: Iterable[list[Piece]], target_file_bytes: int) -> None:
+        """Rewrite each group of pieces, all of one part, as few files."""
+        pieces, files = [], {}
+        for group in groups:
+            pieces += group
+            files[group[0][1]] = ceil(sum(self._file_sizes(group)) / target_file_bytes) or 1
+        if pieces:
+            file = F.pmod(F.xxhash64(*self.schema.names), literal_map(files, "INT")[self._part()])
+            dealt = self._read(pieces).repartition(sum(files.values()), self._part(), file)
+            self._write(dealt, MERGE, "", pieces)
+
+    def _newest_of_like_size(self, pieces: list[Piece]) -> list[Piece]:
+        """The newer half, and older pieces up to the first that outweighs all after it."""
+        sizes, first = [sum(self._file_sizes([piece])) for piece in pieces], len(pieces) // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return pieces[first:]
+
+    def _read(self, pieces: list[Piece]) -> DataFrame:
+        return self._newest_rows(self._scan(pieces), pieces)
+
+    def _newest_rows(self, rows: DataFrame, pieces: list[Piece]) -> DataFrame:
+        if self.keys and len(pieces) > len({part for _, part in pieces}):
             newest = F.max("version").over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
         return rows.select(*self.schema.names)
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of one write."""
-        return self.read_versions([version]).drop("version")
+    def _scan(self, pieces: list[Piece]) -> DataFrame:
+        wanted, paths = set(pieces), []
+        for number, _, _, parts, all_parts in self.versions():
+            own = [self.folder(number, part) for part in parts if (number, part) in wanted]
+            paths += [self.folder(number)] if len(own) == all_parts else own
+        return self._scan_folders(paths)
 
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of the given writes, each with its ``version`` number."""
-        schema = schema_of(self.schema, version=BIGINT)
-        if not versions:
+    def _scan_folders(self, paths: list[str]) -> DataFrame:
+        schema = stored = schema_of(self.schema, version=BIGINT)
+        if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        paths = (self.folder(version.number) for version in versions)
+        if self.split and self.split.name not in schema.names:
+            stored = schema_of(schema, **{self.split.name: STRING})
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def versions(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        markers = map(MARKER.search, folders.find(self.spark, self.path, "version=*/_*"))
-        return sorted(Version(int(m[1]), m[2] == "SNAPSHOT", m[3]) for m in markers if m)
+    def _part(self) -> Column:
+        return self.split.part() if self.split else F.lit("")
 
-    def live_versions(self) -> list[Version]:
-        """The writes that make up the table now."""
-        versions = self.versions()
-        snapshots = [at for at, version in enumerate(versions) if version.is_snapshot]
-        return versions[max(snapshots, default=0) :]
+    def _rows_per_part(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._part()).count().collect())
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that no new reader and no repeated batch needs, for their owner to expire."""
-        live, tagged = self.live_versions(), [version for version in self.versions() if version.tag]
-        oldest_needed = min((version.number for version in live + tagged[-1:]), default=0)
-        return [self.folder(number) for number in self._begun() if number < oldest_needed]
+    def _by_part(self, parts: Collection[str] | None = None) -> Iterable[list[Piece]]:
+        grouped = defaultdict(list)
+        for piece in _pieces(self.versions(), parts):
+            grouped[piece[1]].append(piece)
+        return grouped.values()
 
-    def folder(self, number: int) -> str:
-        """The folder of the write with this number."""
-        return f"{self.path}/version={number}"
+    def _needed(self) -> list[Version]:
+        last = self.last_write()
+        return self.versions() + ([last] if last and last.tag else [])
+
+    def _file_sizes(self, pieces: list[Piece]) -> list[int]:
+        return [size for p in pieces for size in folders.file_sizes(self.spark, self.folder(*p))]
+
+    def _stored_parts(self, number: int) -> list[str]:
+        return self._values_in(self.folder(number), self.split.name) if self.split else [""]
+
+    def _values_in(self, folder: str, name: str) -> list[str]:
+        named = (entry.partition("=") for entry in folders.names(self.spark, folder))
+        return [value for key, _, value in named if key == name]
+
+    def _count_entries(self) -> int:
+        """The length of the log. Its numbers have no gaps, so doubling steps find the end."""
+        step = 1
+        while step:
+            if folders.exists(self.spark, f"{self.path}/_log/{(ahead := self._entries + step)}"):
+                self._entries, step = ahead, 2 * step
+            else:
+                step //= 2
+        return self._entries
+
+    def _entry(self, number: int) -> tuple[Version | None, list[Version]]:
+        if not number:
+            return None, []
+        state = json.loads(folders.read_file(self.spark, f"{self.path}/_log/{number}"))
+        if state["split"] != (self.split and self.split.name):
+            raise ValueError(f"The table at {self.path} is split by {state['split'] or 'nothing'}")
+        return Version(*state["write"]), [Version(*version) for version in state["live"]]
 
-    def _write(self, rows: DataFrame, is_snapshot: bool, tag: str) -> Version:
-        if not re.fullmatch(r"[\w-]*", tag):
-            raise ValueError(f"A tag has only letters, digits, '_' and '-', unlike {tag!r}")
-        for earlier in self.versions() if tag else ():
-            if earlier.tag == tag:
-                log.info("Skipped %s, which %s holds already", tag, self.folder(earlier.number))
-                return earlier
-
-        version = Version(max(self._begun(), default=0) + 1, is_snapshot, tag)
-        folder, kind = self.folder(version.number), "SNAPSHOT" if is_snapshot else "ADDITION"
-        write_parquet(rows.select(*self.schema.names).to(self.schema), folder, self.partition_by)
-        folders.touch(self.spark, f"{folder}/_{kind}.{tag}")
-        log.info("Wrote the %s %s", kind.lower(), folder)
-        return version
 
-    def _begun(self) -> list[int]:
-        """The numbers of all writes, finished or not."""
-        paths = folders.find(self.spark, self.path, "version=*")
-        return sorted(int(path.rpartition("=")[2]) for path in paths)
+def _pieces(versions: Iterable[Version], parts: Collection[str] | None = None) -> list[Piece]:
+    return [(v.number, part) for v in versions for part in v.parts if parts is None or part in parts]
 
 
-def write_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the newest snapshot at ``path`` and return them as stored."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by=partition_by)
-    # Few files per partition, while a large partition is still split among tasks.
-    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    return table.read_version(table.replace(gathered))
+    split = by_column(partition_by) if partition_by else None
+    table = VersionedTable(rows.sparkSession, path, rows.schema, split=split)
+    return table.read_version(table.replace(rows))
 
 
-def added_to(table: VersionedTable, increments: DataFrame, near: Column | None = None) -> DataFrame:
+def added_to(table: VersionedTable, increments: DataFrame, keys: DataFrame) -> DataFrame:
     """``increments``, one row per key of ``table``, plus the counts that it holds for those keys.
 
-    ``near`` is a filter on the keys that spares reading the rest of the table.
+    ``keys`` are rows that are cheap to read and hold at least the keys of ``increments``.
     """
     counts = [name for name in increments.columns if name not in table.keys]
-    stored = table.read() if near is None else table.read().where(near)
-    before = stored.select(*table.keys, F.struct(*counts).alias("before"))
+    before = table.read_keys(keys).select(*table.keys, F.struct(*counts).alias("before"))
     sums = ((F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in counts)
     return increments.join(before, list(table.keys), "left").select(*table.keys, *sums)

@@ -7,12 +7,11 @@ from storepulse.functions.clock import floor_to_hour
 from storepulse.functions.periods import ReportPeriods, in_any
 from storepulse.operators import uptime
 from storepulse.operators.calendars import count_matches, store_calendars, with_home_zone
-from storepulse.operators.keyed import within_time_span
 from storepulse.operators.matching import Mode
 from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed, up_or_down
 from storepulse.schemas import BIGINT, DOUBLE, FEED, POLLS, STRING, TIMESTAMP, schema_of
 from storepulse.session import written
-from storepulse.sources.versioned import added_to
+from storepulse.sources.versioned import added_to, by_date, by_hash
 from storepulse.streaming.job import StreamJob
 from storepulse.streaming.lateness import distinct_on_time, is_late
 from storepulse.streaming.sinks import record_first_sightings
@@ -49,9 +48,9 @@ class LiveReport(StreamJob):
         super().__init__(spark, output)
         self.periods = periods
         self.calendars = written(store_calendars(hours, zones, mode), "calendars")
-        self.seen = self.table("seen_polls", POLLS)
-        self.totals = self.table("totals", uptime.TOTALS, keys=["store_id"])
-        self.report = self.table("report", uptime.REPORT, keys=["store_id"])
+        self.seen = self.table("seen_polls", POLLS, split=by_date("timestamp_utc"))
+        self.totals = self.table("totals", uptime.TOTALS, ["store_id"], by_hash("store_id"))
+        self.report = self.table("report", uptime.REPORT, ["store_id"], by_hash("store_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_placed() & in_any(self.periods))
@@ -59,7 +58,7 @@ class LiveReport(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         new = record_first_sightings(self.seen, batch, tag)
         increments = uptime.period_totals(count_matches(new, self.calendars), self.periods)
-        changed = self.totals.upsert(added_to(self.totals, increments), tag)
+        changed = self.totals.upsert(added_to(self.totals, increments, new), tag)
         self.report.upsert(uptime.report_from_totals(self.totals.read_version(changed)), tag)
 
     def read(self) -> DataFrame:
@@ -71,9 +70,11 @@ class HourlyStoreCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.seen = self.table("seen_polls", FEED)
+        self.seen = self.table("seen_polls", FEED, split=by_date("timestamp_utc"))
         self.late = self.table("late_polls", FEED)
-        self.counts = self.table("hourly_counts", HOURLY_COUNTS, keys=["hour_start", "store_id"])
+        self.counts = self.table(
+            "hourly_counts", HOURLY_COUNTS, ["hour_start", "store_id"], by_date("hour_start")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_placed())
@@ -91,8 +92,7 @@ class HourlyStoreCounts(StreamJob):
                 for name in (ACTIVE, INACTIVE, "other", "late")
             )
         )
-        near = within_time_span(by_hour, "hour_start")
-        self.counts.upsert(added_to(self.counts, increments, near), tag)
+        self.counts.upsert(added_to(self.counts, increments, by_hour), tag)
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -109,7 +109,9 @@ class TrailingDayByZone(StreamJob):
     def __init__(self, spark: SparkSession, output: str, zones: DataFrame) -> None:
         super().__init__(spark, output)
         self.zones = zones
-        self.windows = self.table("windows", ZONE_WINDOWS, keys=["timezone_str", "window_end"])
+        self.windows = self.table(
+            "windows", ZONE_WINDOWS, ["timezone_str", "window_end"], by_date("window_end", "date")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_on_time(stream.where(F.col("status").isin(ACTIVE, INACTIVE)), POLLS.names)
@@ -125,14 +127,15 @@ class TrailingDayByZone(StreamJob):
                 F.count_if(~F.col("is_active")).alias("inactive_polls"),
             )
         )
-        increments = (
+        increments = written(
             with_home_zone(store_hours, self.zones)
             .groupBy("timezone_str", "hour")
             .agg(*sums)
             .groupBy("timezone_str", F.window("hour", "24 hours", "1 hour").end.alias("window_end"))
-            .agg(*sums)
+            .agg(*sums),
+            "window-increments",
         )
-        totals = added_to(self.windows, increments)
+        totals = added_to(self.windows, increments, increments)
         self.windows.upsert(totals.withColumn("availability", active / (active + inactive)), tag)
 
     def read(self) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from storepulse.session import staged, unless_set
-from storepulse.sources.versioned import VersionedTable
+from storepulse.session import scratch_scope, staged, unless_set
+from storepulse.sources.versioned import Split, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -57,12 +57,14 @@ class StreamJob(ABC):
         with unless_set(self.spark, "spark.sql.shuffle.partitions", str(cores)):
             return writer.start(outputMode="update", checkpointLocation=f"{self.output}/checkpoint")
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str] = (), split: Split | None = None
+    ) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.output}/{name}", schema, keys)
+        return VersionedTable(self.spark, f"{self.output}/{name}", schema, keys, split)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) if self.keeps_state else nullcontext(batch) as rows:
+        with scratch_scope(), staged(batch) if self.keeps_state else nullcontext(batch) as rows:
             if not rows.isEmpty():
                 self.handle(rows, f"batch-{batch_id}")
                 log.info("%s finished batch %d", type(self).__name__, batch_id)

@@ -10,6 +10,9 @@ from storepulse.operators.polls import is_placed
 
 ALLOWED_DELAY = 2 * HOUR
 
+# The copies of one row are first dropped in up to this many groups.
+COPY_GROUPS = 256
+
 
 def is_late() -> Column:
     """Whether a feed row was received more than the allowed delay after its own time."""
@@ -28,19 +31,18 @@ def distinct_on_time(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     drop good ones. Spark takes the slowest watermark of a query, so a second one on arrival time,
     from a branch that yields no rows, holds it back. The feed must come in order of arrival.
 
-    ``dropDuplicates`` would shuffle all copies of a row to one task, where an aggregation merges
-    them first. It passes on every row that a batch touches, so those seen before are dropped.
+    One ``dropDuplicates`` would shuffle all copies of a row to one task. So copies are first dropped
+    within groups of input partitions. Which group a row falls into changes no result.
     """
-    delay, batch_time = f"{ALLOWED_DELAY + 1} seconds", F.current_timestamp()
+    delay = f"{ALLOWED_DELAY + 1} seconds"
     polls = on_time(feed).withWatermark("timestamp_utc", delay)
     arrival_clock = feed.withWatermark("received_at", delay).where("received_at IS NULL")
     return (
         polls.unionByName(arrival_clock)
-        .withColumn("seen_at", batch_time)
-        .groupBy(*columns)
-        .agg(F.min("received_at").alias("received_at"), F.min("seen_at").alias("first_seen_at"))
-        .where(F.col("first_seen_at") == batch_time)
-        .drop("first_seen_at")
+        .withColumn("group", F.spark_partition_id() % COPY_GROUPS)
+        .dropDuplicates([*columns, "group"])
+        .drop("group")
+        .dropDuplicates(list(columns))
     )
 
 

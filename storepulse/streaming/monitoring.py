@@ -10,6 +10,7 @@ from storepulse.operators.outages import outage_runs
 from storepulse.operators.polls import ACTIVE, INACTIVE, last_poll, status_name, up_or_down
 from storepulse.schemas import BIGINT, POLL_KEY, POLLS, STRING, TIMESTAMP, schema_of
 from storepulse.session import staged
+from storepulse.sources.versioned import by_hash
 from storepulse.streaming.job import StreamJob
 from storepulse.streaming.lateness import distinct_on_time, on_time, settled_before
 from storepulse.streaming.sinks import SettlingTable
@@ -26,7 +27,7 @@ class CurrentStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.statuses = self.table("current_status", STATUSES, keys=["store_id"])
+        self.statuses = self.table("current_status", STATUSES, ["store_id"], by_hash("store_id"))
 
     def seed(self, polls: DataFrame) -> None:
         """Start a new table from stored polls."""
@@ -42,7 +43,7 @@ class CurrentStatus(StreamJob):
         """The new row of each store in ``polls``. Its stored row competes as one more poll."""
         active_at = F.when(F.col("is_active"), F.col("timestamp_utc"))
         new = up_or_down(polls).withColumns({"last_active_at": active_at, "is_new": F.lit(True)})
-        known = self.statuses.read().withColumns(
+        known = self.statuses.read_keys(new).withColumns(
             {"timestamp_utc": F.col("last_poll_at"), "is_active": F.col("status") == ACTIVE}
         )
         greatest = (F.max(name).alias(name) for name in ("last_active_at", "is_new"))

@@ -18,7 +18,7 @@ from storepulse.schemas import INT, schema_of
 from storepulse.sources import folders
 from storepulse.sources.csv_files import read_text
 from storepulse.sources.deliveries import list_deliveries, unpack_deliveries
-from storepulse.sources.versioned import VersionedTable
+from storepulse.sources.versioned import VersionedTable, by_column
 from storepulse.streaming.job import StreamJob, watch_folder
 
 INSTALMENTS = 3
@@ -71,9 +71,8 @@ def _cut_into_instalments(recording: Recording, path: str, instalments: int) ->
     """The folder with a ``slice=<n>`` per instalment. It is written once, so the cuts stay put."""
     rows, arrival = recording
     schema = schema_of(rows.schema, slice=INT)
-    table = VersionedTable(rows.sparkSession, path, schema, partition_by=["slice"])
-    if not table.versions():
+    table = VersionedTable(rows.sparkSession, path, schema, split=by_column("slice"))
+    if not table.last_write():
         timed = rows.withColumn("arrival", F.zeroifnull(arrival).cast("double"))
         table.replace(with_slices(timed, "arrival", quantile_cuts(timed, "arrival", instalments)))
-    (version,) = table.versions()
-    return table.folder(version.number)
+    return table.folder(table.last_write().number)

@@ -6,45 +6,41 @@ from pyspark.sql.types import StructType
 
 from storepulse.operators.keyed import absent_rows
 from storepulse.schemas import BOOLEAN, POLLS, schema_of
-from storepulse.sources.versioned import VersionedTable
+from storepulse.sources.versioned import VersionedTable, by_column
 
 
 def record_first_sightings(seen: VersionedTable, polls: DataFrame, tag: str) -> DataFrame:
     """Add to ``seen`` the polls that it lacks, once each, and return them.
 
     This drops repeats however late they come, which a state store could do only by growing for
-    ever. Just the files that overlap the batch's time span are read.
+    ever. ``seen`` is split by date, and only the batch's dates are read.
     """
-    new = absent_rows(seen.read(), polls.select(*seen.schema.names), POLLS.names)
+    new = absent_rows(seen.read_near(polls), polls.select(*seen.schema.names), POLLS.names)
     return seen.read_version(seen.append(new, tag))
 
 
 class SettlingTable:
     """Rows that may change for a while. Final rows pile up; each write replaces all the others."""
 
+    OPEN_PART = "false"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         marked = schema_of(schema, is_final=BOOLEAN)
-        self.table = VersionedTable(spark, path, marked, partition_by=["is_final"])
+        self.table = VersionedTable(spark, path, marked, split=by_column("is_final"))
 
     def write(self, rows: DataFrame, is_final: Column, tag: str) -> None:
         """Write the rows that have just become final together with all that are still open."""
-        self.table.append(rows.withColumn("is_final", is_final.eqNullSafe(True)), tag)
+        marked = rows.withColumn("is_final", is_final.eqNullSafe(True))
+        self.table.append(marked, tag, replacing=[self.OPEN_PART])
 
     def read_open(self) -> DataFrame:
         """The rows that may still change."""
-        latest = self.table.read_versions(self.table.versions()[-1:])
-        return latest.where(~F.col("is_final")).drop("is_final", "version")
+        return self.table.read([self.OPEN_PART]).drop("is_final")
 
     def read(self) -> DataFrame:
         """All rows, final and open."""
-        return self._marked_rows().drop("is_final")
+        return self.table.read().drop("is_final")
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot."""
-        self.table.replace(self._marked_rows())
-
-    def _marked_rows(self) -> DataFrame:
-        versions = self.table.live_versions()
-        is_latest = F.col("version") == max((version.number for version in versions), default=0)
-        rows = self.table.read_versions(versions)
-        return rows.where(F.col("is_final") | is_latest).drop("version")
+        """Merge the table's small files."""
+        self.table.compact()

@@ -1,36 +1,25 @@
 """Keeping the student table current from a stream of requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storepulse.operators.request_log import TRACKED_STUDENTS, final_states, tracked
-from storepulse.operators.validation import assign_ids, invalid_requests
-from storepulse.schemas import BOOLEAN, STRING, STUDENT_REQUESTS, schema_of
-from storepulse.session import concurrently
+from storepulse.plans.student_service import StudentRecords
 from storepulse.streaming.job import StreamJob
 
 
 class StudentTable(StreamJob):
-    """Applies a stream of requests in ``seq`` order. Only the records that it names are written."""
+    """Applies a stream of requests in ``seq`` order. Only the records that it names are touched."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        states = schema_of(TRACKED_STUDENTS, is_deleted=BOOLEAN)
-        self.students = self.table("students", states, keys=["student_id"])
-        self.invalid = self.table("invalid", schema_of(STUDENT_REQUESTS, errors=STRING))
+        self.records = StudentRecords(spark, output)
+        self.invalid = self.records.invalid
 
     def seed(self, students: DataFrame) -> None:
         """Start a new table from stored records."""
-        self.students.seed(tracked(students).withColumn("is_deleted", F.lit(False)))
+        self.records.seed(students)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        named = assign_ids(batch).select(F.col("record_id").alias("student_id")).distinct()
-        touched = self.read().join(named, "student_id", "left_semi")
-        concurrently(
-            self.spark,
-            lambda: self.invalid.append(invalid_requests(batch), tag),
-            lambda: self.students.upsert(final_states(touched, batch), tag),
-        )
+        self.records.change(self.records.named_by(batch), batch, tag)
 
     def read(self) -> DataFrame:
-        return self.students.read().where(~F.col("is_deleted")).drop("is_deleted")
+        return self.records.read()

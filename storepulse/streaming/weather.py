@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import HOUR, time_slot
-from storepulse.operators.keyed import within_time_span
 from storepulse.operators.skew import lookup_join
 from storepulse.operators.weather import PLACE, by_city_name, city_coordinates, readings_as_of
 from storepulse.schemas import BIGINT, CITY_REQUESTS, DOUBLE, OBSERVATIONS, TIMESTAMP, schema_of
 from storepulse.session import concurrently, staged, written
+from storepulse.sources.versioned import VersionedTable, by_date
 from storepulse.streaming.job import StreamJob
 
 LOCATED = schema_of(request_id=BIGINT, requested_at=TIMESTAMP, latitude=DOUBLE, longitude=DOUBLE)
@@ -29,9 +29,10 @@ class CityWeather(StreamJob):
         super().__init__(spark, output)
         self.places = written(city_coordinates(cities), "places")
         self.max_age = max_age
-        self.requests = self.table("requests", LOCATED)
-        self.readings = self.table("readings", OBSERVATIONS)
-        self.answers = self.table("answers", ANSWERS, keys=["request_id"])
+        self.requests = self.table("requests", LOCATED, split=by_date("requested_at", "date"))
+        self.readings = self.table("readings", OBSERVATIONS, split=by_date("observed_at", "date"))
+        dated = schema_of(ANSWERS, requested_at=TIMESTAMP)
+        self.answers = self.table("answers", dated, ["request_id"], self.requests.split)
 
     def prepare(self, requests: DataFrame, observations: DataFrame) -> DataFrame:
         return requests.unionByName(observations, allowMissingColumns=True)
@@ -45,22 +46,21 @@ class CityWeather(StreamJob):
             lambda: self.readings.read_version(self.readings.append(observed, tag)),
         )
 
-        reopened = self._near(self.requests.read(), "requested_at", new_readings, "observed_at", 1)
+        reopened = self._near(self.requests, "requested_at", new_readings, "observed_at", 1)
         with staged(new_requests.unionByName(reopened).distinct()) as due:
-            in_reach = self._near(self.readings.read(), "observed_at", due, "requested_at", -1)
+            in_reach = self._near(self.readings, "observed_at", due, "requested_at", -1)
             with staged(in_reach) as readings:
                 self.answers.upsert(readings_as_of(due, readings, self.max_age), tag)
 
     def read(self) -> DataFrame:
-        return self.answers.read()
+        return self.answers.read().drop("requested_at")
 
     def _near(
-        self, rows: DataFrame, at: str, others: DataFrame, others_at: str, step: int
+        self, table: VersionedTable, at: str, others: DataFrame, others_at: str, step: int
     ) -> DataFrame:
-        """The ``rows`` at the place of one of ``others``, in its time slot or ``step`` slots on."""
+        """The stored rows at the place of one of ``others``, in its time slot or ``step`` slots on."""
         slot = time_slot(others_at, self.max_age)
         wanted = others.select(*PLACE, F.explode(F.array(slot, slot + step)).alias("slot"))
         starts = wanted.select(F.timestamp_seconds(F.col("slot") * self.max_age).alias(at))
-        nearby = rows.where(within_time_span(starts, at, self.max_age))
-        slotted = nearby.withColumn("slot", time_slot(at, self.max_age))
+        slotted = table.read_near(starts).withColumn("slot", time_slot(at, self.max_age))
         return lookup_join(slotted, wanted.distinct(), [*PLACE, "slot"], "left_semi").drop("slot")

@@ -9,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storepulse import queries, schemas
+from storepulse import queries
+
+# Queries with columns that SQL cannot state. They have tests of their own.
+PARTLY_STATED = ("compact_poll_table",)
 
 
 def sql_forms() -> dict[str, str]:
@@ -19,7 +22,8 @@ def sql_forms() -> dict[str, str]:
         module = f"{queries.__name__}.{area}_sql"
         if find_spec(module):
             constants = vars(import_module(module))
-            forms |= {name: constants[name.upper()] for name in queries.catalog(area)}
+            stated = (name for name in queries.catalog(area) if name not in PARTLY_STATED)
+            forms |= {name: constants[name.upper()] for name in stated}
     return forms
 
 
@@ -27,17 +31,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables of ``data_dir`` as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in schemas.TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
-def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_equals_sql(
+    result: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False
+) -> None:
     """The same columns, types and rows, in any order; doubles may differ in their last digits."""
     with connect(data_dir) as connection:
         expected = _comparable(connection.sql(sql).to_arrow_table())
+    assert expected.num_rows or may_be_empty, "There are no rows to compare"
     actual = _comparable(result.toArrow())
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"

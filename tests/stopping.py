@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: after a write's files, before the marker that finishes it."""
+"""Stopping a job at the worst moment: after a write's files, before the entry that finishes it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,10 +17,10 @@ def stop_at_write(number: int, table: str = "") -> Iterator[None]:
     """Fail the ``number``-th write, counting only those whose path holds ``table``."""
     touch, writes = folders.touch, count(1)
 
-    def touch_or_stop(spark, path):
+    def touch_or_stop(spark, path, *text):
         if table in path and next(writes) == number:
             raise Stop(path)
-        touch(spark, path)
+        touch(spark, path, *text)
 
     with patch.object(folders, "touch", touch_or_stop):
         yield

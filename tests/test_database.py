@@ -1,5 +1,7 @@
 """Relational tables, on a database that is embedded in the test's own JVM."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -66,6 +68,35 @@ def test_a_repeated_commit_is_noticed_and_never_reaches_the_table(spark, databas
     assert_rows(own_tables.select("TABLENAME"), [("ZONES",)])
 
 
+def test_several_tasks_write_and_a_failed_one_leaves_the_table_unchanged(spark, database):
+    jdbc.create_table(spark, database, "zones", schemas.ZONES)
+    # One id is corrupted on purpose.
+    rows = spark.range(100, numPartitions=1).selectExpr("if(id = 99, 'x', string(id)) a", "'UTC' b")
+    with pytest.raises(Exception, match="BIGINT"):
+        jdbc.append_table(rows, database, "zones")
+    assert_rows(jdbc.scan_table(spark, database, "zones", rows.columns), [])
+
+    with patch.object(jdbc, "_write", wraps=jdbc._write) as write:
+        jdbc.append_table(rows.where("a <> 'x'"), database, "zones")
+    assert min(write.call_args.args[0].rdd.getNumPartitions(), database.writers) > 1
+    assert jdbc.scan_table(spark, database, "zones", rows.columns).count() == 99
+
+
+def test_a_key_that_arrives_in_mid_load_is_skipped(spark, database, monkeypatch):
+    jdbc.create_table(spark, database, "zones", schemas.ZONES)
+    write = jdbc._write
+
+    def write_while_another_loader_commits(*arguments):
+        write(*arguments)
+        rows = "(1, 'UTC'), (NULL, 'UTC'), (NULL, NULL)"
+        jdbc._execute(spark, database, f"INSERT INTO zones VALUES {rows}")
+
+    monkeypatch.setattr(jdbc, "_write", write_while_another_loader_commits)
+    batch = [(1, "UTC"), (1, "UTC "), (1, None), (None, "UTC"), (None, None), (2, "UTC")]
+    jdbc.insert_if_absent(table(spark, schemas.ZONES, batch), database, "zones", schemas.ZONES.names)
+    assert_rows(jdbc.scan_table(spark, database, "zones", schemas.ZONES.names), batch)
+
+
 def test_from_csv_files_through_the_database_to_the_report(spark, database, tmp_path):
     paths = {name: tmp_path / f"{name}.csv" for name in schemas.LOAD_KEYS}
     texts = worked_example.csv_texts()

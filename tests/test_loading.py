@@ -144,11 +144,24 @@ def test_loading_named_files_twice_adds_nothing(spark, tmp_path):
 def test_compacting_a_warehouse_keeps_its_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     polls = warehouse.tables["store_status"]
-    for file_id, rows in enumerate([worked_example.POLLS[:5], worked_example.POLLS[5:]]):
-        polls.append(table(spark, polls.schema, [(*row, file_id) for row in rows]))
+    for file_id in (1, 2):
+        polls.append(table(spark, polls.schema, [(*row, file_id) for row in worked_example.POLLS]))
     for _ in range(2):
         assert warehouse.compact() == [polls.folder(1), polls.folder(2)]
-    assert_rows(warehouse.read().polls, worked_example.POLLS)
+    assert_rows(warehouse.read().polls, 2 * worked_example.POLLS)
+
+
+@pytest.mark.parametrize(("text", "rows"), [("id,zone\n1,UTC\n  \n", None), ("\n1,UTC\n\n", 1)])
+def test_both_loaders_take_blank_lines_alike(spark, tmp_path, text, rows):
+    path = tmp_path / "zones.csv"
+    path.write_text(text)
+    outcome = load_tables(spark, {"store_timezone": str(path)}, f"{tmp_path}/tables").first()
+    if rows:
+        assert outcome.rows_added == scan_csv(spark, str(path), schemas.ZONES).count() == rows
+    else:
+        assert outcome.outcome == "rejected"
+        with pytest.raises(Exception, match="field_count"):
+            scan_csv(spark, str(path), schemas.ZONES).count()
 
 
 def test_the_whole_job_from_files_to_csv_resumes(spark, tmp_path):
@@ -199,9 +212,9 @@ class TestVersionedTable:
         assert_rows(zones.read(), [(1, "B")])
 
     def test_upserts_are_compacted(self, zones, rows, monkeypatch):
-        monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+        monkeypatch.setattr(versioned, "MAX_WRITES_PER_PART", 2)
         for n in range(4):
             zones.upsert(rows((n, "new"), (9, str(n))))
-        assert [version.number for version in zones.live_versions()] == [4, 5]
+        assert [version.number for version in zones.versions()] == [4, 5]
         assert zones.obsolete_folders() == [f"{zones.path}/version={n}" for n in (1, 2, 3)]
         assert_rows(zones.read(), [*((n, "new") for n in range(4)), (9, "3")])

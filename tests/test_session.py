@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from storepulse import schemas, session
+from storepulse.cli import main
 from storepulse.sources import jdbc
 from tests.building import at, settings, table
 from tests.stopping import Stop
@@ -33,6 +34,21 @@ def test_a_staged_table_removes_itself_and_nothing_else(spark, shared_folder):
     assert sorted(shared_folder.rglob("*")) == before
 
 
+def test_a_scope_removes_the_tables_written_within_it_also_by_other_threads(spark, shared_folder):
+    kept = session.written(spark.range(3), "numbers")
+    before = sorted(shared_folder.rglob("*"))
+    with session.scratch_scope():
+        (copy,) = session.concurrently(spark, lambda: session.written(kept, "copy"))
+        assert session.written(copy, "copy").count() == 3
+    assert sorted(shared_folder.rglob("*")) == before
+
+
+def test_a_command_leaves_no_intermediate_table(spark, awkward_dir, shared_folder):
+    saved = f"--save={shared_folder}/result"
+    assert main(["query", "current_weather", f"--data={awkward_dir}", saved], spark) == 0
+    assert list((shared_folder / "storepulse").iterdir()) == []
+
+
 def test_a_cluster_gets_nothing_that_only_one_machine_sees():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

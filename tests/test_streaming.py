@@ -106,7 +106,7 @@ def test_a_poll_from_the_future_costs_no_others_and_state_is_released(spark, tmp
     windows = {row[1]: row[2:] for row in tuples(feed.job.read())}
     assert windows[time("02:00")] == (1, 1, 0.5)
     assert sum(up + down for up, down, _ in windows.values()) == 4 * 24
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
 
 
 def test_late_polls_never_set_a_status_back(spark, tmp_path, output):
@@ -185,8 +185,7 @@ def test_a_feed_batch_upserts_only_its_store_days_however_often_it_is_applied(sp
     for _ in range(2):
         daily.apply(batch)
         assert_rows(daily.read(), [*others, (7, missed.date(), 1, 1, True)])
-    all_upserts = daily.table.versions()[1:]
-    assert daily.table.read_versions(all_upserts).count() == 1
+    assert [daily.table.read_version(v).count() for v in daily.table.versions()[1:]] == [1]
 
 
 def test_a_stopped_replay_goes_on_where_it_was(spark, output):

@@ -11,6 +11,7 @@ from storepulse.operators.calendars import matched_polls
 from storepulse.operators.matching import Mode
 from storepulse.operators.report_series import hourly_reports
 from storepulse.operators.skew import BUSY_KEY_ROWS
+from storepulse.operators.shifts import TIMES
 from storepulse.plans import reporting
 from storepulse.queries.defaults import PERIODS
 from storepulse.sources import reports
@@ -97,6 +98,29 @@ def test_csv_has_one_header_and_numeric_order(spark, tmp_path, stores):
     header = ",".join(["store_id", *uptime.HEADINGS.values()])
     lines = [header, *(f"{store},1,2,3,4,5,6" for store in sorted(stores))]
     assert_rows(reports.read_report_lines(spark, f"{tmp_path}/csv"), enumerate(lines, start=1))
+    parts = sorted(tmp_path.glob("csv/*.csv"))
+    assert (len(parts) > 1) == bool(stores)
+    assert "".join(part.read_text() for part in parts).splitlines() == lines
+
+
+@pytest.mark.parametrize(
+    "typed",
+    [
+        "try_cast('1970-01-01 ' || {} AS TIMESTAMP_NTZ)",
+        "try_cast('2001-02-03 ' || {} AS TIMESTAMP)",
+        "try_cast({} AS INTERVAL HOUR TO SECOND)",
+    ],
+)
+def test_typed_hours_give_the_same_report(tables, typed):
+    hours = tables.hours.selectExpr("store_id", "day", *(f"{typed.format(t)} {t}" for t in TIMES))
+    report = uptime.uptime_report(tables.polls, hours, tables.zones, PERIODS)
+    assert_rows(report, worked_example.INTENDED)
+
+
+def test_hours_without_a_time_of_day_are_an_error(tables):
+    hours = tables.hours.withColumn("end_time_local", tables.hours.day)
+    with pytest.raises(ValueError, match="end_time_local .* no time of day"):
+        uptime.uptime_report(tables.polls, hours, tables.zones, PERIODS)
 
 
 class TestPublishing:
