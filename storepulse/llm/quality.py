@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.batches import MATRIX_ROWS, list_array, matrix_of, matrix_rows, summed_matrix
 from storepulse.llm.columns import document_id, text_bytes
+from storepulse.operators.skew import fits_broadcast
 from storepulse.session import staged
 
 # The classes of bytes whose shares of a text are measured.
@@ -147,6 +148,14 @@ def fit_quality_model(
     return QualityModel(features, weights, *isotonic_fit(levels))
 
 
+def fit_to_documents(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """:func:`fit_quality_model` from texts. If the labels fit a broadcast, no others are measured."""
+    labelled_ids = labels.select(document_id())
+    if fits_broadcast(labelled_ids):
+        docs = docs.select(document_id(), "text").join(F.broadcast(labelled_ids), "doc_id", "semi")
+    return fit_quality_model(document_statistics(docs), labels)
+
+
 def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score at least ``min_score``. No text is shuffled."""
     return docs.where(model.score(text_statistics()) >= min_score)

@@ -26,6 +26,7 @@ from storepulse.llm import (
     top_k,
 )
 from storepulse.llm.columns import is_held_out
+from storepulse.operators.skew import spread_if_small
 from storepulse.session import scratch_path, written
 
 SHINGLE_WORDS = 3
@@ -42,6 +43,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, in enough partitions to keep every core busy."""
+    return spread_if_small(read(spark, data_dir, "documents"))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the quality classifier may learn from."""
     return read(spark, data_dir, "labels").where(~is_held_out())
@@ -54,14 +60,14 @@ def mix_recipe(docs: DataFrame) -> mixing.Recipe:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the documents that it is linked with."""
-    docs = read(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt without the held-out third of the labels."""
-    statistics = written(quality.document_statistics(read(spark, data_dir, "documents")), "quality")
+    statistics = written(quality.document_statistics(documents(spark, data_dir)), "quality")
     model = quality.fit_quality_model(statistics, training_labels(spark, data_dir))
     scored = statistics.select(
         "doc_id", is_held_out().alias("held_out"), model.score(F.col("statistics")).alias("score")
@@ -77,7 +83,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten-word windows of the benchmark, and of which items."""
-    docs, benchmark = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = documents(spark, data_dir), read(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
@@ -91,7 +97,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that ten or more sources share."""
-    return boilerplate.remove_boilerplate(read(spark, data_dir, "documents"), min_sites=10)
+    return boilerplate.remove_boilerplate(documents(spark, data_dir), min_sites=10)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(places, ",")
 
     base_kinds = list(personal_data.BASE_DETECTORS)
-    return personal_data.find_personal_data(read(spark, data_dir, "documents")).select(
+    return personal_data.find_personal_data(documents(spark, data_dir)).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -115,7 +121,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
-    docs = read(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     plan = mixing.plan_mix(docs, mix_recipe(docs))
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -123,7 +129,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learnt without the held-out third of them."""
-    docs = read(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     model = language.fit_language_model(docs.where(~is_held_out()))
     predicted = language.identify_languages(docs, model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
@@ -131,7 +137,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
-    return export_tokens(read(spark, data_dir, "documents"), output)
+    return export_tokens(documents(spark, data_dir), output)
 
 
 def export_tokens(
@@ -158,7 +164,7 @@ def export_tokens(
 def without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes go, and what it keeps."""
     lengths = F.transform("removed", lambda span: (span.end - span.start).cast("long"))
-    return repeated_spans.remove_repeated_spans(read(spark, data_dir, "documents"), 400).select(
+    return repeated_spans.remove_repeated_spans(documents(spark, data_dir), 400).select(
         "doc_id",
         "n_bytes",
         F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
@@ -167,5 +173,19 @@ def without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ALL = (
+    near_duplicates,
+    quality_scores,
+    nearest_vectors,
+    benchmark_overlap,
+    without_boilerplate,
+    personal_data_spans,
+    source_mix,
+    document_languages,
+    token_offsets,
+    without_repeated_spans,
+)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")

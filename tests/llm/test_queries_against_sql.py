@@ -1,10 +1,12 @@
 import pytest
 
-from storepulse.llm import queries, queries_sql
+from storepulse.llm import queries_sql
+from storepulse.llm.__main__ import main
 from tests.comparing import assert_equals_sql
 
 
 @pytest.mark.parametrize("name", ["nearest_vectors", "benchmark_overlap", "without_boilerplate"])
-def test_the_query_equals_its_sql_on_the_sample(spark, sample_dir, name):
-    result = getattr(queries, name)(spark, sample_dir)
+def test_the_query_equals_its_sql_on_the_sample(spark, sample_dir, tmp_path, name):
+    main([name, f"--data={sample_dir}", f"--save={tmp_path}/result"], spark)
+    result = spark.read.parquet(f"{tmp_path}/result")
     assert_equals_sql(result, sample_dir, getattr(queries_sql, name.upper()))
