@@ -5,10 +5,12 @@ given. The data folder also supplies the quality ``labels`` and the ``benchmark`
 gives an empty result at every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.llm import decontamination, mixing, quality, queries, simhash
-from storepulse.session import staging, written
+from storepulse.session import build_session, scratch_scope, staging, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -16,8 +18,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is scored as an empty one. If no document is labelled, all stay.
     """
-    statistics = quality.document_statistics(docs)
-    model = quality.fit_quality_model(statistics, queries.training_labels(spark, sf_dir))
+    model = quality.fit_to_documents(docs, queries.training_labels(spark, sf_dir))
     return quality.keep_good_documents(docs, model, queries.MIN_QUALITY)
 
 
@@ -45,12 +46,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, queries.mix_recipe(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row to token files, and return its place and checksum as read back.
 
     A null text is just the end id.
     """
-    return queries.export_tokens(docs)
+    return queries.export_tokens(docs, output)
 
 
 STAGES = [
@@ -62,11 +65,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written as Parquet and read again by the next."""
-    docs = queries.read(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each written as Parquet and read again by the next.
+
+    The token files go to the new folder ``output``, by default one below ``spark.checkpoint.dir``.
+    """
+    docs = queries.documents(spark, sf_dir)
     *earlier, (last_name, last) = STAGES
     with staging() as stage:
         for _, apply in earlier:
-            docs = stage(apply(spark, docs, sf_dir))
-        return written(last(spark, docs, sf_dir), last_name)
+            with scratch_scope():
+                docs = stage(apply(spark, docs, sf_dir))
+        return written(last(spark, docs, sf_dir, output), last_name)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    options = parser.parse_args()
+    with scratch_scope():
+        placed = run(build_session("corpus pipeline"), options.data, options.output)
+        placed.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
