@@ -1,48 +1,54 @@
 """Exact medians of groups of any size."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS_PER_DOUBLING = 256
+from storepulse.operators.skew import lookup_join
+from storepulse.session import written
+
+BANDS = 256
+MAX_VALUES_PER_SORT = 100_000
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per key with a value, the ``median`` of ``column``; for an even count, the middle mean.
 
-    Spark's own ``median`` holds all distinct values of a key in the memory of one task. This
-    counts the values, finds the narrow band of values that holds the middle, and ranks only that.
+    Spark's own ``median`` holds all distinct values of a key in the memory of one task. This counts
+    the values, and cuts a key's range of them into bands, again and again, until the one or two
+    that hold the middle are small. Only those are ranked.
     """
     value, copies, below = F.col(column), F.col("copies"), F.col("below")
-    counted = (
-        rows.where(value.isNotNull())
-        .groupBy(*keys, column)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", _band(value))
-    )
+    counted = rows.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    extent = F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("values")
 
-    # Find the one or two bands that hold the middle; a key has only a bounded number of bands.
-    by_key = Window.partitionBy(*keys)
-    middle_bands = (
-        counted.groupBy(*keys, "band")
-        .agg(F.sum(copies).alias("copies"))
-        .withColumn("half", F.sum(copies).over(by_key) / 2)
-        .withColumn("below", F.sum(copies).over(by_key.orderBy("band")) - copies)
-    )
-    covers_middle = F.col("half").between(below, below + copies)
-    middle_bands = middle_bands.where(covers_middle).drop("copies")
-
-    in_band = Window.partitionBy(*keys, "band").orderBy(column)
-    return (
-        counted.join(middle_bands, [*keys, "band"])
-        .withColumn("below", below + F.sum(copies).over(in_band) - copies)
-        .where(covers_middle)
-        .groupBy(*keys)
-        .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
-    )
+    def within(ranges: DataFrame) -> DataFrame:
+        return lookup_join(counted, ranges, keys).where(value.between(F.col("low"), F.col("high")))
+
+    def at_the_middle(parts: DataFrame, order: str) -> DataFrame:
+        """Those parts of each range that hold the middle, with the rows ``below`` each."""
+        so_far = F.sum(copies).over(Window.partitionBy(*keys, below).orderBy(order))
+        placed = parts.withColumn("below", below + so_far - copies)
+        return placed.where(F.col("half").between(below, below + copies))
+
+    start = (F.sum(copies) / 2).alias("half"), F.lit(0).cast("long").alias("below")
+    ranges = written(counted.groupBy(*keys).agg(*start, *extent), "median-ranges")
+    is_large = F.col("values") > MAX_VALUES_PER_SORT
+    while not ranges.where(is_large).isEmpty():
+        by_band = within(ranges.where(is_large)).groupBy(*keys, "half", below, _band(value))
+        narrowed = at_the_middle(by_band.agg(F.sum(copies).alias("copies"), *extent), "low")
+        ranges = written(ranges.where(~is_large).union(narrowed[ranges.columns]), "median-ranges")
+
+    middle = at_the_middle(within(ranges), column)
+    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
 
 def _band(value: Column) -> Column:
-    """A whole number that never falls as ``value`` rises and is shared only by close values."""
-    return (F.signum(value) * F.log2(F.abs(value) + 1) * BANDS_PER_DOUBLING).cast("long")
+    """A whole number that rises with ``value`` from ``low`` to ``high``, which may be infinite."""
+    limit = sys.float_info.max
+    at, low, high = (
+        F.greatest(F.least(end, F.lit(limit)), F.lit(-limit)) / 2 for end in (value, "low", "high")
+    )
+    return F.floor((at - low) / (high - low) * BANDS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import MINUTE, time_slot
-from storepulse.operators.skew import Step, split_by_load, spread_by
+from storepulse.operators.skew import Step, is_large, split_by_load, spread_by
 
 type Shift = Callable[[str], Column]
 
@@ -22,6 +22,8 @@ type Shift = Callable[[str], Column]
 SLICE_SECONDS = "spark.storepulse.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 10 * MINUTE
 
+MAX_EVEN_SLICES = 4096
+
 
 class Fold(NamedTuple):
     """An aggregate, and how to merge its results over an earlier and a later stretch of rows."""
@@ -160,10 +162,22 @@ def in_key_order(
 def with_time_slices(rows: DataFrame, column: str = "timestamp_utc") -> DataFrame:
     """Add the ``slice`` of time that holds each row.
 
-    With one row per key and instant, time alone bounds both a slice and the number of slices.
+    With one row per key and instant, time alone bounds both a slice and the number of slices. A
+    large input is also cut at its quantiles, so that a burst within one slice is spread too.
     """
     seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS)))
-    return rows.withColumn("slice", time_slot(column, seconds))
+    slot = time_slot(column, seconds)
+    if not is_large(rows):
+        return rows.withColumn("slice", slot)
+    even = with_even_slices(rows.withColumn("_micros", F.unix_micros(column)), "_micros")
+    return even.withColumn("slice", slot + F.col("slice")).drop("_micros")
+
+
+def with_even_slices(rows: DataFrame, column: str) -> DataFrame:
+    """Add a ``slice`` by a numeric column, such that each task gets a few of about equal size."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = quantile_cuts(rows, column, min(4 * partitions, MAX_EVEN_SLICES))
+    return with_slices(rows, column, cuts)
 
 
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:

@@ -18,8 +18,7 @@ from storepulse.operators.ordered import (
     KeyOrder,
     SlicedOrder,
     in_key_order,
-    quantile_cuts,
-    with_slices,
+    with_even_slices,
 )
 from storepulse.operators.records import PAGE_SIZE
 from storepulse.operators.skew import lookup_join
@@ -51,7 +50,6 @@ ANSWERS = schema_of(
 # A stored record enters the log as an event of this kind, ahead of every request.
 STORED = "stored"
 BY_ID_AND_SEQ = KeyOrder(keys=["student_id"], order=["seq"])
-MAX_SLICES = 4096
 
 
 def tracked(table: DataFrame) -> DataFrame:
@@ -256,9 +254,7 @@ def _changes_that_may_last(requests: DataFrame, batch_id: str) -> DataFrame:
 
 def _with_seq_slices(events: DataFrame) -> DataFrame:
     """Slices of about equal size, whatever gaps ``seq`` has. Stored records are in the first."""
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = quantile_cuts(events, "seq", min(4 * partitions, MAX_SLICES))
-    return with_slices(events, "seq", cuts).fillna({"slice": 0})
+    return with_even_slices(events, "seq").fillna({"slice": 0})
 
 
 def _with_existence(events: DataFrame, order: KeyOrder) -> DataFrame:

@@ -52,6 +52,12 @@ def fits_broadcast(rows: DataFrame, bulk: int = 1) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a pass over ``rows`` to find out how they are spread is likely to pay."""
+    large = int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(DEFAULT_LARGE_INPUT_BYTES)))
+    return jvm.estimated_bytes(rows) >= large
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to parse, if their files are too small to busy every core."""
     spark = rows.sparkSession
@@ -101,8 +107,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], analyse: Step) -> DataFrame:
     An analysis that is safe for busy keys narrows them down in stages, say by instant, then by day,
     and shuffles at each. For a large input, all stages of the ordinary keys share one shuffle.
     """
-    large = int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(DEFAULT_LARGE_INPUT_BYTES)))
-    if jvm.estimated_bytes(rows) < large:
+    if not is_large(rows):
         return analyse(rows)
     return split_by_load(rows, keys, ordinary=analyse, busy=analyse)
 

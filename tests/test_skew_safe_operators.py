@@ -1,5 +1,6 @@
 """The operators that split hot keys give the rows of their plain counterparts."""
 
+import math
 from collections import Counter
 from random import Random
 from statistics import median
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from storepulse.operators.components import linked_groups
 from storepulse.operators.intervals import merge_intervals, overlap_join
 from storepulse.operators.medians import exact_medians
-from storepulse.operators.ordered import LAST_KNOWN, TOTAL, KeyOrder, in_key_order
+from storepulse.operators.ordered import LAST_KNOWN, TOTAL, KeyOrder, in_key_order, with_time_slices
 from storepulse.operators.skew import busy_key_filter, lookup_join
 from tests.building import assert_rows, at, physical_plan, settings, table, tuples
 
@@ -102,13 +103,23 @@ def test_ordinary_keys_are_shuffled_once(skewed):
     assert physical_plan(analysed(skewed, 60)).count("Exchange") == 1
 
 
-def test_exact_medians(spark):
+def test_a_burst_within_one_slice_of_time_is_cut_up(spark, as_if_large):
+    burst = spark.range(4000).selectExpr("timestamp_micros(id) AS timestamp_utc")
+    slices = [row[1] for row in sorted(tuples(with_time_slices(burst)))]
+    assert slices == sorted(slices) and max(map(slices.count, set(slices))) < 400
+
+
+@pytest.mark.parametrize("values_per_sort", [1000, 10])
+def test_exact_medians(spark, monkeypatch, values_per_sort):
+    monkeypatch.setattr("storepulse.operators.medians.MAX_VALUES_PER_SORT", values_per_sort)
     random = Random(5)
     values = {
         "one": [2.5],
         "far apart": [-1e300, 1e-300],
         "ties": [1.0, 1.0, 2.0, 2.0],
         "close": [3 + random.random() / 1e6 for _ in range(100)],
+        "outliers": [-math.inf, 1e308, 1e9, *(random.random() for _ in range(51))],
+        "two heaps": [heap + random.random() for heap in (0, 1e6) for _ in range(40)],
         "wide": [random.gauss(0, 1000) for _ in range(301)],
     }
     rows = [(key, value) for key, some in values.items() for value in [*some, None]]
