@@ -252,8 +252,8 @@ def _add_loading_commands(add_command: AddCommand) -> None:
     compact = add_command("compact", _compact)
     one_of = compact.add_mutually_exclusive_group(required=True)
     one_of.add_argument("--warehouse", help=PLACES["warehouse"])
-    one_of.add_argument("--poll-table", help="the folder of a poll table that the feed is merged into")
-    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size aimed at")
+    one_of.add_argument("--poll-table", help="the folder of a table that takes the feed")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
 
     follow = add_command("follow", _follow)
     follow.add_argument("job", choices=FEED_JOBS)

@@ -194,6 +194,7 @@ def _evidence(
     by_stretch = F.from_json(F.lit(json.dumps(list(zip(*clocks)))), "ARRAY<ARRAY<BIGINT>>")
     offsets = F.get(by_stretch, stretch)
     second = F.pmod(quarter * QUARTER + clock.EPOCH_WEEKDAY * clock.DAY, clock.WEEK)
+    local_second = F.pmod(F.col("second") + F.col("offset"), clock.WEEK)
     counts = (sum_where(when, polled) for when in (is_open, ~is_open) for polled in ("up", "down"))
     return (
         up_or_down(polls)
@@ -203,7 +204,7 @@ def _evidence(
         .agg(F.count_if("is_active").alias("up"), F.count_if(~F.col("is_active")).alias("down"))
         .join(open_quarters, "store_id")
         .withColumn("offset", F.explode(F.array_distinct(offsets)))
-        .withColumn("is_open", _is_open(F.pmod(F.col("second") + F.col("offset"), clock.WEEK) / QUARTER))
+        .withColumn("is_open", _is_open(local_second / QUARTER))
         .groupBy("store_id", stretch, "offset")
         .agg(*(count.alias(name) for name, count in zip(EVIDENCE, counts, strict=True)))
         .select("*", F.posexplode(offsets).alias("clock", "its_offset"))

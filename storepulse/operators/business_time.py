@@ -75,8 +75,8 @@ def late_openings(
 ) -> DataFrame:
     """The openings in ``period`` at which a store was still offline.
 
-    An outage is under way at ``opens_at``, and the first poll from then on confirms it. ``up_at`` is
-    the store's first active poll before it closes again, also after the end of the period, and
+    An outage is under way at ``opens_at``, and the first poll from then on confirms it. ``up_at``
+    is the store's first active poll before it closes again, also after the end of the period, and
     ``minutes_late`` the time until then. Both are null if it stays down until it closes.
     """
     # Looking back a second tells an opening from an interval that the period merely cuts.
@@ -90,10 +90,11 @@ def late_openings(
         "offline-openings",
     )
     at = F.col("timestamp_utc")
-    inactive = up_or_down(polls.where(reach.contains())).where("NOT is_active")
-    instants = inactive.withColumns({"begins": at, "ends": F.timestamp_micros(F.unix_micros(at) + 1)})
-    confirmed = overlap_join(instants, offline).select("store_id", "opens_at", "up_at").distinct()
-    return confirmed.withColumn("minutes_late", micros_between("opens_at", "up_at") / MICROS_PER_MINUTE)
+    instant = {"begins": at, "ends": F.timestamp_micros(F.unix_micros(at) + 1)}
+    inactive = up_or_down(polls.where(reach.contains())).where("NOT is_active").withColumns(instant)
+    confirmed = overlap_join(inactive, offline).select("store_id", "opens_at", "up_at").distinct()
+    minutes_late = micros_between("opens_at", "up_at") / MICROS_PER_MINUTE
+    return confirmed.withColumn("minutes_late", minutes_late)
 
 
 def _outage_spans(polls: DataFrame, period: Period) -> DataFrame:

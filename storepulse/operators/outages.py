@@ -66,13 +66,9 @@ def outages_during(polls: DataFrame, period: Period) -> DataFrame:
     """
     at, is_active = F.col("timestamp_utc"), F.col("is_active")
     is_before, is_after = at < period.first, at > period.last
-    edges = written(
-        up_or_down(polls)
-        .where(is_active & (is_before | is_after))
-        .groupBy("store_id")
-        .agg(F.max(F.when(is_before, at)).alias("was_up"), F.min(F.when(is_after, at)).alias("is_up")),
-        "period-edges",
-    )
+    was_up, is_up = F.max(F.when(is_before, at)), F.min(F.when(is_after, at))
+    outside = up_or_down(polls).where(is_active & (is_before | is_after)).groupBy("store_id")
+    edges = written(outside.agg(was_up.alias("was_up"), is_up.alias("is_up")), "period-edges")
     under_way = (
         lookup_join(up_or_down(polls).where(~is_active & is_before), edges, ["store_id"], "left")
         .where(F.isnull("was_up") | (at > F.col("was_up")))

@@ -20,7 +20,7 @@ DAILY_UPTIME = schema_of(
 
 
 class DailyUptime:
-    """The daily table at ``<path>/daily``, beside the ``polls`` that it counts; both are split by date.
+    """The daily table at ``<path>/daily``, beside the ``polls`` that it counts, both by date.
 
     Every poll is counted once: the stored ones when the table is built, and those from the feed
     when they are added. ``refreshed`` marks the store days in which a poll from the feed counts.

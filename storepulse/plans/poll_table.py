@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.frames import literal_map
-from storepulse.functions.clock import HOUR, time_slot, utc_date
+from storepulse.functions.clock import HOUR, time_slot
 from storepulse.operators.keyed import absent_rows
 from storepulse.operators.polls import ACTIVE
 from storepulse.schemas import BOOLEAN, FEED, POLL_KEY, schema_of
@@ -76,12 +76,16 @@ def load_and_compact(
     polls.compact(target_file_bytes)
     figures["files_after"] = polls.table.file_counts()
 
-    by_date = polls.read().groupBy(
-        utc_date("timestamp_utc").alias("poll_date"), polls.table.split.part().alias("part")
+    counts = (
+        polls.read()
+        .groupBy(polls.table.split.value.alias("poll_date"), polls.table.split.part().alias("part"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("status") == ACTIVE).alias("active_rows"),
+        )
     )
-    counts = F.count("*").alias("row_count"), F.count_if(F.col("status") == ACTIVE).alias("active_rows")
     of_its_part = {
         name: F.zeroifnull(literal_map(by_part, "BIGINT")[F.col("part")])
         for name, by_part in figures.items()
     }
-    return by_date.agg(*counts).withColumns(of_its_part).drop("part")
+    return counts.withColumns(of_its_part).drop("part")

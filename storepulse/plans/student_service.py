@@ -14,7 +14,7 @@ from storepulse.operators.request_log import (
 )
 from storepulse.operators.validation import assign_ids, invalid_requests
 from storepulse.schemas import BIGINT, BOOLEAN, STRING, STUDENT_REQUESTS, STUDENTS, schema_of
-from storepulse.session import concurrently, scratch_scope, staged
+from storepulse.session import concurrently, scratch_scope, written
 from storepulse.sources.versioned import VersionedTable, by_hash
 
 INVALID = schema_of(STUDENT_REQUESTS, errors=STRING, log_id=STRING)
@@ -46,15 +46,18 @@ class StudentRecords:
 
     def look_up(self, student_id: str) -> DataFrame:
         """The record with exactly this id, if there is one. Only the files of its part are read."""
-        part = self.students.read_near(self.spark.range(1).withColumn("student_id", F.lit(student_id)))
-        return _present(part.where(F.col("student_id") == student_id)).select(*STUDENTS.names)
+        asked = self.spark.range(1).withColumn("student_id", F.lit(student_id))
+        found = self.students.read_near(asked).where(F.col("student_id") == student_id)
+        return _present(found).select(*STUDENTS.names)
 
     def named_by(self, requests: DataFrame, numbering: str = "") -> DataFrame:
         """The records that ``requests`` are about."""
         ids = assign_ids(requests, numbering).select(F.col("record_id").alias("student_id"))
         return _present(self.students.read_keys(ids))
 
-    def change(self, named: DataFrame, requests: DataFrame, log_id: str, numbering: str = "") -> None:
+    def change(
+        self, named: DataFrame, requests: DataFrame, log_id: str, numbering: str = ""
+    ) -> None:
         """Store what ``requests`` make of the records that they are :meth:`named_by`, once."""
         refused = invalid_requests(requests).withColumn("log_id", F.lit(log_id))
         concurrently(
@@ -65,7 +68,7 @@ class StudentRecords:
 
 
 class StudentService(StudentRecords):
-    """:class:`StudentRecords` that also keep the ``answers`` to all requests, under their ``log_id``."""
+    """:class:`StudentRecords` that also keep the ``answers`` to all requests, by ``log_id``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -88,13 +91,12 @@ class StudentService(StudentRecords):
         self.growth.seed(self.read().agg(F.count("*").alias("records")))
 
         numbering = log_id if numbering is None else numbering
-        with staged(self.named_by(requests, numbering)) as named:
-            stored = self.answers.finished(log_id)
-            if not stored:
+        with scratch_scope():
+            named = written(self.named_by(requests, numbering), "named-records")
+            if not (stored := self.answers.finished(log_id)):
                 (size,) = self.growth.read().agg(F.sum("records")).first()
-                with scratch_scope():
-                    answers = answer_requests(named, requests, size, numbering)
-                    stored = self.answers.append(answers.withColumn("log_id", F.lit(log_id)), log_id)
+                answers = answer_requests(named, requests, size, numbering)
+                stored = self.answers.append(answers.withColumn("log_id", F.lit(log_id)), log_id)
             self.change(named, requests, log_id, numbering)
         answers = self.answers.read_version(stored).drop("log_id")
         self.growth.append(answers.agg(F.sum(records_gained()).alias("records")), log_id)

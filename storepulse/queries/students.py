@@ -106,7 +106,7 @@ def replay_student_requests(
 def answer_student_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Seed a student table, apply the requests as two successive logs, and read back all answers."""
+    """Seed a student table, apply the requests as two logs, and read back all answers."""
     table, log = read_tables(spark, data_dir, "students", "student_requests")
     service = StudentService(spark, _folder(spark, output))
     service.seed(table)

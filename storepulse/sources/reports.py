@@ -25,7 +25,8 @@ class ReportNotFound(LookupError):
 class ReportShelf:
     """Published reports, each in a ``report_id=<yyyyMMdd-HH0000>`` folder below ``root``.
 
-    A report without stores is still a report, and publishing an hour again replaces that hour alone.
+    A report without stores is still a report, and publishing an hour again replaces that hour
+    alone.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -123,7 +123,7 @@ class VersionedTable:
             self.replace(rows)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge the small files of the parts that have been added to; a second time, there are none.
+        """Merge the small files of the parts that have been added to since the last time.
 
         With keys, such parts are rewritten whole, without their outdated rows.
         """
@@ -345,7 +345,8 @@ class VersionedTable:
 
 
 def _pieces(versions: Iterable[Version], parts: Collection[str] | None = None) -> list[Piece]:
-    return [(v.number, part) for v in versions for part in v.parts if parts is None or part in parts]
+    pieces = ((version.number, part) for version in versions for part in version.parts)
+    return [piece for piece in pieces if parts is None or piece[1] in parts]
 
 
 def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -31,8 +31,8 @@ def distinct_on_time(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     drop good ones. Spark takes the slowest watermark of a query, so a second one on arrival time,
     from a branch that yields no rows, holds it back. The feed must come in order of arrival.
 
-    One ``dropDuplicates`` would shuffle all copies of a row to one task. So copies are first dropped
-    within groups of input partitions. Which group a row falls into changes no result.
+    One ``dropDuplicates`` would shuffle all copies of a row to one task. So copies are first
+    dropped within groups of input partitions. Which group a row falls into changes no result.
     """
     delay = f"{ALLOWED_DELAY + 1} seconds"
     polls = on_time(feed).withWatermark("timestamp_utc", delay)

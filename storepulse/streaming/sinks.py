@@ -1,7 +1,6 @@
 """Ways of folding a micro-batch into a table. Each can be repeated with the same tag."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.operators.keyed import absent_rows

@@ -58,7 +58,7 @@ class CityWeather(StreamJob):
     def _near(
         self, table: VersionedTable, at: str, others: DataFrame, others_at: str, step: int
     ) -> DataFrame:
-        """The stored rows at the place of one of ``others``, in its time slot or ``step`` slots on."""
+        """The stored rows at the place of one of ``others``, in its slot or ``step`` slots on."""
         slot = time_slot(others_at, self.max_age)
         wanted = others.select(*PLACE, F.explode(F.array(slot, slot + step)).alias("slot"))
         starts = wanted.select(F.timestamp_seconds(F.col("slot") * self.max_age).alias(at))

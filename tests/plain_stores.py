@@ -30,8 +30,8 @@ class Match(NamedTuple):
 
 
 def rows_of(data_dir: str, name: str) -> list[tuple]:
-    records = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-    return [tuple(instant(v) if isinstance(v, datetime) else v for v in r.values()) for r in records]
+    rows = map(dict.values, pq.read_table(f"{data_dir}/{name}.parquet").to_pylist())
+    return [tuple(instant(v) if isinstance(v, datetime) else v for v in row) for row in rows]
 
 
 def grouped(rows: Iterable, key: Callable) -> dict[object, list]:

@@ -14,7 +14,7 @@ ADA = ("ab" * 12, "Ada", "ada@campus.example", "Kites", 3.0)
 
 
 def requests(spark, *rows):
-    """Requests from ``(operation, student_id, name, email, course, gpa)``, or the first of these."""
+    """Requests from ``(operation, student_id, name, email, course, gpa)``, padded with nulls."""
     padded = [(seq, None, *row, *[None] * (6 - len(row))) for seq, row in enumerate(rows)]
     return table(spark, schemas.STUDENT_REQUESTS, padded)
 

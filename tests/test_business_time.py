@@ -88,8 +88,8 @@ def test_a_late_opening_is_followed_until_the_store_closes(spark):
 
 
 def test_polls_outside_the_period_enter_no_window(spark):
-    down = range(300, 500)
-    history = [(1, "inactive" if n in down else "active", at("2023-01-01", hours=n)) for n in range(700)]
+    statuses = ["active"] * 300 + ["inactive"] * 200 + ["active"] * 200
+    history = [(1, status, at("2023-01-01", hours=n)) for n, status in enumerate(statuses)]
     outages = outages_during(table(spark, schemas.POLLS, history), MONDAY_TO_WEDNESDAY)
     assert summed_metric(outages, "Exchange", "shuffleRecordsWritten") == 3 * 24 + 2
     assert_rows(outages, [(1, history[300][2], history[500][2])])

@@ -93,7 +93,8 @@ def test_a_key_that_arrives_in_mid_load_is_skipped(spark, database, monkeypatch)
 
     monkeypatch.setattr(jdbc, "_write", write_while_another_loader_commits)
     batch = [(1, "UTC"), (1, "UTC "), (1, None), (None, "UTC"), (None, None), (2, "UTC")]
-    jdbc.insert_if_absent(table(spark, schemas.ZONES, batch), database, "zones", schemas.ZONES.names)
+    zones = table(spark, schemas.ZONES, batch)
+    jdbc.insert_if_absent(zones, database, "zones", zones.columns)
     assert_rows(jdbc.scan_table(spark, database, "zones", schemas.ZONES.names), batch)
 
 

@@ -122,7 +122,8 @@ def test_compacting_survives_a_stop_and_removes_only_its_own_files(spark, polls,
     compacted = set(tmp_path.rglob("*.parquet"))
     assert before < compacted
     polls.compact()
-    assert {str(path.parent) for path in compacted ^ set(tmp_path.rglob("*.parquet"))} == {*replaced}
+    changed = compacted ^ set(tmp_path.rglob("*.parquet"))
+    assert {str(path.parent) for path in changed} == set(replaced)
     assert set(polls.table.file_counts().values()) == {1}
     assert_rows(polls.read().select(*schemas.POLL_KEY), rows)
 

@@ -143,8 +143,8 @@ def test_zones_that_differ_only_in_daylight_saving_are_told_apart(spark):
     listed = ["America/Denver", "America/Phoenix", "America/Los_Angeles"] * 2 + ["America/Boise"]
     instants = [at("2022-10-30 00:30", hours=hour) for hour in range(14 * 24)]
     polls = [
-        (store, "active" if 9 <= instant.astimezone(ZoneInfo(zone)).hour < 17 else "inactive", instant)
-        for store, zone in enumerate(listed)
+        (store, "active" if 9 <= instant.astimezone(zone).hour < 17 else "inactive", instant)
+        for store, zone in enumerate(map(ZoneInfo, listed))
         for instant in instants
     ]
     shifts = [(store, day, "09:00:00", "17:00:00") for store in range(7) for day in range(7)]
