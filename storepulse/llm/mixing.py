@@ -4,19 +4,20 @@ The sample follows Efraimidis and Spirakis, "Weighted random sampling with a res
 document draws an exponential key, divided by its quality weight, and a source's documents are taken
 in the order of their keys until their running size reaches the budget.
 
-No source is sorted as a whole. Keys fall into narrow bands, the running size is first taken over
-the bands, and only the band in which the budget ends is sorted. What comes out is one cut-off per
-source, which each document can be held against where it lies. All of it is built-in Spark.
+No source is sorted as a whole. Its keys are cut into bands, the running size is taken over the
+sorted bands, and only the band in which the budget ends is cut again, down to a single key. That
+gives one cut-off per source, which each document is held against where it lies. Beyond that, one
+task sees a row per source. All of it is built-in Spark.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from storepulse.frames import stacked
 from storepulse.llm.columns import document_key, text_or_empty
 from storepulse.operators.skew import lookup_join
 from storepulse.session import staged, staging, written
@@ -27,9 +28,8 @@ SYMBOL_RUN = r"[!#$%&*|]+"
 # Null, zero and negative quality weights count as this, so such documents are drawn last.
 LEAST_WEIGHT = 1e-12
 
-# Bands are made narrow enough for about this many documents, within a limit on their number.
-DOCUMENTS_PER_BAND = 500
-MAX_BANDS_PER_UNIT = 2**14
+# A range of keys is cut into this many bands, so a billion documents take about five steps.
+BANDS = 256
 
 
 @dataclass(frozen=True)
@@ -115,29 +115,35 @@ def _cutoffs(draws: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source its whole ``epochs``, and the ``last_key`` that is taken once more, if any."""
     with staging() as stage:
         targets = stage(_targets(draws, recipe))
-        (most_documents,) = targets.agg(F.max("documents")).first()
-        # Whatever the weights, a unit of the key's range holds at most 37% of the documents.
-        per_unit = ceil(0.37 * (most_documents or 1) / DOCUMENTS_PER_BAND)
-        banded = draws.withColumn("band", F.floor(F.col("key") * min(per_unit, MAX_BANDS_PER_UNIT)))
-
-        size, last_key = F.sum("size").alias("size"), F.max("key").alias("key")
-        bands = banded.groupBy("origin", "band").agg(size, last_key)
-        bands = stage(_spend(lookup_join(bands, targets.select("origin", "left"), ["origin"])))
-        whole_bands = bands.where("size <= left")
-        last_bands = bands.where("size > left").select("origin", "band", "left")
-
-        in_last_band = lookup_join(banded, last_bands, ["origin", "band"])
-        keys = _spend(in_last_band.groupBy("origin", "left", "key").agg(size))
-        taken = whole_bands.unionByName(keys.where("size <= 2 * left"), allowMissingColumns=True)
-        last_keys = taken.groupBy("origin").agg(F.max("key").alias("last_key"))
+        ranges, undecided, taken = targets, draws.select("origin", "key", "size"), []
+        while not taken or not ranges.isEmpty():
+            bounds = ranges.where("left > 0").select("origin", "left", "low", "high")
+            in_range = lookup_join(undecided, bounds, ["origin"]).where("key BETWEEN low AND high")
+            # The first range is a whole source. Later ones are small, and are kept for the next.
+            in_range = stage(in_range) if taken else in_range
+            bands = stage(_bands_within_budget(in_range))
+            # A single key is taken if that comes nearer to the budget than leaving it.
+            taken.append(bands.where("size <= left OR low = high AND size <= 2 * left"))
+            ranges = bands.where("size > left AND low < high")
+            undecided = in_range.select(*undecided.columns)
+        last_keys = stacked(*taken).groupBy("origin").agg(F.max("high").alias("last_key"))
         return written(targets.join(last_keys, "origin", "left").hint("rebalance"), "mix-cutoffs")
 
 
-def _spend(parts: DataFrame) -> DataFrame:
-    """The ``parts`` that a source's budget reaches, with what is ``left`` of it before each."""
-    earlier = Window.partitionBy("origin").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    spent = F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    return parts.withColumn("left", F.col("left") - spent).where("left > 0")
+def _bands_within_budget(draws: DataFrame) -> DataFrame:
+    """The bands of each source's range that its budget reaches, with what is ``left`` before each."""
+    band = F.floor(F.try_divide(F.col("key") - F.col("low"), F.col("high") - F.col("low")) * BANDS)
+    earlier = Window.partitionBy("origin").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        draws.groupBy("origin", "left", band.alias("band"))
+        .agg(F.sum("size").alias("size"), *_key_range())
+        .withColumn("left", F.col("left") - F.zeroifnull(F.sum("size").over(earlier)))
+        .where("left > 0")
+    )
+
+
+def _key_range() -> list[Column]:
+    return [F.min("key").alias("low"), F.max("key").alias("high")]
 
 
 def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
@@ -146,9 +152,7 @@ def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     Sources reach their limits in the order of limit per weight. Holding the first few at their
     limits gives the others some size per weight, and resharing ends at the greatest such level.
     """
-    sources = draws.groupBy("origin").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("documents")
-    )
+    sources = draws.groupBy("origin").agg(F.sum("size").alias("source_size"), *_key_range())
     positive = recipe.weights.where("weight > 0").select(_origin(), F.col("weight").cast("double"))
     weights = positive.groupBy("origin").agg(F.sum("weight").alias("weight"))
 

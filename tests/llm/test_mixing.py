@@ -58,7 +58,7 @@ def test_odd_rows_are_mixed_as_planned_and_keep_their_columns(spark, as_if_large
 
 
 def test_the_bands_choose_what_a_full_sort_would(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(mixing, "DOCUMENTS_PER_BAND", 10)
+    monkeypatch.setattr(mixing, "BANDS", 8)
     rows = [(n, "word " * (n % 17), None, "hot" if n % 4 else "cold") for n in range(800)]
     docs = documents(spark, rows)
     recipe = mixing.Recipe(weights(spark, {"hot": 1, "cold": 1}), budget=0.8)
