@@ -15,12 +15,13 @@ from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.calendars import in_home_zones
 from storepulse.operators.polls import along_timelines, store_timeline, with_previous_poll
 from storepulse.operators.skew import lookup_join, per_key
-from storepulse.session import written
+from storepulse.session import keeps_only_its_result, written
 
 # A poll older than this says little about the next one.
 STALE_AFTER = 6 * HOUR
 
 
+@keeps_only_its_result
 def predict_poll_inactive(polls: DataFrame, train_until: str | datetime) -> DataFrame:
     """For each poll from ``train_until`` on, ``is_inactive`` and its prediction ``p_inactive``.
 

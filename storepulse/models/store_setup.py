@@ -17,7 +17,7 @@ from storepulse.operators.calendars import CALENDAR_BULK, in_home_zones
 from storepulse.operators.intervals import merge_intervals
 from storepulse.operators.polls import store_timeline, up_or_down
 from storepulse.operators.skew import per_key_with_lookup
-from storepulse.session import written
+from storepulse.session import keeps_only_its_result, written
 
 QUARTER = 15 * clock.MINUTE
 EVIDENCE = ("open_up", "open_down", "closed_up", "closed_down")
@@ -34,6 +34,7 @@ def listed_zones(zones: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_its_result
 def infer_store_timezone(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Per polled store, its ``listed_zone`` and the ``predicted_zone`` that its polls suggest.
 
@@ -98,6 +99,7 @@ def infer_store_timezone(polls: DataFrame, hours: DataFrame, zones: DataFrame) -
     )
 
 
+@keeps_only_its_result
 def infer_business_hours(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Proposed shifts, in whole hours, for the polled stores that have no business hours.
 

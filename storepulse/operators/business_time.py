@@ -17,7 +17,7 @@ from storepulse.operators.business_hours import open_intervals_utc
 from storepulse.operators.intervals import overlap_join
 from storepulse.operators.outages import outages_during
 from storepulse.operators.polls import along_timelines, filter_time_range, up_or_down
-from storepulse.session import written
+from storepulse.session import keeps_only_its_result, written
 
 MICROS_PER_MINUTE = MINUTE * MICROS
 
@@ -70,6 +70,7 @@ def outage_business_impact(
     )
 
 
+@keeps_only_its_result
 def late_openings(
     polls: DataFrame, hours: DataFrame, zones: DataFrame, period: Period
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from storepulse.operators.polls import (
     with_previous_poll,
 )
 from storepulse.operators.skew import lookup_join, per_key
-from storepulse.session import written
+from storepulse.session import keeps_only_its_result, written
 
 
 def outage_runs(polls: DataFrame, leading: int = 1) -> DataFrame:
@@ -80,6 +80,7 @@ def outages_during(polls: DataFrame, period: Period) -> DataFrame:
     return outage_runs(bordered).select("store_id", "started_at", "ended_at")
 
 
+@keeps_only_its_result
 def store_recovery_times(polls: DataFrame) -> DataFrame:
     """Per polled store, how often it fails and how many minutes it takes to recover."""
     minutes = clock.micros_between("started_at", "ended_at") / (MINUTE * MICROS)

@@ -9,7 +9,7 @@ from storepulse.operators.availability import uptime_by_utc_date
 from storepulse.operators.calendars import count_matches, match_raw_polls, store_calendars
 from storepulse.plans.poll_table import PollTable
 from storepulse.schemas import BIGINT, BOOLEAN, DATE, POLLS, schema_of
-from storepulse.session import written
+from storepulse.session import scratch_scope, written
 from storepulse.sources.tables import StoreTables
 from storepulse.sources.versioned import ADDITION, VersionedTable, added_to, by_column
 
@@ -68,6 +68,7 @@ class DailyUptime:
         self.table.upsert(totals.withColumn("refreshed", F.lit(True)), tag)
 
 
+@scratch_scope()
 def refresh_daily_uptime(tables: StoreTables, feed: DataFrame, path: str) -> DataFrame:
     """Bring the daily table at ``path`` up to date with ``feed``, one received date at a time."""
     daily = DailyUptime(tables, path)

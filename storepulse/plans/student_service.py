@@ -88,7 +88,8 @@ class StudentService(StudentRecords):
         begun = self.answers.last_write()
         if begun and begun.tag != log_id and not self.growth.finished(begun.tag):
             raise ValueError(f"The log {begun.tag} was stopped half way; apply it again first")
-        self.growth.seed(self.read().agg(F.count("*").alias("records")))
+        if not self.growth.last_write():
+            self.growth.replace(self.read().agg(F.count("*").alias("records")))
 
         numbering = log_id if numbering is None else numbering
         with scratch_scope():

@@ -14,7 +14,7 @@ from storepulse.operators import records, request_log
 from storepulse.operators.skew import spread_if_small
 from storepulse.operators.validation import bodies_as_requests, invalid_requests
 from storepulse.schemas import STUDENTS
-from storepulse.session import concurrently, staged
+from storepulse.session import concurrently, scratch_scope, staged
 from storepulse.sources import folders
 from storepulse.sources.versioned import VersionedTable, by_column, write_snapshot
 
@@ -79,6 +79,7 @@ def replay_requests(
     return students.read_version(_while_quarantining(requests, output, save, batch_id))
 
 
+@scratch_scope()
 def export_pages(table: DataFrame, root: str, page_size: int = records.PAGE_SIZE) -> DataFrame:
     """Publish all records as the next edition of JSON lines in ``root``; return them as read back.
 

@@ -10,7 +10,7 @@ from storepulse import schemas
 from storepulse.functions.periods import ReportPeriods
 from storepulse.operators.request_log import with_generated_ids_apart
 from storepulse.queries.defaults import PERIODS
-from storepulse.session import scratch_path
+from storepulse.session import scratch_path, scratch_scope
 from storepulse.sources.tables import read_store_tables, read_table
 from storepulse.streaming.counts import HourlyStoreCounts, LiveReport, TrailingDayByZone
 from storepulse.streaming.loading import FileLoader, PollLoader
@@ -36,6 +36,7 @@ def stream_load_csv_files(
     return replay_files(job, read_table(spark, data_dir, "csv_lines"))
 
 
+@scratch_scope()
 def stream_uptime_report(
     spark: SparkSession, data_dir: str, output: str | None = None, periods: ReportPeriods = PERIODS
 ) -> DataFrame:
@@ -97,6 +98,7 @@ def stream_student_requests(
     return with_generated_ids_apart(replay(job, log))
 
 
+@scratch_scope()
 def stream_city_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer a stream of city requests from a stream of readings that are at most an hour old."""
     cities = read_table(spark, data_dir, "cities")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -144,6 +145,18 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(outer)
 
 
+def keeps_only_its_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorate an operator whose intermediate tables outweigh its result, to write that instead."""
+
+    @wraps(compute)
+    def tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(written, compute(*arguments, **options), compute.__name__)
+
+    return tidy
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T], at_once: int = 4) -> list[T]:
     """Run independent steps side by side, so that small jobs do not wait for large ones.
 

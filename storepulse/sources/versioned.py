@@ -142,13 +142,15 @@ class VersionedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The parts that ``rows`` would fall into. No other folder is listed or opened."""
-        return self.read(self.parts_of(rows))
+        return self.read(self.parts_of(rows) if self.versions() else ())
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key has the hash of a key of ``rows``.
 
         Other rows are dropped in the scan, unless the hashes are too many for a broadcast.
         """
+        if not self.versions():
+            return self.read()
         counts = self._rows_per_part(rows)
         key = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.keys))
         wanted = rows.select(key.alias("_wanted")).distinct()

@@ -31,7 +31,8 @@ class CurrentStatus(StreamJob):
 
     def seed(self, polls: DataFrame) -> None:
         """Start a new table from stored polls."""
-        self.statuses.seed(self._statuses_after(polls))
+        if not self.statuses.last_write():
+            self.statuses.replace(self._statuses_after(polls))
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         self.statuses.upsert(self._statuses_after(batch), tag)

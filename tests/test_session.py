@@ -8,6 +8,7 @@ import pytest
 
 from storepulse import schemas, session
 from storepulse.cli import main
+from storepulse.queries import predictions
 from storepulse.sources import jdbc
 from tests.building import at, settings, table
 from tests.stopping import Stop
@@ -43,6 +44,12 @@ def test_a_scope_removes_the_tables_written_within_it_also_by_other_threads(spar
     assert sorted(shared_folder.rglob("*")) == before
 
 
+def test_a_model_leaves_only_its_predictions(spark, awkward_dir, shared_folder):
+    assert not predictions.predict_poll_inactive(spark, awkward_dir).isEmpty()
+    (left,) = (shared_folder / "storepulse").iterdir()
+    assert left.name.startswith("predict_poll_inactive")
+
+
 def test_a_command_leaves_no_intermediate_table(spark, awkward_dir, shared_folder):
     saved = f"--save={shared_folder}/result"
     assert main(["query", "current_weather", f"--data={awkward_dir}", saved], spark) == 0
