@@ -17,7 +17,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         command = commands.add_parser(query.__name__, help=query.__doc__)
         command.set_defaults(query=query)
         command.add_argument("--data", required=True, help="holds one <table>.parquet per table")
-        command.add_argument("--save", required=True, help="a new folder for the result, as Parquet")
+        command.add_argument("--save", required=True, help="a new folder for the Parquet result")
     options = parser.parse_args(arguments)
     with scratch_scope():
         options.query(spark or build_session(parser.prog), options.data).write.parquet(options.save)

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MATRIX_ROWS = "row long, vector array<double>"
+
 
 class TextBuffer(NamedTuple):
     """Texts laid end to end: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -60,9 +62,6 @@ def summed_matrix(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
 
 
 def matrix_rows(matrix: np.ndarray) -> pa.RecordBatch:
-    """``matrix`` as one of the parts that :func:`summed_matrix` takes; rows of zeros are left out."""
+    """``matrix`` as one of the parts that :func:`summed_matrix` takes, without rows of zeros."""
     rows = np.flatnonzero(matrix.any(axis=1))
     return pa.record_batch({"row": rows, "vector": list_array(matrix[rows].astype(np.float64))})
-
-
-MATRIX_ROWS = "row long, vector array<double>"

@@ -20,7 +20,7 @@ PADDING = " \t\r\f\v"
 
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
-    """Each line that is not blank: its ``doc``, ``line_no`` from 0, ``line_hash`` and hashed ``site``.
+    """Each line that is not blank: ``doc``, ``line_no`` from 0, ``line_hash`` and hashed ``site``.
 
     Lines end at a line feed. They are the same if the 64-bit hashes of their trimmed texts are.
     """

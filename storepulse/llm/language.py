@@ -90,7 +90,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             [_predict(some, model) for some in pieces(texts, BYTES_AT_ONCE, TEXTS_AT_ONCE)]
         )
 
-    return docs.select(document_id(), language(text_bytes()).alias("best")).select("doc_id", "best.*")
+    predicted = docs.select(document_id(), language(text_bytes()).alias("best"))
+    return predicted.select("doc_id", "best.*")
 
 
 def trigram_vectors(trigrams: np.ndarray, dimensions: int, seed: int) -> np.ndarray:

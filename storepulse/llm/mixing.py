@@ -36,11 +36,11 @@ BANDS = 256
 class Recipe:
     """How much to take, and from where.
 
-    ``weights`` has ``source`` and ``weight``, and a null source is a source like any other. Repeated
-    rows add up. A source without a positive weight gives nothing. The sources share ``budget`` times
-    the size of the corpus. None gives more than ``max_epochs`` times its own size; the others share
-    the excess by weight. ``quality`` is a document's weight in the sample, by default its
-    :func:`prose_weight`.
+    ``weights`` has ``source`` and ``weight``, and a null source is a source like any other.
+    Repeated rows add up. A source without a positive weight gives nothing. The sources share
+    ``budget`` times the size of the corpus. None gives more than ``max_epochs`` times its own size;
+    the others share the excess by weight. ``quality`` is a document's weight in the sample, by
+    default its :func:`prose_weight`.
     """
 
     weights: DataFrame
@@ -131,7 +131,7 @@ def _cutoffs(draws: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _bands_within_budget(draws: DataFrame) -> DataFrame:
-    """The bands of each source's range that its budget reaches, with what is ``left`` before each."""
+    """The bands of each range that its budget reaches, with what is ``left`` before each."""
     band = F.floor(F.try_divide(F.col("key") - F.col("low"), F.col("high") - F.col("low")) * BANDS)
     earlier = Window.partitionBy("origin").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -147,7 +147,7 @@ def _key_range() -> list[Column]:
 
 
 def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source: its ``target``, split into whole ``epochs`` and the size that is ``left``.
+    """One row per source: its ``target``, split into whole ``epochs`` and the size ``left``.
 
     Sources reach their limits in the order of limit per weight. Holding the first few at their
     limits gives the others some size per weight, and resharing ends at the greatest such level.

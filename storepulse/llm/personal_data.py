@@ -41,7 +41,7 @@ class Span(NamedTuple):
 
 
 class Detector(NamedTuple):
-    """How one kind is found. Its ``pattern`` starts with a run of ``opening`` characters, if given."""
+    """How one kind is found. ``pattern`` may start with a run of the characters ``opening``."""
 
     pattern: str
     is_valid: Callable[[str], bool]

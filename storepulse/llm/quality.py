@@ -95,7 +95,7 @@ class QualityModel:
 
 
 def text_statistics() -> Column:
-    """The ``STATISTICS`` of the whole column ``text``. They are all zero for a null or empty one."""
+    """The ``STATISTICS`` of the whole column ``text``; all zero for a null or empty one."""
     membership = np.array([[byte in kind for kind in BYTE_CLASSES.values()] for byte in range(256)])
 
     @F.arrow_udf("array<double>")
@@ -149,7 +149,7 @@ def fit_quality_model(
 
 
 def fit_to_documents(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """:func:`fit_quality_model` from texts. If the labels fit a broadcast, no others are measured."""
+    """:func:`fit_quality_model` from texts. If labels fit a broadcast, no others are measured."""
     labelled_ids = labels.select(document_id())
     if fits_broadcast(labelled_ids):
         docs = docs.select(document_id(), "text").join(F.broadcast(labelled_ids), "doc_id", "semi")
@@ -244,6 +244,6 @@ def _leave_one_out_levels(
         scores = (mapped @ weights - leverage * labels.to_numpy()) / (1 - leverage)
         return pa.array(np.rint(scores.clip(*SCORE_RANGE) / SCORE_STEP).astype(np.int64))
 
-    by_level = examples.select(level("statistics", "label").alias("level"), "label").groupBy("level")
-    counted = by_level.agg(F.count("*"), F.sum("label")).collect()
+    levels = examples.withColumn("level", level("statistics", "label"))
+    counted = levels.groupBy("level").agg(F.count("*"), F.sum("label")).collect()
     return sorted((step * SCORE_STEP, count, good) for step, count, good in counted)

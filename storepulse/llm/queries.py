@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, learnt without the held-out third of the labels."""
+    """Each document's probability of being good, learnt without the held-out labels."""
     statistics = written(quality.document_statistics(documents(spark, data_dir)), "quality")
     model = quality.fit_quality_model(statistics, training_labels(spark, data_dir))
     scored = statistics.select(
@@ -82,7 +82,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat ten-word windows of the benchmark, and of which items."""
+    """How many words of each document repeat ten-word windows of the benchmark."""
     docs, benchmark = documents(spark, data_dir), read(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return decontamination.find_contamination(docs, benchmark).select(

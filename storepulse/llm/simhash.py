@@ -39,8 +39,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of each row of ``docs``, as a signed long.
 
     Words end at ASCII white space, and A to Z count as lower case. A bit is set if it is set in the
-    XXH64 of more than half of the shingles, repeats included. A text with fewer words than a shingle
-    is one shingle. A null or blank text has the fingerprint zero.
+    XXH64 of more than half of the shingles, repeats included. A text with fewer words than a
+    shingle is one shingle. A null or blank text has the fingerprint zero.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -117,8 +117,8 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 def _linked_fingerprints(distinct: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     """Each ``fingerprint`` that has another within the radius, with a ``label`` for its group.
 
-    A *cell* holds the fingerprints with the same population counts, in tiles of about ``tile_rows``.
-    Each tile visits the tiles in reach that come after it, and itself.
+    A *cell* holds the fingerprints with the same population counts, in tiles of about
+    ``tile_rows``. Each tile visits the tiles in reach that come after it, and itself.
     """
     segments = _segment_count(distinct.count(), radius, tile_rows)
     placed = distinct.withColumn("cell", _cell(F.col("fingerprint"), segments, radius))
@@ -149,7 +149,7 @@ def _segment_bounds(segments: int) -> list[tuple[int, int]]:
 
 
 def _place_values(segments: int, radius: int) -> list[int]:
-    """A cell's number has one digit per segment. Should digits overflow, more tiles are compared."""
+    """A cell's number has one digit per segment. If digits overflow, more tiles are compared."""
     base = BITS // segments + 2 + min(radius, 4)
     return [base**index for index in range(segments)]
 

@@ -67,7 +67,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (the tokens of all documents before it), ``n_tokens`` and ``token_ids``.
+    """``doc_id``, ``start`` (the tokens of all earlier rows), ``n_tokens`` and ``token_ids``.
 
     A filter on ``doc_id`` reaches the files' statistics, row indexes and Bloom filters.
     """

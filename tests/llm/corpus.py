@@ -34,7 +34,7 @@ def odd_rows() -> list[tuple]:
         (903, " \t\r\n\x0b\x0c", None, None),
         (904, "x", "en", None),
         (905, prose(905, 60_000), "en", "books"),
-        (906, "İstanbul ΟΔΟΣ Straße é 日本語 \U0001f600 a b \x00 \x1c", None, "web"),
+        (906, "İstanbul ΟΔΟΣ Straße e\u0301 日本語 \U0001f600 a\xa0b \x00 \x1c", None, "web"),
         (907, prose(907, 90), "en", "web"),
         (907, prose(907, 90), "en", "web"),
         (908, prose(1, 30), "en", "web"),

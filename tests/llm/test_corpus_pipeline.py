@@ -37,7 +37,8 @@ def test_each_stage_catches_its_own_cases_and_nothing_else(spark, tmp_path):
     assert lost == [set(range(0, 60, 4)), {101, 102}, {103}]
     assert set(ids[4]) <= set(ids[3]) and max(ids[4].values()) == 2
 
-    expected = Counter((n, len(plain_ids(text))) for n, text in tuples(docs.select("doc_id", "text")))
+    mixed = tuples(docs.select("doc_id", "text"))
+    expected = Counter((doc_id, len(plain_ids(text))) for doc_id, text in mixed)
     result = corpus_pipeline.run(spark, folder)
     assert Counter(tuples(result.select("doc_id", "n_tokens"))) == expected
 

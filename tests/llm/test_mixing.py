@@ -21,7 +21,7 @@ def plain_targets(sizes: dict) -> dict:
         rest = 1.5 * sum(sizes.values()) - sum(full.values())
         others = [source for source in sizes if source not in full]
         shares = {source: rest * weight[source] / sum(map(weight.get, others)) for source in others}
-        above = {source: 2 * sizes[source] for source in others if shares[source] > 2 * sizes[source]}
+        above = {name: 2 * sizes[name] for name in others if shares[name] > 2 * sizes[name]}
         if not above:
             return full | shares
         full |= above
@@ -65,7 +65,7 @@ def test_the_bands_choose_what_a_full_sort_would(spark, as_if_large, monkeypatch
     keyed = sorted(tuples(docs.select(*mixing._draw(recipe))), key=lambda row: row[-1])
     expected = []
     for source in ("hot", "cold"):
-        own = [(doc["doc_id"], size) for doc, origin, size, _ in keyed if origin["source"] == source]
+        own = [(doc["doc_id"], size) for doc, its, size, _ in keyed if its["source"] == source]
         epochs, left = divmod(0.4 * sum(row[2] for row in keyed), sum(size for _, size in own))
         for doc_id, size in own:
             expected.append((doc_id, epochs + (0 < left and size <= 2 * left)))

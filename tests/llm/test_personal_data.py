@@ -17,14 +17,14 @@ def plain_base_spans(text: str) -> list[tuple]:
     def digits(found: str) -> list[int]:
         return [int(c) for c in reversed(found) if c.isdigit()]
 
-    def luhn(found: str) -> bool:
+    def is_card(found: str) -> bool:
         weighted = "".join(str(d * (1 + at % 2)) for at, d in enumerate(digits(found)))
-        return sum(map(int, weighted)) % 10 == 0
+        return 16 <= len(digits(found)) <= 19 and sum(map(int, weighted)) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     }
     return [

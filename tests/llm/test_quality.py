@@ -65,7 +65,8 @@ def test_the_features_approximate_a_gaussian_kernel():
     chance, width = np.random.default_rng(1), len(quality.STATISTICS)
     points = chance.normal(size=(20, width))
     frequencies = chance.normal(scale=1 / 5, size=(width, 4000))
-    waves = quality.FourierFeatures(np.zeros(width), np.ones(width), frequencies)(list_array(points))
+    features = quality.FourierFeatures(np.zeros(width), np.ones(width), frequencies)
+    waves = features(list_array(points))
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / (2 * 5**2))
     np.testing.assert_allclose(waves @ waves.T - 1, kernel, atol=0.05)
 
