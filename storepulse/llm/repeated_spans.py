@@ -9,8 +9,8 @@ text is dealt to shards by content, such that equal windows meet:
    Equal windows have equal anchors, so a segment whose anchor occurs only once holds no repeat.
 2. Copies of a segment are counted, and one of them goes to the shard of its anchor.
 3. Each shard builds a suffix array with common prefixes, in which equal windows are neighbours.
-4. An anchor with too much text for one shard is *spread* over all of them. For such segments each
-   shard sends out its distinct windows as a sorted run, and the runs are merged by binary search.
+4. An anchor with too much text for one shard is *spread* over many. Each of these sends out its
+   distinct windows as a sorted run, and the runs are merged by binary search, a *part* at a time.
 
 Outside a shard, segments and windows are compared by 128-bit digests instead of their bytes.
 """
@@ -36,8 +36,8 @@ from storepulse.session import staging, written
 WINDOWS_AT_ONCE = 2**16
 DIGEST = "S16"
 
-# An anchor is spread if its segments would take up more than this share of a shard.
-SPREAD_SHARE = 1 / 4
+# One merge takes a range of digests that holds the windows of at most this many shards.
+MAX_SHARDS_PER_PART = 16
 
 SEGMENTS = (
     "doc struct<doc_id: long, text_hash: long>, start int, length int, "
@@ -46,23 +46,25 @@ SEGMENTS = (
 SHARD_TEXTS = "shard long, digest binary, copies long, is_spread boolean, text binary"
 REPEATS = "digest binary, first int, last int"
 FINDINGS = f"{REPEATS}, part long, run binary"
+RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 
 # A window in a sorted run: its digest, the digest of its segment, and its start there.
 RUN_ENTRY = np.dtype([("window", DIGEST), ("segment", "V16"), ("start", "<i4")])
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**19
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**17
 ) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
+    """For each row of ``docs``: ``doc_id``, ``n_bytes``, ``removed`` spans and ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
     anywhere else in the input, in any row or the same one, overlaps included. All occurrences go,
     so repeated rows lose every window. No string crosses from one text into the next.
 
-    ``removed`` lists the maximal runs as ``start`` and ``end``, the end excluded. ``kept`` is binary,
-    since a run may begin or end inside a character. A null text is empty. No result depends on
-    ``shard_bytes``, the text in one suffix array.
+    ``removed`` lists the maximal runs as ``start`` and ``end``, the end excluded. ``kept`` is
+    binary, since a run may begin or end inside a character. A null text is empty. No result depends
+    on ``shard_bytes``, the text in one suffix array, which is built fastest if it fits the CPU's
+    cache.
     """
     if min_bytes < 1:
         raise ValueError("A repeated string needs at least one byte")
@@ -76,9 +78,7 @@ def remove_repeated_spans(
         by_document = placed.groupBy("doc").agg(F.flatten(F.collect_set(span)).alias("spans"))
         spans = written(by_document, "repeated-spans")
 
-    return texts.join(spans, "doc", "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
-    )
+    return texts.join(spans, "doc", "left").mapInArrow(_cut_out, RESULT)
 
 
 def _shared_segments(texts: DataFrame, width: int, shard_bytes: int, stage) -> DataFrame:
@@ -86,7 +86,7 @@ def _shared_segments(texts: DataFrame, width: int, shard_bytes: int, stage) -> D
     segments = stage(texts.mapInArrow(partial(_find_segments, width=width), SEGMENTS))
     anchors = segments.groupBy("anchor").agg(
         ((F.count("*") > 1) | F.max("recurs")).alias("is_shared"),
-        (F.sum("length") > SPREAD_SHARE * shard_bytes).alias("is_spread"),
+        (F.sum("length") > shard_bytes).alias("is_spread"),
     )
     shared_anchors = stage(anchors.where("is_shared").drop("is_shared"))
     return lookup_join(segments.drop("recurs"), shared_anchors, ["anchor"])
@@ -95,17 +95,20 @@ def _shared_segments(texts: DataFrame, width: int, shard_bytes: int, stage) -> D
 def _repeated_windows(
     texts: DataFrame, shared: DataFrame, width: int, shard_bytes: int, stage
 ) -> DataFrame:
-    """Per ``digest`` of a segment, the ``first`` and ``last`` starts of touching repeated windows."""
+    """Per segment ``digest``, the ``first`` and ``last`` starts of touching repeated windows."""
     example = F.min(F.struct("doc", "start", "length", "anchor", "is_spread")).alias("example")
     counted = shared.groupBy("digest").agg(F.count("*").alias("copies"), example)
     distinct = stage(counted.select("digest", "copies", "example.*"))
-    spread_windows = sum_where(F.col("is_spread"), F.col("length") - width + 1)
-    totals = distinct.agg(F.sum("length"), spread_windows).first()
-    shards, parts = (ceil((total or 1) / shard_bytes) for total in totals)
-
-    dealt_by = F.when(F.col("is_spread"), F.xxhash64("digest")).otherwise(F.xxhash64("anchor"))
-    shard = F.pmod(dealt_by, F.lit(shards)).alias("shard")
-    segment = F.struct(shard, "digest", "copies", "is_spread", "start", "length")
+    is_spread = F.col("is_spread")
+    totals = distinct.agg(sum_where(~is_spread, "length"), sum_where(is_spread, "length")).first()
+    shards, spread_shards = (ceil((total or 1) / shard_bytes) for total in totals)
+    # Few parts keep the runs long, but every task should get one.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(ceil(spread_shards / MAX_SHARDS_PER_PART), min(spread_shards, tasks))
+
+    if_spread = shards + F.pmod(F.xxhash64("digest"), spread_shards)
+    shard = F.when(is_spread, if_spread).otherwise(F.pmod(F.xxhash64("anchor"), shards))
+    segment = F.struct(shard.alias("shard"), "digest", "copies", "is_spread", "start", "length")
     wanted = distinct.groupBy("doc").agg(F.collect_list(segment).alias("segments"))
     fetched = texts.join(wanted, "doc").mapInArrow(_fetch_segments, SHARD_TEXTS)
 

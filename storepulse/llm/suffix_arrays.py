@@ -6,7 +6,10 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 # Kasai's walk runs over stretches of this many positions side by side.
-LANE_LENGTH = 128
+LANE_LENGTH = 64
+
+# Below this many bits per position, two group numbers and a position fit one word.
+POSITION_BITS = 21
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -16,23 +19,22 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     numbered by its first slot. Each pass sorts the groups by the number of the group that lies
     ``depth`` bytes on, which doubles the depth. Groups of one are final and are not touched again.
     """
-    size, depth = len(data), 7
-    remaining = np.minimum(np.arange(size, 0, -1), depth).astype(np.uint64)
-    keys = _words_at(data).byteswap() >> 8 << 8 | remaining
+    size, depth = len(data), 5
+    leading = (_words_at(data).byteswap() >> 8 * (8 - depth)).view(np.int64)
+    keys = leading << 3 | np.minimum(np.arange(size, 0, -1), depth)
 
     order, slots = np.arange(size), np.arange(size)
-    group = np.full(size + 1, -1)
+    group = np.full(size + 1, -1, np.int32)
     suffixes = np.arange(size)
     while len(slots):
-        by_key = np.argsort(keys)
-        suffixes, keys = suffixes[by_key], keys[by_key]
+        keys, suffixes = _sorted_by_key(keys, suffixes, size)
         opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         numbers = np.maximum.accumulate(slots * opens[:-1])
         order[slots], group[suffixes] = suffixes, numbers
 
         unsorted = np.flatnonzero(~(opens[:-1] & opens[1:]))
         slots, suffixes = slots[unsorted], suffixes[unsorted]
-        keys = numbers[unsorted] * (size + 1) + group[suffixes + depth]
+        keys = numbers[unsorted] * (size + 1) + group[depth:][suffixes] + 1
         depth *= 2
     return order
 
@@ -89,6 +91,16 @@ def in_several_runs(runs: list[np.ndarray]) -> np.ndarray:
     return repeated
 
 
+def _sorted_by_key(keys: np.ndarray, suffixes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Sorting words that hold both is several times faster than sorting an index."""
+    if size >= 2**POSITION_BITS:
+        by_key = np.argsort(keys)
+        return keys[by_key], suffixes[by_key]
+    packed = (keys << POSITION_BITS | suffixes).view(np.uint64)
+    packed.sort()
+    return packed >> POSITION_BITS, packed.view(np.int64) & (2**POSITION_BITS - 1)
+
+
 def _words_at(data: np.ndarray, padding: int = 0) -> np.ndarray:
     """The eight bytes from every position on, as little-endian numbers; zeros follow the end."""
     padded = np.pad(data, (0, 8))

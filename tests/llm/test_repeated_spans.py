@@ -52,6 +52,13 @@ def test_suffix_arrays_and_common_prefixes_equal_brute_force(text, limit):
     assert suffix_arrays.common_prefixes(data, order, limit).tolist() == expected
 
 
+def test_texts_too_long_for_packed_keys_sort_alike(monkeypatch):
+    data = np.frombuffer((3 * prose(1, 200)).encode(), np.uint8)
+    packed = suffix_arrays.suffix_array(data)
+    monkeypatch.setattr(suffix_arrays, "POSITION_BITS", 8)
+    assert suffix_arrays.suffix_array(data).tolist() == packed.tolist()
+
+
 @given(st.lists(st.sets(st.integers(0, 20)).map(sorted), min_size=1))
 def test_merging_finds_the_keys_of_several_runs(runs):
     keys = [key for run in runs for key in run]
