@@ -6,21 +6,26 @@ encodes every word by itself, it is given each word only once, and the ids are l
 
 import json
 import os
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from storepulse.llm.batches import text_buffer
 
-# The steps of a tokenizer that never look across white space, or from a letter to a comma or stop.
+# A word ends at white space, and where one of these follows a letter.
+STOPS = ".,;:!?#$%&*"
+
+# The normalizers that never look across the end of a word.
 WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-# The first steps of splitting that drop white space and cut between a letter and a comma or stop.
+# The first steps of splitting that drop white space and cut at the end of every word.
 WORD_SPLITTERS = [
     {"type": "Whitespace"},
     {"type": "BertPreTokenizer"},
@@ -33,7 +38,9 @@ WORD_SPLITTERS = [
 ]
 
 MEMORY_BYTES = 2**26
-WORDS_AT_ONCE = 2**12
+WORDS_AT_ONCE = 512
+
+IDS = pa.list_(pa.int32())
 
 
 class Encoder:
@@ -41,26 +48,36 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self.definition, self.end_id = definition, end_id
-        self.is_wordwise = encodes_word_by_word(json.loads(definition))
-        self._tokenizer = None
+        parsed = json.loads(definition)
+        self.is_wordwise = encodes_word_by_word(parsed)
+        self._folds_case = {"type": "Lowercase"} in _steps(parsed, "normalizer")
+        self._ends_word = _word_end_ids(parsed)
+        # Spark gives a task one core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._word_ids = pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of ``texts``, none of which may be null."""
         if self.is_wordwise:
             words, first_words = _words_of(texts)
             coded = words.dictionary_encode()
-            by_word = self._look_up(pc.ascii_trim_whitespace(coded.dictionary)).take(coded.indices)
+            by_word = self._look_up(coded.dictionary).take(coded.indices)
             ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words]
         else:
-            by_text = self._tokenize(texts, at_once=1)
+            by_text = pa.array(map(self._tokenize, texts.to_pylist()), IDS)
             ids, offsets = by_text.values.to_numpy(), by_text.offsets.to_numpy()
         ended = np.insert(ids, offsets[1:], self.end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of ``words``. New ones are encoded, and remembered while there is room."""
+        words = pc.ascii_trim_whitespace(words)
+        if self._folds_case:
+            words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
         coded = words.dictionary_encode()
         matches = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
         remembered = np.flatnonzero(matches >= 0)
@@ -70,56 +87,80 @@ class Encoder:
         rows[is_new] = len(self._words) + np.arange(is_new.sum())
 
         new_words = coded.dictionary.filter(is_new)
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words, WORDS_AT_ONCE)])
+        word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(new_words)])
         if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= MEMORY_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(rows[coded.indices.to_numpy()])
 
-    def _tokenize(self, texts: pa.Array, at_once: int) -> pa.ListArray:
-        if self._tokenizer is None:
-            # Spark gives a task one core, so the library's own threads would only compete.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        parts = [self._word_ids[:0]]
-        for first in range(0, len(texts), at_once):
-            some = texts.slice(first, at_once).to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], self._word_ids.type))
-        return pa.concat_arrays(parts)
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A call costs more than a word, so words of letters share calls."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        order = np.argsort(is_plain, kind="stable")
+        texts, others = words.to_numpy(zero_copy_only=False)[order], (~is_plain).sum()
+        parts = [pa.array(map(self._tokenize, texts[:others]), IDS)]
+        parts += map(self._tokenize_together, batched(texts[others:], WORDS_AT_ONCE))
+        return pa.concat_arrays(parts).take(np.argsort(order))
+
+    def _tokenize_together(self, words: tuple[str, ...]) -> pa.ListArray:
+        if self._ends_word is not None:
+            ids = np.array(self._tokenize(" ".join(words)), np.int32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            # Every word has at least one end, so then each has exactly one.
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        return pa.array(map(self._tokenize, words), IDS)
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def encodes_word_by_word(definition: dict) -> bool:
     """Whether the ids of a text are certain to be those of its words, one after the other."""
 
-    def steps(part: str, listed_as: str) -> list[dict]:
-        step = definition.get(part)
-        return step.get(listed_as, [step]) if step else []
-
-    def is_one_word(token: dict) -> bool:
-        return not any(character.isspace() or character in ".," for character in token["content"])
+    def stays_whole(token: dict) -> bool:
+        """Whether a special token is neither cut apart nor taken for a word of letters."""
+        text = token["content"]
+        return not (text.isalpha() or any(c.isspace() or c in STOPS for c in text))
 
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    splitters = _steps(definition, "pre_tokenizer")
     return (
-        all(step in WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        all(step in WORDWISE_NORMALIZERS for step in _steps(definition, "normalizer"))
         and any(step in WORD_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(map(is_one_word, definition.get("added_tokens", [])))
+        and all(map(stays_whole, definition.get("added_tokens", [])))
         and not definition["model"].get("dropout")
     )
 
 
+def _steps(definition: dict, stage: str) -> list[dict]:
+    step = definition.get(stage)
+    return step.get(f"{stage.replace('_', '')}s", [step]) if step else []
+
+
+def _word_end_ids(definition: dict) -> np.ndarray | None:
+    """For each id whether it ends a word, if every word is certain to end in such an id."""
+    suffix, vocabulary = definition["model"].get("end_of_word_suffix"), definition["model"]["vocab"]
+    in_bytes = any(step["type"] == "ByteLevel" for step in _steps(definition, "pre_tokenizer"))
+    if not (suffix and in_bytes and all(c + suffix in vocabulary for c in ByteLevel.alphabet())):
+        return None
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word
+
+
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """``texts`` cut into words, without copying, and where each text's words begin.
 
-    A cut lies before white space, and between an ASCII letter and a comma or stop.
+    A cut lies before white space, and before a stop that follows a Latin-1 or Cyrillic letter.
     """
     data, offsets = text_buffer(texts)
-    is_letter = (data | 0x20) - ord("a") < 26
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-1] = (data == ord(" ")) | (data - ord("\t") < 5)
-    cuts[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    marks = np.flatnonzero(data[2:] - ord("!") < 32) + 2
+    stops = marks[np.isin(data[marks], list(STOPS.encode()))]
+    lead, last = data[stops - 2], data[stops - 1]
+    is_accented = (lead == 0xC3) & ((last | 0x20) != "÷".encode()[1])
+    cuts[stops] = ((last | 0x20) - ord("a") < 26) | is_accented | ((lead | 1) == 0xD1)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     words = pa.LargeStringArray.from_buffers(

@@ -18,7 +18,9 @@ from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
 WORDWISE, BYTEWISE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85 .,'!sStA1Σİé́가", "<|endoftext|>", "ll", "The"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0.,'!#_sStAJ1Σİé×÷Я", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+# Marks and Korean letters that combine with what stands before them.
+FRAGMENTS += "\u0301\u030c\u1100\u1161"
 
 
 def tokenizer_file(name: str) -> str:
