@@ -5,9 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 4_000_000
+
 MATRIX_ROWS = "row long, vector array<double>"
 
 
@@ -18,6 +21,16 @@ class TextBuffer(NamedTuple):
     offsets: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it has a limit of its own.
+
+    Spark's default lets batches of text grow to tens of megabytes, which every worker then holds
+    several times over, outside the executor's heap. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, SMALL_BATCH_BYTES)
+
+
 def text_buffer(texts: pa.Array) -> TextBuffer:
     """A view of the bytes of ``texts``, which must not be null."""
     texts = texts.cast(pa.large_binary())

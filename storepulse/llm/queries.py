@@ -25,6 +25,7 @@ from storepulse.llm import (
     token_files,
     top_k,
 )
+from storepulse.llm.batches import use_small_batches
 from storepulse.llm.columns import is_held_out
 from storepulse.operators.skew import spread_if_small
 from storepulse.session import scratch_path, written
@@ -44,7 +45,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, in enough partitions to keep every core busy."""
+    """All documents, in enough partitions to keep every core busy, and in small batches."""
+    use_small_batches(spark)
     return spread_if_small(read(spark, data_dir, "documents"))
 
 
@@ -145,6 +147,7 @@ def export_tokens(
 ) -> DataFrame:
     """:func:`token_offsets` for any documents. ``tokenizer_dir`` defaults to ``TOKENIZER_DIR``."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     output = output or scratch_path(spark, "tokens")
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
@@ -153,7 +156,7 @@ def export_tokens(
 
     @F.arrow_udf("long")
     def crc32(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<u4")
+        ids = lists.flatten().to_numpy().astype("<i4", copy=False)
         parts = np.split(ids, np.cumsum(lists.value_lengths()))[:-1]
         return pa.array(map(zlib.crc32, parts), pa.int64())
 
