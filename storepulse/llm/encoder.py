@@ -1,12 +1,13 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library.
 
 Most of a tokenizer's time goes to words that it has met before. If its definition shows that it
-encodes every word by itself, it is given each word only once, and the ids are looked up after that.
+encodes every word by itself, it is given only the words whose ids are not remembered.
 """
 
+import codecs
 import json
 import os
-from itertools import batched
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from storepulse.llm.batches import text_buffer
+from storepulse.llm.word_memory import WordMemory
 
 # A word ends at white space, and where one of these follows a letter.
 STOPS = ".,;:!?#$%&*"
@@ -37,8 +39,10 @@ WORD_SPLITTERS = [
     },
 ]
 
-MEMORY_BYTES = 2**26
-WORDS_AT_ONCE = 512
+# Words of Latin-1 and Cyrillic letters. None of those steps cuts them or changes more than case.
+SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+
+MEMORY_BYTES = 80 * 2**20
 
 IDS = pa.list_(pa.int32())
 
@@ -51,67 +55,48 @@ class Encoder:
         parsed = json.loads(definition)
         self.is_wordwise = encodes_word_by_word(parsed)
         self._folds_case = {"type": "Lowercase"} in _steps(parsed, "normalizer")
-        self._ends_word = _word_end_ids(parsed)
+        self._spells_bytes = len(_steps(parsed, "pre_tokenizer")) > 1
         # Spark gives a task one core, so the library's own threads would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], IDS)
+        if self.is_wordwise:
+            self._memory = WordMemory(MEMORY_BYTES, self._tokenize_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of ``texts``, none of which may be null."""
         if self.is_wordwise:
             words, first_words = _words_of(texts)
-            coded = words.dictionary_encode()
-            by_word = self._look_up(coded.dictionary).take(coded.indices)
-            ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words]
+            ids, word_offsets = self._memory.look_up(words)
+            offsets = word_offsets[first_words].astype(np.int32)
         else:
-            by_text = pa.array(map(self._tokenize, texts.to_pylist()), IDS)
+            by_text = self._tokenize(texts)
             ids, offsets = by_text.values.to_numpy(), by_text.offsets.to_numpy()
         ended = np.insert(ids, offsets[1:], self.end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of ``words``. New ones are encoded, and remembered while there is room."""
-        words = pc.ascii_trim_whitespace(words)
-        if self._folds_case:
-            words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
-        coded = words.dictionary_encode()
-        matches = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(matches >= 0)
-        rows = np.full(len(coded.dictionary), -1)
-        rows[matches[remembered]] = remembered
-        is_new = rows < 0
-        rows[is_new] = len(self._words) + np.arange(is_new.sum())
-
-        new_words = coded.dictionary.filter(is_new)
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(new_words)])
-        if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= MEMORY_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(rows[coded.indices.to_numpy()])
-
     def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. A call costs more than a word, so words of letters share calls."""
-        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        order = np.argsort(is_plain, kind="stable")
-        texts, others = words.to_numpy(zero_copy_only=False)[order], (~is_plain).sum()
-        parts = [pa.array(map(self._tokenize, texts[:others]), IDS)]
-        parts += map(self._tokenize_together, batched(texts[others:], WORDS_AT_ONCE))
-        return pa.concat_arrays(parts).take(np.argsort(order))
-
-    def _tokenize_together(self, words: tuple[str, ...]) -> pa.ListArray:
-        if self._ends_word is not None:
-            ids = np.array(self._tokenize(" ".join(words)), np.int32)
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            # Every word has at least one end, so then each has exactly one.
-            if len(ends) == len(words):
-                return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
-        return pa.array(map(self._tokenize, words), IDS)
-
-    def _tokenize(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        words = pc.ascii_trim_whitespace(words)
+        is_simple = np.asarray(pc.match_substring_regex(words, SIMPLE_WORD))
+        simple, others = words.filter(is_simple), words.filter(~is_simple)
+        both = pa.concat_arrays([self._tokenize(others), self._tokenize_simple(simple)])
+        return both.take(np.argsort(np.argsort(is_simple, kind="stable"), kind="stable"))
+
+    def _tokenize_simple(self, words: pa.Array) -> pa.ListArray:
+        """Simple words go straight to the tokenizer's model, which takes a third of the time."""
+        spelt = " ".join(np.asarray(pc.utf8_lower(words) if self._folds_case else words))
+        if self._spells_bytes:
+            spelt, _ = codecs.charmap_decode(spelt.encode(), "strict", _byte_letters())
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelt.split()):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
+    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encode([text])[0].ids for text in np.asarray(texts)), IDS)
 
 
 def encodes_word_by_word(definition: dict) -> bool:
@@ -126,7 +111,8 @@ def encodes_word_by_word(definition: dict) -> bool:
     return (
         all(step in WORDWISE_NORMALIZERS for step in _steps(definition, "normalizer"))
         and any(step in WORD_SPLITTERS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and len(splitters) <= 2
+        and all(s["type"] == "ByteLevel" and not s["add_prefix_space"] for s in splitters[1:])
         and all(map(stays_whole, definition.get("added_tokens", [])))
         and not definition["model"].get("dropout")
     )
@@ -137,15 +123,17 @@ def _steps(definition: dict, stage: str) -> list[dict]:
     return step.get(f"{stage.replace('_', '')}s", [step]) if step else []
 
 
-def _word_end_ids(definition: dict) -> np.ndarray | None:
-    """For each id whether it ends a word, if every word is certain to end in such an id."""
-    suffix, vocabulary = definition["model"].get("end_of_word_suffix"), definition["model"]["vocab"]
-    in_bytes = any(step["type"] == "ByteLevel" for step in _steps(definition, "pre_tokenizer"))
-    if not (suffix and in_bytes and all(c + suffix in vocabulary for c in ByteLevel.alphabet())):
-        return None
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-    return ends_word
+@cache
+def _byte_letters() -> str:
+    """The letter of each byte but the space in a byte-level vocabulary.
+
+    A printable byte is its own Latin-1 letter, and the others take the further letters in turn.
+    """
+    alphabet = set(ByteLevel.alphabet())
+    further = iter(sorted(letter for letter in alphabet if ord(letter) > 255))
+    letters = [own if own in alphabet else next(further) for own in map(chr, range(256))]
+    letters[ord(" ")] = " "
+    return "".join(letters)
 
 
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

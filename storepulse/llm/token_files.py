@@ -27,7 +27,8 @@ from storepulse.session import SHUFFLE_CLEANUP, unless_set
 SHARDS = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
 MANIFEST = "shard int, documents long, tokens long, first_id long, last_id long, shard_start long"
 
-BYTES_AT_ONCE = 2**22
+# The arrays for this much text stay in the CPU's cache.
+BYTES_AT_ONCE = 2**18
 
 
 def write_token_files(

@@ -1,4 +1,5 @@
 import os
+import re
 import struct
 import zlib
 from functools import cache
@@ -12,6 +13,7 @@ from pyarrow import orc
 from tokenizers import Tokenizer
 
 from storepulse.llm import encoder, queries, token_files
+from storepulse.llm.word_memory import WordMemory
 from tests import building
 from tests.building import assert_rows, physical_plan, tuples
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
@@ -54,6 +56,33 @@ def test_a_full_memory_changes_no_id(monkeypatch):
         assert ours.encode(pa.array([prose(seed, 60)]))[0].as_py() == plain_ids(prose(seed, 60))
 
 
+def test_every_simple_letter_encodes_as_in_the_whole_tokenizer():
+    letters = [chr(code) for code in range(0x500) if re.match(encoder.SIMPLE_WORD, chr(code))]
+    texts = [" ".join(first + second for second in letters) for first in letters]
+    assert both(WORDWISE)[1].encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
+def test_words_that_differ_only_in_length_or_far_back_stay_apart():
+    texts = [filler * n + end for filler in "a\0é" for n in range(20) for end in ("", "b", "c")]
+    for _ in range(2):
+        assert both(WORDWISE)[1].encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
+def test_the_memory_still_learns_words_after_it_has_run_full():
+    asked = []
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        asked.extend(words.to_pylist())
+        return pa.array([[len(word)] for word in words.to_pylist()], encoder.IDS)
+
+    memory = WordMemory(3000, encode)
+    memory.look_up(pa.array([f"w{n}" for n in range(1000)]))
+    for _ in range(3):
+        ids, offsets = memory.look_up(pa.array(["late", "late"]))
+        assert (ids.tolist(), offsets.tolist()) == ([4, 4], [0, 1, 2])
+    assert asked.count("late") == 1
+
+
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, sample_dir, as_if_large):
     expected, start = [], 0
     for row in sorted(sample_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
