@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies, once.
 
-    Null and blank texts form one group. Rows without an id go.
+    Null and blank texts form one group. A row without an id stays if its group has none with one.
     """
     use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)

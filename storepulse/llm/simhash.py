@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storepulse.llm.columns import document_id, text_bytes
+from storepulse.llm.columns import document_id, document_key, text_bytes
 from storepulse.operators.components import component_labels
 from storepulse.operators.skew import lookup_join, spread_by
-from storepulse.session import staging, written
+from storepulse.session import staged, staging, written
 
 BITS = 64
 HASH_SEED = 42
@@ -42,15 +42,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     XXH64 of more than half of the shingles, repeats included. A text with fewer words than a
     shingle is one shingle. A null or blank text has the fingerprint zero.
     """
-    if shingle_words < 1:
-        raise ValueError("A shingle needs at least one word")
-
-    @F.arrow_udf("long")
-    def simhash(texts: pa.Array) -> pa.Array:
-        packed = b"".join(_simhash(text.as_py(), shingle_words) for text in texts)
-        return pa.array(np.frombuffer(packed, np.int64))
-
-    return docs.select(document_id(), simhash(text_bytes()).alias("fingerprint"))
+    return docs.select(document_id(), _fingerprint(shingle_words))
 
 
 def near_duplicate_groups(
@@ -85,21 +77,36 @@ def fingerprint_groups(prints: DataFrame, radius: int = 2, tile_rows: int = 1024
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The row of ``docs`` with the smallest id of each of its :func:`near_duplicate_groups`.
+    """Exactly one row of ``docs`` for each of its :func:`near_duplicate_groups`.
 
-    If several rows have that id, the one with the smallest text stays. A row without an id cannot
-    stand for a group, so it goes.
+    The smallest id wins, a null id coming last, and then the smallest hash of the text. Unrelated
+    texts all stay, also if they share an id or have none. Only the keys of copies are joined to
+    ``docs``, so no text is shuffled while those fit a broadcast.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    staying = groups.where("doc_id = component_id").select("doc_id")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return (
-        docs.select(document_id(), F.struct("*").alias("row"))
-        .join(staying, "doc_id", "left_semi")
-        .withColumn("turn", turn)
-        .where("turn = 1")
-        .select("row.*")
-    )
+    precedence = F.struct(document_id().isNull().alias("lacks_id"), document_key().alias("doc"))
+    with staged(docs.select(precedence.alias("doc_id"), _fingerprint(shingle_words))) as prints:
+        stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
+        counted = fingerprint_groups(prints, radius).groupBy("doc_id", stays).count()
+        copies = written(counted.where("count > 1 OR NOT stays"), "copies")
+
+    keyed = docs.select(precedence.alias("doc_id"), F.struct("*").alias("row"))
+    kept, repeated = keyed.join(copies, "doc_id", "left_anti"), copies.where("stays")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.union(keyed.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first))
+    return kept.select("row.*")
+
+
+def _fingerprint(shingle_words: int) -> Column:
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word")
+
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        packed = b"".join(_simhash(text.as_py(), shingle_words) for text in texts)
+        return pa.array(np.frombuffer(packed, np.int64))
+
+    return simhash(text_bytes()).alias("fingerprint")
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:

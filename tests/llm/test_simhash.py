@@ -5,7 +5,7 @@ import xxhash
 
 from storepulse.llm import queries, simhash
 from tests.building import assert_rows, table, tuples
-from tests.llm.corpus import documents, odd_rows, sample_rows
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -71,7 +71,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, odd_rows())
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id"), [(n,) for n in (-(2**63), 901, 904, 905, 906, 907, 908)])
+    staying = (-(2**63), 901, 904, 905, 906, 907, 908, 908, None)
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in staying])
+
+
+def test_shared_and_missing_ids_lose_no_group_and_keep_no_copy(spark, as_if_large):
+    a, b, c, d = (prose(seed, 50) for seed in range(4))
+    rows = [(1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (3, d, "en"), (3, d, "fr")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), [(1, a), (2, b), (None, c), (3, d)])
 
 
 def test_no_documents_give_no_groups(spark):
