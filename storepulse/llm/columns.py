@@ -1,7 +1,5 @@
 """Column expressions over documents that several operators share."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,11 +24,6 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A to Z in lower case, and every other letter as it was."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def is_held_out() -> Column:
     """True for the third of all ids that no model may learn from; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

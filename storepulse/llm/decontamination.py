@@ -10,16 +10,18 @@ The corpus is read once, and only shingles that the benchmark may have leave the
 built-in Spark.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.common import computed_once
-from storepulse.llm.columns import ascii_lower, document_key, text_or_empty
+from storepulse.llm.columns import document_key, text_or_empty
 from storepulse.operators.skew import lookup_join
 from storepulse.session import staging, written
 
-# A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words end at every ASCII character that is neither a letter nor a digit.
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 # The sieve has at most this many rows of 64 bits, whatever the size of the benchmark.
 SIEVE_ROWS = 2**21
@@ -76,8 +78,10 @@ def _lengths_and_hits(
 
 
 def _words() -> Column:
-    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
-    return computed_once(words).alias("words")
+    """One pass lowers A to Z and turns separators into spaces, so splitting needs no pattern."""
+    replacements = ascii_lowercase + " " * len(SEPARATORS)
+    spaced = F.translate(text_or_empty(), ascii_uppercase + SEPARATORS, replacements)
+    return computed_once(F.array_remove(F.split(spaced, " "), "")).alias("words")
 
 
 def _runs(words: Column, length: int) -> Column:

@@ -78,6 +78,11 @@ def test_odd_rows_and_items_equal_brute_force(spark):
     assert_like_plain(spark, odd_rows(), benchmark)
 
 
+def test_every_ascii_character_splits_or_joins_words_as_it_should(spark):
+    rows = [(code, f"{chr(code)}A{chr(code)}b{chr(code) * 2}") for code in range(256)]
+    assert_like_plain(spark, rows, [(1, "a b")])
+
+
 def test_only_the_rows_that_are_hit_go(spark):
     docs = documents(spark, [(1, TEN), (1, "clean"), (2, None), (None, "clean"), (None, TEN)])
     kept = drop_contaminated(docs, items(spark, [(1, TEN)]))
