@@ -12,7 +12,7 @@ from storepulse.functions.clock import HOUR, hour_of_day, weekday_of
 from storepulse.functions.common import computed_once
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, local_hour_number
 from storepulse.operators.matching import Mode
-from storepulse.operators.polls import is_placed, status_indicators
+from storepulse.operators.polls import INSTANT, is_placed, status_indicators
 from storepulse.operators.shifts import distinct_shifts
 from storepulse.operators.skew import Step, lookup_join, per_key_with_lookup
 
@@ -84,7 +84,7 @@ def match_raw_polls(
         return per_store(_read_calendars(some_polls.distinct().join(their_calendars, "store_id")))
 
     placed = polls.where(is_placed()).select(*schemas.POLLS.names)
-    return per_key_with_lookup(placed, calendars, "store_id", match, CALENDAR_BULK)
+    return per_key_with_lookup(placed, calendars, "store_id", match, CALENDAR_BULK, INSTANT)
 
 
 def home_zones(zones: DataFrame) -> DataFrame:

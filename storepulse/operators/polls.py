@@ -14,6 +14,9 @@ INACTIVE = "inactive"
 
 BY_STORE_AND_TIME = KeyOrder(keys=["store_id"], order=["timestamp_utc"])
 
+# What tells the polls of one store apart.
+INSTANT = ("timestamp_utc",)
+
 
 def filter_time_range(polls: DataFrame, first: str | datetime, last: str | datetime) -> DataFrame:
     """The polls between two instants, both inclusive."""
