@@ -18,7 +18,7 @@ from storepulse.functions.clock import HOUR
 from storepulse.functions.common import computed_once
 from storepulse.functions.localtime import DEFAULT_ZONE, is_iana_zone, parse_time_of_day
 from storepulse.operators.keyed import distinct_rows
-from storepulse.operators.polls import is_placed, status_indicators
+from storepulse.operators.polls import INSTANT, is_placed, status_indicators
 from storepulse.operators.shifts import distinct_shifts, with_text_times
 from storepulse.operators.skew import per_key_with_lookups
 
@@ -61,7 +61,7 @@ def join_timezones(polls: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDE
     Adds ``timezone_str`` and ``known_zone``, which tells whether it is an IANA name.
     """
     join = partial(_join_timezones, mode=Mode(mode))
-    return per_key_with_lookups(polls, [_checked_zones(zones)], "store_id", join)
+    return per_key_with_lookups(polls, [_checked_zones(zones)], "store_id", join, finer=INSTANT)
 
 
 def localize_polls(polls: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
@@ -70,7 +70,7 @@ def localize_polls(polls: DataFrame, zones: DataFrame, mode: Mode = Mode.INTENDE
     The local columns are null where the timestamp is null or the zone unknown.
     """
     localize = partial(_localize, mode=Mode(mode))
-    return per_key_with_lookups(polls, [_checked_zones(zones)], "store_id", localize)
+    return per_key_with_lookups(polls, [_checked_zones(zones)], "store_id", localize, finer=INSTANT)
 
 
 def join_business_hours(
@@ -91,7 +91,8 @@ def join_business_hours(
         paired = _localize(some_polls, their_zones, mode).join(their_shifts, "store_id")
         return paired.where(same_day).drop("local_weekday")
 
-    return per_key_with_lookups(polls, [_checked_zones(zones), shifts], "store_id", pair)
+    lookups = [_checked_zones(zones), shifts]
+    return per_key_with_lookups(polls, lookups, "store_id", pair, finer=INSTANT)
 
 
 def filter_business_hours(paired: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storepulse import queries, schemas
 from storepulse.operators import skew
 from storepulse.operators.calendars import matched_polls
+from storepulse.operators.matching import join_business_hours
 from storepulse.sources.tables import read_store_tables, read_table
 from tests.building import arrow_table, assert_rows, at, settings, tuples
 from tests.comparing import assert_equals_sql, sql_forms
@@ -19,6 +20,7 @@ BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 
 QUERIES = [
     "hourly_report_backfill",
+    "join_business_hours",
 ]
 
 
@@ -98,3 +100,10 @@ def test_the_copies_of_one_row_are_not_shuffled_to_one_task(spark, small_tasks):
     rows = spark.range(5000).selectExpr("0 AS key", "id AS n", "least(id, 10) AS mostly_ten")
     assert skew.estimate_load(rows, ["key"], ["n"]).finer_tasks == 10
     assert skew.estimate_load(rows, ["key"], ["mostly_ten"]).finer_tasks == 1
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_polls_meet_their_shifts_in_small_tasks(spark, fleet_dir, small_tasks, threshold):
+    with settings(spark, {BROADCAST: threshold}):
+        paired = join_business_hours(*read_store_tables(spark, fleet_dir))
+        assert_small_tasks(paired, STORES * POLLS_PER_STORE + BUSY_POLLS)
