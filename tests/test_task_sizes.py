@@ -21,6 +21,7 @@ BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 QUERIES = [
     "hourly_report_backfill",
     "join_business_hours",
+    "infer_store_timezone",
 ]
 
 
