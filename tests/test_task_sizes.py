@@ -22,6 +22,7 @@ QUERIES = [
     "hourly_report_backfill",
     "join_business_hours",
     "infer_store_timezone",
+    "status_counts",
 ]
 
 
