@@ -21,7 +21,7 @@ from storepulse.operators.calendars import (
 )
 from storepulse.operators.keyed import absent_rows, distinct_rows
 from storepulse.operators.matching import Mode
-from storepulse.operators.polls import ACTIVE, INACTIVE, is_placed
+from storepulse.operators.polls import ACTIVE, INACTIVE, INSTANT, is_placed
 from storepulse.operators.shifts import distinct_shifts
 from storepulse.operators.skew import per_key, per_key_with_lookup
 from storepulse.operators.uptime import period_totals, status_counts
@@ -42,8 +42,9 @@ def store_setup_audit(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> D
 
 def poll_drop_reasons(polls: DataFrame, hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Account for every raw poll: per UTC date, how many rows met each ``fate`` in the report."""
+    calendars = store_calendars(hours, zones)
     with_calendar = per_key_with_lookup(
-        polls, store_calendars(hours, zones), "store_id", _copies_with_calendar, CALENDAR_BULK
+        polls, calendars, "store_id", _copies_with_calendar, CALENDAR_BULK, INSTANT
     )
 
     store_zones = F.coalesce("zones", F.array(F.lit(DEFAULT_ZONE)))

@@ -23,6 +23,7 @@ QUERIES = [
     "join_business_hours",
     "infer_store_timezone",
     "status_counts",
+    "poll_drop_reasons",
 ]
 
 
