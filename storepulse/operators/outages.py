@@ -26,7 +26,7 @@ from storepulse.operators.polls import (
     up_or_down,
     with_previous_poll,
 )
-from storepulse.operators.skew import lookup_join, per_key
+from storepulse.operators.skew import lookup_join, per_key, spread_if_many
 from storepulse.session import keeps_only_its_result, written
 
 
@@ -259,8 +259,9 @@ def _join_across_slices(fragments: DataFrame, order: SlicedOrder, leading: int)
     near_start = F.when(F.col("polls_before") - F.col("run") < leading, F.col("leading_polls"))
     first_polls = F.slice(F.sort_array(F.flatten(F.collect_list(near_start))), 1, leading)
     has_ended = F.count("ended_at") == F.count("*")
+    laned = fragments.withColumn("lane", order.lane(at_edge))
     return (
-        fragments.withColumn("lane", order.lane(at_edge))
+        spread_if_many(laned, *order.keys, "lane", tasks=order.tasks)
         .withColumns(links)
         .withColumn("run", F.max("run").over(in_lane))
         .groupBy("store_id", "lane", "run", is_active)

@@ -10,6 +10,8 @@ from storepulse import queries, schemas
 from storepulse.operators import skew
 from storepulse.operators.calendars import matched_polls
 from storepulse.operators.matching import join_business_hours
+from storepulse.operators.ordered import SLICE_SECONDS
+from storepulse.operators.polls import along_timelines, with_previous_poll
 from storepulse.sources.tables import read_store_tables, read_table
 from tests.building import arrow_table, assert_rows, at, settings, tuples
 from tests.comparing import assert_equals_sql, sql_forms
@@ -24,6 +26,7 @@ QUERIES = [
     "infer_store_timezone",
     "status_counts",
     "poll_drop_reasons",
+    "outage_episodes",
 ]
 
 
@@ -110,3 +113,11 @@ def test_polls_meet_their_shifts_in_small_tasks(spark, fleet_dir, small_tasks, t
     with settings(spark, {BROADCAST: threshold}):
         paired = join_business_hours(*read_store_tables(spark, fleet_dir))
         assert_small_tasks(paired, STORES * POLLS_PER_STORE + BUSY_POLLS)
+
+
+def test_timelines_are_put_in_order_in_small_tasks(spark, fleet_dir, small_tasks):
+    stored = read_table(spark, fleet_dir, "store_status")
+    with settings(spark, {SLICE_SECONDS: "3600"}):
+        timeline = along_timelines(stored, with_previous_poll)
+    later_polls = STORES * (POLLS_PER_STORE - 1) + BUSY_POLLS - 1
+    assert_small_tasks(timeline.where("previous_at IS NOT NULL"), later_polls)
