@@ -14,7 +14,7 @@ from storepulse.functions.periods import report_hour
 from storepulse.models.smoothing import smoothed_mean
 from storepulse.operators.calendars import in_home_zones
 from storepulse.operators.polls import along_timelines, store_timeline, with_previous_poll
-from storepulse.operators.skew import lookup_join, per_key
+from storepulse.operators.skew import lookup_join, per_key, spread_if_many, tasks_for
 from storepulse.session import keeps_only_its_result, written
 
 # A poll older than this says little about the next one.
@@ -52,8 +52,10 @@ def predict_poll_inactive(polls: DataFrame, train_until: str | datetime) -> Data
         ((F.sum("total") + 1) / (F.sum("cases") + 2)).alias("fleet_rate")
     )
     rate = smoothed_mean(F.col("fleet_rate"), [(cell[:2], 2), (cell, 2)])
-    model = cells.join(F.broadcast(fleet), "previous").select(*cell, rate.alias("p_inactive"))
-    return lookup_join(examples.where(~trains), model, cell).select(
+    tasks = tasks_for(examples)
+    by_store = spread_if_many(cells, "store_id", tasks=tasks)
+    model = by_store.join(F.broadcast(fleet), "previous").select(*cell, rate.alias("p_inactive"))
+    return lookup_join(examples.where(~trains), model, cell, tasks=tasks).select(
         "store_id", at, "is_inactive", "p_inactive"
     )
 

@@ -27,6 +27,7 @@ QUERIES = [
     "status_counts",
     "poll_drop_reasons",
     "outage_episodes",
+    "predict_poll_inactive",
 ]
 
 
@@ -121,3 +122,11 @@ def test_timelines_are_put_in_order_in_small_tasks(spark, fleet_dir, small_tasks
         timeline = along_timelines(stored, with_previous_poll)
     later_polls = STORES * (POLLS_PER_STORE - 1) + BUSY_POLLS - 1
     assert_small_tasks(timeline.where("previous_at IS NOT NULL"), later_polls)
+
+
+def test_a_lookup_that_is_not_broadcast_is_joined_in_small_tasks(spark, small_tasks):
+    rows = spark.range(10_000).selectExpr("id % 1000 AS key", "id")
+    lookup = spark.range(1000).toDF("key")
+    with settings(spark, {BROADCAST: "-1"}):
+        joined = skew.lookup_join(rows, lookup, ["key"], tasks=skew.tasks_for(rows))
+        assert_small_tasks(joined, 10_000)
