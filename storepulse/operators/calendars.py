@@ -93,9 +93,9 @@ def home_zones(zones: DataFrame) -> DataFrame:
     return valid.groupBy("store_id").agg(F.min("timezone_str").alias("timezone_str"))
 
 
-def with_home_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
+def with_home_zone(rows: DataFrame, zones: DataFrame, tasks: int = 1) -> DataFrame:
     """Add a single ``timezone_str`` per store, for analyses in which a store counts once."""
-    joined = lookup_join(rows, home_zones(zones), ["store_id"], "left")
+    joined = lookup_join(rows, home_zones(zones), ["store_id"], "left", tasks=tasks)
     return joined.fillna({"timezone_str": DEFAULT_ZONE})
 
 

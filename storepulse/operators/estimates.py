@@ -9,6 +9,7 @@ from storepulse.functions import clock
 from storepulse.operators.calendars import with_home_zone
 from storepulse.operators.ordered import in_key_order, with_time_slices
 from storepulse.operators.polls import BY_STORE_AND_TIME, INACTIVE, is_placed
+from storepulse.operators.skew import tasks_for
 from storepulse.schemas import POLL_KEY
 
 # 2^14 registers give distinct counts with a standard error below one percent.
@@ -60,7 +61,7 @@ def poll_interval_quantiles(polls: DataFrame, zones: DataFrame) -> DataFrame:
     )
     seconds = clock.micros_between("previous_at", "timestamp_utc") / clock.MICROS
     return (
-        with_home_zone(timeline.where(F.col("previous_at").isNotNull()), zones)
+        with_home_zone(timeline.where(F.col("previous_at").isNotNull()), zones, tasks_for(polls))
         .groupBy("timezone_str")
         .agg(F.count("*").alias("intervals"), *_quantiles(seconds, (10, 50, 90, 99)))
     )

@@ -28,6 +28,7 @@ QUERIES = [
     "poll_drop_reasons",
     "outage_episodes",
     "predict_poll_inactive",
+    "approx_poll_intervals",
 ]
 
 
