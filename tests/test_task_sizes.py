@@ -23,6 +23,7 @@ BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 QUERIES = [
     "hourly_report_backfill",
     "business_hour_polls",
+    "filter_business_hours",
     "join_business_hours",
     "infer_store_timezone",
     "status_counts",
