@@ -26,6 +26,7 @@ QUERIES = [
     "filter_business_hours",
     "join_business_hours",
     "infer_store_timezone",
+    "downtime_by_local_hour",
     "status_counts",
     "poll_drop_reasons",
     "outage_episodes",
