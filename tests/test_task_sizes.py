@@ -29,6 +29,7 @@ QUERIES = [
     "downtime_by_local_hour",
     "trailing_week_availability",
     "status_counts",
+    "hours_to_minutes",
     "poll_drop_reasons",
     "outage_episodes",
     "predict_poll_inactive",
