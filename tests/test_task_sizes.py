@@ -30,6 +30,7 @@ QUERIES = [
     "trailing_week_availability",
     "status_counts",
     "hours_to_minutes",
+    "daily_store_uptime",
     "poll_drop_reasons",
     "outage_episodes",
     "predict_poll_inactive",
