@@ -31,6 +31,7 @@ QUERIES = [
     "status_counts",
     "hours_to_minutes",
     "daily_store_uptime",
+    "refresh_daily_uptime",
     "poll_drop_reasons",
     "outage_episodes",
     "predict_poll_inactive",
