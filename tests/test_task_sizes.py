@@ -35,6 +35,7 @@ QUERIES = [
     "poll_drop_reasons",
     "outage_episodes",
     "predict_poll_inactive",
+    "store_recovery_times",
     "approx_poll_intervals",
 ]
 
