@@ -36,6 +36,7 @@ QUERIES = [
     "outage_episodes",
     "predict_poll_inactive",
     "store_recovery_times",
+    "peak_concurrent_outages",
     "approx_poll_intervals",
 ]
 
