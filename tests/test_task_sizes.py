@@ -39,6 +39,7 @@ QUERIES = [
     "peak_concurrent_outages",
     "approx_poll_intervals",
     "export_report_csv",
+    "period_uptime",
 ]
 
 
