@@ -40,6 +40,7 @@ QUERIES = [
     "approx_poll_intervals",
     "export_report_csv",
     "period_uptime",
+    "sort_report",
 ]
 
 
