@@ -91,8 +91,14 @@ def _rolled_up(matched: DataFrame) -> DataFrame:
     """Each store's uptime and downtime at every level of the local time groups."""
     at, keys = F.col("local_hour_number"), ["store_id", *LOCAL_TIME_GROUPS]
     placed = matched.withColumns({"local_weekday": weekday_of(at), "local_hour": hour_of_day(at)})
+    # After grouping sets Spark no longer knows that a store's rows are together, and shuffles anew.
+    groups = (
+        F.when(F.col("depth") > place, F.col(name)).alias(name)
+        for place, name in enumerate(LOCAL_TIME_GROUPS)
+    )
     return (
         status_counts(placed, keys)
-        .groupingSets([keys[: depth + 1] for depth in range(len(keys))], *keys)
+        .withColumn("depth", F.explode(F.lit(list(range(len(keys))))))
+        .groupBy("store_id", *groups)
         .agg(F.sum("uptime").alias("uptime"), F.sum("downtime").alias("downtime"))
     )

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from storepulse import queries, schemas
 from storepulse.operators import skew
+from storepulse.operators.availability import downtime_by_local_hour
 from storepulse.operators.calendars import matched_polls
 from storepulse.operators.matching import join_business_hours
 from storepulse.operators.ordered import SLICE_SECONDS
 from storepulse.operators.polls import along_timelines, with_previous_poll
 from storepulse.sources.tables import read_store_tables, read_table
-from tests.building import arrow_table, assert_rows, at, settings, tuples
+from tests.building import arrow_table, assert_rows, at, physical_plan, settings, tuples
 from tests.comparing import assert_equals_sql, sql_forms
 
 STORES, POLLS_PER_STORE, BUSY_POLLS, ROWS_PER_TASK = 80, 84, 5000, 500
@@ -143,3 +144,10 @@ def test_a_lookup_that_is_not_broadcast_is_joined_in_small_tasks(spark, small_ta
     with settings(spark, {BROADCAST: "-1"}):
         joined = skew.lookup_join(rows, lookup, ["key"], tasks=skew.tasks_for(rows))
         assert_small_tasks(joined, 10_000)
+
+
+def test_stores_are_rolled_up_in_the_small_tasks_that_match_them(spark, fleet_dir, small_tasks):
+    polls, hours, zones = read_store_tables(spark, fleet_dir)
+    plan = physical_plan(downtime_by_local_hour(polls.where("store_id > 0"), hours, zones))
+    above_the_polls = plan[: plan.index("FileScan")]
+    assert above_the_polls.count("Exchange hashpartitioning(store_id") == 1
