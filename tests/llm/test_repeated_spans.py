@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storepulse.llm import queries, repeated_spans, suffix_arrays
-from tests.building import assert_rows, tuples
+from tests.building import assert_rows, table, tuples
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
 
@@ -101,3 +101,12 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     ]
     assert any(row[3] > 1 for row in expected)
     assert_rows(queries.without_repeated_spans(spark, sample_dir), expected)
+
+
+def test_the_query_cuts_shared_passages_by_their_bytes_not_their_words(spark, tmp_path):
+    short, long = prose(1, 100)[:399], prose(2, 100)[:400]
+    assert min(len(short.split()), len(long.split())) > 50
+    rows = [(1, f"1{short}1"), (2, f"2{short}2"), (3, f"3{long}3"), (4, f"4{long}4")]
+    table(spark, "doc_id long, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.without_repeated_spans(spark, str(tmp_path)).drop("kept_sha256")
+    assert_rows(found, [(1, 401, 0, 0), (2, 401, 0, 0), (3, 402, 400, 1), (4, 402, 400, 1)])
